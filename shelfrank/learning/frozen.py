@@ -1,0 +1,60 @@
+"""A scorer whose statistics are fitted once, so that scores of later batches are comparable."""
+
+from __future__ import annotations
+
+from dataclasses import asdict, dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+
+from shelfrank.functions.scores import normalized
+from shelfrank.functions.sql import literal
+from shelfrank.learning.storage import load_document, save_document
+from shelfrank.operators.columns import with_columns
+from shelfrank.operators.scaling import Quartiles, fit_quartiles
+from shelfrank.operators.scoring import FeatureSet
+from shelfrank.settings import DEFAULT_SCORING, ScoringSettings
+
+
+@dataclass(frozen=True)
+class ScoringModel:
+    """Settings, quartiles and the range of boosted scores; the range is None if there were no rows."""
+
+    settings: ScoringSettings
+    quartiles: Quartiles
+    lowest: float | None
+    highest: float | None
+
+    @classmethod
+    def fit(cls, rows: DataFrame, settings: ScoringSettings = DEFAULT_SCORING) -> ScoringModel:
+        """Take the statistics that scoring ``rows`` would use."""
+        features = FeatureSet.build(rows, settings)
+        quartiles = fit_quartiles(features.rows, features.continuous, settings.quartile_error)
+        boosted = features.scaled(fitted=quartiles).boosted()
+        return cls(settings, quartiles, *boosted.selectExpr("min(boosted_score)", "max(boosted_score)").collect()[0])
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> ScoringModel | None:
+        """The model last saved in a folder; None if there is none."""
+        content = load_document(spark, folder)
+        return content and cls(**{**content, "settings": ScoringSettings.from_dict(content["settings"])})
+
+    @property
+    def has_scale(self) -> bool:
+        """Whether the model was fitted on at least one row."""
+        return self.lowest is not None
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Store the statistics together with the weights they belong to."""
+        save_document(spark, folder, asdict(self))
+
+    def score(self, rows: DataFrame) -> DataFrame:
+        """Add the base, boosted and final score, clamped to 0..100.
+
+        No row depends on another, so this is a plain projection that also works on a stream.
+        """
+        features = FeatureSet.build(rows, self.settings)
+        if unfitted := [name for name in features.continuous if name not in self.quartiles]:
+            raise ValueError(f"the model was fitted on a table without the features {unfitted}")
+        boosted = features.scaled(fitted=self.quartiles).boosted().drop(*features.generated)
+        mapped = normalized("boosted_score", f"double({literal(self.lowest)})", f"double({literal(self.highest)})")
+        return with_columns(boosted, {"priority_score": mapped if self.settings.normalize else "boosted_score"})

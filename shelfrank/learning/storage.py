@@ -1,0 +1,23 @@
+"""Keeping small fitted models as JSON files on shared storage."""
+
+from __future__ import annotations
+
+import json
+
+from pyspark.sql import SparkSession
+
+from shelfrank.sources.files import StoragePath
+
+
+def save_document(spark: SparkSession, folder: str, content: dict) -> None:
+    """Store a model as the next numbered JSON file of a folder; earlier ones stay as its history."""
+    home = StoragePath(spark, folder)
+    numbers = [int(name[len("model-") : -len(".json")]) for name in home.matching("model-*.json")]
+    home.child(f"model-{max(numbers, default=0) + 1:06d}.json").create_text(json.dumps(content, indent=2))
+
+
+def load_document(spark: SparkSession, folder: str) -> dict | None:
+    """The model that was last stored in a folder, if any."""
+    home = StoragePath(spark, folder)
+    names = home.matching("model-*.json")
+    return json.loads(home.child(names[-1]).read_text()) if names else None

@@ -1,0 +1,61 @@
+"""Small file operations on any storage that the session's Hadoop configuration can reach."""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+class StoragePath:
+    """A file or folder on local, distributed or object storage."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        given = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self.filesystem = given.getFileSystem(spark._jsc.hadoopConfiguration())
+        self.handle = self.filesystem.makeQualified(given)
+        self.uri: str = self.handle.toString()
+
+    def child(self, name: str) -> StoragePath:
+        """The path of an entry inside this folder."""
+        return StoragePath(self.spark, f"{self.uri}/{name}")
+
+    def exists(self) -> bool:
+        """Whether there is a file or folder at this path."""
+        return self.filesystem.exists(self.handle)
+
+    def is_folder(self) -> bool:
+        """Whether there is a folder at this path."""
+        return self.filesystem.isDirectory(self.handle)
+
+    def matching(self, pattern: str) -> list[str]:
+        """The sorted paths, relative to this folder, that match a glob pattern."""
+        found = self.filesystem.globStatus(self.handle.suffix(f"/{pattern}")) or []
+        paths = (found[index].getPath().toString() for index in range(len(found)))
+        return sorted(path.removeprefix(f"{self.uri}/") for path in paths)
+
+    def holds(self, pattern: str) -> bool:
+        """Whether anything in this folder matches a glob pattern."""
+        return bool(self.filesystem.globStatus(self.handle.suffix(f"/{pattern}")))
+
+    def read_text(self) -> str:
+        """The contents of a small text file."""
+        stream = self.filesystem.open(self.handle)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def create_text(self, text: str) -> None:
+        """Create a small text file that appears complete or not at all. It must not exist yet."""
+        if self.exists():
+            raise FileExistsError(self.uri)
+        draft = self.handle.getParent().suffix(f"/_draft-{uuid.uuid4().hex}")
+        stream = self.filesystem.create(draft, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        if not self.filesystem.rename(draft, self.handle):
+            raise OSError(f"could not create {self.uri}")

@@ -1,0 +1,178 @@
+"""Columns of the source feeds, and columns and storage layout of the output tables."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+from dataclasses import dataclass, field
+
+LISTINGS = {
+    "listing_id": "bigint",
+    "pn": "string",
+    "pn_clean": "string",
+    "ts": "timestamp",
+    "leadtime": "string",
+    "descr": "string",
+    "category": "string",
+    "manuf": "string",
+    "inventory": "bigint",
+    "moq": "double",
+    "source_type": "string",
+    "datasheet": "string",
+    "pricing": "string",
+    "loaded_at": "timestamp",
+}
+
+DEMAND = {
+    "demand_id": "bigint",
+    "pn": "string",
+    "demand_all_time": "bigint",
+    "demand_totals": "string",
+    "created_at": "timestamp",
+}
+
+DEMAND_NATIVE = {**DEMAND, "demand_totals": "array<struct<period_month:string,demand_index:double>>"}
+
+# What describes an offer; the price ladder and the arrival time are read only by the jobs about them.
+OFFER_COLUMNS = tuple(name for name in LISTINGS if name not in ("pricing", "loaded_at"))
+
+SCORER_INPUT = (
+    "pn",
+    "pn_clean",
+    "descr",
+    "category",
+    "manuf",
+    "inventory",
+    "leadtime_weeks",
+    "moq",
+    "source_type",
+    "datasheet",
+    "demand_all_time",
+    "demand_index",
+)
+
+# The inputs that the default weights and boosts depend on.
+SCORE_DRIVING_COLUMNS = ("inventory", "leadtime_weeks", "moq", "source_type", "demand_all_time")
+
+SCORE_COLUMNS = ("base_score", "boosted_score", "priority_score", "score_percentile")
+
+
+def ddl(columns: Mapping[str, str]) -> str:
+    """Columns and their types as a schema string."""
+    return ", ".join(f"`{name}` {kind}" for name, kind in columns.items())
+
+
+@dataclass(frozen=True)
+class Layout:
+    """How a table is stored.
+
+    Attributes:
+        partition: The column whose values get a folder each; None for an unpartitioned table.
+        day_of: The timestamp whose UTC day fills the partition column, if the rows do not bring it.
+        cluster_by: Columns whose equal values are kept together within a partition.
+        shuffle: Whether a write gathers rows by partition first. Pointless if it fills only one.
+        required: Columns that must not be null.
+        columns: The declared columns and types, if the table has a fixed schema.
+    """
+
+    partition: str | None = None
+    day_of: str | None = None
+    cluster_by: tuple[str, ...] = ()
+    shuffle: bool = True
+    required: tuple[str, ...] = ()
+    columns: Mapping[str, str] = field(default_factory=dict)
+
+
+PLAIN = Layout()
+
+SCORES = Layout(
+    partition="processed_date",
+    day_of="processed_at",
+    cluster_by=("category", "source_type", "is_authorized"),
+    required=("pn",),
+    columns={
+        "pn": "string",
+        "pn_clean": "string",
+        "descr": "string",
+        "category": "string",
+        "manuf": "string",
+        "inventory": "bigint",
+        "first_price": "double",
+        "leadtime_weeks": "bigint",
+        "moq": "double",
+        "source_type": "string",
+        "demand_all_time": "bigint",
+        "demand_index": "double",
+        "availability_score": "double",
+        "is_authorized": "bigint",
+        "has_datasheet": "bigint",
+        "base_score": "double",
+        "priority_score": "double",
+        "score_percentile": "double",
+        "processed_at": "timestamp",
+        "batch_id": "string",
+        "job_version": "string",
+    },
+)
+
+SNAPSHOTS = Layout(
+    partition="snapshot_date",
+    cluster_by=("category", "score_rank"),
+    columns={
+        "snapshot_date": "date",
+        "pn": "string",
+        "priority_score": "double",
+        "score_rank": "bigint",
+        "category": "string",
+        "created_at": "timestamp",
+    },
+)
+
+RUNS = Layout(
+    partition="run_date",
+    day_of="run_timestamp",
+    columns={
+        "run_id": "string",
+        "run_timestamp": "timestamp",
+        "environment": "string",
+        "total_processed": "bigint",
+        "total_scored": "bigint",
+        "processing_duration_seconds": "double",
+        "success_rate": "double",
+        "avg_score": "double",
+        "score_distribution": (
+            "struct<very_high:bigint,high:bigint,medium:bigint,low:bigint,very_low:bigint,zero:bigint>"
+        ),
+        "job_version": "string",
+        "config_version": "string",
+    },
+)
+
+QUALITY = Layout(
+    partition="report_date",
+    day_of="report_timestamp",
+    columns={
+        "report_id": "string",
+        "report_timestamp": "timestamp",
+        "batch_id": "string",
+        "total_rows": "bigint",
+        "valid_rows": "bigint",
+        "quality_score": "double",
+        "issues": (
+            "array<struct<issue_type:string,severity:string,message:string,"
+            "affected_rows:bigint,field_name:string>>"
+        ),
+        "field_coverage": (
+            "array<struct<field_name:string,coverage_pct:double,null_count:bigint,unique_values:bigint>>"
+        ),
+    },
+)
+
+OUTPUT_TABLES = {
+    "stored_scores": SCORES,
+    "score_snapshots": SNAPSHOTS,
+    "run_log": RUNS,
+    "quality_log": QUALITY,
+}
+
+# Inputs that other systems deliver. No job may write to them, whether or not it reads them.
+DELIVERED_TABLES = ("listings", "demand", "demand_native", "components", "export_lines", "weight_sets", "boost_rules")

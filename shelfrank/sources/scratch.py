@@ -1,0 +1,71 @@
+"""Intermediate results in the cluster's shared checkpoint folder.
+
+Scoring reads its input several times, once for each table-wide statistic. An input that is costly to
+derive is therefore written once as Parquet: later passes read only the columns they need, Spark knows
+its size when it picks a join strategy, and a lost executor takes nothing with it.
+
+Every folder made here has a fresh random name, and only those folders are ever removed.
+"""
+
+from __future__ import annotations
+
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+
+from pyspark.sql import DataFrame, SparkSession
+
+from shelfrank.sources.files import StoragePath
+
+_staged_in_scope: ContextVar[list[StoragePath] | None] = ContextVar("staged_in_scope", default=None)
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if folder:
+        return folder
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="shelfrank-"))
+    return context.getCheckpointDir()
+
+
+def _new_folder(spark: SparkSession) -> StoragePath:
+    folder = StoragePath(spark, f"{shared_folder(spark)}/shelfrank-{uuid.uuid4().hex}")
+    folder.filesystem.mkdirs(folder.handle)
+    folder.filesystem.deleteOnExit(folder.handle)
+    return folder
+
+
+def scratch_path(spark: SparkSession, name: str) -> str:
+    """An unused path in the shared folder; what is written there lasts until the application ends."""
+    return f"{_new_folder(spark).uri}/{name}"
+
+
+def stage(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+    """Compute ``rows`` now and return them as a table without lineage."""
+    spark = rows.sparkSession
+    folder = _new_folder(spark)
+    scope = _staged_in_scope.get()
+    if scope is not None:
+        scope.append(folder)
+    rows.write.parquet(f"{folder.uri}/staged", partitionBy=partition_by)
+    return spark.read.schema(rows.schema).parquet(f"{folder.uri}/staged")
+
+
+@contextmanager
+def staging_scope() -> Iterator[None]:
+    """Free what is staged inside the block when it ends, so that a long-running job stays small."""
+    folders: list[StoragePath] = []
+    token = _staged_in_scope.set(folders)
+    try:
+        yield
+    finally:
+        _staged_in_scope.reset(token)
+        for folder in folders:
+            folder.filesystem.cancelDeleteOnExit(folder.handle)
+            folder.filesystem.delete(folder.handle, True)
