@@ -5,15 +5,15 @@ from __future__ import annotations
 from shelfrank.functions.sql import literal
 
 # A lead time in weeks, as in '12 Weeks'; the case of 'Week' matters.
-WEEKS_PATTERN = r"(?<![0-9])([0-9]++)[ \t\n\f\r]*+Week"
+WEEKS_PATTERN = r"(?<![0-9])[0-9]++(?=[ \t\n\f\r]*+Week)"
 # Plain decimal notation; Spark's casts would also accept 'NaN', 'Infinity', '1d' and hexadecimals.
-DECIMAL_PATTERN = r"\A *([+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][+-]?[0-9]++)?) *\z"
+DECIMAL_PATTERN = r"\A *[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *\z"
 DIGITS_PATTERN = r"\A *[+-]?[0-9]++ *\z"
 
 
 def leadtime_weeks(text: str = "leadtime") -> str:
     """The first run of digits that is followed by 'Week': '6-8 Weeks' gives 8, '3 weeks' null."""
-    return f"try_cast(regexp_extract({text}, {literal(WEEKS_PATTERN)}, 1) AS BIGINT)"
+    return f"try_cast(regexp_substr({text}, {literal(WEEKS_PATTERN)}) AS BIGINT)"
 
 
 def decimal_number(text: str) -> str:
@@ -23,13 +23,15 @@ def decimal_number(text: str) -> str:
 
 def whole_number(text: str) -> str:
     """Text in decimal notation as a 64-bit integer: '12.0' gives 12, '1e1' 10 and '2.7' null."""
-    exact = f"try_cast({text} AS DECIMAL(38, 19))"
-    return f"""CASE
-        WHEN {text} RLIKE {literal(DIGITS_PATTERN)} THEN try_cast({text} AS BIGINT)
-        WHEN {decimal_number(text)} = 0 THEN 0L
-        WHEN abs({decimal_number(text)}) BETWEEN 1D AND 1e19
+    exact = "try_cast(field AS DECIMAL(38, 19))"
+    cases = f"""CASE
+        WHEN field RLIKE {literal(DIGITS_PATTERN)} THEN try_cast(field AS BIGINT)
+        WHEN {decimal_number("field")} = 0 THEN 0L
+        WHEN abs({decimal_number("field")}) BETWEEN 1D AND 1e19
             THEN if({exact} = floor({exact}), try_cast({exact} AS BIGINT), NULL)
     END"""
+    # Inlined for several columns, the cases would generate a method too long for the JVM to compile.
+    return f"transform(array({text}), field -> {cases})[0]"
 
 
 def json_member(text: str, path: str, as_type: str) -> str:

@@ -6,7 +6,7 @@ from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass
 
 from shelfrank.functions.conditions import AUTHORIZED, IMMEDIATE, UNAVAILABLE
-from shelfrank.functions.sql import known, literal, quoted
+from shelfrank.functions.sql import known, literal, or_zero, quoted
 
 # Lower bounds of the bands in daily reports and in run metrics. Below the last bound come
 # 'very_low', for positive scores, and a band for the rest.
@@ -44,10 +44,13 @@ def standard_boosts(columns: Collection[str], raw_demand: bool = False) -> tuple
     )
 
 
-def weighted_sum(weights: Mapping[str, str]) -> str:
-    """The sum of weight times feature, in the given order. Missing weights and values add nothing."""
-    terms = [f"coalesce({known(quoted(feature))} * {weight}, 0D)" for feature, weight in weights.items()]
-    return " + ".join(["0D", *terms])
+def weighted_sum(weights: Mapping[str, str], complete: Collection[str] = ()) -> str:
+    """The sum of weight times feature, in the given order.
+
+    Missing values add nothing; features that are known to be ``complete`` are spared the check.
+    """
+    values = {name: quoted(name) if name in complete else or_zero(quoted(name)) for name in weights}
+    return " + ".join(["0D", *(f"{values[name]} * {weight}" for name, weight in weights.items())])
 
 
 def is_unavailable(columns: Collection[str]) -> str:

@@ -1,7 +1,7 @@
 """K-means clustering of components on a few scaled features.
 
 K-means is only as good as its start, and every restart on a large table costs many scans. So one scan
-first condenses the table into a grid of bounded size. The best of many restarts on that grid gives the
+first condenses the table into a grid of bounded size. A thorough search on that grid gives the
 starting centres, and Lloyd's iterations over all rows, one aggregate each, then settle quickly.
 """
 
@@ -21,8 +21,8 @@ from shelfrank.operators.columns import aggregate, pick, with_columns
 
 log = logging.getLogger(__name__)
 
-GRID_CELLS = 200_000
-RESTARTS = 12
+GRID_CELLS = 100_000
+SWAPS_PER_CENTRE = 6
 MOST_ITERATIONS = 200
 # Iteration stops once at most this share of the rows is nearer to another segment's mean.
 SETTLED_SHARE = 0.01
@@ -93,28 +93,39 @@ def _grid_summary(points: DataFrame, features: Sequence[str]) -> tuple[np.ndarra
 
 
 def _best_start(cells: np.ndarray, sizes: np.ndarray, count: int, seed: int) -> list[list[float]]:
-    """The best of several weighted k-means++ runs on the grid."""
+    """Weighted k-means on the grid, improved by moving one centre at a time to a badly served cell.
+
+    Such swaps escape the local optima that Lloyd's iterations get stuck in (Lattanzi and Sohler, "A
+    Better k-means++ Algorithm via Local Search", 2019).
+    """
     random = np.random.default_rng(seed)
 
     def distances(centres: np.ndarray) -> np.ndarray:
-        return np.stack([np.square(cells - centre).sum(axis=1) for centre in centres])
+        return sum(np.square(values - places[:, None]) for values, places in zip(cells.T, centres.T))
 
-    def run() -> tuple[float, list[list[float]]]:
-        centres, pull = cells[:0], sizes
-        while len(centres) < count and pull.any():
+    def settled(centres: np.ndarray) -> tuple[float, np.ndarray]:
+        while len(centres) < count:
+            pull = sizes * distances(centres).min(axis=0) if len(centres) else sizes
+            if not pull.any():
+                break
             centres = np.vstack([centres, cells[random.choice(len(cells), p=pull / pull.sum())]])
-            pull = sizes * distances(centres).min(axis=0)
         cost = np.inf
         while True:
             measured = distances(centres)
-            before, cost = cost, sizes @ measured.min(axis=0)
-            if cost >= before * (1 - 1e-5):
-                return cost, sorted(centres.tolist())
+            before, cost = cost, (sizes * measured.min(axis=0)).sum()
+            if cost >= before * (1 - 1e-4):
+                return cost, centres
             nearest = measured.argmin(axis=0)
-            members = (nearest == np.unique(nearest)[:, None]) * sizes
-            centres = members @ cells / members.sum(axis=1, keepdims=True)
-
-    return min(run() for _ in range(RESTARTS))[1]
+            weights = np.bincount(nearest, sizes)
+            sums = np.column_stack([np.bincount(nearest, sizes * values) for values in cells.T])
+            centres = sums[weights > 0] / weights[weights > 0, None]
+
+    least, best = settled(cells[:0])
+    for swap in range(SWAPS_PER_CENTRE * count):
+        cost, centres = settled(np.delete(best, swap % len(best), axis=0))
+        if cost < least:
+            least, best = cost, centres
+    return sorted(best.tolist())
 
 
 def _measure(points: DataFrame, features: Sequence[str], centres: list, earlier: list) -> list[Row]:

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shelfrank.functions.conditions import DEMAND_VALID, KEY_PRESENT, LISTING_VALID, STOCK_VALID
 from shelfrank.functions.sql import literal
@@ -82,9 +83,9 @@ def daily_catalog_rows(listings: DataFrame, demand: DataFrame, first: date, last
     figures = newest_demand(
         with_columns(written, {"_from": f"greatest({utc_day('created_at')}, {start})"}), ["pn", "_from"]
     )
-    in_force = figures.selectExpr(
-        "*", f"coalesce(lead(_from) OVER (PARTITION BY pn ORDER BY _from) - 1, {end}) AS _until"
-    ).selectExpr("pn", "demand_all_time", "explode(sequence(_from, _until)) AS score_date")
+    until = f"coalesce(lead(_from) OVER (PARTITION BY pn ORDER BY _from) - 1, {end})"
+    spells = pick(figures, "demand_all_time", "_from", _until=until, _pn="pn")
 
-    paired = offers.drop("_day").join(in_force, ["pn", "score_date"], "left")
-    return with_columns(paired, {"demand_all_time": NO_DEMAND["demand_all_time"]})
+    paired = offers.join(spells, F.expr("pn = _pn AND score_date BETWEEN _from AND _until"), "left")
+    filled = with_columns(paired, {"demand_all_time": NO_DEMAND["demand_all_time"]})
+    return filled.drop("_day", "_pn", "_from", "_until")

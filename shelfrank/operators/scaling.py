@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from shelfrank.functions.sql import literal, or_zero, quoted
-from shelfrank.operators.columns import aggregate, numeric_columns, with_columns
+from shelfrank.operators.columns import aggregate, numeric_columns, pick, with_columns
 from shelfrank.operators.joins import attach_statistics
 from shelfrank.operators.quantiles import grouped_quantiles, quantiles
 
@@ -47,7 +47,11 @@ def fit_quartiles(rows: DataFrame, columns: Sequence[str], error: float | None =
 
 def apply_quartiles(rows: DataFrame, fitted: Quartiles) -> DataFrame:
     """Scale columns by quartiles that were fitted beforehand, on these rows or on others."""
-    return with_columns(rows, {name: _scaled(name, *map(literal, values)) for name, values in fitted.items()})
+    formulas = {
+        name: _scaled(name, literal(median), divisor(literal(lower), literal(upper)))
+        for name, (lower, median, upper) in fitted.items()
+    }
+    return with_columns(rows, formulas)
 
 
 def robust_scale(
@@ -59,15 +63,18 @@ def robust_scale(
     """
     if not by or not columns:
         return apply_quartiles(rows, fit_quartiles(rows, columns, error))
-    holders = {f"_quartiles_{place}": name for place, name in enumerate(columns)}
+    holders = {name: f"_quartiles_{place}" for place, name in enumerate(columns)}
     if error:
-        fitted = aggregate(rows, by, {held: estimated_quartiles(name, error) for held, name in holders.items()})
+        fitted = aggregate(rows, by, {held: estimated_quartiles(name, error) for name, held in holders.items()})
     else:
-        filled = {held: or_zero(quoted(name)) for held, name in holders.items()}
+        filled = {held: or_zero(quoted(name)) for name, held in holders.items()}
         fitted = grouped_quantiles(rows, filled, QUARTILES, by)
-    formulas = {name: _scaled(name, f"{held}[0]", f"{held}[1]", f"{held}[2]") for held, name in holders.items()}
-    return with_columns(attach_statistics(rows, fitted, by), formulas).drop(*holders)
+    statistics, formulas = {}, {}
+    for name, held in holders.items():
+        statistics |= {f"{held}_median": f"{held}[1]", f"{held}_range": divisor(f"{held}[0]", f"{held}[2]")}
+        formulas[name] = _scaled(name, f"{held}_median", f"{held}_range")
+    return with_columns(attach_statistics(rows, pick(fitted, *by, **statistics), by), formulas).drop(*statistics)
 
 
-def _scaled(column: str, lower: str, median: str, upper: str) -> str:
-    return f"({or_zero(quoted(column))} - {median}) / {divisor(lower, upper)}"
+def _scaled(column: str, median: str, spread: str) -> str:
+    return f"({or_zero(quoted(column))} - {median}) / {spread}"

@@ -91,7 +91,7 @@ class FeatureSet:
     def base_score(self, weights: Mapping[str, float]) -> str:
         """The formula of the weighted sum, which is 0 for unavailable components."""
         terms = {name: literal(float(weights[name])) for name in self.usable(weights)}
-        return scores.zero_unavailable(scores.weighted_sum(terms), self.rows.columns)
+        return scores.zero_unavailable(scores.weighted_sum(terms, self.continuous), self.rows.columns)
 
     def evaluate(self, formulas: Mapping[str, str]) -> DataFrame:
         """Add columns computed from the scaled features, and hand the caller's columns back unscaled."""

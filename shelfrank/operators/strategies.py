@@ -66,7 +66,7 @@ def sweep(rows: DataFrame, strategies: Strategies, settings: ScoringSettings = D
     unrolled = features.rows.where(literal(bool(strategies))).selectExpr(
         "*", f"inline(array({', '.join(entries)})) AS ({', '.join(['strategy', *holders.values()])})"
     )
-    base = scores.zero_unavailable(scores.weighted_sum(holders), rows.columns)
+    base = scores.zero_unavailable(scores.weighted_sum(holders, features.continuous), rows.columns)
     based = replace(features, rows=unrolled).evaluate({"base_score": base})
     boosted = with_columns(based, {"boosted_score": scores.boosted("base_score", features.boosts)})
     narrow = boosted.drop(*holders.values(), *features.generated)

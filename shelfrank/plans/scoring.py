@@ -95,12 +95,11 @@ def partial_schema_scores(
 ) -> DataFrame:
     """The scores each row would get if the table had only some of the optional input columns."""
     components = read_components(spark, sources)
-    return concat(
-        score(pick(components, "row_id", *columns)).selectExpr(
-            f"{literal(name)} AS column_set", "row_id", *SCORE_COLUMNS
-        )
+    scored = concat(
+        score(pick(components, "row_id", *columns, column_set=literal(name)), percentile=False)
         for name, columns in column_sets.items()
     )
+    return pick(with_percentile(scored, ["column_set"]), "column_set", "row_id", *SCORE_COLUMNS)
 
 
 def rule_boosts(spark: SparkSession, sources: Sources) -> DataFrame:

@@ -108,16 +108,16 @@ class RunSettings:
     @classmethod
     def from_toml(cls, text: str) -> RunSettings:
         """Settings from TOML text. Omitted entries keep their defaults; unknown ones are an error."""
+        sections = {
+            "sampling": lambda entries: Sampling(**entries),
+            "scoring": ScoringSettings.from_dict,
+            "alerts": lambda entries: AlertThresholds(**entries),
+        }
         values = tomllib.loads(text)
-        sampling = values.pop("sampling", None)
-        scoring = ScoringSettings.from_dict(values.pop("scoring", {}))
-        alerts = AlertThresholds(**values.pop("alerts", {}))
-        return cls(
-            sampling=None if sampling is None else Sampling(**sampling),
-            scoring=scoring,
-            alerts=alerts,
-            **values,
-        )
+        try:
+            return cls(**{name: sections[name](value) if name in sections else value for name, value in values.items()})
+        except TypeError as error:
+            raise ValueError(f"invalid settings: {error}") from None
 
 
 DEFAULT_SCORING = ScoringSettings()

@@ -24,7 +24,6 @@ from pyspark.sql.types import StructField, StructType
 from shelfrank.functions.sql import literal, quoted
 from shelfrank.functions.times import utc_day
 from shelfrank.operators.columns import estimated_bytes, pick, with_columns
-from shelfrank.operators.joins import join_on
 from shelfrank.sources.files import StoragePath
 from shelfrank.sources.schemas import PLAIN, Layout
 
@@ -113,21 +112,17 @@ class Table(ABC):
             raise ValueError(f"{self.location} has no partitions")
         self._insert(self._fitted(rows), "overwrite")
 
-    def append(self, rows: DataFrame) -> None:
-        """Add rows. New columns join the table's schema; a changed type is refused."""
-        self._insert(self._fitted(rows), "append")
-
     def append_missing(self, rows: DataFrame, keys: Sequence[str] = (), among: str | None = None) -> None:
         """Add those rows that are not stored yet, so that a retry adds nothing twice.
 
-        Rows are recognised by ``keys``, or else by all their values. They are looked for ``among``
-        the stored rows that meet a condition; by default, in the partitions they belong to.
+        New columns join the table's schema; a changed type is refused.
+        Rows are recognised by ``keys`` that are never null, or else by all their values. They are
+        looked for ``among`` the stored rows that meet a condition; by default, in their partitions.
         """
-        is_new = not self.exists()
-        rows = self._fitted(rows)
-        if not is_new:
-            stored = pick(self.read().where(among or self.partitions_of(rows)), *keys or rows.columns)
-            rows = join_on(rows, stored, keys, "left_anti") if keys else rows.exceptAll(stored)
+        rows, stored = self._fitted(rows), self.read()
+        if not stored.isEmpty():
+            stored = pick(stored.where(among or self.partitions_of(rows)), *keys or rows.columns)
+            rows = pick(rows.join(stored, list(keys), "left_anti"), *rows.columns) if keys else rows.exceptAll(stored)
         self._insert(rows, "append")
 
     def partitions_of(self, rows: DataFrame) -> str:
@@ -165,11 +160,13 @@ class Table(ABC):
     def _arranged(self, rows: DataFrame) -> DataFrame:
         """Spread rows evenly over the writers, keeping partitions and clusters together.
 
-        The input task's number is the last range key, so that even a day or cluster that holds most
-        of the rows is split among many writers.
+        Even a day or cluster that holds most of the rows is split among many writers: by adaptive
+        rebalancing, or by the input task's number as the last range key.
         """
         if not (self.layout.partition and self.layout.shuffle):
             return rows
+        if not self.layout.cluster_by:
+            return rows.hint("rebalance", self.layout.partition)
         keys = [self.layout.partition, *self.layout.cluster_by]
         most = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
         writers = min(max(estimated_bytes(rows) // BYTES_PER_WRITER, FEWEST_WRITERS), most)

@@ -9,7 +9,7 @@ from shelfrank.functions.sql import literal
 from shelfrank.functions.times import utc_day
 from shelfrank.learning.frozen import ScoringModel
 from shelfrank.operators.catalog import change_events, merge_changes
-from shelfrank.operators.columns import aggregate, concat, pick, with_columns
+from shelfrank.operators.columns import concat, pick, with_columns
 from shelfrank.operators.demand import NO_DEMAND, demand_figures, newest_demand
 from shelfrank.operators.joins import join_lookup
 from shelfrank.operators.listings import newest_listing, with_leadtime_weeks, with_verdict
@@ -23,6 +23,7 @@ from shelfrank.sources.schemas import (
     DEMAND,
     DEMAND_NATIVE,
     LISTINGS,
+    OFFER_COLUMNS,
     SCORE_COLUMNS,
     SCORE_DRIVING_COLUMNS,
     SCORER_INPUT,
@@ -32,8 +33,6 @@ from shelfrank.sources.scratch import stage
 from shelfrank.sources.tables import FolderTable
 from shelfrank.streaming.deliveries import CATCH_UP, Pace, deliver, read_feed
 
-_OFFER_FIELDS = [name for name in SCORER_INPUT if name != "pn" and name not in NO_DEMAND]
-
 
 def stream_listing_ingest(
     spark: SparkSession, sources: Sources, *, target: str | None = None, pace: Pace = CATCH_UP
@@ -53,8 +52,13 @@ def stream_listing_ingest(
         table.create(judged.schema)
 
     def store(delivery: DataFrame, _: int) -> None:
-        once = stage(first_per_key(delivery, ["listing_id"], ["listing_id"]))
-        concurrently(spark, lambda fate: tables[fate].append_missing(once.where(fate), ["listing_id"]), tables)
+        days = next(iter(tables.values())).partitions_of(delivery)
+
+        def append(fate: str) -> None:
+            once = first_per_key(delivery.where(fate), ["listing_id"], ["listing_id"])
+            tables[fate].append_missing(once, ["listing_id"], among=days)
+
+        concurrently(spark, append, tables)
 
     deliver(judged, store, folder, pace)
     stored = concat(table.read() for table in tables.values())
@@ -112,36 +116,32 @@ def stream_catalog_scores(
 ) -> DataFrame:
     """Republish the table ``scores`` of the whole catalog after each delivery of listings or demand.
 
-    The table ``newest`` holds each component's newest valid listing and demand side by side, so the
-    feeds may arrive in either order and one aggregate takes a delivery in without a join.
+    Between deliveries, each component's newest valid listing and newest valid demand are kept in
+    tables of their own, so the two may arrive in either order.
     """
     folder = output_location(spark, target, sources, FEEDS)
-    listings = with_leadtime_weeks(read_feed(spark, sources, "listings", LISTINGS, pace).where(LISTING_VALID))
-    demand = read_feed(spark, sources, "demand", DEMAND_NATIVE if demand_as_array else DEMAND, pace)
-    # Structs compare field by field, nulls first, so the greatest is the newest.
-    news = concat(
-        [
-            pick(listings, "pn", offer=f"struct(ts, listing_id, {', '.join(_OFFER_FIELDS)})"),
-            pick(
-                demand_figures(demand.where(DEMAND_VALID)),
-                "pn",
-                interest=f"struct(created_at, demand_id, {', '.join(NO_DEMAND)})",
-            ),
-        ]
-    )
-    newest, scores = FolderTable(spark, f"{folder}/newest"), FolderTable(spark, f"{folder}/scores")
-    newest.create(news.schema)
+    listings = pick(read_feed(spark, sources, "listings", LISTINGS, pace).where(LISTING_VALID), *OFFER_COLUMNS)
+    feed = read_feed(spark, sources, "demand", DEMAND_NATIVE if demand_as_array else DEMAND, pace)
+    demand = demand_figures(feed.where(DEMAND_VALID))
+    offers, requests, scores = (FolderTable(spark, f"{folder}/{name}") for name in ("offers", "requests", "scores"))
+    offers.create(listings.schema)
+    requests.create(demand.schema)
+    kept_by = {"listing_id": (offers, newest_listing), "demand_id": (requests, newest_demand)}
 
     def publish() -> None:
-        listed = newest.read().where("offer.listing_id IS NOT NULL").selectExpr("pn", "offer.*", "interest.*")
-        scores.replace(score(pick(with_columns(listed, NO_DEMAND), "listing_id", *SCORER_INPUT), settings))
+        paired = with_columns(with_leadtime_weeks(offers.read()).join(requests.read(), "pn", "left"), NO_DEMAND)
+        scores.replace(score(stage(pick(paired, *SCORER_INPUT, "listing_id")), settings))
 
     def take_in(delivery: DataFrame, _: int) -> None:
-        latest = {"offer": "max(offer)", "interest": "max(interest)"}
-        newest.replace(aggregate(concat([newest.read(), delivery]), ["pn"], latest))
+        def update(identity: str) -> None:
+            table, newest = kept_by[identity]
+            stored = table.read()
+            table.replace(newest(concat([stored, pick(delivery.where(f"{identity} IS NOT NULL"), *stored.columns)])))
+
+        concurrently(spark, update, kept_by)
         publish()
 
-    deliver(news, take_in, folder, pace)
+    deliver(concat([listings, demand]), take_in, folder, pace)
     if not scores.exists():
         publish()
     return pick(scores.read(), "pn", "listing_id", "demand_all_time", *SCORE_COLUMNS)

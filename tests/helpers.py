@@ -1,16 +1,21 @@
 """Building small tables and comparing results."""
 
 import importlib
+import itertools
 import math
+from contextlib import contextmanager
 from datetime import datetime, timezone
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from shelfrank.sources.tables import FolderTable
+
 
 def utc(text):
     return datetime.fromisoformat(text).replace(tzinfo=timezone.utc)
@@ -76,3 +81,24 @@ def _same_value(got, wanted):
 def executed_plan(rows):
     """The text of a DataFrame's physical plan."""
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def stopping(after_writes):
+    """Expect the job in the block to be cut off as soon as it has finished that many table writes."""
+    started = itertools.count(1)
+
+    def limited(write):
+        def attempt(*arguments, **keywords):
+            number = next(started)
+            if number <= after_writes:
+                write(*arguments, **keywords)
+            if number >= after_writes:
+                raise RuntimeError("stopped for the test")
+
+        return attempt
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped for the test"):
+        for name in ("replace", "replace_partitions", "append_missing"):
+            patch.setattr(FolderTable, name, limited(getattr(FolderTable, name)))
+        yield

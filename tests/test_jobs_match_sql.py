@@ -3,7 +3,7 @@
 import pytest
 
 from shelfrank.jobs import JOBS
-from tests.helpers import assert_same_rows, executed_plan, run_sql, sql_of
+from tests.helpers import assert_same_rows, column, executed_plan, run_sql, sql_of
 
 EXACT = [name for name, job in JOBS.items() if sql_of(job)]
 
@@ -35,3 +35,26 @@ def test_on_empty_tables(spark, empty, name):
         assert_same_rows(result, run_sql(empty, sql_of(JOBS[name])))
     else:
         assert len(result.collect()) == {"approx_active_parts": 160, "fitted_weights": 6}.get(name, 0)
+
+
+@pytest.mark.parametrize(
+    ("name", "ordered_by"),
+    [
+        ("catalog_scores", "priority_score"),
+        ("priority_scores", "priority_score"),
+        ("top_parts", "priority_score"),
+        ("consensus_ranking", "avg_score"),
+        ("score_analysis", "score_date"),
+    ],
+)
+def test_ordered_results_descend(spark, tiny, configured, name, ordered_by):
+    with configured({"spark.sql.adaptive.enabled": "false"}):
+        values = column(JOBS[name](spark, tiny), ordered_by)
+    assert values == sorted(values, reverse=True)
+
+
+def test_date_filters_and_column_lists_reach_the_scan(spark, tiny, configured):
+    with configured({"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = executed_plan(JOBS["incremental_batch"](spark, tiny))
+    assert "GreaterThanOrEqual(ts," in plan
+    assert "pricing" not in plan
