@@ -1,4 +1,4 @@
-"""Reading numbers out of free text, CSV fields and JSON. Unreadable input gives null, never an error."""
+"""Reading values out of free text, CSV fields and JSON. Unreadable input gives null, never an error."""
 
 from __future__ import annotations
 
@@ -9,6 +9,14 @@ WEEKS_PATTERN = r"(?<![0-9])[0-9]++(?=[ \t\n\f\r]*+Week)"
 # Plain decimal notation; Spark's casts would also accept 'NaN', 'Infinity', '1d' and hexadecimals.
 DECIMAL_PATTERN = r"\A *[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *\z"
 DIGITS_PATTERN = r"\A *[+-]?[0-9]++ *\z"
+# Suffixes that sellers append for tape and reel, cut tape and lead-free packing.
+PACKING_CODES = ("/TR", "-CT", "#LF")
+
+
+def loose_key(key: str = "pn") -> str:
+    """A catalog number without packing code, punctuation and spaces, in upper case."""
+    noise = rf"(?i:{'|'.join(PACKING_CODES)}) *\z|[^A-Za-z0-9]"
+    return f"upper(regexp_replace({key}, {literal(noise)}, ''))"
 
 
 def leadtime_weeks(text: str = "leadtime") -> str:

@@ -38,6 +38,14 @@ def literal(value: object) -> str:
     raise TypeError(f"no SQL literal for a value of type {type(value).__name__}")
 
 
+def is_in(value: str, options: Iterable) -> str:
+    """Whether a value is one of some Python values; None among them stands for null."""
+    options = list(options)
+    listing = ", ".join(literal(option) for option in options if option is not None)
+    tests = [f"{value} IN ({listing})" if listing else "false", *([f"{value} IS NULL"] if None in options else [])]
+    return f"({' OR '.join(tests)})"
+
+
 def over(by: Iterable[str], order: str = "") -> str:
     """A window clause; with an ``order`` its frame runs from the first row to the current one."""
     partition = listed(by)

@@ -23,6 +23,7 @@ from shelfrank.plans import (
     scoring,
     steps,
     strategies,
+    supply,
 )
 from shelfrank.streaming import listings as listing_streams
 from shelfrank.streaming import monitoring as monitoring_streams
@@ -41,6 +42,7 @@ MODULES = (
     exports,
     history,
     monitoring,
+    supply,
     models,
     estimates,
     listing_streams,

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,10 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfrank.functions.scores import normalized
 from shelfrank.functions.sql import literal
 from shelfrank.learning.storage import load_document, save_document
-from shelfrank.operators.columns import with_columns
+from shelfrank.operators.columns import pick, with_columns
+from shelfrank.operators.features import feature_formulas
 from shelfrank.operators.scaling import Quartiles, fit_quartiles
-from shelfrank.operators.scoring import FeatureSet
+from shelfrank.operators.scoring import FeatureSet, with_percentile
 from shelfrank.settings import DEFAULT_SCORING, ScoringSettings
+from shelfrank.sources.scratch import stage
 
 
 @dataclass(frozen=True)
@@ -25,9 +28,11 @@ class ScoringModel:
     highest: float | None
 
     @classmethod
-    def fit(cls, rows: DataFrame, settings: ScoringSettings = DEFAULT_SCORING) -> ScoringModel:
-        """Take the statistics that scoring ``rows`` would use."""
-        features = FeatureSet.build(rows, settings)
+    def fit(
+        cls, rows: DataFrame, settings: ScoringSettings = DEFAULT_SCORING, shown: Collection[str] = ()
+    ) -> ScoringModel:
+        """Take the statistics that scoring ``rows`` would use, and those of features to be ``shown``."""
+        features = FeatureSet.build(rows, settings, shown)
         quartiles = fit_quartiles(features.rows, features.continuous, settings.quartile_error)
         boosted = features.scaled(fitted=quartiles).boosted()
         return cls(settings, quartiles, *boosted.selectExpr("min(boosted_score)", "max(boosted_score)").collect()[0])
@@ -47,14 +52,26 @@ class ScoringModel:
         """Store the statistics together with the weights they belong to."""
         save_document(spark, folder, asdict(self))
 
-    def score(self, rows: DataFrame) -> DataFrame:
-        """Add the base, boosted and final score, clamped to 0..100.
+    def score(self, rows: DataFrame, shown: Collection[str] = ()) -> DataFrame:
+        """Add the ``shown`` features and the base, boosted and final score, the last clamped to 0..100.
 
         No row depends on another, so this is a plain projection that also works on a stream.
         """
-        features = FeatureSet.build(rows, self.settings)
+        features = FeatureSet.build(rows, self.settings, shown)
         if unfitted := [name for name in features.continuous if name not in self.quartiles]:
             raise ValueError(f"the model was fitted on a table without the features {unfitted}")
-        boosted = features.scaled(fitted=self.quartiles).boosted().drop(*features.generated)
+        boosted = features.scaled(fitted=self.quartiles).boosted().drop(*features.hidden)
         mapped = normalized("boosted_score", f"double({literal(self.lowest)})", f"double({literal(self.highest)})")
         return with_columns(boosted, {"priority_score": mapped if self.settings.normalize else "boosted_score"})
+
+
+def score_wide(rows: DataFrame, settings: ScoringSettings = DEFAULT_SCORING) -> DataFrame:
+    """The same as ``score(rows, settings, keep_features=True)``, for wide rows that are costly to derive.
+
+    All statistics come from a staged copy of only the columns that they depend on. Descriptions and
+    other bulky text are thus derived once, on their way to the output, and never stored in between.
+    """
+    shown = feature_formulas(rows.columns, settings)
+    narrow = stage(pick(rows, *FeatureSet.build(rows, settings, shown).inputs or rows.columns))
+    model = ScoringModel.fit(narrow, settings, shown)
+    return with_percentile(model.score(rows, shown), normalized=settings.normalize, counted_on=model.score(narrow))

@@ -161,4 +161,4 @@ def _distance_to_own(features: Sequence[str], centres: list) -> str:
 def _with_nearest(points: DataFrame, features: Sequence[str], centres: list, name: str) -> DataFrame:
     each = ", ".join(_squared_distance(features, list(map(literal, centre))) for centre in centres)
     measured = points.selectExpr("*", f"array({each}) AS _distances")
-    return measured.selectExpr("* EXCEPT (_distances)", f"array_position(_distances, array_min(_distances)) - 1 AS {name}")
+    return with_columns(measured, {name: "array_position(_distances, array_min(_distances)) - 1"}).drop("_distances")

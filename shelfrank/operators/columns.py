@@ -67,6 +67,11 @@ def settings_rows(table: DataFrame, what: str) -> list[Row]:
     return rows
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of tasks that the session spreads a shuffle over."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's estimate of a table's size, the one it bases broadcasts on. Runs no job."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from shelfrank.functions.sql import known, literal
 from shelfrank.functions.times import SECONDS_PER_DAY, in_utc, period_start, utc_day, within_hours
 from shelfrank.operators.columns import aggregate, concat, pick, with_columns
-from shelfrank.operators.ranking import RANK_FROM_TOP, first_per_key, with_standings
+from shelfrank.operators.ranking import first_per_key
+from shelfrank.operators.scoring import with_rank
 from shelfrank.settings import JOB_VERSION
 from shelfrank.sources.schemas import SCORES
 from shelfrank.sources.scratch import stage
@@ -89,7 +90,7 @@ def daily_snapshots(stored: DataFrame, run_time: datetime) -> DataFrame:
         [F.desc("processed_at"), F.desc("priority_score"), F.asc_nulls_last("category")],
     )
     daily = stage(pick(chosen, "snapshot_date", "pn", "priority_score", "category"))
-    ranked = with_standings(daily, "priority_score", {"score_rank": RANK_FROM_TOP}, ["snapshot_date"])
+    ranked = with_rank(daily, ["snapshot_date"], normalized=False)
     return with_columns(ranked, {"created_at": literal(run_time)})
 
 

@@ -1,18 +1,29 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""Joins that stay balanced when one key holds a large share of the rows.
+
+A side within the session's broadcast threshold needs no shuffle, and then no key can be hot. Beyond
+it, a probe finds the hot keys. Their rows are dealt out over all shuffle partitions, and the matching
+rows of the other side are copied to each. Which keys count as hot affects the balance, never the result.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.functions.sql import literal, quoted
-from shelfrank.operators.columns import aggregate, concat, estimated_bytes, pick, with_columns
+from shelfrank.functions.sql import is_in, literal, quoted
+from shelfrank.operators.columns import aggregate, concat, estimated_bytes, pick, shuffle_partitions, with_columns
 from shelfrank.sources.scratch import stage
 
-HOT_KEY_SHARE = 0.01
 PROBE_FRACTION = 0.01
+MOST_HOT_KEYS = 100
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark will broadcast these rows in a join of its own accord."""
+    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return estimated_bytes(rows) <= threshold
 
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -25,39 +36,56 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", match_nulls: bool = False
 ) -> DataFrame:
-    """Join ``rows``, which may pile up on a few keys, to a ``lookup`` with few rows for each key.
-
-    A lookup within the session's broadcast threshold needs no shuffle. Beyond it, the rows of each
-    hot key are dealt out over all shuffle partitions and that key's lookup rows are copied to each.
-    Which keys count as hot affects only the balance, never the result.
-    """
+    """Join ``rows``, which may pile up on a few keys, to a ``lookup`` with few rows for each key."""
 
     def join(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
         return join_on(left, right, on, how) if match_nulls else left.join(right, on, how)
 
-    spark = rows.sparkSession
-    threshold = spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    if estimated_bytes(lookup) <= threshold:
+    if fits_broadcast(lookup):
         return join(rows, lookup, list(keys))
-
     types = dict(rows.dtypes)
     typed_keys = ", ".join(f"try_cast({quoted(key)} AS {types[key]})" for key in keys)
     key_hash = f"xxhash64({typed_keys})"
-    hot = _frequent_values(rows, key_hash)
+    hot = _hot_values(rows, key_hash)
     if not hot:
         return join(rows, lookup, list(keys))
-    is_hot = f"{key_hash} IN ({', '.join(map(literal, hot))})"
-    salts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    salted = join(_salted(rows, key_hash, dealt=hot), _salted(lookup, key_hash, copied=hot), [*keys, "_salt"])
+    return salted.drop("_salt")
+
+
+def join_all_matches(left: DataFrame, right: DataFrame, key: str, left_is_unique: bool = False) -> DataFrame:
+    """A left join in which a key may pile up on either side; the side with more of its rows is dealt out."""
+    if fits_broadcast(right):
+        return left.join(right, key, "left")
+    column = quoted(key)
+    on_left = {} if left_is_unique else _hot_values(left, column)
+    right_heavy = {value for value, rows in _hot_values(right, column).items() if rows > on_left.get(value, 0)}
+    left_heavy = on_left.keys() - right_heavy
+    if not (left_heavy or right_heavy):
+        return left.join(right, key, "left")
+    marked = _salted(right, column, dealt=right_heavy, copied=left_heavy).selectExpr("*", "true AS _matched")
+    joined = _salted(left, column, dealt=left_heavy, copied=right_heavy).join(marked, [key, "_salt"], "left")
+    # A copied left row is sure to have matches somewhere, so its copies that found none are surplus.
+    return joined.where(f"_matched OR {is_in(column, right_heavy)} IS NOT TRUE").drop("_salt", "_matched")
+
+
+def _hot_values(rows: DataFrame, value: str) -> dict:
+    """The non-null values that would fill half a shuffle partition or more, with their counts in a probe."""
+    probe = rows.sample(PROBE_FRACTION, seed=0).selectExpr(f"{value} AS value").where("value IS NOT NULL")
+    counts = dict(probe.rollup("value").count().orderBy(F.desc("count")).take(MOST_HOT_KEYS + 1))
+    total, partitions = counts.pop(None, 0), shuffle_partitions(rows)
+    return {found: count for found, count in counts.items() if 2 * count * partitions >= total}
+
+
+def _salted(rows: DataFrame, value: str, dealt: Iterable = (), copied: Iterable = ()) -> DataFrame:
+    """Add ``_salt``: one of many for ``dealt`` values, each of them for ``copied`` ones, else 0."""
+    salts = shuffle_partitions(rows)
     # The task number, unlike a random salt, is the same on a retry; unlike a hash, it splits copies.
-    salted = rows.selectExpr("*", f"if({is_hot}, pmod(spark_partition_id(), {salts}), 0) AS _salt")
-    copied = lookup.selectExpr("*", f"explode(sequence(0, if({is_hot}, {salts - 1}, 0))) AS _salt")
-    return join(salted, copied, [*keys, "_salt"]).drop("_salt")
-
-
-def _frequent_values(rows: DataFrame, value: str) -> list[int]:
-    """At most 1 / HOT_KEY_SHARE values, among them all that exceed that share of a probe sample."""
-    probe = rows.sample(PROBE_FRACTION, seed=0).selectExpr(f"{value} AS value")
-    return probe.freqItems(["value"], HOT_KEY_SHARE).first()[0]
+    own = rows.selectExpr("*", f"if({is_in(value, dealt)}, pmod(spark_partition_id(), {salts}), 0) AS _salt")
+    if not copied:
+        return own
+    each = f"explode(if({is_in(value, copied)}, sequence(0, {salts - 1}), array(_salt))) AS _salt"
+    return own.selectExpr("* EXCEPT (_salt)", each)
 
 
 def restrict_to_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str] = ("pn",)) -> DataFrame:
@@ -65,7 +93,19 @@ def restrict_to_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str] = (
     return pick(join_lookup(rows, pick(wanted, *keys).distinct(), keys, "left_semi"), *rows.columns)
 
 
-def attach_statistics(rows: DataFrame, statistics: DataFrame, by: Sequence[str]) -> DataFrame:
+def without_keys_of(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key is not in ``stored``; keys are unique on both sides.
+
+    An anti join cannot broadcast its left side. If that is the small one, its keys first narrow
+    ``stored`` down, which is then scanned but not shuffled.
+    """
+    own, taken = pick(rows, *keys), pick(stored, *keys)
+    if fits_broadcast(own) and not fits_broadcast(taken):
+        taken = taken.join(own, list(keys), "left_semi")
+    return pick(rows.join(taken, list(keys), "left_anti"), *rows.columns)
+
+
+def attach_statistics(rows: DataFrame, statistics: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Give every row the statistics of its group, computing them now and only once.
 
     ``statistics`` has one row per group. Without groups that is a single row, and its values become
@@ -73,12 +113,12 @@ def attach_statistics(rows: DataFrame, statistics: DataFrame, by: Sequence[str])
     """
     if by:
         return join_lookup(rows, stage(statistics), by, match_nulls=True)
-    values = statistics.collect()[0]
+    [values] = statistics.collect()
     constants = {name: f"CAST({literal(values[name])} AS {kind})" for name, kind in statistics.dtypes}
     return with_columns(rows, constants)
 
 
-def align(tables: dict[str, DataFrame], value: str, best: str = "max", key: str = "pn") -> DataFrame:
+def align(tables: Mapping[str, DataFrame], value: str, best: str = "max", key: str = "pn") -> DataFrame:
     """Line tables up by key: one row per key in any of them, one column per table.
 
     The column holds the key's ``best`` ('max' or 'min') ``value`` in that table, or null. It is a full

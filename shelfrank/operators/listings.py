@@ -53,10 +53,10 @@ def newest_listing(listings: DataFrame, keys: Sequence[str] = ("pn",)) -> DataFr
     return first_per_key(listings, keys, newest_first())
 
 
-def preferred_listing(listings: DataFrame) -> DataFrame:
-    """One listing per cleaned key: in stock if possible, then from an authorized source, then newest."""
+def preferred_listing(listings: DataFrame, keys: Sequence[str] = ("pn_clean",)) -> DataFrame:
+    """One listing per key: in stock if possible, then from an authorized source, then newest."""
     preferences = [F.expr(flag(condition)).desc() for condition in (IN_STOCK, AUTHORIZED)]
-    return first_per_key(listings, ["pn_clean"], [*preferences, *newest_first()])
+    return first_per_key(listings, keys, [*preferences, *newest_first()])
 
 
 def current_prices(listings: DataFrame) -> DataFrame:

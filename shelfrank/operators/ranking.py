@@ -83,12 +83,20 @@ def score_standings(
 
 
 def with_standings(
-    rows: DataFrame, score: str, standings: Mapping[str, str], by: Sequence[str] = (), rounded: bool = False
+    rows: DataFrame,
+    score: str,
+    standings: Mapping[str, str],
+    by: Sequence[str] = (),
+    rounded: bool = False,
+    counted_on: DataFrame | None = None,
 ) -> DataFrame:
-    """Add the :func:`score_standings` of a never-null score to every row."""
+    """Add the :func:`score_standings` of a never-null score to every row.
+
+    ``counted_on`` may give a table with the very same scores that is cheaper to read.
+    """
     keys = [*by, "_score"]
     keyed = with_columns(rows.drop(*standings), {"_score": score})
-    table = score_standings(rows, score, standings, by, rounded)
+    table = score_standings(rows if counted_on is None else counted_on, score, standings, by, rounded)
     if rounded and not by:
         return join_on(keyed, F.broadcast(table), keys, "left").drop("_score")
     return join_lookup(keyed, stage(table), keys, match_nulls=True).drop("_score")

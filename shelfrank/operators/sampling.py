@@ -9,18 +9,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions.sql import listed, literal, over
-from shelfrank.operators.columns import aggregate, concat, pick
+from shelfrank.operators.columns import aggregate, pick
+from shelfrank.operators.copies import numbered_copies
 from shelfrank.operators.joins import attach_statistics, restrict_to_keys
 from shelfrank.operators.ranking import top_per_key, top_rows
 from shelfrank.settings import Sampling
 from shelfrank.sources.scratch import stage
 
 SAMPLING_METHODS = ("random", "top_demand", "balanced")
-COPIES_PER_BLOCK = 100_000
 
 
 def ticket(key: Sequence[str], seed: int) -> str:
@@ -50,26 +50,14 @@ def draw_with_copies(rows: DataFrame, size: int, identity: str, seed: int) -> Da
     Copies would all hash alike, so the lottery runs on numbered copies of the bare identities, and
     the winners' rows are fetched afterwards.
     """
-    seen = Observation()
-    counted = aggregate(rows, [identity], {"_copies": "count(*)"})
-    counts = stage(counted.observe(seen, F.expr("coalesce(sum(_copies), 0) AS total")))
-    if seen.get["total"] <= size:
+    if rows.count() <= size:
         return rows
-    winners = stage(draw(_numbered_copies(counts, identity), size, [identity, "_copy"], seed))
+    counts = stage(aggregate(rows, [identity], {"_copies": "count(*)"}))
+    winners = stage(draw(numbered_copies(counts), size, [identity, "_copy"], seed))
     originals = restrict_to_keys(rows, winners, [identity]).dropDuplicates([identity])
     return pick(winners.join(originals, identity), *rows.columns)
 
 
-def _numbered_copies(counts: DataFrame, identity: str) -> DataFrame:
-    """One row per copy. A row with very many copies is numbered in blocks, spread over all tasks."""
-    blocks = counts.selectExpr("*", f"explode(sequence(0L, _copies - 1, {COPIES_PER_BLOCK}L)) AS _start")
-    few = f"_copies <= {COPIES_PER_BLOCK}"
-    tasks = int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = concat([blocks.where(few), blocks.where(f"NOT {few}").repartition(tasks, identity, "_start")])
-    numbers = f"sequence(_start, least(_start + {COPIES_PER_BLOCK}, _copies) - 1)"
-    return spread.selectExpr(listed([identity]), f"explode({numbers}) AS _copy")
-
-
 def draw_balanced(rows: DataFrame, size: int, key: Sequence[str], seed: int, by: str = "category") -> DataFrame:
     """An equal quota of ``size``, at least one row, from each group. Unused quota is not passed on."""
     groups = pick(rows, by).distinct().count()

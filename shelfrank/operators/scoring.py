@@ -8,6 +8,7 @@ input is therefore read several times; pass a stored table, or ``stage`` a costl
 from __future__ import annotations
 
 import logging
+import re
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
@@ -18,7 +19,7 @@ from shelfrank.functions.sql import literal, quoted
 from shelfrank.operators.columns import aggregate, numeric_columns, with_columns
 from shelfrank.operators.features import add_extra_features, feature_formulas, fill_missing
 from shelfrank.operators.joins import attach_statistics
-from shelfrank.operators.ranking import PERCENTILE, best_first, with_standings
+from shelfrank.operators.ranking import PERCENTILE, RANK_FROM_TOP, best_first, with_standings
 from shelfrank.operators.scaling import Quartiles, apply_quartiles, robust_scale, scalable_columns
 from shelfrank.settings import DEFAULT_SCORING, ScoringSettings
 
@@ -35,39 +36,45 @@ class FeatureSet:
     Attributes:
         rows: The caller's columns and the features.
         settings: What the features were built by.
+        boosts: The boosts in force. Their conditions see scaled features and unscaled inputs.
         generated: The standard features that were added.
+        hidden: Those of them that the caller has not asked to see.
         continuous: The columns that need scaling. Those that are the caller's own have a copy,
             so that they can be handed back unscaled.
+        inputs: The caller's columns that the score and the scaled features depend on.
     """
 
     rows: DataFrame
     settings: ScoringSettings
-    generated: tuple[str, ...]
-    continuous: tuple[str, ...]
+    boosts: Sequence[scores.Boost]
+    generated: Sequence[str]
+    hidden: Sequence[str]
+    continuous: Sequence[str]
+    inputs: Sequence[str]
 
     @classmethod
     def build(cls, rows: DataFrame, settings: ScoringSettings, shown: Collection[str] = ()) -> FeatureSet:
-        """Add the row features. Only those that the score depends on, or that are ``shown``, need scaling."""
+        """Add the row features. Quartiles cost a pass, so only used or ``shown`` features will be scaled."""
         formulas = feature_formulas(rows.columns, settings)
         featured = with_columns(fill_missing(rows) if settings.impute else rows, formulas)
-        draft = cls(featured, settings, tuple(formulas), ())
-        mentions = " ".join([*settings.extra_features.values(), *(b.condition for b in draft.boosts)]).lower()
-        continuous = tuple(
-            name
-            for name in scalable_columns(featured)
-            if name in settings.weights
-            or (name in formulas and name in shown)
-            or (name.lower() in mentions and (name in formulas or settings.extra_features))
-        )
-        draft = replace(draft, continuous=continuous)
-        return replace(draft, rows=with_columns(featured, {c: quoted(n) for n, c in draft._copies.items()}))
-
-    @property
-    def boosts(self) -> tuple[scores.Boost, ...]:
-        """The boosts in force. Their conditions see scaled features and unscaled inputs."""
-        if self.settings.boosts is not None:
-            return self.settings.boosts
-        return scores.standard_boosts(self.rows.columns, self.settings.raw_demand_boost)
+        boosts = settings.boosts
+        if boosts is None:
+            boosts = scores.standard_boosts(rows.columns, settings.raw_demand_boost)
+
+        conditions = [scores.is_unavailable(rows.columns), *(boost.condition for boost in boosts)]
+        read_scaled = {
+            *settings.weights,
+            *_mentioned(featured.columns, settings.extra_features.values()),
+            *_mentioned(formulas, conditions),
+        }
+        wanted = read_scaled | (formulas.keys() & set(shown))
+        continuous = [name for name in scalable_columns(featured) if name in wanted]
+        used = [formulas.get(name, name) for name in {*read_scaled, *continuous}]
+        inputs = _mentioned(rows.columns, [*conditions, *used])
+
+        copies = {f"_raw_{name}": quoted(name) for name in continuous if name not in formulas}
+        hidden = [name for name in formulas if name not in shown]
+        return cls(with_columns(featured, copies), settings, boosts, list(formulas), hidden, continuous, inputs)
 
     @property
     def _copies(self) -> dict[str, str]:
@@ -104,6 +111,12 @@ class FeatureSet:
         return with_columns(based, {"boosted_score": scores.boosted("base_score", self.boosts)})
 
 
+def _mentioned(names: Iterable[str], formulas: Iterable[str]) -> list[str]:
+    """The names that occur as a word in any of the formulas."""
+    text = " ".join(formulas)
+    return [name for name in names if re.search(rf"(?<!\w){re.escape(name)}(?!\w)", text, re.IGNORECASE)]
+
+
 def normalize(rows: DataFrame, sources: Mapping[str, str], by: Sequence[str] = ()) -> DataFrame:
     """Add each named score as its source column mapped onto 0..100 by the group's minimum and maximum."""
     bounds, formulas = {}, {}
@@ -114,10 +127,17 @@ def normalize(rows: DataFrame, sources: Mapping[str, str], by: Sequence[str] = (
     return with_columns(attach_statistics(rows, aggregate(rows, by, bounds), by), formulas).drop(*bounds)
 
 
-def with_percentile(scored: DataFrame, by: Sequence[str] = (), normalized: bool = True) -> DataFrame:
+def with_percentile(
+    scored: DataFrame, by: Sequence[str] = (), normalized: bool = True, counted_on: DataFrame | None = None
+) -> DataFrame:
     """Add ``score_percentile``: the ascending rank of ``priority_score``, ties averaged, in percent."""
     ranked_by = "priority_score" if normalized else f"rint(priority_score * 1e{RANKING_DECIMALS})"
-    return with_standings(scored, ranked_by, {"score_percentile": PERCENTILE}, by, rounded=normalized)
+    return with_standings(scored, ranked_by, {"score_percentile": PERCENTILE}, by, normalized, counted_on)
+
+
+def with_rank(scored: DataFrame, by: Sequence[str] = (), normalized: bool = True) -> DataFrame:
+    """Add ``score_rank``: 1 plus the number of rows with a higher ``priority_score``."""
+    return with_standings(scored, "priority_score", {"score_rank": RANK_FROM_TOP}, by, normalized)
 
 
 def score(
@@ -140,7 +160,7 @@ def score(
     if isinstance(keep_features, bool):
         keep_features = feature_formulas(rows.columns, settings) if keep_features else ()
     features = FeatureSet.build(rows, settings, keep_features).scaled(by)
-    boosted = features.boosted().drop(*(name for name in features.generated if name not in keep_features))
+    boosted = features.boosted().drop(*features.hidden)
     final = {"priority_score": "boosted_score"}
     scored = normalize(boosted, final, by) if settings.normalize else with_columns(boosted, final)
     return with_percentile(scored, by, settings.normalize) if percentile else scored

@@ -8,12 +8,12 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfrank.functions.sql import literal, quoted
+from shelfrank.functions.sql import is_in, literal, quoted
 from shelfrank.operators.catalog import catalog_rows, daily_catalog_rows
 from shelfrank.operators.columns import aggregate, pick, with_columns
 from shelfrank.operators.joins import join_lookup
-from shelfrank.operators.ranking import RANK_FROM_TOP, best_first, with_standings
-from shelfrank.operators.scoring import score
+from shelfrank.operators.ranking import best_first
+from shelfrank.operators.scoring import score, with_rank
 from shelfrank.plans.feeds import FEEDS, read_components, read_feeds
 from shelfrank.settings import DEFAULT_SCORING, DEFAULT_TODAY, ScoringSettings
 from shelfrank.sources.inputs import Sources, output_table
@@ -100,9 +100,8 @@ def daily_backfill(
     for start in range(0, len(missing), days_per_write):
         days = missing[start : start + days_per_write]
         rows = daily_catalog_rows(listings, demand, days[0], days[-1])
-        wanted = rows.where(f"score_date IN ({', '.join(map(literal, days))})")
+        wanted = pick(rows.where(is_in("score_date", days)), *by, "pn", "listing_id", *SCORE_DRIVING_COLUMNS)
         with staging_scope():
-            scored = score(stage(pick(wanted, *by, "pn", "listing_id", *SCORE_DRIVING_COLUMNS)), by=by, percentile=False)
-            narrow = pick(scored, *_BACKFILL_COLUMNS)
-            table.replace_partitions(with_standings(narrow, "priority_score", {"score_rank": RANK_FROM_TOP}, by, True))
+            scored = pick(score(stage(wanted), by=by, percentile=False), *_BACKFILL_COLUMNS)
+            table.replace_partitions(with_rank(scored, by))
     return pick(table.read().where(in_range), *_BACKFILL_COLUMNS, "score_rank")

@@ -37,8 +37,9 @@ def approx_scaler_statistics(spark: SparkSession, sources: Sources, *, error: fl
     """Estimated quartiles and the resulting divisor of every continuous feature, from one scan."""
     featured = add_row_features(read_components(spark, sources))
     features = scalable_columns(featured)
-    sketched = aggregate(featured, [], {"row_count": "count(*)", **{n: estimated_quartiles(n, error) for n in features}})
-    stacked = unpivot(sketched.where("row_count > 0"), ["row_count"], {n: quoted(n) for n in features}, "feature", "q")
+    sketches = {name: estimated_quartiles(name, error) for name in features}
+    sketched = aggregate(featured, [], {"row_count": "count(*)", **sketches}).where("row_count > 0")
+    stacked = unpivot(sketched, ["row_count"], {name: quoted(name) for name in features}, "feature", "q")
     return pick(stacked, "feature", "row_count", q1="q[0]", q2="q[1]", q3="q[2]", divisor=divisor("q[0]", "q[2]"))
 
 
@@ -68,7 +69,7 @@ def approx_active_parts(
     spark: SparkSession,
     sources: Sources,
     *,
-    first: date = DEFAULT_TODAY.replace(month=1, day=1),
+    first: date = DEFAULT_TODAY - timedelta(days=39),
     last: date = DEFAULT_TODAY,
     lookbacks: Sequence[int] = LOOKBACKS,
 ) -> DataFrame:
@@ -78,13 +79,14 @@ def approx_active_parts(
     """
     covered = on_days("ts", first - timedelta(days=max(lookbacks)), last)
     listings = read_listings(spark, sources, ["pn", "ts"]).where(f"{KEY_PRESENT} AND {covered}")
-    daily = aggregate(pick(listings, "pn", day=utc_day("ts")), ["day"], {"listed": "count(*)", "keys": distinct_sketch("pn")})
+    sketches = {"listed": "count(*)", "keys": distinct_sketch("pn")}
+    daily = aggregate(pick(listings, "pn", day=utc_day("ts")), ["day"], sketches)
 
     each_lookback = f"explode(array({', '.join(map(literal, lookbacks))})) AS lookback_days"
     window = ["as_of_date", "lookback_days"]
     spans = daily.selectExpr("*", each_lookback).selectExpr(
         "*", "explode(sequence(day, day + int(lookback_days))) AS as_of_date"
     )
-    merged = aggregate(spans, window, {"listing_rows": "sum(listed)", "active_keys": "hll_sketch_estimate(hll_union_agg(keys))"})
+    totals = {"listing_rows": "sum(listed)", "active_keys": "hll_sketch_estimate(hll_union_agg(keys))"}
     days = spark.sql(f"SELECT explode(sequence({literal(first)}, {literal(last)})) AS as_of_date")
-    return days.selectExpr("*", each_lookback).join(merged, window, "left").fillna(0)
+    return days.selectExpr("*", each_lookback).join(aggregate(spans, window, totals), window, "left").fillna(0)

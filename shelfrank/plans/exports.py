@@ -7,9 +7,9 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfrank.operators.columns import pick
+from shelfrank.learning.frozen import score_wide
+from shelfrank.operators.columns import aggregate, pick
 from shelfrank.operators.ranking import best_first
-from shelfrank.operators.scoring import score
 from shelfrank.operators.strategies import Strategies, score_column, side_by_side, summarize
 from shelfrank.plans.cleaning import join_demand
 from shelfrank.plans.feeds import FEEDS
@@ -40,13 +40,17 @@ def csv_source(spark: SparkSession, sources: Sources) -> DataFrame:
 
 
 def validate_batch(spark: SparkSession, sources: Sources) -> DataFrame:
-    """The verdict on each delivered file, which must have records and the key column."""
-    return (
-        Exports.open(spark, sources)
-        .verdicts()
-        .selectExpr(
-            "file_name", "is_valid", "total_rows", "valid_rows", "issues.issue_type AS issue_types", "quality_score"
-        )
+    """The verdict on each delivered file, which must have records and the key column.
+
+    Each kind of issue is logged with its severity and message. ``Exports.verdicts`` has them per file.
+    """
+    verdicts = stage(Exports.open(spark, sources).verdicts())
+    issues = verdicts.selectExpr("file_name", "inline(issues)")
+    extent = {"files": "count(*)", "example": "min(file_name)"}
+    for kind in aggregate(issues, ["severity", "issue_type", "message"], extent).collect():
+        log.warning("%s %s: %s, in %d files such as %s", *kind)
+    return verdicts.selectExpr(
+        "file_name", "is_valid", "total_rows", "valid_rows", "issues.issue_type AS issue_types", "quality_score"
     )
 
 
@@ -58,7 +62,7 @@ def scores_csv_export(
     The files hold inputs, features and scores; the result is read back from them.
     """
     folder = output_location(spark, target, sources, FEEDS)
-    scored = score(stage(join_demand(spark, sources)), ScoringSettings(weights=weights), keep_features=True)
+    scored = score_wide(join_demand(spark, sources), ScoringSettings(weights=weights))
     write_csv(best_first(scored), folder)
     return pick(read_csv(spark, folder, scored.schema), "listing_id", "demand_id", "pn", "descr", *SCORE_COLUMNS)
 

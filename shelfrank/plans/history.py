@@ -27,7 +27,7 @@ from shelfrank.operators.ranking import top_rows
 from shelfrank.settings import DEFAULT_RUN_TIME, DEFAULT_TODAY
 from shelfrank.sources.inputs import Sources, output_table, read_source, scan
 from shelfrank.sources.schemas import SNAPSHOTS
-from shelfrank.sources.tables import FolderTable, Table
+from shelfrank.sources.tables import FolderTable, Table, is_table_name
 
 log = logging.getLogger(__name__)
 
@@ -81,9 +81,11 @@ def snapshot_retention(
 ) -> DataFrame:
     """Prune the history to the last ``daily`` days and the first snapshot of the last ``monthly`` months.
 
-    Expired days are dropped from the catalog, so no row is read or rewritten. A history that is a bare
-    folder is first registered under a name of its own, which is logged.
+    Expired days are dropped from the catalog, so no row is read or rewritten. ``target`` is therefore
+    the name of an external table; the scratch copy of a rehearsal gets a name too, which is logged.
     """
+    if target and not is_table_name(target):
+        raise ValueError(f"{target} is a folder; register it in the catalog and pass the table's name")
     table = _history_table(spark, sources, target)
     if isinstance(table, FolderTable):
         table = table.register(f"score_history_{uuid.uuid4().hex[:12]}")
@@ -140,6 +142,33 @@ def band_transitions(spark: SparkSession, sources: Sources) -> DataFrame:
     return counts.selectExpr("*", "transitions / sum(transitions) OVER (PARTITION BY from_band) AS transition_share")
 
 
+def score_drift(spark: SparkSession, sources: Sources) -> DataFrame:
+    """How far each day's score distribution has moved from that of the processing day before.
+
+    ``stability_index`` is the population stability index over ten equal score ranges, each padded with
+    half a row. Above about 0.25, scores of the two days should not be compared.
+    """
+    scored = scan(spark, sources, "stored_scores", _SCORED).where(
+        f"processed_at IS NOT NULL AND {known('priority_score')} IS NOT NULL"
+    )
+    tenth = "least(greatest(floor(priority_score / 10), 0), 9)"
+    shares = ", ".join(f"(count_if(tenth = {number}) + 0.5D) / (count(*) + 5)" for number in range(10))
+    days = aggregate(
+        pick(scored, "priority_score", score_date=utc_day("processed_at"), tenth=tenth),
+        ["score_date"],
+        {"scored_rows": "count(*)", "mean": "avg(priority_score)", "shares": f"array({shares})"},
+    )
+    paired = days.selectExpr("*", "lag(struct(score_date, mean, shares)) OVER (ORDER BY score_date) AS previous")
+    terms = "zip_with(shares, previous.shares, (new, old) -> (new - old) * ln(new / old))"
+    return paired.where("previous IS NOT NULL").selectExpr(
+        "score_date",
+        "previous.score_date AS previous_date",
+        "scored_rows",
+        "mean - previous.mean AS mean_shift",
+        f"reduce({terms}, 0D, (total, term) -> total + term) AS stability_index",
+    )
+
+
 def _history_table(spark: SparkSession, sources: Sources, target: str | None) -> Table:
     """The history table. One that does not exist yet takes over the earlier snapshots."""
     table = output_table(spark, target, sources, ["stored_scores", "score_snapshots"], SNAPSHOTS)

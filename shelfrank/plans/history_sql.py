@@ -73,3 +73,21 @@ BAND_TRANSITIONS = f"""
             lead(from_band) OVER (PARTITION BY pn ORDER BY snapshot_date) AS to_band
         FROM {_DAILY_BEST})
     WHERE to_band IS NOT NULL GROUP BY from_band, to_band"""
+
+SCORE_DRIFT = f"""
+    WITH
+        scores AS (
+            SELECT {_DAY} AS score_date, priority_score, least(greatest(floor(priority_score / 10), 0), 9) AS tenth
+            FROM stored_scores WHERE processed_at IS NOT NULL AND NOT isnan(priority_score)),
+        days AS (
+            SELECT score_date, lag(score_date) OVER (ORDER BY score_date) AS previous_date,
+                count(*) AS scored_rows, avg(priority_score) AS mean
+            FROM scores GROUP BY score_date),
+        shares AS (
+            SELECT score_date, previous_date, scored_rows, mean, tenth,
+                (count(priority_score) + 0.5e0) / (scored_rows + 5) AS part
+            FROM (SELECT *, unnest(range(10)) AS tenth FROM days) LEFT JOIN scores USING (score_date, tenth)
+            GROUP BY score_date, previous_date, scored_rows, mean, tenth)
+    SELECT b.score_date, b.previous_date, b.scored_rows, b.mean - a.mean AS mean_shift,
+        sum((b.part - a.part) * ln(b.part / a.part)) AS stability_index
+    FROM shares a JOIN shares b ON a.score_date = b.previous_date AND a.tenth = b.tenth GROUP BY ALL"""

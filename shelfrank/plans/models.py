@@ -65,7 +65,8 @@ def fitted_weights(spark: SparkSession, sources: Sources, *, target: str | None
     fit.save(spark, folder)
     terms = {"intercept": fit.intercept, **fit.coefficients}
     columns = {"feature": "string", "coefficient": "double", "weight": "double", "rmse": "double"}
-    return small_table(spark, columns, [(name, value, fit.weights.get(name), fit.rmse) for name, value in terms.items()])
+    records = [(name, value, fit.weights.get(name), fit.rmse) for name, value in terms.items()]
+    return small_table(spark, columns, records)
 
 
 def leadtime_imputation(spark: SparkSession, sources: Sources, *, target: str | None = None) -> DataFrame:

@@ -25,7 +25,14 @@ from shelfrank.operators.metrics import (
 )
 from shelfrank.operators.validation import quality_reports
 from shelfrank.plans.feeds import read_components, read_demand, read_listings
-from shelfrank.settings import DEFAULT_ALERTS, DEFAULT_RUN, DEFAULT_RUN_TIME, DEFAULT_TODAY, JOB_VERSION, AlertThresholds
+from shelfrank.settings import (
+    DEFAULT_ALERTS,
+    DEFAULT_RUN,
+    DEFAULT_RUN_TIME,
+    DEFAULT_TODAY,
+    JOB_VERSION,
+    AlertThresholds,
+)
 from shelfrank.sources.inputs import Sources, output_table, read_source, scan
 from shelfrank.sources.schemas import QUALITY, RUNS
 from shelfrank.sources.scratch import stage
@@ -104,7 +111,8 @@ def run_health(spark: SparkSession, sources: Sources) -> DataFrame:
         "high_share": f"try_divide({rows_in('very_high', 'high')}, {rows_in(*DISTRIBUTION_BANDS)})",
     }
     runs = scan(spark, sources, "run_log", RUNS.columns).where("run_timestamp IS NOT NULL").distinct()
-    return aggregate(runs.selectExpr("*", f"{utc_day('run_timestamp')} AS run_date"), ["run_date", "environment"], figures)
+    dated = runs.selectExpr("*", f"{utc_day('run_timestamp')} AS run_date")
+    return aggregate(dated, ["run_date", "environment"], figures)
 
 
 def quality_report(

@@ -15,8 +15,8 @@ from shelfrank.operators.columns import aggregate, concat, pick, with_columns
 from shelfrank.operators.history import latest_scores_view, top_parts_view
 from shelfrank.operators.joins import attach_statistics
 from shelfrank.operators.metrics import RUN_FIGURES, breaches, run_records
-from shelfrank.operators.ranking import RANK_FROM_TOP, with_standings
 from shelfrank.operators.sampling import sample
+from shelfrank.operators.scoring import with_rank
 from shelfrank.operators.validation import check, quality_reports
 from shelfrank.plans.catalog import staged_catalog
 from shelfrank.plans.feeds import FEEDS
@@ -114,8 +114,8 @@ def nightly_run(
 
     scores = pick(outputs["stored_scores"], "pn", "priority_score", "processed_at")
     summary = scores.join(pick(outputs["score_snapshots"], "pn", "score_rank"), "pn")
-    summary = attach_statistics(summary, pick(outputs["run_log"], "total_processed", "total_scored", "avg_score"), ())
-    return attach_statistics(summary, pick(outputs["quality_log"], "quality_score"), ())
+    summary = attach_statistics(summary, pick(outputs["run_log"], "total_processed", "total_scored", "avg_score"))
+    return attach_statistics(summary, pick(outputs["quality_log"], "quality_score"))
 
 
 def _run_outputs(
@@ -131,7 +131,7 @@ def _run_outputs(
     scores = stage(score_records(batch, run_time, settings.scoring))
     duration = time.monotonic() - started
 
-    ranked = with_standings(scores, "priority_score", {"score_rank": RANK_FROM_TOP}, rounded=settings.scoring.normalize)
+    ranked = with_rank(scores, normalized=settings.scoring.normalize)
     figures = aggregate(scores, [], {"run_timestamp": literal(run_time), **RUN_FIGURES})
     return {
         "stored_scores": scores,

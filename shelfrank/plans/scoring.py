@@ -13,9 +13,9 @@ from shelfrank.operators.columns import aggregate, concat, pick, with_columns
 from shelfrank.operators.explaining import TERM_NAMES, count_boosts, explain
 from shelfrank.operators.features import IMPUTED_VALUES
 from shelfrank.operators.joins import join_on
-from shelfrank.operators.ranking import RANK_FROM_TOP, best_first, top_per_key, with_position, with_standings
+from shelfrank.operators.ranking import best_first, top_per_key, with_position
 from shelfrank.operators.rules import read_boosts
-from shelfrank.operators.scoring import FeatureSet, normalize, score, with_percentile
+from shelfrank.operators.scoring import FeatureSet, normalize, score, with_percentile, with_rank
 from shelfrank.plans.feeds import read_components
 from shelfrank.settings import DEFAULT_SCORING, ScoringSettings
 from shelfrank.sources.inputs import Sources, read_source
@@ -136,7 +136,7 @@ def rank_order(spark: SparkSession, sources: Sources, *, settings: ScoringSettin
     scored = score(read_components(spark, sources), settings, percentile=False)
     order = [F.desc("priority_score"), F.asc_nulls_last("pn"), "row_id"]
     placed = with_position(pick(scored, "row_id", "pn", "priority_score"), order, "work_position")
-    return with_standings(placed, "priority_score", {"score_rank": RANK_FROM_TOP}, rounded=settings.normalize)
+    return with_rank(placed, normalized=settings.normalize)
 
 
 def category_leaders(

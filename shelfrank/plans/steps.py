@@ -20,17 +20,17 @@ from shelfrank.operators import scaling
 from shelfrank.operators.catalog import LISTING_LOOKBACK_DAYS
 from shelfrank.operators.columns import concat, pick
 from shelfrank.operators.features import IMPUTED_VALUES, add_row_features, fill_missing
-from shelfrank.operators.history import processed_within
+from shelfrank.operators.history import processed_within, stamp
 from shelfrank.operators.joins import restrict_to_keys
 from shelfrank.operators.ranking import top_rows
 from shelfrank.operators.sampling import SAMPLING_METHODS, draw, sample
-from shelfrank.operators.scoring import FeatureSet, normalize, with_percentile
+from shelfrank.operators.scoring import FeatureSet, normalize, score, with_percentile
 from shelfrank.plans.cleaning import changed_parts
 from shelfrank.plans.feeds import read_components, read_demand, read_feeds, read_listings
 from shelfrank.settings import DEFAULT_RUN_TIME, DEFAULT_SCORING, DEFAULT_SEED, DEFAULT_TODAY, Sampling
-from shelfrank.sources.csv_files import Exports
-from shelfrank.sources.inputs import Sources, read_source, scan
-from shelfrank.sources.schemas import OFFER_COLUMNS
+from shelfrank.sources.csv_files import Exports, read_csv, write_csv
+from shelfrank.sources.inputs import Sources, output_location, output_table, read_source, scan
+from shelfrank.sources.schemas import OFFER_COLUMNS, SCORE_COLUMNS, SCORES
 
 _LISTING = ("listing_id", "pn", "ts", "inventory", "moq")
 _STORED = ("pn", "priority_score", "processed_at")
@@ -234,5 +234,36 @@ def sampling_methods(
     )
 
 
+def concat_batches(spark: SparkSession, sources: Sources, *, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:
+    """The stored batches followed by the newly scored ones; no repeat is removed."""
+    fresh = score(read_components(spark, sources), by=["batch_id"], percentile=False)
+    both = concat([read_source(spark, sources, "stored_scores"), stamp(fresh, run_time)])
+    return pick(both, "pn", "batch_id", "priority_score", "processed_at")
+
+
+def save_scores(
+    spark: SparkSession, sources: Sources, *, run_time: datetime = DEFAULT_RUN_TIME, target: str | None = None
+) -> DataFrame:
+    """Score a caller's components and make them, stamped with time and version, a table's contents."""
+    table = output_table(spark, target, sources, ["components"])
+    table.replace(stamp(score(read_components(spark, sources), keep_features=True), run_time))
+    return pick(table.read(), "row_id", "pn", *SCORE_COLUMNS, "processed_at", "job_version")
+
+
+def csv_sink(spark: SparkSession, sources: Sources, *, target: str | None = None) -> DataFrame:
+    """Export the stored scores as CSV files with headers."""
+    stored = read_source(spark, sources, "stored_scores")
+    folder = output_location(spark, target, sources, ["stored_scores"])
+    write_csv(stored, folder)
+    return pick(read_csv(spark, folder, stored.schema), "pn", "descr", "priority_score", "processed_at")
+
+
+def partitioned_tables(spark: SparkSession, sources: Sources, *, target: str | None = None) -> DataFrame:
+    """Copy the stored scores into a fresh table by day and cluster, which also compacts small files."""
+    table = output_table(spark, target, sources, ["stored_scores"], SCORES)
+    table.replace(read_source(spark, sources, "stored_scores"))
+    return table.read()
+
+
 def _scaled_features(spark: SparkSession, sources: Sources) -> FeatureSet:
     return FeatureSet.build(read_components(spark, sources), DEFAULT_SCORING).scaled()

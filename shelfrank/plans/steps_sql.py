@@ -65,3 +65,14 @@ PARTS_WITH_DEMAND = f"{_LISTING} WHERE pn IN (SELECT pn FROM demand WHERE demand
 CHANGED_LISTINGS = f"{_LISTING} WHERE pn IN {sql.CHANGED_KEYS}"
 DISTINCT_PARTS = "SELECT DISTINCT pn FROM listings WHERE pn IS NOT NULL"
 TOP_K = "SELECT row_id, pn, inventory FROM components ORDER BY inventory DESC NULLS LAST, row_id LIMIT 1000"
+
+CONCAT_BATCHES = f"""
+    SELECT pn, batch_id, priority_score, processed_at FROM stored_scores
+    UNION ALL SELECT pn, batch_id, priority_score, {sql.RUN_TIME} FROM {sql.scored("FROM components", by="batch_id")}"""
+
+SAVE_SCORES = f"SELECT row_id, pn, {sql.SCORES}, {sql.STAMPS} FROM {_SCORED}"
+
+CSV_SINK = """
+    SELECT nullif(pn, '') AS pn, nullif(descr, '') AS descr, priority_score, processed_at FROM stored_scores"""
+
+PARTITIONED_TABLES = f"SELECT *, {sql.day('processed_at')} AS processed_date FROM stored_scores"

@@ -12,13 +12,13 @@ from shelfrank.functions.sql import quoted
 from shelfrank.sources.files import StoragePath
 from shelfrank.sources.schemas import DELIVERED_TABLES, PLAIN, Layout
 from shelfrank.sources.scratch import scratch_path
-from shelfrank.sources.tables import Table, open_table
+from shelfrank.sources.tables import Table, is_table_name, open_table
 
 Sources = str | Mapping[str, str | DataFrame]
 """Where a job finds its inputs.
 
-Either a folder that holds each table as ``<name>.parquet`` or ``<name>``, or a mapping from table name
-to a path, the name of a catalog table, or a DataFrame.
+A folder that holds each table as ``<name>.parquet`` or ``<name>``, a catalog database, or a mapping from
+table name to a path, the name of a catalog table, or a DataFrame from any connector.
 """
 
 
@@ -30,7 +30,9 @@ def locate(spark: SparkSession, sources: Sources, name: str) -> str | DataFrame:
     """The path, catalog name or DataFrame of the input called ``name``."""
     if isinstance(sources, str):
         suffixed = f"{sources}/{name}.parquet"
-        return suffixed if StoragePath(spark, suffixed).exists() else f"{sources}/{name}"
+        if StoragePath(spark, suffixed).exists():
+            return suffixed
+        return f"{sources}.{name}" if is_table_name(sources) else f"{sources}/{name}"
     if name not in sources:
         raise SourceError(f"source '{name}' is missing: only {sorted(sources)} were given")
     return sources[name]

@@ -83,6 +83,7 @@ class Layout:
 
 
 PLAIN = Layout()
+BY_DELIVERY = Layout(partition="delivery", shuffle=False)
 
 SCORES = Layout(
     partition="processed_date",

@@ -21,9 +21,11 @@ from datetime import date
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructField, StructType
 
-from shelfrank.functions.sql import literal, quoted
+from shelfrank.functions.sql import is_in, literal, quoted
 from shelfrank.functions.times import utc_day
-from shelfrank.operators.columns import estimated_bytes, pick, with_columns
+from shelfrank.operators.columns import estimated_bytes, shuffle_partitions, with_columns
+from shelfrank.operators.copies import subtract
+from shelfrank.operators.joins import without_keys_of
 from shelfrank.sources.files import StoragePath
 from shelfrank.sources.schemas import PLAIN, Layout
 
@@ -121,8 +123,8 @@ class Table(ABC):
         """
         rows, stored = self._fitted(rows), self.read()
         if not stored.isEmpty():
-            stored = pick(stored.where(among or self.partitions_of(rows)), *keys or rows.columns)
-            rows = pick(rows.join(stored, list(keys), "left_anti"), *rows.columns) if keys else rows.exceptAll(stored)
+            stored = stored.where(among or self.partitions_of(rows))
+            rows = without_keys_of(rows, stored, keys) if keys else subtract(rows, stored)
         self._insert(rows, "append")
 
     def partitions_of(self, rows: DataFrame) -> str:
@@ -130,9 +132,7 @@ class Table(ABC):
         if not self.layout.partition:
             return "true"
         column = quoted(self.layout.partition)
-        values = [row[0] for row in rows.selectExpr(column).distinct().collect()]
-        named = f"{column} IN ({', '.join(map(literal, values or [None]))})"
-        return f"({named} OR {column} IS NULL)" if None in values else named
+        return is_in(column, (row[0] for row in rows.selectExpr(column).distinct().collect()))
 
     def _checked(self, rows: DataFrame) -> DataFrame:
         """Add the partition column, and make the write fail on a null in a required column."""
@@ -168,8 +168,7 @@ class Table(ABC):
         if not self.layout.cluster_by:
             return rows.hint("rebalance", self.layout.partition)
         keys = [self.layout.partition, *self.layout.cluster_by]
-        most = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        writers = min(max(estimated_bytes(rows) // BYTES_PER_WRITER, FEWEST_WRITERS), most)
+        writers = min(max(estimated_bytes(rows) // BYTES_PER_WRITER, FEWEST_WRITERS), shuffle_partitions(rows))
         spread = rows.selectExpr("*", "spark_partition_id() AS _origin")
         return spread.repartitionByRange(writers, *keys, "_origin").drop("_origin").sortWithinPartitions(*keys)
 

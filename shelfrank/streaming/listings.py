@@ -9,7 +9,7 @@ from shelfrank.functions.sql import literal
 from shelfrank.functions.times import utc_day
 from shelfrank.learning.frozen import ScoringModel
 from shelfrank.operators.catalog import change_events, merge_changes
-from shelfrank.operators.columns import concat, pick, with_columns
+from shelfrank.operators.columns import concat, pick, small_table, with_columns
 from shelfrank.operators.demand import NO_DEMAND, demand_figures, newest_demand
 from shelfrank.operators.joins import join_lookup
 from shelfrank.operators.listings import newest_listing, with_leadtime_weeks, with_verdict
@@ -20,6 +20,7 @@ from shelfrank.session import concurrently
 from shelfrank.settings import DEFAULT_SCORING, ScoringSettings
 from shelfrank.sources.inputs import Sources, output_location
 from shelfrank.sources.schemas import (
+    BY_DELIVERY,
     DEMAND,
     DEMAND_NATIVE,
     LISTINGS,
@@ -32,6 +33,7 @@ from shelfrank.sources.schemas import (
 from shelfrank.sources.scratch import stage
 from shelfrank.sources.tables import FolderTable
 from shelfrank.streaming.deliveries import CATCH_UP, Pace, deliver, read_feed
+from shelfrank.streaming.upserts import NewestRows
 
 
 def stream_listing_ingest(
@@ -66,15 +68,18 @@ def stream_listing_ingest(
 
 
 def stream_latest_listing(
-    spark: SparkSession, sources: Sources, *, target: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession, sources: Sources, *, fold_at: float = 0.2, target: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep the table ``latest`` at each component's newest listing, however late listings arrive."""
+    """Keep a table of each component's newest listing, however late listings arrive.
+
+    See :class:`~shelfrank.streaming.upserts.NewestRows` for how it is stored, and for ``fold_at``.
+    """
     folder = output_location(spark, target, sources, ["listings"])
     keyed = read_feed(spark, sources, "listings", LISTINGS, pace).where(KEY_PRESENT)
     listings = pick(keyed, "pn", "listing_id", "ts", "inventory", "moq", "leadtime", "source_type")
-    table = FolderTable(spark, f"{folder}/latest")
+    table = NewestRows(spark, folder, newest_listing, fold_at)
     table.create(listings.schema)
-    deliver(listings, lambda delivery, _: table.replace(newest_listing(concat([table.read(), delivery]))), folder, pace)
+    deliver(listings, table.upsert, folder, pace)
     return table.read()
 
 
@@ -165,7 +170,7 @@ def stream_listing_scores(
 
     valid = with_leadtime_weeks(read_feed(spark, sources, "listings", LISTINGS, pace).where(LISTING_VALID))
     listings = pick(valid, "listing_id", "pn", *(name for name in SCORE_DRIVING_COLUMNS if name in valid.columns))
-    table = FolderTable(spark, f"{folder}/scores", Layout(partition="delivery", shuffle=False))
+    table = FolderTable(spark, f"{folder}/scores", BY_DELIVERY)
 
     def scored(delivery: DataFrame, number: int) -> DataFrame:
         filled = {"demand_all_time": NO_DEMAND["demand_all_time"], "delivery": literal(number)}
@@ -173,6 +178,6 @@ def stream_listing_scores(
 
     deliver(listings, lambda delivery, number: table.replace_partitions(scored(delivery, number)), folder, pace)
     if not table.exists():
-        table.create(scored(spark.createDataFrame([], listings.schema), 0).schema)
+        table.create(scored(small_table(spark, dict(listings.dtypes), []), 0).schema)
     scores = ("base_score", "boosted_score", "priority_score")
     return pick(table.read(), "listing_id", "pn", "leadtime_weeks", "demand_all_time", *scores)

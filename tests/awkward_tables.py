@@ -157,7 +157,10 @@ def build():
             created_at=times,
         ),
         "components": drawn(
-            202, *described, "source_type", "datasheet", "demand_all_time", "demand_index", "batch_id", identity="row_id"
+            202,
+            *described,
+            *("source_type", "datasheet", "demand_all_time", "demand_index", "batch_id"),
+            identity="row_id",
         ),
         "stored_scores": drawn(
             300,
@@ -212,7 +215,10 @@ def build():
             valid_rows=counts,
             quality_score=(REAL, SCORES),
             issues=(nested(issue_type=TEXT, severity=TEXT, message=TEXT, affected_rows=WHOLE, field_name=TEXT), issues),
-            field_coverage=(nested(field_name=TEXT, coverage_pct=REAL, null_count=WHOLE, unique_values=WHOLE), coverage),
+            field_coverage=(
+                nested(field_name=TEXT, coverage_pct=REAL, null_count=WHOLE, unique_values=WHOLE),
+                coverage,
+            ),
         ),
         "export_lines": listed(
             ["file_name", "line_no", "line_text"],

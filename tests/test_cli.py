@@ -21,8 +21,8 @@ def test_every_job_is_listed_with_a_summary(capsys):
 
 def test_the_nightly_command_fills_the_output_folder(spark, small, tmp_path):
     sources = ["--listings", f"{small}/listings.parquet", "--demand", f"{small}/demand.parquet"]
-    options = ["--output", str(tmp_path), "--run-time", "2024-03-01T01:30:00+02:00", "--settings", str(EXAMPLE_SETTINGS)]
-    assert main(["nightly", *sources, *options]) == 0
+    options = ["--run-time", "2024-03-01T01:30:00+02:00", "--settings", str(EXAMPLE_SETTINGS)]
+    assert main(["nightly", *sources, "--output", str(tmp_path), *options]) == 0
     [run] = open_table(spark, f"{tmp_path}/run_log").read().collect()
     assert (run.run_date, run.environment, run.total_processed) == (date(2024, 2, 29), "development", 1000)
 

@@ -66,7 +66,8 @@ def test_estimated_percentiles_are_close_and_keep_the_order(spark, folder):
     result = estimates.approx_score_percentile(spark, folder)
     assert_same_rows(result.drop("score_percentile"), run_sql(folder, BOOSTED_SCORE).drop_columns("base_score"))
     rows = result.toPandas().sort_values("boosted_score")
-    below, through = ((rows.boosted_score.rank(method=m) - less) * 100 / len(rows) for m, less in (("min", 1), ("max", 0)))
+    below = (rows.boosted_score.rank(method="min") - 1) * 100 / len(rows)
+    through = rows.boosted_score.rank(method="max") * 100 / len(rows)
     assert rows.score_percentile.between(below - 0.25, through + 0.25).all()
     assert rows.score_percentile.is_monotonic_increasing
     assert (rows.groupby("boosted_score").score_percentile.nunique() == 1).all()
@@ -87,7 +88,9 @@ def test_estimated_field_coverage(spark, folder):
 def test_estimated_active_parts(spark, folder):
     exact = f"""
         SELECT as_of_date, lookback_days, count(pn) AS listing_rows, count(DISTINCT pn) AS active_keys
-        FROM (SELECT DATE '2024-01-01' + range::INT AS as_of_date, unnest([1, 3, 7, 30]) AS lookback_days FROM range(40))
+        FROM (
+            SELECT DATE '2024-01-01' + range::INT AS as_of_date, unnest([1, 3, 7, 30]) AS lookback_days
+            FROM range(40))
         LEFT JOIN listings ON {sql.day("ts")} BETWEEN as_of_date - lookback_days AND as_of_date GROUP BY ALL"""
     result = estimates.approx_active_parts(spark, folder)
     assert_counts_are_close(result, run_sql(folder, exact), ["as_of_date", "lookback_days"], "active_keys")

@@ -7,9 +7,11 @@ import pandas as pd
 import pytest
 
 from shelfrank import Boost, ScoringModel, ScoringSettings, score
+from shelfrank.learning.frozen import score_wide
 from shelfrank.learning.leadtimes import LeadtimeModel
 from shelfrank.learning.segments import Segmentation
 from shelfrank.learning.weights import fit_weights, load_settings
+from shelfrank.operators.columns import with_columns
 from shelfrank.plans import common_sql as sql
 from shelfrank.plans.features_sql import ENGINEER_FEATURES
 from shelfrank.plans.models import (
@@ -28,7 +30,7 @@ def test_a_saved_model_gives_its_own_rows_their_scores(spark, awkward, tmp_path)
     settings = ScoringSettings(
         weights={"log_inventory": 0.3, "demand_index": 0.2, "own": 0.5},
         extra_features={"own": "inv_moq * 2"},
-        boosts=(Boost("bulk", "moq > 9", 0.5),),
+        boosts=(Boost("bulk", "moq > 9 OR Category = 'Relays'", 0.5),),
         impute=True,
     )
     model = ScoringModel.fit(components, settings)
@@ -36,6 +38,7 @@ def test_a_saved_model_gives_its_own_rows_their_scores(spark, awkward, tmp_path)
     assert ScoringModel.load(spark, str(tmp_path)) == model
     some = "row_id < 20"
     assert_same_rows(model.score(components.where(some)), score(components, settings, percentile=False).where(some))
+    assert_same_rows(score_wide(components, settings), score(components, settings, keep_features=True))
 
 
 def test_a_later_run_uses_the_saved_model_and_not_its_own_catalog(spark, tiny, tmp_path):
@@ -98,7 +101,7 @@ def test_predicted_lead_times_beat_the_category_medians_on_held_out_rows(spark,
 
 def test_every_row_gets_a_lead_time_and_held_out_labels_do_not_leak(spark, awkward):
     components = spark.read.parquet(f"{awkward}/components.parquet")
-    tampered = components.selectExpr("* EXCEPT (leadtime_weeks)", "if(row_id % 5 = 0, 999, leadtime_weeks) AS leadtime_weeks")
+    tampered = with_columns(components, {"leadtime_weeks": "if(row_id % 5 = 0, 999, leadtime_weeks)"})
     one, other = (leadtime_imputation(spark, {"components": rows}) for rows in (components, tampered))
     predictions = column(one, "predicted_weeks", "row_id")
     assert predictions == column(other, "predicted_weeks", "row_id")
@@ -121,7 +124,8 @@ def least_cost_found(points, count, tries):
 def test_segments_are_settled_tight_and_repeatable(spark, request, tmp_path, tables):
     folder, features = request.getfixturevalue(tables), list(SUPPLY_FEATURES)
     result = part_segments(spark, folder, target=str(tmp_path))
-    assert_same_rows(result.select("row_id", *features), run_sql(folder, ENGINEER_FEATURES).select(["row_id", *features]))
+    shown = ["row_id", *features]
+    assert_same_rows(result.select(shown), run_sql(folder, ENGINEER_FEATURES).select(shown))
 
     rows = result.toPandas()
     points, means = rows[features].to_numpy(), rows.groupby("segment")[features].mean()
@@ -133,7 +137,8 @@ def test_segments_are_settled_tight_and_repeatable(spark, request, tmp_path, tab
     assert np.array(Segmentation.load(spark, str(tmp_path)).means) == pytest.approx(means.to_numpy(), abs=1e-9)
 
     shuffled = spark.read.parquet(f"{folder}/components.parquet").repartition(5, "pn")
-    assert column(part_segments(spark, {"components": shuffled}), "segment", "row_id") == dict(zip(rows.row_id, rows.segment))
+    again = part_segments(spark, {"components": shuffled})
+    assert column(again, "segment", "row_id") == dict(zip(rows.row_id, rows.segment))
 
 
 @pytest.mark.parametrize(

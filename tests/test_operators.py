@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.operators.columns import concat
 from shelfrank.operators.families import families
-from shelfrank.operators.joins import join_lookup, join_on
+from shelfrank.operators.joins import join_all_matches, join_lookup, join_on, without_keys_of
 from shelfrank.operators.listings import newest_listing
 from shelfrank.operators.quantiles import grouped_quantiles, quantiles
 from shelfrank.operators.ranking import PERCENTILE, RANK_FROM_TOP, best_first, with_position, with_standings
@@ -67,10 +67,11 @@ def test_every_order_statistic_is_found_among_arbitrary_doubles(spark, values):
 @pytest.mark.parametrize("by", [[], ["kind"]])
 @pytest.mark.parametrize("rounded", [False, True])
 def test_standings_equal_those_of_pandas(spark, configured, by, rounded):
-    frame = pd.DataFrame({"kind": _chance.choice([None, "a", "a", "b"], 3000), "x": DISTRIBUTIONS["a third tied"][:3000]})
-    frame["x"] = frame.x.round(2)
+    kinds = _chance.choice([None, "a", "a", "b"], 3000)
+    frame = pd.DataFrame({"kind": kinds, "x": DISTRIBUTIONS["a third tied"][:3000].round(2)})
     scores = frame.groupby(by, dropna=False).x if by else frame.x
-    expected = frame.assign(pct=scores.rank(pct=True) * 100, place=scores.rank(method="min", ascending=False).astype(int))
+    places = scores.rank(method="min", ascending=False).astype(int)
+    expected = frame.assign(pct=scores.rank(pct=True) * 100, place=places)
     with configured(LIKE_A_CLUSTER):
         rows = table(spark, "kind string, x double", frame.itertuples(index=False))
         ranked = with_standings(rows, "x", {"pct": PERCENTILE, "place": RANK_FROM_TOP}, by, rounded)
@@ -112,6 +113,26 @@ def test_copies_of_one_row_are_joined_by_many_tasks(spark, configured):
         assert largest_task_share(join_lookup(rows, lookup, ["k"], "inner")) < 0.25
 
 
+def test_keys_may_be_hot_on_either_side_of_a_left_join(spark, configured):
+    def keyed(hot, name):
+        key = f"CASE id % 6 WHEN 0 THEN NULL WHEN 1 THEN 'only {name}' WHEN 2 THEN string(id) ELSE '{hot}' END"
+        return spark.range(0, 60_000, 1, 16).selectExpr(f"{key} AS k", f"id AS {name}")
+
+    left, right = keyed(2, "a"), keyed(8, "b")
+    with configured(LIKE_A_CLUSTER):
+        joined, plain = join_all_matches(left, right, "k"), left.join(right, "k", "left")
+        assert_same_rows(joined, plain)
+        assert largest_task_share(joined) < 0.25 < largest_task_share(plain)
+
+
+def test_a_few_new_keys_are_checked_without_shuffling_the_stored_ones(spark, configured):
+    rows, stored = spark.range(99_990, 100_005), spark.range(100_000)
+    with configured({"spark.sql.autoBroadcastJoinThreshold": "1000"}):
+        unknown = without_keys_of(rows, stored, ["id"])
+        assert re.search("BroadcastHashJoin.*LeftSemi", executed_plan(unknown))
+        assert sorted(column(unknown, "id")) == list(range(100_000, 100_005))
+
+
 def test_the_newest_listing_is_preselected_before_the_shuffle(spark, tiny):
     plan = executed_plan(newest_listing(spark.read.parquet(f"{tiny}/listings.parquet")))
     assert re.search(r"Exchange hashpartitioning.*\n.*WindowGroupLimit.*Partial", plan)

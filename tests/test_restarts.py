@@ -58,7 +58,8 @@ def test_merging_the_same_changes_again_alters_no_score(spark, awkward, tmp_path
 
 def test_a_named_score_table_holds_inputs_features_scores_and_stamps(spark, tiny):
     name = f"t{uuid.uuid4().hex}"
-    assert_same_rows(publishing.full_score_save(spark, tiny, target=name), run_sql(tiny, sql_of(publishing.full_score_save)))
+    saved = publishing.full_score_save(spark, tiny, target=name)
+    assert_same_rows(saved, run_sql(tiny, sql_of(publishing.full_score_save)))
     assert {*SCORER_INPUT, *SCORE_COLUMNS, "log_moq", "in_stock", "job_version"} <= set(spark.table(name).columns)
 
 
@@ -92,6 +93,11 @@ def test_pruning_twice_equals_pruning_once_and_rewrites_nothing(spark, awkward):
     assert column(shorter, "kept_as", "snapshot_date") == {date(2024, 2, 9): "daily", date(2024, 2, 1): "monthly"}
 
 
+def test_pruning_needs_a_catalog_table(spark, awkward, tmp_path):
+    with pytest.raises(ValueError, match="register it"):
+        history.snapshot_retention(spark, awkward, target=str(tmp_path))
+
+
 def test_nightly_runs_build_up_four_catalog_tables_and_their_views(spark, tiny, caplog):
     database = f"d{uuid.uuid4().hex}"
     spark.sql(f"CREATE DATABASE {database}")
@@ -113,6 +119,7 @@ def test_nightly_runs_build_up_four_catalog_tables_and_their_views(spark, tiny,
     assert column(latest, "processed_at") == [next_night] * 20
     assert "PartitionFilters: [isnotnull(processed_date" in executed_plan(latest)
     assert spark.table(f"{database}.top_parts").count() == 19
+    assert_same_rows(history.latest_scores(spark, database), latest)
 
 
 def test_loaded_tables_hold_the_records_unchanged_and_clustered(spark, awkward, tmp_path):

@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 
 from shelfrank import Sampling
-from shelfrank.operators import sampling
+from shelfrank.operators import copies, sampling
 from shelfrank.plans import common_sql as sql
 from shelfrank.plans.extracts import balanced_sample, demanded_sample, load_sample, two_stage_sample
 from shelfrank.plans.publishing import sample_score_save
@@ -37,7 +37,7 @@ def test_a_draw_depends_on_the_seed_but_not_on_partitioning(spark):
 
 
 def test_each_copy_of_a_row_is_drawn_on_its_own(spark, monkeypatch):
-    monkeypatch.setattr(sampling, "COPIES_PER_BLOCK", 700)
+    monkeypatch.setattr(copies, "COPIES_PER_BLOCK", 700)
     rows = spark.range(30_000).selectExpr("if(id % 3 = 0, -1L, id) AS id").selectExpr("id", "id * 2 AS payload")
     drawn = sampling.draw_with_copies(rows, 3000, "id", seed=1).collect()
     assert len(drawn) == 3000
@@ -50,7 +50,8 @@ def test_a_listing_sample_holds_the_joined_rows_of_exactly_that_many_listings(sp
     sample = load_sample(spark, small, size=3000).toArrow()
     drawn = """(
         SELECT listing_id, category, count(*) // greatest(1, any_value(matches)) AS copies
-        FROM sample LEFT JOIN (SELECT pn, count(*) AS matches FROM demand WHERE demand_all_time >= 0 GROUP BY pn) USING (pn)
+        FROM sample
+        LEFT JOIN (SELECT pn, count(*) AS matches FROM demand WHERE demand_all_time >= 0 GROUP BY pn) USING (pn)
         GROUP BY listing_id, category)"""
     expected = f"""
         WITH listings AS (

@@ -110,7 +110,7 @@ def test_nan_counts_as_missing_in_every_input(spark):
 
 def test_scoring_scored_rows_again_changes_nothing(components):
     once = score(components, keep_features=True)
-    assert_same_rows(pick(score(once, keep_features=True), "row_id", *SCORE_COLUMNS), pick(once, "row_id", *SCORE_COLUMNS))
+    assert_same_rows(score(once, keep_features=True), once)
 
 
 def test_a_feature_without_spread_is_only_centred(spark):

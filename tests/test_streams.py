@@ -5,11 +5,13 @@ import pytest
 
 from shelfrank import open_table
 from shelfrank.jobs import JOBS
+from shelfrank.operators.listings import newest_listing
 from shelfrank.plans.catalog import catalog_scores
 from shelfrank.sources.inputs import SourceError
 from shelfrank.streaming.deliveries import Pace
 from shelfrank.streaming.listings import stream_catalog_scores, stream_listing_ingest, stream_listing_scores
-from tests.helpers import assert_same_rows, column, run_sql, sql_of, stopping
+from shelfrank.streaming.upserts import NewestRows
+from tests.helpers import assert_same_rows, column, run_sql, sql_of, stopping, table, utc
 
 STREAMED = {
     "stream_listing_ingest": ["listings"],
@@ -66,6 +68,25 @@ def test_the_published_catalog_is_current_after_each_delivery(spark, awkward, tm
         assert_same_rows(scores, expected)
 
 
+def test_small_deliveries_are_stored_beside_the_base_until_they_add_up(spark, tmp_path):
+    schema = "pn string, listing_id long, ts timestamp"
+    stored = NewestRows(spark, str(tmp_path), newest_listing, fold_at=0.25)
+    stored.create(table(spark, schema, []).schema)
+    noon, earlier, later = (utc(f"2024-02-09 {hour}:00") for hour in (12, 11, 13))
+    stored.upsert(table(spark, schema, [(f"P{number}", number, noon) for number in range(40)]), 0)
+    base_files = stored.base.read().inputFiles()
+
+    for _ in range(2):
+        stored.upsert(table(spark, schema, [("P0", 100, earlier), ("P1", 101, later), ("NEW", 102, None)]), 1)
+    expected = {**{f"P{number}": number for number in range(40)}, "P1": 101, "NEW": 102}
+    assert sorted(map(tuple, stored.read().select("pn", "listing_id").collect())) == sorted(expected.items())
+    assert stored.base.read().inputFiles() == base_files
+
+    stored.upsert(table(spark, schema, [("P2", number, noon) for number in range(200, 210)]), 2)
+    assert column(stored.base.read(), "listing_id", "pn") == {**expected, "P2": 209}
+    assert stored.read().count() == 41
+
+
 def test_a_restart_scores_with_the_saved_model(spark, awkward, tmp_path):
     inbox, target = Inbox(awkward, tmp_path, ["listings"]), str(tmp_path / "out")
     inbox.receive(0)
@@ -78,10 +99,8 @@ def test_a_restart_scores_with_the_saved_model(spark, awkward, tmp_path):
 
 def test_accepted_and_rejected_listings_are_stored_apart_and_by_day(spark, awkward, tmp_path):
     stream_listing_ingest(spark, awkward, target=str(tmp_path))
-    verdicts = {
-        name: set(column(open_table(spark, str(tmp_path / name)).read(), "verdict")) for name in ("accepted", "quarantine")
-    }
-    assert verdicts == {"accepted": {"accepted"}, "quarantine": {"no_key", "bad_inventory"}}
+    for name, verdicts in {"accepted": {"accepted"}, "quarantine": {"no_key", "bad_inventory"}}.items():
+        assert set(column(open_table(spark, str(tmp_path / name)).read(), "verdict")) == verdicts
     assert (tmp_path / "accepted" / "listing_date=2024-02-09").is_dir()
 
 
