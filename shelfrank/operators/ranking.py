@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfrank.functions.sql import literal, over
-from shelfrank.operators.columns import aggregate, pick, with_columns
+from shelfrank.operators.columns import aggregate, pick, shuffle_partitions, with_columns
 from shelfrank.operators.joins import join_lookup, join_on
 from shelfrank.sources.scratch import stage
 
@@ -20,6 +20,7 @@ PERCENTILE = "(_through - (_count - 1) / 2D) / _total * 100D"
 RANK_FROM_TOP = "_total - _through + 1"
 
 PERCENTILE_PARTS = 1024
+MOST_LEADERS_MERGED = 1_000_000
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
@@ -41,9 +42,20 @@ def top_per_key(rows: DataFrame, keys: Sequence[str], order: Order, count: int,
     return rows.withColumn(place, F.row_number().over(window)).where(f"{place} <= {int(count)}")
 
 
-def top_rows(rows: DataFrame, order: Order, count: int | None) -> DataFrame:
-    """The first ``count`` rows in the given order; all rows, in no order, if ``count`` is None."""
-    return rows if count is None else rows.orderBy(*order).limit(count)
+def top_rows(rows: DataFrame, order: Order, count: int | None, position: str | None = None) -> DataFrame:
+    """The first ``count`` rows in the given order, numbered from 1 if a ``position`` column is named.
+
+    Tasks keep their own leaders and one task merges those, so the number of tasks is limited to that
+    of the shuffle partitions. A count too large for one task is cut from a distributed sort instead.
+    With ``count=None`` the rows are returned as they are.
+    """
+    if count is None:
+        return rows
+    place = position or "_place"
+    if count > MOST_LEADERS_MERGED:
+        return with_position(rows, order, place).where(f"{place} <= {int(count)}").orderBy(place).drop("_place")
+    leaders = rows.coalesce(shuffle_partitions(rows)).orderBy(*order).limit(count)
+    return leaders.withColumn(place, F.row_number().over(Window.orderBy(*order)).cast("long")) if position else leaders
 
 
 def best_first(rows: DataFrame, score: str = "priority_score") -> DataFrame:

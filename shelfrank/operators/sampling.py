@@ -64,9 +64,9 @@ def draw_balanced(rows: DataFrame, size: int, key: Sequence[str], seed: int, by:
     return draw(rows, max(size // max(groups, 1), 1), key, seed, [by])
 
 
-def most_demanded(rows: DataFrame, size: int, key: Sequence[str]) -> DataFrame:
+def most_demanded(rows: DataFrame, size: int, key: Sequence[str], position: str | None = None) -> DataFrame:
     """The ``size`` rows with the highest demand, nulls last, ties by lowest ``key``."""
-    return top_rows(rows, [F.desc("demand_all_time"), *key], size)
+    return top_rows(rows, [F.desc("demand_all_time"), *key], size, position)
 
 
 def sample(rows: DataFrame, sampling: Sampling, key: Sequence[str]) -> DataFrame:

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import json
 import re
+import threading
 import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
@@ -26,6 +27,7 @@ from shelfrank.functions.times import utc_day
 from shelfrank.operators.columns import estimated_bytes, shuffle_partitions, with_columns
 from shelfrank.operators.copies import subtract
 from shelfrank.operators.joins import without_keys_of
+from shelfrank.session import session_settings
 from shelfrank.sources.files import StoragePath
 from shelfrank.sources.schemas import PLAIN, Layout
 
@@ -34,6 +36,7 @@ FEWEST_WRITERS = 8
 OWN_VERSIONS_KEPT = 3
 
 _TABLE_NAME = re.compile(r"\w+(\.\w+){0,2}")
+_OVERWRITE_MODE_LOCK = threading.Lock()
 
 
 class SchemaError(ValueError):
@@ -314,13 +317,14 @@ class CatalogTable(Table):
 
     def _insert(self, rows: DataFrame, mode: str) -> None:
         # insertInto ignores the writer option of the same name, and the static mode empties the table.
-        conf, setting = rows.sparkSession.conf, "spark.sql.sources.partitionOverwriteMode"
-        before = conf.get(setting)
-        conf.set(setting, "dynamic")
-        try:
-            self._arranged(rows).write.insertInto(self.location, overwrite=mode == "overwrite")
-        finally:
-            conf.set(setting, before)
+        # The setting is shared by all threads of a session, so one of them at a time may rely on it.
+        writer = self._arranged(rows).write
+        if mode == "append":
+            writer.insertInto(self.location)
+            return
+        dynamic = {"spark.sql.sources.partitionOverwriteMode": "dynamic"}
+        with _OVERWRITE_MODE_LOCK, session_settings(rows.sparkSession, dynamic):
+            writer.insertInto(self.location, overwrite=True)
 
     def _database_and_name(self) -> tuple[str, str]:
         database, _, name = self.location.lower().removeprefix("spark_catalog.").rpartition(".")

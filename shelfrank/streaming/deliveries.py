@@ -7,12 +7,15 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfrank.session import session_settings
 from shelfrank.sources.files import StoragePath
 from shelfrank.sources.inputs import SourceError, Sources, locate
 from shelfrank.sources.schemas import ddl
 from shelfrank.sources.scratch import staging_scope
 from shelfrank.sources.tables import is_table_name
 
+TOTALS_PARTITIONS = "4"
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -54,10 +57,11 @@ def _watched(spark: SparkSession, location: str, name: str) -> str:
 
 
 def deliver(
-    stream: DataFrame, handle: Callable[[DataFrame, int], None], folder: str, pace: Pace, mode: str = "append"
+    stream: DataFrame, handle: Callable[[DataFrame, int], None], folder: str, pace: Pace, totals: bool = False
 ) -> None:
     """Pass each delivery and its number to ``handle``, recording progress in ``folder``.
 
+    If the stream is a small aggregate of ``totals``, ``handle`` gets all of it every time.
     After a stop the unfinished delivery comes again, so handling it twice must equal handling it once.
     """
 
@@ -66,8 +70,10 @@ def deliver(
             handle(delivery, number)
 
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
-    writer = stream.writeStream.foreachBatch(handle_in_scope).outputMode(mode).trigger(**trigger)
-    query = writer.option("checkpointLocation", f"{folder}/progress").start()
+    writer = stream.writeStream.foreachBatch(handle_in_scope).outputMode("complete" if totals else "append")
+    # A query keeps the number of state partitions it starts with, and commits files for each of them.
+    with session_settings(stream.sparkSession, {"spark.sql.shuffle.partitions": TOTALS_PARTITIONS} if totals else {}):
+        query = writer.trigger(**trigger).option("checkpointLocation", f"{folder}/progress").start()
     try:
         query.awaitTermination()
     finally:

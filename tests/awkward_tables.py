@@ -104,9 +104,9 @@ WEIGHT_SETS = [
 ]
 
 
-def build():
-    """The tables by name. They are the same on every call."""
-    chance = random.Random(7)
+def build(seed=7):
+    """The tables by name."""
+    chance = random.Random(seed)
 
     def drawn(size, *shared, identity=None, copies=0, **own):
         pools = {name: own.get(name) or POOLS[name] for name in [*shared, *own]}

@@ -1,11 +1,12 @@
 """The Spark session and the data folders that all tests share."""
 
 import os
-from contextlib import contextmanager
+from functools import partial
 
 import pytest
 
 from shelfrank import start_session
+from shelfrank.session import session_settings
 from tests import awkward_tables
 
 
@@ -55,16 +56,4 @@ def empty(tmp_path_factory):
 @pytest.fixture
 def configured(spark):
     """A context manager that changes session settings for a block."""
-
-    @contextmanager
-    def change(settings):
-        before = {name: spark.conf.get(name) for name in settings}
-        try:
-            for name, value in settings.items():
-                spark.conf.set(name, value)
-            yield
-        finally:
-            for name, value in before.items():
-                spark.conf.set(name, value)
-
-    return change
+    return partial(session_settings, spark)

@@ -10,6 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from shelfrank.operators import ranking
 from shelfrank.operators.columns import concat
 from shelfrank.operators.families import families
 from shelfrank.operators.joins import join_all_matches, join_lookup, join_on, without_keys_of
@@ -86,6 +87,13 @@ def test_positions_run_on_across_ranges(spark, configured):
     assert found == dict(enumerate(sorted(range(5000), key=lambda number: (-(number % 3), number)), 1))
 
 
+def test_a_very_long_top_list_comes_from_a_distributed_sort(spark, monkeypatch):
+    monkeypatch.setattr(ranking, "MOST_LEADERS_MERGED", 10)
+    leaders = ranking.top_rows(spark.range(500), [F.desc("id")], 50, "place")
+    assert list(map(tuple, leaders.collect())) == [(500 - place, place) for place in range(1, 51)]
+    assert "TakeOrdered" not in executed_plan(leaders)
+
+
 def test_tied_scores_are_sorted_by_many_tasks(spark, configured):
     with configured(LIKE_A_CLUSTER):
         ordered = best_first(spark.range(0, 40_000, 1, 16).selectExpr("if(id % 4 = 0, id, 7) AS priority_score"))
