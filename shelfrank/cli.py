@@ -18,10 +18,10 @@ from pyspark.sql import SparkSession
 from shelfrank.functions.times import in_utc
 from shelfrank.jobs import JOBS, MODULES, Job, jobs_of
 from shelfrank.plans.nightly import nightly_run
+from shelfrank.schemas import OUTPUT_TABLES
 from shelfrank.session import start_session
 from shelfrank.settings import DEFAULT_RUN, DEFAULT_TODAY, RunSettings
 from shelfrank.sources.inputs import Sources, output_table
-from shelfrank.sources.schemas import OUTPUT_TABLES
 
 
 def main(arguments: Sequence[str] | None = None) -> int:

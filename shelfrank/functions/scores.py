@@ -26,7 +26,7 @@ class Boost:
 def standard_boosts(columns: Collection[str], raw_demand: bool = False) -> tuple[Boost, ...]:
     """The four built-in boosts, in the order they apply, adapted to the columns a table has.
 
-    High demand is judged on the scaled feature unless ``raw_demand`` is set, so by default it marks
+    High demand is read from the scaled feature unless ``raw_demand`` is set, so by default it marks
     only components more than 100 interquartile ranges above the median.
     """
 

@@ -12,11 +12,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfrank.functions.sql import literal
-from shelfrank.learning.storage import load_document, save_document
 from shelfrank.operators.columns import aggregate, pick, with_columns
 from shelfrank.operators.joins import join_lookup
 from shelfrank.operators.quantiles import grouped_quantiles, quantiles
 from shelfrank.sources.tables import FolderTable
+from shelfrank.storage.documents import load_document, save_document
 
 FEWEST_ROWS_PER_MAKER = 10
 

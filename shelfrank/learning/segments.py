@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.functions.sql import literal, quoted
-from shelfrank.learning.storage import load_document, save_document
 from shelfrank.operators.columns import aggregate, pick, with_columns
+from shelfrank.storage.documents import load_document, save_document
 
 log = logging.getLogger(__name__)
 

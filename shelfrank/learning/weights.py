@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfrank.functions.scores import weighted_sum
 from shelfrank.functions.sql import known, literal, quoted
-from shelfrank.learning.storage import load_document, save_document
 from shelfrank.operators.scoring import FeatureSet
 from shelfrank.settings import DEFAULT_SCORING, WEIGHTED_FEATURES, ScoringSettings
+from shelfrank.storage.documents import load_document, save_document
 
 
 @dataclass(frozen=True)

@@ -12,7 +12,7 @@ from shelfrank.functions.conditions import DEMAND_VALID, KEY_PRESENT, LISTING_VA
 from shelfrank.functions.sql import literal
 from shelfrank.functions.times import on_days, through_day, utc_day, within_days
 from shelfrank.operators.columns import aggregate, concat, pick, with_columns
-from shelfrank.operators.demand import NO_DEMAND, attach_every_demand, attach_newest_demand, newest_demand
+from shelfrank.operators.demand import attach_every_demand, attach_newest_demand, fill_demand, newest_demand
 from shelfrank.operators.listings import newest_listing, with_leadtime_weeks
 
 CHANGE_LOOKBACK_DAYS = 1
@@ -67,25 +67,24 @@ def merge_changes(events: DataFrame, by: Sequence[str]) -> DataFrame:
 def daily_catalog_rows(listings: DataFrame, demand: DataFrame, first: date, last: date) -> DataFrame:
     """For each ``score_date`` of a range, the catalog made of data dated up to that day.
 
-    A listing counts on its own day and the three after it; a demand row counts until a newer one
-    takes over. Both feeds are reduced to one row per component and day before rows are repeated for
-    the days they count on, and the sources are scanned once for the whole range.
+    A row counts from its own day until a newer one takes over, a listing for at most three more days.
+    Both feeds are scanned once for the whole range and reduced to one row per component and day, so
+    the windows and the join that follow see no more rows per key than the range has days.
     """
     start, end = literal(first), literal(last)
+    until_next = f"coalesce(lead(_day) OVER (PARTITION BY pn ORDER BY _day) - 1, {end})"
+
     dated = listings.where(f"{LISTING_VALID} AND {on_days('ts', first - timedelta(BATCH_LOOKBACK_DAYS), last)}")
     daily = with_leadtime_weeks(newest_listing(with_columns(dated, {"_day": utc_day("ts")}), ["pn", "_day"]))
-    offered = f"sequence(greatest(_day, {start}), least(_day + {BATCH_LOOKBACK_DAYS}, {end}))"
-    offers = newest_listing(
-        daily.repartition("pn").selectExpr("*", f"explode({offered}) AS score_date"), ["pn", "score_date"]
+    offers = (
+        daily.selectExpr("*", f"least(_day + {BATCH_LOOKBACK_DAYS}, {until_next}) AS _last")
+        .where(f"_last >= {start}")
+        .selectExpr("* EXCEPT (_day, _last)", f"explode(sequence(greatest(_day, {start}), _last)) AS score_date")
     )
 
     written = demand.where(f"{KEY_PRESENT} AND {DEMAND_VALID} AND {through_day('created_at', last)}")
-    figures = newest_demand(
-        with_columns(written, {"_from": f"greatest({utc_day('created_at')}, {start})"}), ["pn", "_from"]
-    )
-    until = f"coalesce(lead(_from) OVER (PARTITION BY pn ORDER BY _from) - 1, {end})"
-    spells = pick(figures, "demand_all_time", "_from", _until=until, _pn="pn")
+    from_start = with_columns(written, {"_day": f"greatest({utc_day('created_at')}, {start})"})
+    spells = pick(newest_demand(from_start, ["pn", "_day"]), "demand_all_time", "_day", _last=until_next, _pn="pn")
 
-    paired = offers.join(spells, F.expr("pn = _pn AND score_date BETWEEN _from AND _until"), "left")
-    filled = with_columns(paired, {"demand_all_time": NO_DEMAND["demand_all_time"]})
-    return filled.drop("_day", "_pn", "_from", "_until")
+    paired = offers.join(spells, F.expr("pn = _pn AND score_date BETWEEN _day AND _last"), "left")
+    return fill_demand(paired).drop("_pn", "_day", "_last")

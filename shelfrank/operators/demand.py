@@ -12,10 +12,10 @@ from shelfrank.functions import parsing
 from shelfrank.functions.conditions import KEY_PRESENT
 from shelfrank.functions.sql import known
 from shelfrank.operators.columns import with_columns
-from shelfrank.operators.joins import join_lookup
+from shelfrank.operators.joins import join_all_matches
 from shelfrank.operators.ranking import first_per_key
 
-NO_DEMAND = {"demand_all_time": "coalesce(demand_all_time, 0L)", "demand_index": "coalesce(demand_index, 0D)"}
+DEMAND_FIGURES = ("demand_all_time", "demand_index")
 
 
 def with_demand_index(demand: DataFrame) -> DataFrame:
@@ -41,17 +41,19 @@ def newest_demand(demand: DataFrame, keys: Sequence[str] = ("pn",)) -> DataFrame
     return first_per_key(demand, keys, [F.desc("created_at"), F.desc("demand_id")])
 
 
+def fill_demand(rows: DataFrame, figures: Sequence[str] = DEMAND_FIGURES) -> DataFrame:
+    """Read missing demand as none: those of the figures that the rows have become 0 where null."""
+    return with_columns(rows, {name: f"coalesce({name}, 0)" for name in figures if name in rows.columns})
+
+
 def attach_every_demand(listings: DataFrame, demand: DataFrame, one_per_key: bool = False) -> DataFrame:
     """Pair each listing with every demand row of its ``pn``, or with zero demand if there is none.
 
-    Set ``one_per_key`` if the listings are already reduced to one per ``pn``, so no key can be hot.
+    Set ``one_per_key`` if the listings are already unique in ``pn``, to spare the search for hot ones.
     """
-    figures = demand_figures(demand)
-    paired = listings.join(figures, "pn", "left") if one_per_key else join_lookup(listings, figures, ["pn"])
-    return with_columns(paired, NO_DEMAND)
+    return fill_demand(join_all_matches(listings, demand_figures(demand), "pn", left_is_unique=one_per_key))
 
 
-def attach_newest_demand(components: DataFrame, demand: DataFrame, fill: Sequence[str] = (*NO_DEMAND,)) -> DataFrame:
-    """Give rows that are unique in ``pn`` their newest demand; missing ``fill`` columns become 0."""
-    paired = components.join(newest_demand(demand_figures(demand)), "pn", "left")
-    return with_columns(paired, {name: NO_DEMAND[name] for name in fill})
+def attach_newest_demand(components: DataFrame, demand: DataFrame, fill: Sequence[str] = DEMAND_FIGURES) -> DataFrame:
+    """Give rows that are unique in ``pn`` their newest demand; missing ``fill`` figures become 0."""
+    return fill_demand(components.join(newest_demand(demand_figures(demand)), "pn", "left"), fill)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from shelfrank.functions.conditions import KEY_FILLED
 from shelfrank.operators.columns import aggregate, concat, pick
 from shelfrank.operators.joins import join_lookup
-from shelfrank.sources.scratch import stage
+from shelfrank.storage.scratch import stage
 
 
 def families(listings: DataFrame) -> DataFrame:

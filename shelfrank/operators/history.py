@@ -13,9 +13,9 @@ from shelfrank.functions.times import SECONDS_PER_DAY, in_utc, period_start, utc
 from shelfrank.operators.columns import aggregate, concat, pick, with_columns
 from shelfrank.operators.ranking import first_per_key
 from shelfrank.operators.scoring import with_rank
+from shelfrank.schemas import SCORES
 from shelfrank.settings import JOB_VERSION
-from shelfrank.sources.schemas import SCORES
-from shelfrank.sources.scratch import stage
+from shelfrank.storage.scratch import stage
 
 TOP_PARTS = 1000
 TOP_PART_COLUMNS = (

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.functions.sql import is_in, literal, quoted
 from shelfrank.operators.columns import aggregate, concat, estimated_bytes, pick, shuffle_partitions, with_columns
-from shelfrank.sources.scratch import stage
+from shelfrank.storage.scratch import stage
 
 PROBE_FRACTION = 0.01
 MOST_HOT_KEYS = 100

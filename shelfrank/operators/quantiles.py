@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from shelfrank.functions.sql import literal, over
 from shelfrank.operators.columns import aggregate, concat, pick, small_table, unpivot
 from shelfrank.operators.joins import join_lookup
-from shelfrank.sources.scratch import stage
+from shelfrank.storage.scratch import stage
 
 CELL_BITS = 15
 
@@ -89,7 +89,7 @@ def _values(rows: DataFrame, formulas: Mapping[str, str], by: Sequence[str]) ->
 
 def _first_pass(values: DataFrame, levels: Sequence[float], by: Sequence[str]) -> DataFrame:
     """Start all searches, using cells whose width grows with the value, so no range need be known."""
-    # Veltkamp's splitting rounds a double to its leading bits; the clamp keeps it from overflowing.
+    # Veltkamp's splitting leaves a double's leading bits; the clamp keeps it from overflowing.
     value = "least(greatest(_value, -1e290), 1e290)"
     lifted = f"{value} * {literal(2.0 ** (52 - CELL_BITS) + 1)}"
     in_cells = values.selectExpr("*", f"{lifted} - ({lifted} - {value}) AS _cell")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from shelfrank.functions.sql import literal, over
 from shelfrank.operators.columns import aggregate, pick, shuffle_partitions, with_columns
 from shelfrank.operators.joins import join_lookup, join_on
-from shelfrank.sources.scratch import stage
+from shelfrank.storage.scratch import stage
 
 Order = Sequence[Column | str]
 

@@ -18,7 +18,7 @@ from shelfrank.operators.copies import numbered_copies
 from shelfrank.operators.joins import attach_statistics, restrict_to_keys
 from shelfrank.operators.ranking import top_per_key, top_rows
 from shelfrank.settings import Sampling
-from shelfrank.sources.scratch import stage
+from shelfrank.storage.scratch import stage
 
 SAMPLING_METHODS = ("random", "top_demand", "balanced")
 

@@ -9,13 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfrank.functions.scores import normalized
 from shelfrank.functions.sql import literal
-from shelfrank.learning.storage import load_document, save_document
 from shelfrank.operators.columns import pick, with_columns
 from shelfrank.operators.features import feature_formulas
 from shelfrank.operators.scaling import Quartiles, fit_quartiles
 from shelfrank.operators.scoring import FeatureSet, with_percentile
 from shelfrank.settings import DEFAULT_SCORING, ScoringSettings
-from shelfrank.sources.scratch import stage
+from shelfrank.storage.documents import load_document, save_document
+from shelfrank.storage.scratch import stage
 
 
 @dataclass(frozen=True)

@@ -24,7 +24,7 @@ class ValidationError(ValueError):
     """A batch has critical issues and the caller asked to stop on them."""
 
 
-def judge(batches: DataFrame, has_key: str) -> DataFrame:
+def with_issues(batches: DataFrame, has_key: str) -> DataFrame:
     """Add ``issues``, ``is_valid``, ``valid_rows`` and ``quality_score`` to rows with ``total_rows``.
 
     A batch must have rows and the key column. Its values are not inspected.
@@ -48,8 +48,8 @@ def judge(batches: DataFrame, has_key: str) -> DataFrame:
 
 
 def validate(rows: DataFrame) -> DataFrame:
-    """The verdict on any table, as one row: ``total_rows`` and the columns of :func:`judge`."""
-    return judge(rows.selectExpr("count(*) AS total_rows"), literal(KEY_COLUMN in rows.columns))
+    """The verdict on any table, as one row: ``total_rows`` and the columns of :func:`with_issues`."""
+    return with_issues(rows.selectExpr("count(*) AS total_rows"), literal(KEY_COLUMN in rows.columns))
 
 
 def check(rows: DataFrame, fail_on_issues: bool = False) -> Row:
@@ -118,7 +118,7 @@ def quality_reports(
     if whole_batch:
         batches = with_columns(batches, {"batch_id": literal(whole_batch)})
     return with_columns(
-        judge(batches, literal(KEY_COLUMN in rows.columns)).drop("is_valid"),
+        with_issues(batches, literal(KEY_COLUMN in rows.columns)).drop("is_valid"),
         {
             "report_id": f"concat_ws('/', '{in_utc(run_time):%Y%m%dT%H%M%S}', batch_id)",
             "report_timestamp": literal(run_time),

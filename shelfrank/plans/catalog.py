@@ -15,10 +15,10 @@ from shelfrank.operators.joins import join_lookup
 from shelfrank.operators.ranking import best_first
 from shelfrank.operators.scoring import score, with_rank
 from shelfrank.plans.feeds import FEEDS, read_components, read_feeds
+from shelfrank.schemas import SCORE_COLUMNS, SCORE_DRIVING_COLUMNS, SCORER_INPUT, Layout
 from shelfrank.settings import DEFAULT_SCORING, DEFAULT_TODAY, ScoringSettings
 from shelfrank.sources.inputs import Sources, output_table
-from shelfrank.sources.schemas import SCORE_COLUMNS, SCORE_DRIVING_COLUMNS, SCORER_INPUT, Layout
-from shelfrank.sources.scratch import stage, staging_scope
+from shelfrank.storage.scratch import stage, staging_scope
 
 BY_SCORE_DATE = Layout(partition="score_date")
 BY_WAVE = Layout(partition="wave", shuffle=False)

@@ -20,9 +20,9 @@ from shelfrank.operators.listings import (
     with_verdict,
 )
 from shelfrank.plans.feeds import read_demand, read_feeds, read_listings
+from shelfrank.schemas import LISTINGS, SCORER_INPUT
 from shelfrank.settings import DEFAULT_TODAY
 from shelfrank.sources.inputs import Sources, output_table
-from shelfrank.sources.schemas import LISTINGS, SCORER_INPUT
 
 _DEMAND_FIGURES = ("demand_id", "pn", "demand_all_time", "demand_index", "demand_periods")
 

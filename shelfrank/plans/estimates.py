@@ -19,10 +19,10 @@ from shelfrank.operators.scoring import score
 from shelfrank.operators.validation import distinct_sketch, estimate_profile
 from shelfrank.plans.cleaning import join_demand
 from shelfrank.plans.feeds import read_components, read_listings
+from shelfrank.schemas import OFFER_COLUMNS, SCORE_DRIVING_COLUMNS
 from shelfrank.settings import DEFAULT_TODAY, ScoringSettings
 from shelfrank.sources.inputs import Sources
-from shelfrank.sources.schemas import OFFER_COLUMNS, SCORE_DRIVING_COLUMNS
-from shelfrank.sources.scratch import stage
+from shelfrank.storage.scratch import stage
 
 QUARTILE_ERROR = 0.0002
 LOOKBACKS = (

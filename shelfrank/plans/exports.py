@@ -7,17 +7,17 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfrank.learning.frozen import score_wide
 from shelfrank.operators.columns import aggregate, pick
 from shelfrank.operators.ranking import best_first
+from shelfrank.operators.scoring_model import score_wide
 from shelfrank.operators.strategies import Strategies, score_column, side_by_side, summarize
 from shelfrank.plans.cleaning import join_demand
 from shelfrank.plans.feeds import FEEDS
+from shelfrank.schemas import SCORE_COLUMNS, SCORE_DRIVING_COLUMNS
 from shelfrank.settings import STRATEGIES, ScoringSettings
 from shelfrank.sources.csv_files import EXPORT_COLUMNS, Exports, read_csv, write_csv
-from shelfrank.sources.inputs import Sources, output_location
-from shelfrank.sources.schemas import SCORE_COLUMNS, SCORE_DRIVING_COLUMNS
-from shelfrank.sources.scratch import stage
+from shelfrank.sources.inputs import Sources, output_folder
+from shelfrank.storage.scratch import stage
 
 log = logging.getLogger(__name__)
 
@@ -61,7 +61,7 @@ def scores_csv_export(
 
     The files hold inputs, features and scores; the result is read back from them.
     """
-    folder = output_location(spark, target, sources, FEEDS)
+    folder = output_folder(spark, target, sources, FEEDS)
     scored = score_wide(join_demand(spark, sources), ScoringSettings(weights=weights))
     write_csv(best_first(scored), folder)
     return pick(read_csv(spark, folder, scored.schema), "listing_id", "demand_id", "pn", "descr", *SCORE_COLUMNS)
@@ -75,7 +75,7 @@ def csv_strategy_comparison(
     Missing values are filled with defaults and files without the key column are skipped. The output
     is ordered by the first strategy, and each strategy's summary is logged.
     """
-    folder = output_location(spark, target, sources, ["export_lines"])
+    folder = output_folder(spark, target, sources, ["export_lines"])
     records = Exports.open(spark, sources).typed(keyed_only=True)
     inputs = stage(pick(records, "pn", *SCORE_DRIVING_COLUMNS, "demand_index", "datasheet"))
     columns = [score_column(name) for name in strategies]

@@ -7,8 +7,8 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfrank.operators.listings import normalize_types
+from shelfrank.schemas import DEMAND, OFFER_COLUMNS
 from shelfrank.sources.inputs import Sources, read_source, scan
-from shelfrank.sources.schemas import DEMAND, OFFER_COLUMNS
 
 FEEDS = ("listings", "demand")
 

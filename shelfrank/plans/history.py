@@ -24,9 +24,9 @@ from shelfrank.operators.history import (
 )
 from shelfrank.operators.joins import align
 from shelfrank.operators.ranking import top_rows
+from shelfrank.schemas import SNAPSHOTS
 from shelfrank.settings import DEFAULT_RUN_TIME, DEFAULT_TODAY
 from shelfrank.sources.inputs import Sources, output_table, read_source, scan
-from shelfrank.sources.schemas import SNAPSHOTS
 from shelfrank.sources.tables import FolderTable, Table, is_table_name
 
 log = logging.getLogger(__name__)

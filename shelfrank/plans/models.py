@@ -8,7 +8,6 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfrank.functions.sql import literal
-from shelfrank.learning.frozen import ScoringModel
 from shelfrank.learning.leadtimes import LeadtimeModel
 from shelfrank.learning.segments import Segmentation
 from shelfrank.learning.weights import fit_weights
@@ -16,12 +15,13 @@ from shelfrank.operators.catalog import changed_rows
 from shelfrank.operators.columns import pick, small_table, with_columns
 from shelfrank.operators.features import add_row_features
 from shelfrank.operators.scaling import robust_scale
+from shelfrank.operators.scoring_model import ScoringModel
 from shelfrank.plans.catalog import staged_catalog
 from shelfrank.plans.feeds import FEEDS, read_components, read_feeds
+from shelfrank.schemas import SCORE_DRIVING_COLUMNS, SCORER_INPUT
 from shelfrank.settings import DEFAULT_SCORING, DEFAULT_SEED, DEFAULT_TODAY, ScoringSettings
-from shelfrank.sources.inputs import Sources, output_location, scan
-from shelfrank.sources.schemas import SCORE_DRIVING_COLUMNS, SCORER_INPUT
-from shelfrank.sources.scratch import stage
+from shelfrank.sources.inputs import Sources, output_folder, scan
+from shelfrank.storage.scratch import stage
 
 log = logging.getLogger(__name__)
 
@@ -43,7 +43,7 @@ def frozen_model_scores(
     The catalog is read only if ``target`` holds no model yet, or to ``refit``. An empty catalog gives
     no scale, and so no model and no rows.
     """
-    folder = output_location(spark, target, sources, FEEDS)
+    folder = output_folder(spark, target, sources, FEEDS)
     model = None if refit else ScoringModel.load(spark, folder)
     if model is None:
         columns = SCORE_DRIVING_COLUMNS if settings == DEFAULT_SCORING else SCORER_INPUT
@@ -60,7 +60,7 @@ def fitted_weights(spark: SparkSession, sources: Sources, *, target: str | None
 
     They are saved in ``target``; :func:`shelfrank.learning.weights.load_settings` hands them to the scorer.
     """
-    folder = output_location(spark, target, sources, ["stored_scores"])
+    folder = output_folder(spark, target, sources, ["stored_scores"])
     fit = fit_weights(scan(spark, sources, "stored_scores", [*SCORE_DRIVING_COLUMNS, "priority_score"]))
     fit.save(spark, folder)
     terms = {"intercept": fit.intercept, **fit.coefficients}
@@ -77,7 +77,7 @@ def leadtime_imputation(spark: SparkSession, sources: Sources, *, target: str |
     row_use = f"""CASE WHEN leadtime_weeks >= 0 THEN if(row_id % {HOLDOUT_EVERY} = 0, 'test', 'train')
         ELSE 'impute' END"""
     rows = with_columns(read_components(spark, sources), {"row_use": row_use})
-    folder = output_location(spark, target, sources, ["components"])
+    folder = output_folder(spark, target, sources, ["components"])
     predicted = LeadtimeModel.fit(rows.where("row_use = 'train'"), folder).predict(rows)
     errors = predicted.where("row_use = 'test'").selectExpr(
         "count(*)", "avg(abs(predicted_weeks - leadtime_weeks))", "avg(abs(baseline_weeks - leadtime_weeks))"
@@ -90,7 +90,7 @@ def part_segments(
     spark: SparkSession, sources: Sources, *, count: int = 8, seed: int = DEFAULT_SEED, target: str | None = None
 ) -> DataFrame:
     """Components clustered into ``count`` supply profiles, whose means are saved in ``target``."""
-    folder = output_location(spark, target, sources, ["components"])
+    folder = output_folder(spark, target, sources, ["components"])
     featured = pick(add_row_features(read_components(spark, sources)), "row_id", *SUPPLY_FEATURES)
     points = stage(robust_scale(featured, SUPPLY_FEATURES))
     segmentation = Segmentation.fit(points, SUPPLY_FEATURES, count, seed)

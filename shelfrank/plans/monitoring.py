@@ -7,8 +7,8 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfrank.functions.conditions import AUTHORIZED, DEMANDED, IMMEDIATE, IN_STOCK, KEY_FILLED, KEY_PRESENT
-from shelfrank.functions.sql import known, literal
-from shelfrank.functions.times import in_utc, utc_day, within_days
+from shelfrank.functions.sql import known
+from shelfrank.functions.times import utc_day, within_days
 from shelfrank.operators.catalog import CHANGE_LOOKBACK_DAYS, MARKET_LOOKBACK_DAYS
 from shelfrank.operators.columns import aggregate, concat, pick
 from shelfrank.operators.demand import newest_demand
@@ -25,6 +25,7 @@ from shelfrank.operators.metrics import (
 )
 from shelfrank.operators.validation import quality_reports
 from shelfrank.plans.feeds import read_components, read_demand, read_listings
+from shelfrank.schemas import QUALITY, RUNS
 from shelfrank.settings import (
     DEFAULT_ALERTS,
     DEFAULT_RUN,
@@ -34,9 +35,8 @@ from shelfrank.settings import (
     AlertThresholds,
 )
 from shelfrank.sources.inputs import Sources, output_table, read_source, scan
-from shelfrank.sources.schemas import QUALITY, RUNS
-from shelfrank.sources.scratch import stage
 from shelfrank.sources.tables import conform
+from shelfrank.storage.scratch import stage
 
 
 def score_analysis(
@@ -122,7 +122,7 @@ def quality_report(
     table = output_table(spark, target, sources, ["components"], QUALITY)
     components = read_components(spark, sources)
     fields = [name for name in components.columns if name not in ("row_id", "batch_id")]
-    this_run = f"report_date = {literal(in_utc(run_time).date())} AND report_timestamp = {literal(run_time)}"
+    this_run = QUALITY.written_at(run_time)
     reports = conform(quality_reports(components, fields, run_time), QUALITY.columns)
     table.append_missing(reports, ["report_id"], among=this_run)
     entries = table.read().where(this_run).selectExpr("*", "inline(field_coverage)")

@@ -21,12 +21,12 @@ from shelfrank.operators.validation import check, quality_reports
 from shelfrank.plans.catalog import staged_catalog
 from shelfrank.plans.feeds import FEEDS
 from shelfrank.plans.publishing import score_records
+from shelfrank.schemas import OUTPUT_TABLES, QUALITY, RUNS, SCORER_INPUT
 from shelfrank.session import concurrently
 from shelfrank.settings import DEFAULT_RUN, DEFAULT_RUN_TIME, RunSettings
 from shelfrank.sources.inputs import Sources, output_table, read_source
-from shelfrank.sources.schemas import OUTPUT_TABLES, SCORER_INPUT
-from shelfrank.sources.scratch import scratch_path, stage
 from shelfrank.sources.tables import CatalogTable, Table, conform, is_table_name
+from shelfrank.storage.scratch import scratch_path, stage
 
 log = logging.getLogger(__name__)
 
@@ -36,6 +36,8 @@ VIEWS = {"latest_scores": latest_scores_view, "top_parts": top_parts_view}
 def open_outputs(spark: SparkSession, target: str | None, sources: Sources, reads: Iterable[str]) -> dict[str, Table]:
     """The four output tables, by name, in a folder or in a catalog database."""
     target = target or scratch_path(spark, "output")
+    if is_table_name(target) and not spark.catalog.databaseExists(target):
+        raise ValueError(f"there is no database {target}; write ./{target} if you mean a folder")
     separator = "." if is_table_name(target) else "/"
     return {
         name: output_table(spark, f"{target}{separator}{name}", sources, reads, layout)
@@ -88,56 +90,51 @@ def nightly_run(
 ) -> DataFrame:
     """The scheduled run: from the raw feeds to scores, a ranked snapshot, metrics and a quality report.
 
-    Scores and snapshot replace the run's day; metrics and report are added once per run time. A
-    repeated or restarted run therefore completes the tables without doubling anything. Returns each
-    component's score and rank beside the run's figures, as read back from the four tables.
+    Scores and snapshot replace the run's day; report and metrics are added once per run time. A
+    repeated or restarted run therefore completes the tables without doubling anything, and the metrics
+    record, which is written last, tells that a run is complete. Returns each component's score and
+    rank beside the run's figures, as read back from the four tables.
     """
+    started, today = time.monotonic(), in_utc(run_time).date()
     tables = open_outputs(spark, target, sources, FEEDS)
-    outputs = _run_outputs(spark, sources, run_time, settings)
-
-    def store(name: str) -> DataFrame:
-        table, layout = tables[name], OUTPUT_TABLES[name]
-        this_run = f"{layout.partition} = {literal(in_utc(run_time).date())}"
-        if layout.day_of:
-            this_run += f" AND {layout.day_of} = {literal(run_time)}"
-        if name in ("run_log", "quality_log"):
-            table.append_missing(conform(outputs[name], layout.columns), [layout.day_of], among=this_run)
-        else:
-            table.replace_partitions(conform(outputs[name], layout.columns))
-        return table.read().where(this_run)
-
-    if not settings.dry_run:
-        outputs = dict(zip(tables, concurrently(spark, store, tables)))
-        define_views(tables["stored_scores"])
-    for alert in breaches(outputs["run_log"], settings.alerts).collect():
-        log.warning("alert: %s is %.4g, below %.4g", alert.metric, alert.observed, alert.threshold)
 
-    scores = pick(outputs["stored_scores"], "pn", "priority_score", "processed_at")
-    summary = scores.join(pick(outputs["score_snapshots"], "pn", "score_rank"), "pn")
-    summary = attach_statistics(summary, pick(outputs["run_log"], "total_processed", "total_scored", "avg_score"))
-    return attach_statistics(summary, pick(outputs["quality_log"], "quality_score"))
+    def store(name: str, records: DataFrame) -> DataFrame:
+        return records if settings.dry_run else _store_run(tables[name], records, run_time)
 
-
-def _run_outputs(
-    spark: SparkSession, sources: Sources, run_time: datetime, settings: RunSettings
-) -> dict[str, DataFrame]:
-    """Validate and score the catalog, and derive the rows that each output table is to receive."""
-    started, batch_id = time.monotonic(), f"catalog-{in_utc(run_time):%Y%m%d}"
     rows = staged_catalog(spark, sources, SCORER_INPUT)
     if settings.sampling:
         rows = stage(sample(rows, settings.sampling, ["pn"]))
     check(rows, settings.fail_on_issues)
-    batch = with_columns(rows, {"batch_id": literal(batch_id)})
-    scores = stage(score_records(batch, run_time, settings.scoring))
-    duration = time.monotonic() - started
 
-    ranked = with_rank(scores, normalized=settings.scoring.normalize)
-    figures = aggregate(scores, [], {"run_timestamp": literal(run_time), **RUN_FIGURES})
-    return {
-        "stored_scores": scores,
-        "score_snapshots": with_columns(
-            ranked, {"snapshot_date": literal(in_utc(run_time).date()), "created_at": literal(run_time)}
-        ),
-        "run_log": run_records(figures, duration, settings.environment, settings.config_version),
+    batch_id = f"catalog-{today:%Y%m%d}"
+    scored = score_records(with_columns(rows, {"batch_id": literal(batch_id)}), run_time, settings.scoring)
+    ranked = with_rank(stage(pick(scored, "pn", "priority_score", "category")), normalized=settings.scoring.normalize)
+    outputs = {
+        "stored_scores": scored,
+        "score_snapshots": with_columns(ranked, {"snapshot_date": literal(today), "created_at": literal(run_time)}),
         "quality_log": quality_reports(rows, SCORER_INPUT, run_time, whole_batch=batch_id),
     }
+    scores, snapshot, report = concurrently(spark, lambda name: store(name, outputs[name]), outputs)
+
+    figures = aggregate(scores, [], {"run_timestamp": literal(run_time), **RUN_FIGURES})
+    duration = time.monotonic() - started
+    metrics = store("run_log", run_records(figures, duration, settings.environment, settings.config_version))
+    for alert in breaches(metrics, settings.alerts).collect():
+        log.warning("alert: %s is %.4g, below %.4g", alert.metric, alert.observed, alert.threshold)
+    if not settings.dry_run:
+        define_views(tables["stored_scores"])
+
+    summary = pick(scores, "pn", "priority_score", "processed_at").join(pick(snapshot, "pn", "score_rank"), "pn")
+    summary = attach_statistics(summary, pick(metrics, "total_processed", "total_scored", "avg_score"))
+    return attach_statistics(summary, pick(report, "quality_score"))
+
+
+def _store_run(table: Table, records: DataFrame, run_time: datetime) -> DataFrame:
+    """Write a run's rows to one of the output tables and read them back."""
+    layout = table.layout
+    this_run = layout.written_at(run_time)
+    if layout in (RUNS, QUALITY):
+        table.append_missing(conform(records, layout.columns), [layout.day_of], among=this_run)
+    else:
+        table.replace_partitions(conform(records, layout.columns))
+    return table.read().where(this_run)

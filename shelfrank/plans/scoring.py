@@ -17,9 +17,9 @@ from shelfrank.operators.ranking import best_first, top_per_key, with_position
 from shelfrank.operators.rules import read_boosts
 from shelfrank.operators.scoring import FeatureSet, normalize, score, with_percentile, with_rank
 from shelfrank.plans.feeds import read_components
+from shelfrank.schemas import SCORE_COLUMNS
 from shelfrank.settings import DEFAULT_SCORING, ScoringSettings
 from shelfrank.sources.inputs import Sources, read_source
-from shelfrank.sources.schemas import SCORE_COLUMNS
 
 # Example overrides that favour demand. The price weight counts only once first_price is an inverse column.
 DEMAND_LEANING = {"demand_score": 0.40, "availability_score": 0.20, "inv_first_price": 0.15}
@@ -81,7 +81,7 @@ def imputed_scores(spark: SparkSession, sources: Sources) -> DataFrame:
 
 
 def raw_demand_scores(spark: SparkSession, sources: Sources) -> DataFrame:
-    """Scores with the high-demand boost judged on raw demand, beside the ``default_score``."""
+    """Scores with the high-demand boost based on raw demand, beside the ``default_score``."""
     components = read_components(spark, sources)
     by_default = FeatureSet.build(components, DEFAULT_SCORING).scaled().boosted()
     on_raw_demand = boosted("base_score", standard_boosts(components.columns, raw_demand=True))

@@ -27,10 +27,10 @@ from shelfrank.operators.sampling import SAMPLING_METHODS, draw, sample
 from shelfrank.operators.scoring import FeatureSet, normalize, score, with_percentile
 from shelfrank.plans.cleaning import changed_parts
 from shelfrank.plans.feeds import read_components, read_demand, read_feeds, read_listings
+from shelfrank.schemas import OFFER_COLUMNS, SCORE_COLUMNS, SCORES
 from shelfrank.settings import DEFAULT_RUN_TIME, DEFAULT_SCORING, DEFAULT_SEED, DEFAULT_TODAY, Sampling
 from shelfrank.sources.csv_files import Exports, read_csv, write_csv
-from shelfrank.sources.inputs import Sources, output_location, output_table, read_source, scan
-from shelfrank.sources.schemas import OFFER_COLUMNS, SCORE_COLUMNS, SCORES
+from shelfrank.sources.inputs import Sources, output_folder, output_table, read_source, scan
 
 _LISTING = ("listing_id", "pn", "ts", "inventory", "moq")
 _STORED = ("pn", "priority_score", "processed_at")
@@ -253,7 +253,7 @@ def save_scores(
 def csv_sink(spark: SparkSession, sources: Sources, *, target: str | None = None) -> DataFrame:
     """Export the stored scores as CSV files with headers."""
     stored = read_source(spark, sources, "stored_scores")
-    folder = output_location(spark, target, sources, ["stored_scores"])
+    folder = output_folder(spark, target, sources, ["stored_scores"])
     write_csv(stored, folder)
     return pick(read_csv(spark, folder, stored.schema), "pn", "descr", "priority_score", "processed_at")
 

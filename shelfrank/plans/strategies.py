@@ -19,7 +19,7 @@ from shelfrank.operators.strategies import (
 from shelfrank.plans.feeds import read_components
 from shelfrank.settings import STRATEGIES
 from shelfrank.sources.inputs import Sources, read_source
-from shelfrank.sources.scratch import stage
+from shelfrank.storage.scratch import stage
 
 
 def compare_strategies(spark: SparkSession, sources: Sources, *, strategies: Strategies = STRATEGIES) -> DataFrame:

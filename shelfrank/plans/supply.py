@@ -18,9 +18,9 @@ from shelfrank.operators.listings import preferred_listing
 from shelfrank.operators.ranking import first_per_key
 from shelfrank.operators.scoring import score
 from shelfrank.plans.feeds import read_feeds, read_listings
+from shelfrank.schemas import SCORE_COLUMNS, SCORE_DRIVING_COLUMNS
 from shelfrank.sources.inputs import Sources
-from shelfrank.sources.schemas import SCORE_COLUMNS, SCORE_DRIVING_COLUMNS
-from shelfrank.sources.scratch import stage
+from shelfrank.storage.scratch import stage
 
 
 def near_miss_demand(spark: SparkSession, sources: Sources) -> DataFrame:

@@ -4,6 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from datetime import datetime
+
+from shelfrank.functions.sql import literal
+from shelfrank.functions.times import in_utc
 
 LISTINGS = {
     "listing_id": "bigint",
@@ -81,6 +85,11 @@ class Layout:
     required: tuple[str, ...] = ()
     columns: Mapping[str, str] = field(default_factory=dict)
 
+    def written_at(self, run_time: datetime) -> str:
+        """A condition for one run's rows in a table stored by day, which lets a scan skip all other days."""
+        same_day = f"{self.partition} = {literal(in_utc(run_time).date())}"
+        return f"{same_day} AND {self.day_of} = {literal(run_time)}" if self.day_of else same_day
+
 
 PLAIN = Layout()
 BY_DELIVERY = Layout(partition="delivery", shuffle=False)

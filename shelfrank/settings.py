@@ -38,7 +38,7 @@ class ScoringSettings:
         extra_features: Further features, by name and SQL formula. They see the scaled features, are
             not scaled themselves, and can be weighted.
         boosts: Rules to apply in place of the four built-in ones.
-        raw_demand_boost: Judge the built-in high-demand boost on raw, not scaled, demand.
+        raw_demand_boost: Base the built-in high-demand boost on raw, not scaled, demand.
         impute: Fill missing stock, lead time, order quantity and demand before scoring.
         normalize: Map the final score onto 0..100.
         quartile_error: Estimate the quartiles to within this share of the rows; exact if None.

@@ -1 +1 @@
-"""Reading inputs, writing output tables and CSV files, and keeping intermediate results."""
+"""Reading inputs, and writing output tables and CSV files."""

@@ -9,10 +9,10 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfrank.functions.sql import quoted
-from shelfrank.sources.files import StoragePath
-from shelfrank.sources.schemas import DELIVERED_TABLES, PLAIN, Layout
-from shelfrank.sources.scratch import scratch_path
+from shelfrank.schemas import DELIVERED_TABLES, PLAIN, Layout
 from shelfrank.sources.tables import Table, is_table_name, open_table
+from shelfrank.storage.files import StoragePath
+from shelfrank.storage.scratch import scratch_path
 
 Sources = str | Mapping[str, str | DataFrame]
 """Where a job finds its inputs.
@@ -60,6 +60,18 @@ def scan(spark: SparkSession, sources: Sources, name: str, columns: Iterable[str
     return read_source(spark, sources, name, columns).selectExpr(*map(quoted, columns))
 
 
+def adapt_feed(rows: DataFrame, identity: str) -> DataFrame:
+    """Fit a feed from elsewhere to the jobs: ``desc`` becomes ``descr`` and ``timestamp`` becomes ``ts``.
+
+    If the ``identity`` column, which breaks ties and marks copies, is absent, a hash of the row fills it.
+    """
+    renamed = rows.withColumnsRenamed({"desc": "descr", "timestamp": "ts"})
+    if identity in rows.columns:
+        return renamed
+    as_text = "to_json(struct(*), map('timeZone', 'UTC', 'timestampFormat', 'yyyy-MM-dd HH:mm:ss.SSSSSS'))"
+    return renamed.selectExpr(f"xxhash64({as_text}) AS {quoted(identity)}", "*")
+
+
 def refuse_sources(spark: SparkSession, target: str, sources: Sources, names: Iterable[str]) -> None:
     """Stop if writing to ``target`` would touch an input.
 
@@ -80,16 +92,16 @@ def _overlap(one: str, other: str) -> bool:
     return f"{one}/".startswith(f"{other}/") or f"{other}/".startswith(f"{one}/")
 
 
-def output_location(spark: SparkSession, target: str | None, sources: Sources, reads: Iterable[str]) -> str:
-    """``target`` once it is known to be none of the inputs a job ``reads``; a scratch path for None."""
-    if target is None:
-        return scratch_path(spark, "output")
-    refuse_sources(spark, target, sources, reads)
-    return target
+def output_folder(spark: SparkSession, target: str | None, sources: Sources, reads: Iterable[str]) -> str:
+    """The folder ``target``, once it is known to be none of the inputs; a scratch folder for None."""
+    return output_table(spark, target and StoragePath(spark, target).uri, sources, reads).location
 
 
 def output_table(
     spark: SparkSession, target: str | None, sources: Sources, reads: Iterable[str], layout: Layout = PLAIN
 ) -> Table:
-    """The table at :func:`output_location`."""
-    return open_table(spark, output_location(spark, target, sources, reads), layout)
+    """The table ``target``, once it is known to be none of the inputs a job ``reads``; a scratch one for None."""
+    if target is None:
+        return open_table(spark, scratch_path(spark, "output"), layout)
+    refuse_sources(spark, target, sources, reads)
+    return open_table(spark, target, layout)

@@ -2,7 +2,7 @@
 
 Plain Parquet has no transactions, so each kind of write gets its safety in its own way:
 
-* ``replace`` writes a new ``version=N`` folder, which counts only once it is complete;
+* ``replace`` writes a new ``version-N`` folder, which counts only once it is complete;
 * ``replace_partitions`` uses Spark's dynamic partition overwrite;
 * ``append_missing`` subtracts what an earlier attempt has already stored.
 
@@ -27,9 +27,9 @@ from shelfrank.functions.times import utc_day
 from shelfrank.operators.columns import estimated_bytes, shuffle_partitions, with_columns
 from shelfrank.operators.copies import subtract
 from shelfrank.operators.joins import without_keys_of
+from shelfrank.schemas import PLAIN, Layout
 from shelfrank.session import session_settings
-from shelfrank.sources.files import StoragePath
-from shelfrank.sources.schemas import PLAIN, Layout
+from shelfrank.storage.files import StoragePath
 
 BYTES_PER_WRITER = 128 << 20
 FEWEST_WRITERS = 8
@@ -131,8 +131,8 @@ class Table(ABC):
         self._insert(rows, "append")
 
     def partitions_of(self, rows: DataFrame) -> str:
-        """A condition for the partitions that occur in ``rows``, which lets a scan skip all others."""
-        if not self.layout.partition:
+        """A condition for the stored partitions that occur in ``rows``, which lets a scan skip all others."""
+        if not self.layout.partition or self.read().isEmpty():
             return "true"
         column = quoted(self.layout.partition)
         return is_in(column, (row[0] for row in rows.selectExpr(column).distinct().collect()))
@@ -177,7 +177,7 @@ class Table(ABC):
 
 
 class FolderTable(Table):
-    """A Parquet folder. Once it has been replaced, its rows are in the newest complete ``version=N``.
+    """A Parquet folder. Once it has been replaced, its rows are in the newest complete ``version-N``.
 
     A ``_schema-N.json`` file beside the data lists the columns. It lets a table be empty, saves
     reading every footer after columns were added, and marks a version as complete.
@@ -190,7 +190,7 @@ class FolderTable(Table):
 
     def exists(self) -> bool:
         return bool(self._schema_file()) or any(
-            not name.startswith("version=") for name in self._root.matching("[!_.]*")
+            not name.startswith("version-") for name in self._root.matching("[!_.]*")
         )
 
     def read(self) -> DataFrame:
@@ -208,8 +208,8 @@ class FolderTable(Table):
 
     def replace(self, rows: DataFrame) -> None:
         rows = self._checked(rows)
-        numbers = [int(name.removeprefix("version=")) for name in self._root.matching("version=*")]
-        version = self._root.child(f"version={max(numbers, default=0) + 1:08d}")
+        numbers = [int(name.removeprefix("version-")) for name in self._root.matching("version-*")]
+        version = self._root.child(f"version-{max(numbers, default=0) + 1:08d}")
         self._writer(rows).mode("errorifexists").parquet(version.uri)
         self._write_schema(version, rows.schema)
         # A stream publishes after every delivery; it keeps a few versions for readers still at work.
@@ -247,7 +247,7 @@ class FolderTable(Table):
 
     def _schema_file(self) -> str:
         """The newest schema file, relative to the root; empty if there is none."""
-        return max(self._root.matching("{_schema-*.json,version=*/_schema-*.json}"), default="")
+        return max(self._root.matching("{_schema-*.json,version-*/_schema-*.json}"), default="")
 
     def _folder_of(self, schema_file: str) -> str:
         return f"{self._root.uri}/{schema_file}".rpartition("/")[0]
@@ -257,7 +257,7 @@ class FolderTable(Table):
 
     @staticmethod
     def _write_schema(folder: StoragePath, schema: StructType) -> None:
-        number = len(folder.matching("_schema-*.json")) + 1
+        number = len(list(folder.matching("_schema-*.json"))) + 1
         folder.child(f"_schema-{number:04d}.json").create_text(schema.json())
 
 

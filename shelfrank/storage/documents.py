@@ -6,7 +6,7 @@ import json
 
 from pyspark.sql import SparkSession
 
-from shelfrank.sources.files import StoragePath
+from shelfrank.storage.files import StoragePath
 
 
 def save_document(spark: SparkSession, folder: str, content: dict) -> None:
@@ -19,5 +19,5 @@ def save_document(spark: SparkSession, folder: str, content: dict) -> None:
 def load_document(spark: SparkSession, folder: str) -> dict | None:
     """The model that was last stored in a folder, if any."""
     home = StoragePath(spark, folder)
-    names = home.matching("model-*.json")
-    return json.loads(home.child(names[-1]).read_text()) if names else None
+    latest = max(home.matching("model-*.json"), default=None)
+    return json.loads(home.child(latest).read_text()) if latest else None

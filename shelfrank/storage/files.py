@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -29,15 +30,10 @@ class StoragePath:
         """Whether there is a folder at this path."""
         return self.filesystem.isDirectory(self.handle)
 
-    def matching(self, pattern: str) -> list[str]:
-        """The sorted paths, relative to this folder, that match a glob pattern."""
-        found = self.filesystem.globStatus(self.handle.suffix(f"/{pattern}")) or []
-        paths = (found[index].getPath().toString() for index in range(len(found)))
-        return sorted(path.removeprefix(f"{self.uri}/") for path in paths)
-
-    def holds(self, pattern: str) -> bool:
-        """Whether anything in this folder matches a glob pattern."""
-        return bool(self.filesystem.globStatus(self.handle.suffix(f"/{pattern}")))
+    def matching(self, pattern: str) -> Iterator[str]:
+        """The paths, relative to this folder, that match a glob pattern."""
+        for status in self.filesystem.globStatus(self.handle.suffix(f"/{pattern}")) or []:
+            yield status.getPath().toString().removeprefix(f"{self.uri}/")
 
     def read_text(self) -> str:
         """The contents of a small text file."""

@@ -17,7 +17,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfrank.sources.files import StoragePath
+from shelfrank.storage.files import StoragePath
 
 _staged_in_scope: ContextVar[list[StoragePath] | None] = ContextVar("staged_in_scope", default=None)
 

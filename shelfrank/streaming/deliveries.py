@@ -7,12 +7,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfrank.schemas import ddl
 from shelfrank.session import session_settings
-from shelfrank.sources.files import StoragePath
 from shelfrank.sources.inputs import SourceError, Sources, locate
-from shelfrank.sources.schemas import ddl
-from shelfrank.sources.scratch import staging_scope
-from shelfrank.sources.tables import is_table_name
+from shelfrank.sources.tables import FolderTable, is_table_name
+from shelfrank.storage.files import StoragePath
+from shelfrank.storage.scratch import staging_scope
 
 TOTALS_PARTITIONS = "4"
 
@@ -53,11 +53,11 @@ def _watched(spark: SparkSession, location: str, name: str) -> str:
     if not path.exists():
         raise SourceError(f"source '{name}' is missing: nothing to read at {location}")
     folder, _, file_name = path.uri.rpartition("/")
-    return path.uri if path.is_folder() else f"{folder}/{{{file_name}}}"
+    return FolderTable(spark, location).data_folder() if path.is_folder() else f"{folder}/{{{file_name}}}"
 
 
 def deliver(
-    stream: DataFrame, handle: Callable[[DataFrame, int], None], folder: str, pace: Pace, totals: bool = False
+    stream: DataFrame, handle: Callable[[DataFrame, int], object], folder: str, pace: Pace, totals: bool = False
 ) -> None:
     """Pass each delivery and its number to ``handle``, recording progress in ``folder``.
 

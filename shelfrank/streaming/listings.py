@@ -2,24 +2,23 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfrank.functions.conditions import ACCEPTED, DEMAND_VALID, KEY_PRESENT, LISTING_VALID
 from shelfrank.functions.sql import literal
 from shelfrank.functions.times import utc_day
-from shelfrank.learning.frozen import ScoringModel
 from shelfrank.operators.catalog import change_events, merge_changes
 from shelfrank.operators.columns import concat, pick, small_table, with_columns
-from shelfrank.operators.demand import NO_DEMAND, demand_figures, newest_demand
+from shelfrank.operators.demand import demand_figures, fill_demand, newest_demand
 from shelfrank.operators.joins import join_lookup
 from shelfrank.operators.listings import newest_listing, with_leadtime_weeks, with_verdict
 from shelfrank.operators.ranking import first_per_key
 from shelfrank.operators.scoring import score
+from shelfrank.operators.scoring_model import ScoringModel
 from shelfrank.plans.feeds import FEEDS, read_components, read_demand
-from shelfrank.session import concurrently
-from shelfrank.settings import DEFAULT_SCORING, ScoringSettings
-from shelfrank.sources.inputs import Sources, output_location
-from shelfrank.sources.schemas import (
+from shelfrank.schemas import (
     BY_DELIVERY,
     DEMAND,
     DEMAND_NATIVE,
@@ -30,8 +29,11 @@ from shelfrank.sources.schemas import (
     SCORER_INPUT,
     Layout,
 )
-from shelfrank.sources.scratch import stage
+from shelfrank.session import concurrently
+from shelfrank.settings import DEFAULT_SCORING, ScoringSettings
+from shelfrank.sources.inputs import Sources, output_folder
 from shelfrank.sources.tables import FolderTable
+from shelfrank.storage.scratch import stage
 from shelfrank.streaming.deliveries import CATCH_UP, Pace, deliver, read_feed
 from shelfrank.streaming.upserts import NewestRows
 
@@ -43,27 +45,24 @@ def stream_listing_ingest(
 
     A copy has the same date as its original, so it is looked for only in the days a delivery touches.
     """
-    folder = output_location(spark, target, sources, ["listings"])
+    folder = output_folder(spark, target, sources, ["listings"])
     listings = read_feed(spark, sources, "listings", LISTINGS, pace)
-    judged = with_columns(with_verdict(with_leadtime_weeks(listings)), {"listing_date": utc_day("ts")})
-    tables = {
-        f"verdict = '{ACCEPTED}'": FolderTable(spark, f"{folder}/accepted", Layout(partition="listing_date")),
-        f"verdict != '{ACCEPTED}'": FolderTable(spark, f"{folder}/quarantine", Layout(partition="listing_date")),
+    screened = with_columns(with_verdict(with_leadtime_weeks(listings)), {"listing_date": utc_day("ts")})
+    by_day = Layout(partition="listing_date")
+    admits = {
+        FolderTable(spark, f"{folder}/accepted", by_day): f"verdict = '{ACCEPTED}'",
+        FolderTable(spark, f"{folder}/quarantine", by_day): f"verdict != '{ACCEPTED}'",
     }
-    for table in tables.values():
-        table.create(judged.schema)
-
-    def store(delivery: DataFrame, _: int) -> None:
-        days = next(iter(tables.values())).partitions_of(delivery)
-
-        def append(fate: str) -> None:
-            once = first_per_key(delivery.where(fate), ["listing_id"], ["listing_id"])
-            tables[fate].append_missing(once, ["listing_id"], among=days)
+    for table in admits:
+        table.create(screened.schema)
 
-        concurrently(spark, append, tables)
+    def store(delivery: DataFrame, table: FolderTable) -> None:
+        rows = delivery.where(admits[table])
+        once = first_per_key(rows, ["listing_id"], ["listing_id"])
+        table.append_missing(once, ["listing_id"], among=table.partitions_of(rows))
 
-    deliver(judged, store, folder, pace)
-    stored = concat(table.read() for table in tables.values())
+    deliver(screened, lambda delivery, _: concurrently(spark, partial(store, delivery), admits), folder, pace)
+    stored = concat(table.read() for table in admits)
     return pick(stored, "listing_id", "pn", "listing_date", "inventory", "leadtime_weeks", "verdict")
 
 
@@ -74,7 +73,7 @@ def stream_latest_listing(
 
     See :class:`~shelfrank.streaming.upserts.NewestRows` for how it is stored, and for ``fold_at``.
     """
-    folder = output_location(spark, target, sources, ["listings"])
+    folder = output_folder(spark, target, sources, ["listings"])
     keyed = read_feed(spark, sources, "listings", LISTINGS, pace).where(KEY_PRESENT)
     listings = pick(keyed, "pn", "listing_id", "ts", "inventory", "moq", "leadtime", "source_type")
     table = NewestRows(spark, folder, newest_listing, fold_at)
@@ -91,7 +90,7 @@ def stream_changed_parts(
     A delivery rewrites only the days it touches. Their merged rows are first published in the table
     ``pending``, from which a day is restored if the job stops in the middle of replacing it.
     """
-    folder = output_location(spark, target, sources, FEEDS)
+    folder = output_folder(spark, target, sources, FEEDS)
     changes = change_events(
         read_feed(spark, sources, "listings", LISTINGS, pace), read_feed(spark, sources, "demand", DEMAND, pace)
     )
@@ -124,7 +123,7 @@ def stream_catalog_scores(
     Between deliveries, each component's newest valid listing and newest valid demand are kept in
     tables of their own, so the two may arrive in either order.
     """
-    folder = output_location(spark, target, sources, FEEDS)
+    folder = output_folder(spark, target, sources, FEEDS)
     listings = pick(read_feed(spark, sources, "listings", LISTINGS, pace).where(LISTING_VALID), *OFFER_COLUMNS)
     feed = read_feed(spark, sources, "demand", DEMAND_NATIVE if demand_as_array else DEMAND, pace)
     demand = demand_figures(feed.where(DEMAND_VALID))
@@ -134,7 +133,7 @@ def stream_catalog_scores(
     kept_by = {"listing_id": (offers, newest_listing), "demand_id": (requests, newest_demand)}
 
     def publish() -> None:
-        paired = with_columns(with_leadtime_weeks(offers.read()).join(requests.read(), "pn", "left"), NO_DEMAND)
+        paired = fill_demand(with_leadtime_weeks(offers.read()).join(requests.read(), "pn", "left"))
         scores.replace(score(stage(pick(paired, *SCORER_INPUT, "listing_id")), settings))
 
     def take_in(delivery: DataFrame, _: int) -> None:
@@ -160,7 +159,7 @@ def stream_listing_scores(
     The first start fits a model on ``components`` and saves it, and every later start uses the same
     one. Each delivery is a partition of its own, so a replay overwrites it and doubles nothing.
     """
-    folder = output_location(spark, target, sources, [*FEEDS, "components"])
+    folder = output_folder(spark, target, sources, [*FEEDS, "components"])
     model = ScoringModel.load(spark, f"{folder}/model")
     if model is None:
         model = ScoringModel.fit(read_components(spark, sources))
@@ -173,8 +172,8 @@ def stream_listing_scores(
     table = FolderTable(spark, f"{folder}/scores", BY_DELIVERY)
 
     def scored(delivery: DataFrame, number: int) -> DataFrame:
-        filled = {"demand_all_time": NO_DEMAND["demand_all_time"], "delivery": literal(number)}
-        return model.score(with_columns(join_lookup(delivery, demand, ["pn"]), filled))
+        paired = fill_demand(join_lookup(delivery, demand, ["pn"]))
+        return with_columns(model.score(paired), {"delivery": literal(number)})
 
     deliver(listings, lambda delivery, number: table.replace_partitions(scored(delivery, number)), folder, pace)
     if not table.exists():

@@ -9,11 +9,11 @@ from shelfrank.functions.parsing import leadtime_weeks
 from shelfrank.functions.times import SECONDS_PER_HOUR, period_start, utc_day
 from shelfrank.operators.columns import aggregate, pick, with_columns
 from shelfrank.operators.metrics import ALERT_COLUMNS, DAILY_FIGURES, breaches
+from shelfrank.schemas import LISTINGS, RUNS, SCORES, Layout
 from shelfrank.settings import DEFAULT_ALERTS, AlertThresholds
-from shelfrank.sources.inputs import Sources, output_location
-from shelfrank.sources.schemas import LISTINGS, RUNS, SCORES, Layout
-from shelfrank.sources.scratch import stage
+from shelfrank.sources.inputs import Sources, output_folder
 from shelfrank.sources.tables import FolderTable
+from shelfrank.storage.scratch import stage
 from shelfrank.streaming.deliveries import CATCH_UP, Pace, deliver, read_feed
 
 FEED_FIGURES = {
@@ -31,7 +31,7 @@ def stream_feed_quality(
     """Per hour of arrival: listings without a key, with bad stock, an unreadable lead time, or late."""
     listings = read_feed(spark, sources, "listings", LISTINGS, pace)
     hourly = with_columns(listings, {"hour_start": period_start("loaded_at", SECONDS_PER_HOUR)})
-    folder = output_location(spark, target, sources, ["listings"])
+    folder = output_folder(spark, target, sources, ["listings"])
     return _keep_totals(aggregate(hourly, ["hour_start"], FEED_FIGURES), folder, pace)
 
 
@@ -41,7 +41,7 @@ def stream_score_analysis(
     """Per processing day: score statistics and priority bands, kept current as scores are appended."""
     scores = read_feed(spark, sources, "stored_scores", SCORES.columns, pace).where("processed_at IS NOT NULL")
     daily = with_columns(scores, {"score_date": utc_day("processed_at")})
-    folder = output_location(spark, target, sources, ["stored_scores"])
+    folder = output_folder(spark, target, sources, ["stored_scores"])
     return _keep_totals(aggregate(daily, ["score_date"], DAILY_FIGURES), folder, pace)
 
 
@@ -57,7 +57,7 @@ def stream_metric_alerts(
 
     An alert is stored with its whole run record, by which a redelivery is recognised at any later time.
     """
-    folder = output_location(spark, target, sources, ["run_log"])
+    folder = output_folder(spark, target, sources, ["run_log"])
     alerts = breaches(read_feed(spark, sources, "run_log", RUNS.columns, pace), thresholds)
     table = FolderTable(spark, f"{folder}/alerts", Layout(partition="run_month"))
     filed = with_columns(alerts, {"run_month": f"trunc({utc_day('run_timestamp')}, 'month')"})

@@ -9,7 +9,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from shelfrank.functions.sql import literal
 from shelfrank.operators.columns import concat, pick, with_columns
-from shelfrank.sources.schemas import BY_DELIVERY
+from shelfrank.schemas import BY_DELIVERY
 from shelfrank.sources.tables import FolderTable
 
 

@@ -7,11 +7,11 @@ import pandas as pd
 import pytest
 
 from shelfrank import Boost, ScoringModel, ScoringSettings, score
-from shelfrank.learning.frozen import score_wide
 from shelfrank.learning.leadtimes import LeadtimeModel
 from shelfrank.learning.segments import Segmentation
 from shelfrank.learning.weights import fit_weights, load_settings
 from shelfrank.operators.columns import with_columns
+from shelfrank.operators.scoring_model import score_wide
 from shelfrank.plans import common_sql as sql
 from shelfrank.plans.features_sql import ENGINEER_FEATURES
 from shelfrank.plans.models import (

@@ -11,8 +11,8 @@ from shelfrank import AlertThresholds, RunSettings, Sampling, open_table
 from shelfrank.operators.validation import ValidationError
 from shelfrank.plans import catalog, history, monitoring, nightly, publishing
 from shelfrank.plans.cleaning import clean_listings
+from shelfrank.schemas import OUTPUT_TABLES, SCORE_COLUMNS, SCORER_INPUT
 from shelfrank.settings import DEFAULT_RUN_TIME
-from shelfrank.sources.schemas import OUTPUT_TABLES, SCORE_COLUMNS, SCORER_INPUT
 from shelfrank.sources.tables import SchemaError
 from tests.helpers import assert_same_rows, column, executed_plan, run_sql, sql_of, stopping, utc
 

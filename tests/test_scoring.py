@@ -11,7 +11,7 @@ from shelfrank.operators.scaling import robust_scale
 from shelfrank.operators.strategies import side_by_side, sweep
 from shelfrank.plans.scoring import custom_weights, enrichment_queue, priority_scores, rule_boosts
 from shelfrank.plans.strategies import weight_sweep
-from shelfrank.sources.schemas import SCORE_COLUMNS
+from shelfrank.schemas import SCORE_COLUMNS
 from tests.helpers import assert_same_rows, column, table
 
 PARTS = "pn string, inventory long, leadtime_weeks long, moq long, demand_all_time long, source_type string"
@@ -52,7 +52,7 @@ def test_scores_of_a_worked_example(shelf):
     assert column(scored, "score_percentile", "pn") == pytest.approx(percentiles)
 
 
-def test_high_demand_is_judged_on_scaled_demand_unless_asked_otherwise(shelf):
+def test_high_demand_is_based_on_scaled_demand_unless_asked_otherwise(shelf):
     by_default = column(score(shelf), "boosted_score", "pn")
     on_raw = column(score(shelf, ScoringSettings(raw_demand_boost=True)), "boosted_score", "pn")
     assert on_raw == pytest.approx({**by_default, "ready": by_default["ready"] * 1.08})

@@ -1,15 +1,25 @@
 """Streams end at the batch result, however their input is split, ordered and interrupted."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
+
 import pyarrow.parquet as pq
 import pytest
 
-from shelfrank import open_table
+from shelfrank import open_table, stage
 from shelfrank.jobs import JOBS
 from shelfrank.operators.listings import newest_listing
 from shelfrank.plans.catalog import catalog_scores
+from shelfrank.schemas import Layout
 from shelfrank.sources.inputs import SourceError
 from shelfrank.streaming.deliveries import Pace
-from shelfrank.streaming.listings import stream_catalog_scores, stream_listing_ingest, stream_listing_scores
+from shelfrank.streaming.listings import (
+    stream_catalog_scores,
+    stream_changed_parts,
+    stream_listing_ingest,
+    stream_listing_scores,
+)
+from shelfrank.streaming.monitoring import stream_feed_quality
 from shelfrank.streaming.upserts import NewestRows
 from tests.helpers import assert_same_rows, column, run_sql, sql_of, stopping, table, utc
 
@@ -39,7 +49,15 @@ class Inbox:
         for name, folder in self.folders.items():
             rows = pq.read_table(f"{self.tables}/{name}.parquet")
             for third in thirds:
-                pq.write_table(rows.take(list(range(third, len(rows), 3))), folder / f"{third}.parquet")
+                pq.write_table(rows.take(list(range(third, len(rows), 3))), folder / "_arriving")
+                (folder / "_arriving").rename(folder / f"{third}.parquet")
+
+
+def wait_until(condition, seconds=120):
+    deadline = time.monotonic() + seconds
+    while not condition():
+        assert time.monotonic() < deadline
+        time.sleep(0.2)
 
 
 def test_every_stream_is_covered():
@@ -87,6 +105,35 @@ def test_small_deliveries_are_stored_beside_the_base_until_they_add_up(spark, tm
     assert stored.read().count() == 41
 
 
+def test_a_queue_day_that_was_lost_while_being_replaced_is_restored(spark, awkward, tmp_path):
+    inbox, target = Inbox(awkward, tmp_path, ["listings", "demand"]), str(tmp_path / "out")
+    inbox.receive(0, 1)
+    stream_changed_parts(spark, inbox.sources, target=target)
+    inbox.receive(2)
+    with stopping(after_writes=1):
+        stream_changed_parts(spark, inbox.sources, target=target)
+    queue = open_table(spark, f"{target}/queue", Layout(partition="change_date"))
+    queue.replace_partitions(stage(queue.read().where("change_date = '2024-02-08'").limit(1)))
+    restored = stream_changed_parts(spark, inbox.sources, target=target)
+    assert_same_rows(restored, run_sql(awkward, sql_of(stream_changed_parts)))
+
+
+def test_a_running_stream_picks_up_files_as_they_arrive(spark, awkward, tmp_path):
+    inbox, figures = Inbox(awkward, tmp_path, ["listings"]), open_table(spark, f"{tmp_path}/out/figures")
+    everything, pace = pq.read_table(f"{awkward}/listings.parquet").num_rows, Pace(every="200 milliseconds")
+    with ThreadPoolExecutor() as background:
+        running = background.submit(stream_feed_quality, spark, inbox.sources, target=f"{tmp_path}/out", pace=pace)
+        try:
+            wait_until(lambda: spark.streams.active)
+            inbox.receive(0, 1, 2)
+            wait_until(lambda: sum(column(figures.read(), "row_count")) == everything)
+            spark.streams.active[0].processAllAvailable()
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+        assert_same_rows(running.result(), run_sql(awkward, sql_of(stream_feed_quality)))
+
+
 def test_a_restart_scores_with_the_saved_model(spark, awkward, tmp_path):
     inbox, target = Inbox(awkward, tmp_path, ["listings"]), str(tmp_path / "out")
     inbox.receive(0)

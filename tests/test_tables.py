@@ -6,14 +6,14 @@ from pathlib import Path
 
 import pytest
 
-from shelfrank import open_table, stage
+from shelfrank import adapt_feed, open_table, stage
 from shelfrank.plans.catalog import catalog_scores
 from shelfrank.plans.cleaning import join_demand
 from shelfrank.plans.publishing import full_score_save
+from shelfrank.schemas import Layout
 from shelfrank.sources.inputs import SourceError
-from shelfrank.sources.schemas import Layout
-from shelfrank.sources.scratch import staging_scope
 from shelfrank.sources.tables import OWN_VERSIONS_KEPT, SchemaError
+from shelfrank.storage.scratch import staging_scope
 from tests.helpers import assert_same_rows, column, executed_plan, table, utc
 
 BY_DAY = Layout(partition="day", day_of="at", cluster_by=("pn",), required=("pn",))
@@ -110,7 +110,7 @@ def test_a_writer_clears_only_its_own_superseded_versions(spark, tmp_path):
     stored = open_table(spark, str(tmp_path))
     for number in range(OWN_VERSIONS_KEPT + 2):
         stored.replace(records(spark, (str(number), 1)))
-    versions = sorted(tmp_path.glob("version=*"))
+    versions = sorted(tmp_path.glob("version-*"))
     assert len(versions) == OWN_VERSIONS_KEPT + 1
     assert column(spark.read.parquet(str(versions[0])), "pn") == ["earlier run"]
 
@@ -131,6 +131,14 @@ def test_sources_may_be_table_names_paths_or_dataframes(spark, tiny):
         assert_same_rows(join_demand(spark, {"listings": "offers", "demand": demand}), expected)
 
 
+def test_a_feed_without_ids_and_with_other_column_names_can_be_adapted(spark, tiny):
+    listings, demand = (spark.read.parquet(f"{tiny}/{name}.parquet") for name in ("listings", "demand"))
+    foreign = listings.drop("listing_id", "loaded_at").withColumnsRenamed({"descr": "desc", "ts": "timestamp"})
+    sources = {"listings": adapt_feed(foreign, "listing_id"), "demand": adapt_feed(demand, "demand_id")}
+    assert_same_rows(join_demand(spark, sources).drop("listing_id"), join_demand(spark, tiny).drop("listing_id"))
+    assert sources["listings"].select("listing_id").distinct().count() == foreign.distinct().count()
+
+
 def test_jobs_accept_the_array_form_of_the_demand_feed(spark, awkward):
     native = spark.read.parquet(f"{awkward}/demand_native.parquet")
     as_json = native.selectExpr("* EXCEPT (demand_totals)", "to_json(struct(demand_totals)) AS demand_totals")
