@@ -42,26 +42,29 @@ def whole_number(text: str) -> str:
     return f"transform(array({text}), field -> {cases})[0]"
 
 
-def json_member(text: str, path: str, as_type: str) -> str:
-    """The value at ``path`` of a JSON object, or null unless the text is valid as a whole.
+def json_document(text: str) -> str:
+    """JSON text parsed for the functions below; null unless it is valid as a whole.
 
     Spark stops reading after the first complete value. Nesting the text inside brackets of our own
     makes anything that trails it a syntax error.
     """
-    document = f"""try_parse_json(concat('[[[{{"text":', {text}, '}}]]]'))"""
-    return f"try_variant_get({document}, {literal(f'$[0][0][0].text.{path}')}, '{as_type}')"
+    return f"""try_parse_json(concat('[[[{{"text":', {text}, '}}]]]'))"""
 
 
-def first_price(pricing: str = "pricing") -> str:
-    """The unit price on the first step of a JSON price ladder."""
-    return decimal_number(json_member(pricing, "pricing[0].price", "string"))
+def first_price(document: str) -> str:
+    """The unit price on the first step of a price ladder."""
+    return decimal_number(_member(document, "pricing[0].price", "string"))
 
 
-def json_demand_index(totals: str = "demand_totals") -> str:
-    """The index of the newest period in a JSON demand history."""
-    return decimal_number(json_member(totals, "demand_totals[0].demand_index", "string"))
+def demand_index(document: str) -> str:
+    """The index of the newest period in a demand history."""
+    return decimal_number(_member(document, "demand_totals[0].demand_index", "string"))
 
 
-def json_demand_periods(totals: str = "demand_totals") -> str:
-    """The number of periods in a JSON demand history."""
-    return f"bigint(array_size({json_member(totals, 'demand_totals', 'array<variant>')}))"
+def demand_periods(document: str) -> str:
+    """The number of periods in a demand history."""
+    return f"bigint(array_size({_member(document, 'demand_totals', 'array<variant>')}))"
+
+
+def _member(document: str, path: str, as_type: str) -> str:
+    return f"try_variant_get({document}, '$[0][0][0].text.{path}', '{as_type}')"

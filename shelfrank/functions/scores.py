@@ -79,6 +79,12 @@ def normalized(score: str, lowest: str, highest: str) -> str:
     return f"rint(least(greatest({share}, 0D), 1D) * 100D * 100D) / 100D"
 
 
+def ranking_key(score: str) -> str:
+    """An unrounded score in whole billionths, halves away from zero, so that arithmetic noise splits no tie."""
+    units = f"({score} * 1e9)"
+    return f"if(abs({units} - rint({units})) = 0.5D, {units} + signum({units}) / 2, rint({units}))"
+
+
 def band(score: str, bounds: Mapping[str, float], rest: str) -> str:
     """The name of the band a score falls in; null for a missing score."""
     cases = " ".join(f"WHEN {known(score)} >= {bound} THEN '{name}'" for name, bound in bounds.items())

@@ -25,10 +25,13 @@ def with_demand_index(demand: DataFrame) -> DataFrame:
     missing index.
     """
     if isinstance(demand.schema["demand_totals"].dataType, ArrayType):
-        index, periods = known("get(demand_totals, 0).demand_index"), "bigint(array_size(demand_totals))"
+        history = "demand_totals"
+        index, periods = known("get(_history, 0).demand_index"), "bigint(array_size(_history))"
     else:
-        index, periods = parsing.json_demand_index(), parsing.json_demand_periods()
-    return with_columns(demand, {"demand_index": index, "demand_periods": periods})
+        history = parsing.json_document("demand_totals")
+        index, periods = parsing.demand_index("_history"), parsing.demand_periods("_history")
+    parsed = demand.selectExpr("*", f"{history} AS _history")
+    return with_columns(parsed, {"demand_index": index, "demand_periods": periods}).drop("_history")
 
 
 def demand_figures(demand: DataFrame) -> DataFrame:

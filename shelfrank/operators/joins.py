@@ -7,7 +7,7 @@ rows of the other side are copied to each. Which keys count as hot affects the b
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -49,8 +49,7 @@ def join_lookup(
     hot = _hot_values(rows, key_hash)
     if not hot:
         return join(rows, lookup, list(keys))
-    salted = join(_salted(rows, key_hash, dealt=hot), _salted(lookup, key_hash, copied=hot), [*keys, "_salt"])
-    return salted.drop("_salt")
+    return join(*_salted(rows, lookup, key_hash, hot, ()), [*keys, "_salt"]).drop("_salt")
 
 
 def join_all_matches(left: DataFrame, right: DataFrame, key: str, left_is_unique: bool = False) -> DataFrame:
@@ -63,8 +62,8 @@ def join_all_matches(left: DataFrame, right: DataFrame, key: str, left_is_unique
     left_heavy = on_left.keys() - right_heavy
     if not (left_heavy or right_heavy):
         return left.join(right, key, "left")
-    marked = _salted(right, column, dealt=right_heavy, copied=left_heavy).selectExpr("*", "true AS _matched")
-    joined = _salted(left, column, dealt=left_heavy, copied=right_heavy).join(marked, [key, "_salt"], "left")
+    left, right = _salted(left, right, column, left_heavy, right_heavy)
+    joined = left.join(right.selectExpr("*", "true AS _matched"), [key, "_salt"], "left")
     # A copied left row is sure to have matches somewhere, so its copies that found none are surplus.
     return joined.where(f"_matched OR {is_in(column, right_heavy)} IS NOT TRUE").drop("_salt", "_matched")
 
@@ -77,15 +76,19 @@ def _hot_values(rows: DataFrame, value: str) -> dict:
     return {found: count for found, count in counts.items() if 2 * count * partitions >= total}
 
 
-def _salted(rows: DataFrame, value: str, dealt: Iterable = (), copied: Iterable = ()) -> DataFrame:
-    """Add ``_salt``: one of many for ``dealt`` values, each of them for ``copied`` ones, else 0."""
-    salts = shuffle_partitions(rows)
-    # The task number, unlike a random salt, is the same on a retry; unlike a hash, it splits copies.
-    own = rows.selectExpr("*", f"if({is_in(value, dealt)}, pmod(spark_partition_id(), {salts}), 0) AS _salt")
-    if not copied:
-        return own
-    each = f"explode(if({is_in(value, copied)}, sequence(0, {salts - 1}), array(_salt))) AS _salt"
-    return own.selectExpr("* EXCEPT (_salt)", each)
+def _salted(
+    left: DataFrame, right: DataFrame, value: str, left_heavy: Collection, right_heavy: Collection
+) -> tuple[DataFrame, DataFrame]:
+    """Both sides with ``_salt``. A hot value's rows get one salt each on its heavy side and all on the other."""
+    salts = shuffle_partitions(left)
+
+    def salt(rows: DataFrame, dealt: Collection, copied: Collection) -> DataFrame:
+        # The task number, unlike a random salt, is the same on a retry; unlike a hash, it splits copies.
+        own = rows.selectExpr("*", f"if({is_in(value, dealt)}, pmod(spark_partition_id(), {salts}), 0) AS _salt")
+        each = f"explode(if({is_in(value, copied)}, sequence(0, {salts - 1}), array(_salt))) AS _salt"
+        return own.selectExpr("* EXCEPT (_salt)", each) if copied else own
+
+    return salt(left, left_heavy, right_heavy), salt(right, right_heavy, left_heavy)
 
 
 def restrict_to_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str] = ("pn",)) -> DataFrame:

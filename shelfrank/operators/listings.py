@@ -66,7 +66,7 @@ def current_prices(listings: DataFrame) -> DataFrame:
         "pn",
         "listing_id",
         "ts",
-        first_price=parsing.first_price(),
+        first_price=parsing.first_price(parsing.json_document("pricing")),
     )
     # Unpriced rows are ranked last and dropped afterwards; a filter here would parse each ladder twice.
     chosen = first_per_key(priced, ["pn"], [F.expr("first_price IS NULL"), *newest_first()])

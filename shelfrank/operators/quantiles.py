@@ -15,8 +15,8 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from shelfrank.functions.sql import literal, over
-from shelfrank.operators.columns import aggregate, concat, pick, small_table, unpivot
+from shelfrank.functions.sql import literal, over, quoted
+from shelfrank.operators.columns import aggregate, concat, pick, small_table
 from shelfrank.operators.joins import join_lookup
 from shelfrank.storage.scratch import stage
 
@@ -36,14 +36,15 @@ def quantiles(rows: DataFrame, formulas: Mapping[str, str], levels: Sequence[flo
     """
     if not formulas:
         return {}
-    values = _values(rows, formulas, ())
-    searches, found = _first_pass(values, levels, ()), {}
+    numbered = dict(enumerate(formulas.values()))
+    searches, found = _first_pass(_values(rows, numbered, ()), levels, ()), {}
     while True:
         results = searches.collect()
         found.update({(row["_column"], row["_level"], row["_side"]): row for row in results})
         unsettled = [row for row in results if row["_low"] < row["_high"]]
         if not unsettled:
             break
+        values = _values(rows, {row["_column"]: numbered[row["_column"]] for row in unsettled}, ())
         searches = _next_pass(values, small_table(rows.sparkSession, dict(searches.dtypes), unsettled), ())
 
     def interpolated(column: int, level: int) -> float:
@@ -65,10 +66,14 @@ def grouped_quantiles(
 
     There may be any number of groups, of any size; null is a group like any other.
     """
-    values = _values(rows, formulas, by)
-    passes = [stage(_first_pass(values, levels, by))]
-    while not (unsettled := passes[-1].where("_low < _high")).isEmpty():
-        passes.append(stage(_next_pass(values, unsettled, by)))
+    numbered = dict(enumerate(formulas.values()))
+    passes = [stage(_first_pass(_values(rows, numbered, by), levels, by))]
+    while True:
+        unsettled = passes[-1].where("_low < _high")
+        open_columns = {column: numbered[column] for [column] in pick(unsettled, "_column").distinct().collect()}
+        if not open_columns:
+            break
+        passes.append(stage(_next_pass(_values(rows, open_columns, by), unsettled, by)))
 
     def interpolated(column: int, level: int) -> str:
         this = f"FILTER (WHERE _column = {column} AND _level = {level})"
@@ -82,9 +87,11 @@ def grouped_quantiles(
     return aggregate(concat(passes).where("_low = _high"), by, arrays)
 
 
-def _values(rows: DataFrame, formulas: Mapping[str, str], by: Sequence[str]) -> DataFrame:
-    numbered = {column: f"double({formula})" for column, formula in enumerate(formulas.values())}
-    return unpivot(rows, by, numbered, "_column", "_value").where("_value IS NOT NULL AND NOT isnan(_value)")
+def _values(rows: DataFrame, numbered: Mapping[int, str], by: Sequence[str]) -> DataFrame:
+    """One row per input row and formula that has a value there, with the formula's number as ``_column``."""
+    doubles = ", ".join(f"double({numbered.get(column, 'NULL')})" for column in range(max(numbered) + 1))
+    stacked = rows.selectExpr(*map(quoted, by), f"posexplode(array({doubles})) AS (_column, _value)")
+    return stacked.where("_value IS NOT NULL AND NOT isnan(_value)")
 
 
 def _first_pass(values: DataFrame, levels: Sequence[float], by: Sequence[str]) -> DataFrame:

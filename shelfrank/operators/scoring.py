@@ -25,9 +25,6 @@ from shelfrank.settings import DEFAULT_SCORING, ScoringSettings
 
 log = logging.getLogger(__name__)
 
-# Unrounded scores are ranked at this many decimals, so that arithmetic noise splits no tie.
-RANKING_DECIMALS = 9
-
 
 @dataclass(frozen=True)
 class FeatureSet:
@@ -131,7 +128,7 @@ def with_percentile(
     scored: DataFrame, by: Sequence[str] = (), normalized: bool = True, counted_on: DataFrame | None = None
 ) -> DataFrame:
     """Add ``score_percentile``: the ascending rank of ``priority_score``, ties averaged, in percent."""
-    ranked_by = "priority_score" if normalized else f"rint(priority_score * 1e{RANKING_DECIMALS})"
+    ranked_by = "priority_score" if normalized else scores.ranking_key("priority_score")
     return with_standings(scored, ranked_by, {"score_percentile": PERCENTILE}, by, normalized, counted_on)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -23,6 +24,9 @@ SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+# A session's settings are shared by all its threads. Jobs hold this lock while they have one changed.
+SETTINGS_LOCK = threading.Lock()
+
 
 def start_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the library's preferred settings. Leave ``master`` out under ``spark-submit``."""

@@ -13,7 +13,6 @@ from __future__ import annotations
 
 import json
 import re
-import threading
 import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
@@ -28,7 +27,7 @@ from shelfrank.operators.columns import estimated_bytes, shuffle_partitions, wit
 from shelfrank.operators.copies import subtract
 from shelfrank.operators.joins import without_keys_of
 from shelfrank.schemas import PLAIN, Layout
-from shelfrank.session import session_settings
+from shelfrank.session import SETTINGS_LOCK, session_settings
 from shelfrank.storage.files import StoragePath
 
 BYTES_PER_WRITER = 128 << 20
@@ -36,7 +35,6 @@ FEWEST_WRITERS = 8
 OWN_VERSIONS_KEPT = 3
 
 _TABLE_NAME = re.compile(r"\w+(\.\w+){0,2}")
-_OVERWRITE_MODE_LOCK = threading.Lock()
 
 
 class SchemaError(ValueError):
@@ -316,14 +314,13 @@ class CatalogTable(Table):
         self.spark.sql(f"ALTER TABLE {self.location} ADD COLUMNS ({columns})")
 
     def _insert(self, rows: DataFrame, mode: str) -> None:
-        # insertInto ignores the writer option of the same name, and the static mode empties the table.
-        # The setting is shared by all threads of a session, so one of them at a time may rely on it.
         writer = self._arranged(rows).write
         if mode == "append":
             writer.insertInto(self.location)
             return
+        # insertInto ignores the writer option of the same name, and the static mode empties the table.
         dynamic = {"spark.sql.sources.partitionOverwriteMode": "dynamic"}
-        with _OVERWRITE_MODE_LOCK, session_settings(rows.sparkSession, dynamic):
+        with SETTINGS_LOCK, session_settings(rows.sparkSession, dynamic):
             writer.insertInto(self.location, overwrite=True)
 
     def _database_and_name(self) -> tuple[str, str]:

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfrank.schemas import ddl
-from shelfrank.session import session_settings
+from shelfrank.session import SETTINGS_LOCK, session_settings
 from shelfrank.sources.inputs import SourceError, Sources, locate
 from shelfrank.sources.tables import FolderTable, is_table_name
 from shelfrank.storage.files import StoragePath
@@ -72,7 +72,8 @@ def deliver(
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(handle_in_scope).outputMode("complete" if totals else "append")
     # A query keeps the number of state partitions it starts with, and commits files for each of them.
-    with session_settings(stream.sparkSession, {"spark.sql.shuffle.partitions": TOTALS_PARTITIONS} if totals else {}):
+    few_partitions = {"spark.sql.shuffle.partitions": TOTALS_PARTITIONS} if totals else {}
+    with SETTINGS_LOCK, session_settings(stream.sparkSession, few_partitions):
         query = writer.trigger(**trigger).option("checkpointLocation", f"{folder}/progress").start()
     try:
         query.awaitTermination()

@@ -6,9 +6,10 @@ import numpy as np
 import pytest
 
 from shelfrank.functions import parsing
-from shelfrank.functions.scores import normalized
+from shelfrank.functions.scores import normalized, ranking_key
 from shelfrank.functions.sql import literal
 from shelfrank.functions.times import utc_day
+from shelfrank.operators.demand import with_demand_index
 from shelfrank.operators.listings import drop_unavailable, normalize_types
 from tests.helpers import column, table, utc
 
@@ -47,8 +48,8 @@ def test_json_demand_histories(spark):
         '{"Demand_Totals":[{"demand_index":1.5}]}': (None, None),
         '[{"demand_totals":[{"demand_index":1.5}]}]': (None, None),
     }
-    assert evaluated(spark, parsing.json_demand_index, cases) == {text: pair[0] for text, pair in cases.items()}
-    assert evaluated(spark, parsing.json_demand_periods, cases) == {text: pair[1] for text, pair in cases.items()}
+    rows = with_demand_index(table(spark, "demand_totals string", [(text,) for text in cases]))
+    assert {text: (index, periods) for text, index, periods in rows.collect()} == cases
 
 
 def test_scores_are_rounded_as_numpy_rounds(spark):
@@ -56,6 +57,12 @@ def test_scores_are_rounded_as_numpy_rounds(spark):
     assert column(rows, "score") == (np.arange(100_001) / 100_000 * 100).round(2).tolist()
 
 
+def test_ranking_keys_ignore_noise_and_round_halves_away_from_zero(spark):
+    keys = {0.1 + 0.2: 3e8, 0.3: 3e8, 0.1434035625: 143403563, -0.1434035625: -143403563}
+    rows = table(spark, "score double", [(score,) for score in keys])
+    assert column(rows.selectExpr("score", f"{ranking_key('score')} AS key"), "key", "score") == keys
+
+
 def test_literals_come_back_unchanged_in_any_session_zone(spark, configured):
     values = ["it's \\ ${spark.app.name}\n", -(2**63), -1e-300, float("inf"), True, None, date(2024, 2, 29)]
     values.append(utc("2024-02-09 23:59:59.25"))

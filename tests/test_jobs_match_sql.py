@@ -18,7 +18,7 @@ UNLIKE_THE_DEFAULTS = {
 def test_on_the_sample_tables(spark, small, name):
     result = JOBS[name](spark, small)
     assert_same_rows(result, run_sql(small, sql_of(JOBS[name])))
-    for unscalable in ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython"):
+    for unscalable in ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "GlobalLimit"):
         assert unscalable not in executed_plan(result)
 
 

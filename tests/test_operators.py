@@ -113,6 +113,14 @@ def test_a_salted_join_equals_a_plain_one(spark, configured, how, match_nulls):
         assert_same_rows(joined, join_on(rows, lookup, ["k"], how) if match_nulls else rows.join(lookup, "k", how))
 
 
+def test_salting_holds_when_the_sides_come_from_differently_configured_sessions(spark, configured):
+    restarted = spark.newSession()
+    restarted.conf.set("spark.sql.shuffle.partitions", "13")
+    rows = restarted.range(0, 9000, 1, 16).selectExpr("0L AS id")
+    with configured(LIKE_A_CLUSTER):
+        assert join_lookup(rows, spark.range(10), ["id"], "inner").count() == 9000
+
+
 def test_copies_of_one_row_are_joined_by_many_tasks(spark, configured):
     rows = spark.range(0, 90_000, 1, 16).selectExpr("if(id % 3 = 0, 0L, id) AS k")
     lookup = spark.range(90_000).selectExpr("id AS k", "id AS v")
