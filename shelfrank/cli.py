@@ -91,7 +91,7 @@ def _run(spark: SparkSession, options: argparse.Namespace, settings: RunSettings
     keywords = job_keywords(job, _pairs(options.set), options.run_time, settings)
     table = options.save and output_table(spark, options.save, sources, OUTPUT_TABLES)
     result = job(spark, sources, **keywords)
-    if table:
+    if table and not settings.dry_run:
         table.replace(result)
     else:
         result.show()
@@ -100,7 +100,8 @@ def _run(spark: SparkSession, options: argparse.Namespace, settings: RunSettings
 def job_keywords(job: Job, given: Mapping[str, str], run_time: datetime, settings: RunSettings) -> dict[str, Any]:
     """A job's keywords: those ``given`` as text, and for the others the run's time and settings.
 
-    A default date moves with the run time, so a range that ends today by default still does.
+    A default date moves with the run time, so a range that ends today by default still does. In a dry
+    run, jobs that know no such thing lose their ``target`` and rehearse in the scratch folder.
     """
     defaults = inspect.getfullargspec(job).kwonlydefaults or {}
     if unknown := sorted(set(given) - set(defaults)):
@@ -114,9 +115,12 @@ def job_keywords(job: Job, given: Mapping[str, str], run_time: datetime, setting
             return _parsed(given[name], default)
         if type(default) is date:
             return run_time.date() + (default - DEFAULT_TODAY)
-        return from_run.get(type(default), default)
+        return from_run.get(type(default), getattr(settings, name, default))
 
-    return {name: value(name, default) for name, default in defaults.items()}
+    keywords = {name: value(name, default) for name, default in defaults.items()}
+    if settings.dry_run and "dry_run" not in keywords:
+        keywords.pop("target", None)
+    return keywords
 
 
 def _parsed(text: str, default: Any) -> Any:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.functions.sql import literal, quoted
 from shelfrank.operators.columns import aggregate, pick, with_columns
+from shelfrank.operators.scaling import Quartiles
 from shelfrank.storage.documents import load_document, save_document
 
 log = logging.getLogger(__name__)
@@ -32,11 +33,15 @@ MEAN_DECIMALS = 11
 
 @dataclass(frozen=True)
 class Segmentation:
-    """Rows belong to the nearest of the ``centres``; ``means`` are the means of those segments."""
+    """Rows belong to the nearest of the ``centres``; ``means`` are the means of those segments.
+
+    ``quartiles`` may record how the features were scaled, so that later rows can be scaled alike.
+    """
 
     features: Sequence[str]
     centres: list[list[float]]
     means: list[list[float]]
+    quartiles: Quartiles | None = None
 
     @classmethod
     def fit(cls, points: DataFrame, features: Sequence[str], count: int, seed: int) -> Segmentation:

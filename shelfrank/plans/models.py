@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,7 @@ from shelfrank.learning.weights import fit_weights
 from shelfrank.operators.catalog import changed_rows
 from shelfrank.operators.columns import pick, small_table, with_columns
 from shelfrank.operators.features import add_row_features
-from shelfrank.operators.scaling import robust_scale
+from shelfrank.operators.scaling import apply_quartiles, fit_quartiles
 from shelfrank.operators.scoring_model import ScoringModel
 from shelfrank.plans.catalog import staged_catalog
 from shelfrank.plans.feeds import FEEDS, read_components, read_feeds
@@ -92,7 +93,8 @@ def part_segments(
     """Components clustered into ``count`` supply profiles, whose means are saved in ``target``."""
     folder = output_folder(spark, target, sources, ["components"])
     featured = pick(add_row_features(read_components(spark, sources)), "row_id", *SUPPLY_FEATURES)
-    points = stage(robust_scale(featured, SUPPLY_FEATURES))
-    segmentation = Segmentation.fit(points, SUPPLY_FEATURES, count, seed)
+    quartiles = fit_quartiles(featured, SUPPLY_FEATURES)
+    points = stage(apply_quartiles(featured, quartiles))
+    segmentation = replace(Segmentation.fit(points, SUPPLY_FEATURES, count, seed), quartiles=quartiles)
     segmentation.save(spark, folder)
     return segmentation.assign(points)

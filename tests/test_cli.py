@@ -53,6 +53,12 @@ def test_default_dates_follow_the_run_time():
     assert (keywords["first"], keywords["last"]) == (date(2025, 6, 1), date(2025, 6, 30))
 
 
+def test_a_dry_run_reaches_every_job_that_writes():
+    given, settings = {"target": "/warehouse/scores"}, RunSettings(dry_run=True)
+    assert job_keywords(JOBS["checked_overwrite"], given, utc("2025-06-30"), settings)["dry_run"]
+    assert "target" not in job_keywords(JOBS["append_scores"], given, utc("2025-06-30"), settings)
+
+
 def test_settings_are_read_from_toml():
     settings = RunSettings.from_toml(
         """

@@ -1,40 +1,52 @@
 """Every job whose result is exactly determined gives the same rows as its statement in DuckDB SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from shelfrank.jobs import JOBS
 from tests.helpers import assert_same_rows, column, executed_plan, run_sql, sql_of
 
 EXACT = [name for name, job in JOBS.items() if sql_of(job)]
+UNSCALABLE = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "GlobalLimit")
 
-# What a large cluster would do to the plans, and settings that no result may depend on.
-UNLIKE_THE_DEFAULTS = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.session.timeZone": "Asia/Kathmandu",
-}
+# The awkward tables also get the plans of a large cluster, and a time zone that no result may depend on.
+SETTINGS = {"awkward": {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.session.timeZone": "Asia/Kathmandu"}}
 
 
-@pytest.mark.parametrize("name", EXACT)
-def test_on_the_sample_tables(spark, small, name):
-    result = JOBS[name](spark, small)
-    assert_same_rows(result, run_sql(small, sql_of(JOBS[name])))
-    for unscalable in ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "GlobalLimit"):
-        assert unscalable not in executed_plan(result)
+@pytest.fixture(scope="module")
+def outcomes(request, spark):
+    """The rows and plan of each selected case. Small jobs mostly wait, so several run at once."""
+
+    def run(name, folder, settings):
+        session = spark.newSession()
+        for setting, value in settings.items():
+            session.conf.set(setting, value)
+        result = JOBS[name](session, folder)
+        return result.toArrow(), executed_plan(result)
 
+    selected = [item.callspec.params for item in request.session.items if "outcomes" in item.fixturenames]
+    with ThreadPoolExecutor(5) as pool:
+        yield {
+            (name, tables): pool.submit(run, name, request.getfixturevalue(tables), SETTINGS.get(tables, {}))
+            for name, tables in ((case["name"], case["tables"]) for case in selected)
+        }
+        pool.shutdown(cancel_futures=True)
 
+
+@pytest.mark.parametrize("tables", ["small", "awkward", "empty"])
 @pytest.mark.parametrize("name", EXACT)
-def test_on_awkward_rows(spark, awkward, configured, name):
-    with configured(UNLIKE_THE_DEFAULTS):
-        assert_same_rows(JOBS[name](spark, awkward), run_sql(awkward, sql_of(JOBS[name])))
-
-
-@pytest.mark.parametrize("name", JOBS)
-def test_on_empty_tables(spark, empty, name):
-    result = JOBS[name](spark, empty)
-    if name in EXACT:
-        assert_same_rows(result, run_sql(empty, sql_of(JOBS[name])))
-    else:
-        assert len(result.collect()) == {"approx_active_parts": 160, "fitted_weights": 6}.get(name, 0)
+def test_rows_equal_the_statement(request, outcomes, name, tables):
+    rows, plan = outcomes[name, tables].result()
+    assert_same_rows(rows, run_sql(request.getfixturevalue(tables), sql_of(JOBS[name])))
+    assert tables == "empty" or not [operator for operator in UNSCALABLE if operator in plan]
+
+
+@pytest.mark.parametrize("tables", ["empty"])
+@pytest.mark.parametrize("name", [name for name in JOBS if name not in EXACT])
+def test_the_other_jobs_survive_empty_tables(outcomes, name, tables):
+    rows, _ = outcomes[name, tables].result()
+    assert rows.num_rows == {"approx_active_parts": 160, "fitted_weights": 6}.get(name, 0)
 
 
 @pytest.mark.parametrize(
