@@ -43,7 +43,7 @@ def whole_number(text: str) -> str:
 
 
 def json_document(text: str) -> str:
-    """JSON text parsed for the functions below; null unless it is valid as a whole.
+    """JSON text parsed for the functions below; null unless it is valid as a whole and repeats no member.
 
     Spark stops reading after the first complete value. Nesting the text inside brackets of our own
     makes anything that trails it a syntax error.

@@ -44,13 +44,13 @@ def standard_boosts(columns: Collection[str], raw_demand: bool = False) -> tuple
     )
 
 
-def weighted_sum(weights: Mapping[str, str], complete: Collection[str] = ()) -> str:
+def weighted_sum(weights: Mapping[str, float], complete: Collection[str] = ()) -> str:
     """The sum of weight times feature, in the given order.
 
     Missing values add nothing; features that are known to be ``complete`` are spared the check.
     """
     values = {name: quoted(name) if name in complete else or_zero(quoted(name)) for name in weights}
-    return " + ".join(["0D", *(f"{values[name]} * {weight}" for name, weight in weights.items())])
+    return " + ".join(["0D", *(f"{values[name]} * {literal(float(weight))}" for name, weight in weights.items())])
 
 
 def is_unavailable(columns: Collection[str]) -> str:

@@ -45,7 +45,7 @@ def within_hours(timestamp: str, now: datetime, hours: int) -> str:
 
 def through_day(timestamp: str, last: date) -> str:
     """True up to the end of the UTC day ``last``."""
-    return f"{timestamp} < {literal(start_of(last + timedelta(days=1)))}"
+    return f"{timestamp} <= {literal(datetime.combine(last, time.max, timezone.utc))}"
 
 
 def on_days(timestamp: str, first: date, last: date) -> str:

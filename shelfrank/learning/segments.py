@@ -88,6 +88,8 @@ def _grid_summary(points: DataFrame, features: Sequence[str]) -> tuple[np.ndarra
     extents = points.selectExpr(*(f"array(min({quoted(n)}), max({quoted(n)}))" for n in features)).collect()[0]
     if extents[0][0] is None:
         return np.empty((0, len(features))), np.empty(0)
+    if not np.isfinite(extents).all():
+        raise ValueError("features must be finite to be clustered")
     axes = {
         f"_axis_{place}": f"rint(({quoted(name)} - {literal(low)}) * {literal(steps / (high - low or 1.0))})"
         for place, (name, (low, high)) in enumerate(zip(features, extents))

@@ -63,7 +63,7 @@ def fit_weights(rows: DataFrame, label: str = "priority_score") -> WeightFit:
     intercept = float(means[-1] - means[:-1] @ solution)
     coefficients = dict(zip(WEIGHTED_FEATURES, solution.tolist()))
 
-    predicted = f"{literal(intercept)} + {weighted_sum({name: literal(c) for name, c in coefficients.items()})}"
+    predicted = f"{literal(intercept)} + {weighted_sum(coefficients)}"
     errors = training.selectExpr(f"{predicted} - {quoted(label)} AS error")
     return WeightFit(intercept, coefficients, errors.selectExpr("sqrt(avg(error * error))").collect()[0][0])
 

@@ -25,7 +25,7 @@ def explain(rows: DataFrame, settings: ScoringSettings = DEFAULT_SCORING) -> Dat
     """Add each weighted feature's term, ``zeroed``, the matching ``boosts`` and their ``boost_factor``."""
     features = FeatureSet.build(rows, settings).scaled()
     terms = {
-        TERM_NAMES.get(name, f"{name}_term"): scores.weighted_sum({name: literal(float(weight))})
+        TERM_NAMES.get(name, f"{name}_term"): scores.weighted_sum({name: weight})
         for name, weight in settings.weights.items()
         if name in features.rows.columns
     }

@@ -15,7 +15,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 
 from shelfrank.functions import scores
-from shelfrank.functions.sql import literal, quoted
+from shelfrank.functions.sql import quoted
 from shelfrank.operators.columns import aggregate, numeric_columns, with_columns
 from shelfrank.operators.features import add_extra_features, feature_formulas, fill_missing
 from shelfrank.operators.joins import attach_statistics
@@ -94,7 +94,7 @@ class FeatureSet:
 
     def base_score(self, weights: Mapping[str, float]) -> str:
         """The formula of the weighted sum, which is 0 for unavailable components."""
-        terms = {name: literal(float(weights[name])) for name in self.usable(weights)}
+        terms = {name: weights[name] for name in self.usable(weights)}
         return scores.zero_unavailable(scores.weighted_sum(terms, self.continuous), self.rows.columns)
 
     def evaluate(self, formulas: Mapping[str, str]) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions import scores
-from shelfrank.functions.sql import literal, quoted
+from shelfrank.functions.sql import known, literal, quoted
 from shelfrank.operators.columns import aggregate, pick, settings_rows, unpivot, with_columns
 from shelfrank.operators.ranking import PERCENTILE, score_standings, top_rows
 from shelfrank.operators.scoring import FeatureSet, normalize
@@ -59,14 +59,17 @@ def sweep(rows: DataFrame, strategies: Strategies, settings: ScoringSettings = D
     """
     features = _shared_features(rows, strategies, settings)
     holders = {name: f"_weight_{place}" for place, name in enumerate(features.usable(features.settings.weights))}
-    entries = [
-        f"struct({', '.join(map(literal, [strategy, *(float(weights.get(name, 0)) for name in holders)]))})"
-        for strategy, weights in (strategies or {"": {}}).items()
-    ]
+
+    def entry(strategy: str, weights: Mapping[str, float]) -> str:
+        amounts = (f"double({literal(weights.get(name) or None)})" for name in holders)
+        return f"struct({', '.join([literal(strategy), *amounts])})"
+
+    entries = ", ".join(entry(*pair) for pair in (strategies or {"": {}}).items())
     unrolled = features.rows.where(literal(bool(strategies))).selectExpr(
-        "*", f"inline(array({', '.join(entries)})) AS ({', '.join(['strategy', *holders.values()])})"
+        "*", f"inline(array({entries})) AS ({', '.join(['strategy', *holders.values()])})"
     )
-    base = scores.zero_unavailable(scores.weighted_sum(holders, features.continuous), rows.columns)
+    terms = [f"coalesce({known(quoted(name))} * {weight}, 0D)" for name, weight in holders.items()]
+    base = scores.zero_unavailable(" + ".join(["0D", *terms]), rows.columns)
     based = replace(features, rows=unrolled).evaluate({"base_score": base})
     boosted = with_columns(based, {"boosted_score": scores.boosted("base_score", features.boosts)})
     narrow = boosted.drop(*holders.values(), *features.generated)

@@ -166,7 +166,7 @@ def base_score(spark: SparkSession, sources: Sources) -> DataFrame:
 
 def zero_unavailable(spark: SparkSession, sources: Sources) -> DataFrame:
     """Each component's weighted sum beside its base score, which is 0 if it is unavailable."""
-    total = scores.weighted_sum({name: literal(weight) for name, weight in DEFAULT_SCORING.weights.items()})
+    total = scores.weighted_sum(DEFAULT_SCORING.weights)
     return pick(_scaled_features(spark, sources).boosted(), "row_id", "base_score", weighted_sum=total)
 
 

@@ -30,8 +30,8 @@ from shelfrank.schemas import PLAIN, Layout
 from shelfrank.session import SETTINGS_LOCK, session_settings
 from shelfrank.storage.files import StoragePath
 
-BYTES_PER_WRITER = 128 << 20
-FEWEST_WRITERS = 8
+SMALL_TABLE_BYTES = 64 << 20
+SMALL_TABLE_WRITERS = 8
 OWN_VERSIONS_KEPT = 3
 
 _TABLE_NAME = re.compile(r"\w+(\.\w+){0,2}")
@@ -93,16 +93,24 @@ class Table(ABC):
         """Make ``rows`` the whole table. A failed attempt leaves the earlier contents readable."""
 
     @abstractmethod
-    def _create(self, schema: StructType) -> None: ...
+    def _create(self, schema: StructType) -> None:
+        """Create the table without rows."""
 
     @abstractmethod
-    def _schema(self) -> StructType: ...
+    def _schema(self) -> StructType:
+        """The existing table's columns."""
 
     @abstractmethod
-    def _add_columns(self, schema: StructType, added: list[StructField]) -> None: ...
+    def _is_stored_by(self, column: str) -> bool:
+        """Whether the existing table is partitioned by exactly this column."""
 
     @abstractmethod
-    def _insert(self, rows: DataFrame, mode: str) -> None: ...
+    def _add_columns(self, added: list[StructField]) -> None:
+        """Widen the table; its rows read as null in the new columns."""
+
+    @abstractmethod
+    def _insert(self, rows: DataFrame, mode: str) -> None:
+        """Either 'append' rows that have the table's columns, or 'overwrite' their partitions with them."""
 
     def create(self, schema: StructType) -> None:
         """Create the table without rows. One that exists is kept as it is."""
@@ -118,9 +126,9 @@ class Table(ABC):
     def append_missing(self, rows: DataFrame, keys: Sequence[str] = (), among: str | None = None) -> None:
         """Add those rows that are not stored yet, so that a retry adds nothing twice.
 
-        New columns join the table's schema; a changed type is refused.
         Rows are recognised by ``keys`` that are never null, or else by all their values. They are
         looked for ``among`` the stored rows that meet a condition; by default, in their partitions.
+        New columns join the table's schema; a changed type is refused.
         """
         rows, stored = self._fitted(rows), self.read()
         if not stored.isEmpty():
@@ -150,12 +158,14 @@ class Table(ABC):
         """Rows with exactly the table's columns, once it has been created or widened to take them."""
         rows = self._checked(rows)
         self.create(rows.schema)
+        if self.layout.partition and not self._is_stored_by(self.layout.partition):
+            raise SchemaError(f"{self.location} is not stored by {self.layout.partition}")
         schema = self._schema()
         added = [column for column in rows.schema if column.name not in schema.names]
         ordered = sorted([*schema, *added], key=lambda column: column.name == self.layout.partition)
         fitted = conform(rows, {column.name: column.dataType.simpleString() for column in ordered})
         if added:
-            self._add_columns(schema, added)
+            self._add_columns(added)
         return fitted
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
@@ -169,9 +179,10 @@ class Table(ABC):
         if not self.layout.cluster_by:
             return rows.hint("rebalance", self.layout.partition)
         keys = [self.layout.partition, *self.layout.cluster_by]
-        writers = min(max(estimated_bytes(rows) // BYTES_PER_WRITER, FEWEST_WRITERS), shuffle_partitions(rows))
+        # Adaptive execution sizes the writers well, but would leave all folders of a small table to one.
+        writers = [SMALL_TABLE_WRITERS] if estimated_bytes(rows) <= SMALL_TABLE_BYTES else []
         spread = rows.selectExpr("*", "spark_partition_id() AS _origin")
-        return spread.repartitionByRange(writers, *keys, "_origin").drop("_origin").sortWithinPartitions(*keys)
+        return spread.repartitionByRange(*writers, *keys, "_origin").drop("_origin").sortWithinPartitions(*keys)
 
 
 class FolderTable(Table):
@@ -193,9 +204,12 @@ class FolderTable(Table):
 
     def read(self) -> DataFrame:
         schema_file = self._schema_file()
-        if not schema_file:
-            return self.spark.read.parquet(self._root.uri)
-        return self.spark.read.schema(self._read_schema(schema_file)).parquet(self._folder_of(schema_file))
+        folder = self._folder_of(schema_file)
+        reader = self.spark.read.schema(self._read_schema(schema_file)) if schema_file else self.spark.read
+        if folder == self._root.uri and any(self._root.matching("version-*")) and any(self._root.matching("*=*")):
+            # An unfinished first version lies among the partitions, where Spark must not come across it.
+            return reader.option("basePath", folder).parquet(f"{folder}/*=*")
+        return reader.parquet(folder)
 
     def places(self) -> set[str]:
         return {self._root.uri}
@@ -233,8 +247,12 @@ class FolderTable(Table):
         schema_file = self._schema_file()
         return self._read_schema(schema_file) if schema_file else self.read().schema
 
-    def _add_columns(self, schema: StructType, added: list[StructField]) -> None:
-        self._write_schema(StoragePath(self.spark, self.data_folder()), StructType([*schema, *added]))
+    def _is_stored_by(self, column: str) -> bool:
+        entry = next(StoragePath(self.spark, self.data_folder()).matching("[!_.]*"), None)
+        return entry is None or entry.startswith((f"{column}=", "version-"))
+
+    def _add_columns(self, added: list[StructField]) -> None:
+        self._write_schema(StoragePath(self.spark, self.data_folder()), StructType([*self._schema(), *added]))
 
     def _insert(self, rows: DataFrame, mode: str) -> None:
         self._writer(rows).mode(mode).option("partitionOverwriteMode", "dynamic").parquet(self.data_folder())
@@ -309,7 +327,10 @@ class CatalogTable(Table):
     def _schema(self) -> StructType:
         return self.read().schema
 
-    def _add_columns(self, schema: StructType, added: list[StructField]) -> None:
+    def _is_stored_by(self, column: str) -> bool:
+        return [entry.name for entry in self.spark.catalog.listColumns(self.location) if entry.isPartition] == [column]
+
+    def _add_columns(self, added: list[StructField]) -> None:
         columns = ", ".join(f"{quoted(column.name)} {column.dataType.simpleString()}" for column in added)
         self.spark.sql(f"ALTER TABLE {self.location} ADD COLUMNS ({columns})")
 

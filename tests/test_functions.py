@@ -8,7 +8,7 @@ import pytest
 from shelfrank.functions import parsing
 from shelfrank.functions.scores import normalized, ranking_key
 from shelfrank.functions.sql import literal
-from shelfrank.functions.times import utc_day
+from shelfrank.functions.times import on_days, utc_day
 from shelfrank.operators.demand import with_demand_index
 from shelfrank.operators.listings import drop_unavailable, normalize_types
 from tests.helpers import column, table, utc
@@ -77,6 +77,10 @@ def test_days_are_utc_days(spark, configured, moment):
         assert spark.range(1).selectExpr(utc_day(literal(utc(moment)))).first()[0] == utc(moment).date()
 
 
+def test_the_last_possible_day_can_be_asked_for(spark):
+    assert spark.range(1).where(on_days(literal(utc("9999-12-31 23:59:59.999999")), date.max, date.max)).count() == 1
+
+
 def test_unknown_availability_counts_as_unavailable(spark):
     kept, dropped = [(0, 12), (5, None), (None, 2)], [(0, 13), (0, None), (None, 13), (None, None)]
     rows = table(spark, "inventory long, leadtime_weeks long", kept + dropped)

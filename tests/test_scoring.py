@@ -167,6 +167,12 @@ def test_strategies_scored_together_equal_separate_runs(components):
         assert column(long.where(f"strategy = '{name}'"), "priority_score", "row_id") == alone
 
 
+def test_an_infinite_feature_does_not_reach_strategies_that_leave_it_out(shelf):
+    rows = shelf.selectExpr("*", "if(pn = 'slow', double('inf'), 1D) AS volume")
+    swept = sweep(rows, {"balanced": STRATEGIES["balanced"], "bulky": {"volume": 1.0}}).where("strategy = 'balanced'")
+    assert column(swept, "priority_score", "pn") == column(score(shelf), "priority_score", "pn")
+
+
 def test_empty_overrides_give_the_default_scores(spark, tiny):
     assert_same_rows(custom_weights(spark, tiny, overrides={}), priority_scores(spark, tiny))
 

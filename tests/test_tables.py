@@ -84,6 +84,27 @@ def test_changed_types_and_null_keys_are_refused(spark, location):
     assert (held(stored), stored.read().columns) == (["a"], ["pn", "at", "day"])
 
 
+def test_days_are_not_written_into_a_table_that_is_not_stored_by_day(spark, location):
+    open_table(spark, location).replace(records(spark, ("a", 1), ("b", 2)).selectExpr("*", "date(at) AS day"))
+    stored = open_table(spark, location, BY_DAY)
+    for write in (stored.replace_partitions, stored.append_missing):
+        with pytest.raises(SchemaError, match="not stored by day"):
+            write(records(spark, ("c", 2)))
+    assert held(stored) == ["a", "b"]
+
+
+def test_a_table_made_by_plain_spark_can_be_extended_and_replaced(spark, tmp_path):
+    path = str(tmp_path / "theirs")
+    records(spark, ("a", 1), ("b", 2)).selectExpr("*", "date(at) AS day").write.partitionBy("day").parquet(path)
+    stored = open_table(spark, path, BY_DAY)
+    stored.replace_partitions(records(spark, ("c", 2)).selectExpr("*", "1 AS added"))
+    assert column(stored.read(), "added", "pn") == {"a": None, "c": 1}
+    stored.read().write.partitionBy("day").parquet(f"{path}/version-00000001")
+    assert held(stored) == ["a", "c"], "a version that was never marked complete must not count"
+    stored.replace(records(spark, ("d", 3)))
+    assert held(stored) == ["d"]
+
+
 def test_dropping_days_deletes_no_file(spark, tmp_path):
     folder = open_table(spark, str(tmp_path), BY_DAY)
     folder.replace(records(spark, ("a", 1), ("b", 2), ("undated", None)))
