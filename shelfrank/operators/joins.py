@@ -21,7 +21,7 @@ MOST_HOT_KEYS = 100
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark will broadcast these rows in a join of its own accord."""
+    """Whether the rows' estimated size is within ``spark.sql.autoBroadcastJoinThreshold``."""
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return estimated_bytes(rows) <= threshold
 
@@ -42,7 +42,7 @@ def join_lookup(
         return join_on(left, right, on, how) if match_nulls else left.join(right, on, how)
 
     if fits_broadcast(lookup):
-        return join(rows, lookup, list(keys))
+        return join(rows, F.broadcast(lookup), list(keys))
     types = dict(rows.dtypes)
     typed_keys = ", ".join(f"try_cast({quoted(key)} AS {types[key]})" for key in keys)
     key_hash = f"xxhash64({typed_keys})"
@@ -55,7 +55,7 @@ def join_lookup(
 def join_all_matches(left: DataFrame, right: DataFrame, key: str, left_is_unique: bool = False) -> DataFrame:
     """A left join in which a key may pile up on either side; the side with more of its rows is dealt out."""
     if fits_broadcast(right):
-        return left.join(right, key, "left")
+        return left.join(F.broadcast(right), key, "left")
     column = quoted(key)
     on_left = {} if left_is_unique else _hot_values(left, column)
     right_heavy = {value for value, rows in _hot_values(right, column).items() if rows > on_left.get(value, 0)}
@@ -104,7 +104,7 @@ def without_keys_of(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) ->
     """
     own, taken = pick(rows, *keys), pick(stored, *keys)
     if fits_broadcast(own) and not fits_broadcast(taken):
-        taken = taken.join(own, list(keys), "left_semi")
+        taken = taken.join(F.broadcast(own), list(keys), "left_semi")
     return pick(rows.join(taken, list(keys), "left_anti"), *rows.columns)
 
 

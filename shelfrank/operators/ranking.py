@@ -20,7 +20,7 @@ PERCENTILE = "(_through - (_count - 1) / 2D) / _total * 100D"
 RANK_FROM_TOP = "_total - _through + 1"
 
 PERCENTILE_PARTS = 1024
-MOST_LEADERS_MERGED = 1_000_000
+MOST_LEADERS_MERGED = 50_000
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:

@@ -1,7 +1,7 @@
 """Samples of an exact size that depend only on the seed and the data, never on how it is partitioned.
 
 Each row gets a lottery ticket, the hash of its key and the seed, and the lowest tickets win. A first
-scan counts tickets by order of magnitude, which yields a cutoff that about twice the wanted number of
+scan counts tickets by order of magnitude, which yields a cutoff that just over the wanted number of
 rows stay under. Only those rows are sorted, however large the table is.
 """
 
@@ -15,12 +15,13 @@ from pyspark.sql import functions as F
 from shelfrank.functions.sql import listed, literal, over
 from shelfrank.operators.columns import aggregate, pick
 from shelfrank.operators.copies import numbered_copies
-from shelfrank.operators.joins import attach_statistics, restrict_to_keys
+from shelfrank.operators.joins import attach_statistics, join_lookup, restrict_to_keys
 from shelfrank.operators.ranking import top_per_key, top_rows
 from shelfrank.settings import Sampling
 from shelfrank.storage.scratch import stage
 
 SAMPLING_METHODS = ("random", "top_demand", "balanced")
+TIERS_PER_DOUBLING = 8
 
 
 def ticket(key: Sequence[str], seed: int) -> str:
@@ -31,17 +32,17 @@ def ticket(key: Sequence[str], seed: int) -> str:
 def draw(rows: DataFrame, size: int, key: Sequence[str], seed: int, by: Sequence[str] = ()) -> DataFrame:
     """``size`` rows of each group, or all if fewer, each equally likely. ``key`` must be unique."""
     ticketed = rows.selectExpr("*", f"{ticket(key, seed)} AS _ticket")
-    tiers = aggregate(
-        ticketed.selectExpr("*", "floor(log2(_ticket + 1D)) AS _tier"),
-        [*by, "_tier"],
-        {"_count": "count(*)", "_top": "max(_ticket)"},
-    )
+    tiered = ticketed.selectExpr("*", f"floor(log2(_ticket + 1D) * {TIERS_PER_DOUBLING}) AS _tier")
+    tiers = aggregate(tiered, [*by, "_tier"], {"_count": "count(*)", "_top": "max(_ticket)"})
     needed = tiers.selectExpr("*", f"sum(_count) {over(by, '_top')} - _count AS _before").where(f"_before < {size}")
-    cutoffs = aggregate(needed, by, {"_cutoff": "max(_top)"})
-    candidates = attach_statistics(ticketed, cutoffs, by).where("_ticket <= _cutoff")
+    cutoffs = aggregate(needed, by, {"_cutoff": "max(_top)", "_under": "sum(_count)"})
     order = ["_ticket", *key]
-    winners = top_per_key(candidates, by, order, size, "_place") if by else top_rows(candidates, order, size)
-    return pick(winners, *rows.columns)
+    if by:
+        candidates = attach_statistics(ticketed, cutoffs, by).where("_ticket <= _cutoff")
+        return pick(top_per_key(candidates, by, order, size, "_place"), *rows.columns)
+    [(cutoff, under)] = cutoffs.collect()
+    candidates = ticketed.where(f"_ticket <= {literal(cutoff)}")
+    return pick(candidates if (under or 0) <= size else top_rows(candidates, order, size), *rows.columns)
 
 
 def draw_with_copies(rows: DataFrame, size: int, identity: str, seed: int) -> DataFrame:
@@ -55,7 +56,7 @@ def draw_with_copies(rows: DataFrame, size: int, identity: str, seed: int) -> Da
     counts = stage(aggregate(rows, [identity], {"_copies": "count(*)"}))
     winners = stage(draw(numbered_copies(counts), size, [identity, "_copy"], seed))
     originals = restrict_to_keys(rows, winners, [identity]).dropDuplicates([identity])
-    return pick(winners.join(originals, identity), *rows.columns)
+    return pick(join_lookup(winners, originals, [identity], "inner"), *rows.columns)
 
 
 def draw_balanced(rows: DataFrame, size: int, key: Sequence[str], seed: int, by: str = "category") -> DataFrame:

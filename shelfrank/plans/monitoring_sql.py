@@ -100,3 +100,14 @@ UNMET_DEMAND = f"""
     ANTI JOIN (FROM listings WHERE inventory > 0 AND {sql.since("ts", "2024-01-10")}) USING (pn)
     LEFT JOIN listings USING (pn)
     WHERE demand_all_time > 0 GROUP BY ALL"""
+
+_PROFILED = "pn pn_clean descr category manuf inventory leadtime_weeks source_type datasheet demand_all_time".split()
+_PROFILED_DOUBLES = ("first_price", "moq", "demand_index")
+
+QUALITY_REPORT = " UNION ALL ".join(
+    f"""SELECT batch_id, '{name}' AS field_name, count(*) AS total_rows, count(*) AS valid_rows,
+        100e0 AS quality_score, count(*) - count({value}) AS null_count,
+        100e0 * count({value}) / count(*) AS coverage_pct, count(DISTINCT {value}) AS unique_values
+    FROM components GROUP BY batch_id"""
+    for name, value in [*zip(_PROFILED, _PROFILED), *((name, sql.known(name)) for name in _PROFILED_DOUBLES)]
+)

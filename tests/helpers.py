@@ -16,6 +16,9 @@ from pyspark.sql.types import StructType
 
 from shelfrank.sources.tables import FolderTable
 
+# Settings under which small tables get the shuffles that large ones would.
+LIKE_A_CLUSTER = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+
 
 def utc(text):
     return datetime.fromisoformat(text).replace(tzinfo=timezone.utc)

@@ -65,6 +65,13 @@ def test_ordered_results_descend(spark, tiny, configured, name, ordered_by):
     assert values == sorted(values, reverse=True)
 
 
+def test_a_lookup_that_passed_the_size_check_stays_broadcast(spark, small, configured):
+    with configured({"spark.sql.adaptive.autoBroadcastJoinThreshold": "1"}):
+        result = JOBS["demanded_sample"](spark, small)
+        result.collect()
+    assert "SortMergeJoin" not in executed_plan(result)
+
+
 def test_date_filters_and_column_lists_reach_the_scan(spark, tiny, configured):
     with configured({"spark.sql.maxMetadataStringLength": "1000"}):
         plan = executed_plan(JOBS["incremental_batch"](spark, tiny))

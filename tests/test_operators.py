@@ -17,10 +17,9 @@ from shelfrank.operators.joins import join_all_matches, join_lookup, join_on, wi
 from shelfrank.operators.listings import newest_listing
 from shelfrank.operators.quantiles import grouped_quantiles, quantiles
 from shelfrank.operators.ranking import PERCENTILE, RANK_FROM_TOP, best_first, with_position, with_standings
-from tests.helpers import assert_same_rows, column, executed_plan, table
+from tests.helpers import LIKE_A_CLUSTER, assert_same_rows, column, executed_plan, table
 
 LEVELS = (0.0, 0.1, 0.25, 0.5, 0.75, 1.0)
-LIKE_A_CLUSTER = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
 
 _chance = np.random.default_rng(3)
 DISTRIBUTIONS = {
