@@ -49,18 +49,22 @@ class Segmentation:
         cells, sizes = _grid_summary(points, features)
         if not len(cells):
             return cls(features, [[0.0] * len(features)], [[0.0] * len(features)])
-        centres, earlier = _best_start(cells, sizes, count, seed), None
+        centres = _best_start(cells, sizes, count, seed)
+        # The centres whose segments have `centres` as their means; None right after a (re)start.
+        earlier = None
         for _ in range(MOST_ITERATIONS):
             segments = _measure(points, features, centres, earlier or centres)
             moved, total = sum(row.moved for row in segments), sum(row.size for row in segments)
             if earlier and moved <= SETTLED_SHARE * total:
                 return cls(features, earlier, centres)
             means = np.round([row.mean for row in segments], MEAN_DECIMALS).tolist()
-            mixed = [row.segment for row in segments if row.mixed]
-            if len(segments) < count and mixed:
-                centres, earlier = [*means, _outlier(points, features, centres, mixed)], None
+            divisible = [row.segment for row in segments if row.mixed]
+            if len(means) < count and divisible:
+                earlier, centres = None, [*means, _outlier(points, features, centres, divisible)]
+            elif len(means) < len(centres):
+                earlier, centres = None, means
             else:
-                centres, earlier = means, centres if len(means) == len(centres) else None
+                earlier, centres = centres, means
         log.warning("segments have not settled after %d iterations", MOST_ITERATIONS)
         return cls(features, earlier or centres, centres)
 

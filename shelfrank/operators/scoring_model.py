@@ -41,7 +41,9 @@ class ScoringModel:
     def load(cls, spark: SparkSession, folder: str) -> ScoringModel | None:
         """The model last saved in a folder; None if there is none."""
         content = load_document(spark, folder)
-        return content and cls(**{**content, "settings": ScoringSettings.from_dict(content["settings"])})
+        if content is None:
+            return None
+        return cls(**{**content, "settings": ScoringSettings.from_dict(content["settings"])})
 
     @property
     def has_scale(self) -> bool:
@@ -72,6 +74,7 @@ def score_wide(rows: DataFrame, settings: ScoringSettings = DEFAULT_SCORING) ->
     other bulky text are thus derived once, on their way to the output, and never stored in between.
     """
     shown = feature_formulas(rows.columns, settings)
-    narrow = stage(pick(rows, *FeatureSet.build(rows, settings, shown).inputs or rows.columns))
+    inputs = FeatureSet.build(rows, settings, shown).inputs or rows.columns[:1]
+    narrow = stage(pick(rows, *inputs))
     model = ScoringModel.fit(narrow, settings, shown)
     return with_percentile(model.score(rows, shown), normalized=settings.normalize, counted_on=model.score(narrow))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions import scores
-from shelfrank.functions.sql import known, literal, quoted
+from shelfrank.functions.sql import known, listed, literal, quoted
 from shelfrank.operators.columns import aggregate, pick, settings_rows, unpivot, with_columns
 from shelfrank.operators.ranking import PERCENTILE, score_standings, top_rows
 from shelfrank.operators.scoring import FeatureSet, normalize
@@ -64,6 +64,7 @@ def sweep(rows: DataFrame, strategies: Strategies, settings: ScoringSettings = D
         amounts = (f"double({literal(weights.get(name) or None)})" for name in holders)
         return f"struct({', '.join([literal(strategy), *amounts])})"
 
+    # An empty array would have no type, so without strategies a placeholder meets no rows.
     entries = ", ".join(entry(*pair) for pair in (strategies or {"": {}}).items())
     unrolled = features.rows.where(literal(bool(strategies))).selectExpr(
         "*", f"inline(array({entries})) AS ({', '.join(['strategy', *holders.values()])})"
@@ -80,11 +81,10 @@ def consensus(compared: DataFrame, strategies: Strategies = STRATEGIES) -> DataF
     """Round each strategy's score to one decimal and add their mean as ``avg_score``."""
     columns = [score_column(name) for name in strategies]
     rounded = with_columns(compared, {name: f"rint({quoted(name)} * 10D) / 10D" for name in columns})
-    each = [quoted(name) for name in columns]
-    mean = f"({' + '.join(each)}) / {len(each)}D"
+    mean = f"({' + '.join(map(quoted, columns))}) / {len(columns)}D"
     # Dividing a sum of equal doubles can land one step outside them.
-    bounded = f"least(greatest({mean}, least({', '.join(each * 2)})), greatest({', '.join(each * 2)}))"
-    return with_columns(rounded, {"avg_score": bounded})
+    each = f"array({listed(columns)})"
+    return with_columns(rounded, {"avg_score": f"least(greatest({mean}, array_min({each})), array_max({each}))"})
 
 
 def summarize(compared: DataFrame, strategies: Strategies = STRATEGIES) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql.types import StructField, StructType
 
 from shelfrank.functions.sql import is_in, literal, quoted
 from shelfrank.functions.times import utc_day
-from shelfrank.operators.columns import estimated_bytes, shuffle_partitions, with_columns
+from shelfrank.operators.columns import estimated_bytes, with_columns
 from shelfrank.operators.copies import subtract
 from shelfrank.operators.joins import without_keys_of
 from shelfrank.schemas import PLAIN, Layout

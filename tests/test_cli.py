@@ -10,7 +10,8 @@ from shelfrank.cli import job_keywords, main
 from shelfrank.jobs import JOBS
 from tests.helpers import column, utc
 
-EXAMPLE_SETTINGS = Path(__file__).parents[1] / "examples" / "development.toml"
+REPOSITORY = Path(__file__).parents[1]
+EXAMPLE_SETTINGS = REPOSITORY / "examples" / "development.toml"
 
 
 def test_every_job_is_listed_with_a_summary(capsys):
@@ -19,6 +20,11 @@ def test_every_job_is_listed_with_a_summary(capsys):
     assert [name for name, _ in lines] == list(JOBS)
 
 
+def test_the_readme_names_every_job():
+    readme = (REPOSITORY / "README.md").read_text()
+    assert [name for name in JOBS if f"`{name}`" not in readme] == []
+
+
 def test_the_nightly_command_fills_the_output_folder(spark, small, tmp_path):
     sources = ["--listings", f"{small}/listings.parquet", "--demand", f"{small}/demand.parquet"]
     options = ["--run-time", "2024-03-01T01:30:00+02:00", "--settings", str(EXAMPLE_SETTINGS)]
