@@ -43,7 +43,7 @@ class SchemaError(ValueError):
 
 def is_table_name(location: str) -> bool:
     """Whether a location names a catalog table. Write a relative folder as ``./name``."""
-    return bool(_TABLE_NAME.fullmatch(location)) and not location.endswith(".parquet")
+    return bool(_TABLE_NAME.fullmatch(location)) and not location.lower().endswith((".parquet", ".csv"))
 
 
 def open_table(spark: SparkSession, location: str, layout: Layout = PLAIN) -> Table:

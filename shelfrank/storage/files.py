@@ -30,10 +30,11 @@ class StoragePath:
         """Whether there is a folder at this path."""
         return self.filesystem.isDirectory(self.handle)
 
-    def matching(self, pattern: str) -> Iterator[str]:
-        """The paths, relative to this folder, that match a glob pattern."""
+    def matching(self, pattern: str, empty_only: bool = False) -> Iterator[str]:
+        """The paths, relative to this folder, that match a glob pattern; on request only those of no bytes."""
         for status in self.filesystem.globStatus(self.handle.suffix(f"/{pattern}")) or []:
-            yield status.getPath().toString().removeprefix(f"{self.uri}/")
+            if not (empty_only and status.getLen()):
+                yield status.getPath().toString().removeprefix(f"{self.uri}/")
 
     def read_text(self) -> str:
         """The contents of a small text file."""

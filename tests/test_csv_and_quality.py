@@ -1,6 +1,7 @@
 """CSV files in and out, validation and profiling."""
 
 import csv
+import gzip
 import logging
 
 import pandas as pd
@@ -49,6 +50,25 @@ def test_the_comparison_of_a_folder_is_written_in_order_and_reported(spark, awkw
         assert reported in caplog.text
 
 
+def test_a_single_file_can_be_read(spark, awkward, delivered):
+    one_file = {"export_lines": f"{delivered['export_lines']}/priced.csv"}
+    expected = f"FROM ({sql_of(csv_source)}) WHERE file_name = 'priced.csv'"
+    assert_same_rows(csv_source(spark, one_file), run_sql(awkward, expected))
+
+
+def test_empty_compressed_and_oddly_named_files_are_all_validated(spark, tmp_path):
+    contents = {
+        "nothing.csv": b"",
+        "blank.csv": b"\n\n",
+        "100% a+b.CSV": "\ufeffpn\nP1\n".encode(),
+        "packed.csv.gz": gzip.compress(b"pn\nP1\n"),
+    }
+    for name, content in contents.items():
+        (tmp_path / name).write_bytes(content)
+    verdicts = validate_batch(spark, {"export_lines": str(tmp_path)})
+    assert column(verdicts, "quality_score", "file_name") == dict(zip(contents, [50, 50, 100, 100]))
+
+
 def test_every_price_column_is_kept(spark, awkward):
     records = Exports.open(spark, awkward).typed().where("file_name = 'priced.csv'")
     prices = column(records, "prices", "pn")["P1"]
