@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Collection
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -34,8 +34,12 @@ class ScoringModel:
         """Take the statistics that scoring ``rows`` would use, and those of features to be ``shown``."""
         features = FeatureSet.build(rows, settings, shown)
         quartiles = fit_quartiles(features.rows, features.continuous, settings.quartile_error)
-        boosted = features.scaled(fitted=quartiles).boosted()
-        return cls(settings, quartiles, *boosted.selectExpr("min(boosted_score)", "max(boosted_score)").collect()[0])
+        scaled = features.scaled(fitted=quartiles)
+        # A weight that had no part in the fitted range must have none in later scores either.
+        in_force = replace(settings, weights={name: settings.weights[name] for name in scaled.usable(settings.weights)})
+        boosted = replace(scaled, settings=in_force).boosted()
+        [(lowest, highest)] = boosted.selectExpr("min(boosted_score)", "max(boosted_score)").collect()
+        return cls(in_force, quartiles, lowest, highest)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> ScoringModel | None:

@@ -1,10 +1,11 @@
-"""The command line and the settings file."""
+"""The command line, the settings file and the examples."""
 
 from datetime import date
 from pathlib import Path
 
 import pytest
 
+from examples.tour import tour
 from shelfrank import AlertThresholds, RunSettings, Sampling, open_table
 from shelfrank.cli import job_keywords, main
 from shelfrank.jobs import JOBS
@@ -25,6 +26,11 @@ def test_the_readme_names_every_job():
     assert [name for name in JOBS if f"`{name}`" not in readme] == []
 
 
+def test_the_tour_runs(spark, capsys):
+    tour(spark)
+    assert capsys.readouterr().out.count("FPGA-40K") == 5
+
+
 def test_the_nightly_command_fills_the_output_folder(spark, small, tmp_path):
     sources = ["--listings", f"{small}/listings.parquet", "--demand", f"{small}/demand.parquet"]
     options = ["--run-time", "2024-03-01T01:30:00+02:00", "--settings", str(EXAMPLE_SETTINGS)]

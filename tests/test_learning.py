@@ -41,6 +41,16 @@ def test_a_saved_model_gives_its_own_rows_their_scores(spark, awkward, tmp_path)
     assert_same_rows(score_wide(components, settings), score(components, settings, keep_features=True))
 
 
+def test_a_model_scores_a_stream_like_a_table(spark, tiny, tmp_path):
+    components = spark.read.parquet(f"{tiny}/components.parquet")
+    components.write.parquet(f"{tmp_path}/in")
+    model = ScoringModel.fit(components)
+    scored = model.score(spark.readStream.schema(components.schema).parquet(f"{tmp_path}/in"))
+    writer = scored.writeStream.trigger(availableNow=True).option("checkpointLocation", f"{tmp_path}/progress")
+    writer.start(f"{tmp_path}/out").awaitTermination()
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/out"), model.score(components))
+
+
 def test_a_later_run_uses_the_saved_model_and_not_its_own_catalog(spark, tiny, tmp_path):
     first = frozen_model_scores(spark, tiny, target=str(tmp_path))
     last_week = spark.read.parquet(f"{tiny}/listings.parquet").where("ts >= '2024-02-02'")
