@@ -15,11 +15,6 @@ def in_utc(moment: datetime) -> datetime:
     return moment.astimezone(timezone.utc) if moment.tzinfo else moment.replace(tzinfo=timezone.utc)
 
 
-def start_of(day: date) -> datetime:
-    """The instant at which a UTC day begins."""
-    return datetime.combine(day, time.min, timezone.utc)
-
-
 def utc_day(timestamp: str) -> str:
     """The UTC calendar day of a timestamp."""
     return f"date_from_unix_date(int(floor(unix_seconds({timestamp}) / {SECONDS_PER_DAY})))"
@@ -30,12 +25,12 @@ def period_start(timestamp: str, seconds: int) -> str:
     return f"timestamp_seconds(floor(unix_seconds({timestamp}) / {seconds}) * {seconds})"
 
 
-def within_days(timestamp: str, today: date, days: int) -> str:
-    """True from the start of the UTC day ``days`` before ``today``, without an upper bound.
+def from_day(timestamp: str, first: date) -> str:
+    """True from the start of the UTC day ``first``, without an upper bound.
 
     The bare column is compared with a constant, so the test reaches the file scan.
     """
-    return f"{timestamp} >= {literal(start_of(today - timedelta(days=days)))}"
+    return f"{timestamp} >= {literal(datetime.combine(first, time.min, timezone.utc))}"
 
 
 def within_hours(timestamp: str, now: datetime, hours: int) -> str:
@@ -50,4 +45,4 @@ def through_day(timestamp: str, last: date) -> str:
 
 def on_days(timestamp: str, first: date, last: date) -> str:
     """True on the UTC days from ``first`` through ``last``."""
-    return f"({within_days(timestamp, first, 0)} AND {through_day(timestamp, last)})"
+    return f"({from_day(timestamp, first)} AND {through_day(timestamp, last)})"

@@ -10,15 +10,16 @@ from pyspark.sql import functions as F
 
 from shelfrank.functions.conditions import DEMAND_VALID, KEY_PRESENT, LISTING_VALID, STOCK_VALID
 from shelfrank.functions.sql import literal
-from shelfrank.functions.times import on_days, through_day, utc_day, within_days
+from shelfrank.functions.times import from_day, on_days, through_day, utc_day
 from shelfrank.operators.columns import aggregate, concat, pick, with_columns
 from shelfrank.operators.demand import attach_every_demand, attach_newest_demand, fill_demand, newest_demand
 from shelfrank.operators.listings import newest_listing, with_leadtime_weeks
 
-CHANGE_LOOKBACK_DAYS = 1
-BATCH_LOOKBACK_DAYS = 3
-LISTING_LOOKBACK_DAYS = 7
-MARKET_LOOKBACK_DAYS = 30
+# How far before today a change, a listing for a batch, a current listing and the market reach back.
+CHANGE_LOOKBACK = timedelta(days=1)
+BATCH_LOOKBACK = timedelta(days=3)
+LISTING_LOOKBACK = timedelta(days=7)
+MARKET_LOOKBACK = timedelta(days=30)
 
 
 def usable_listings(listings: DataFrame) -> DataFrame:
@@ -37,15 +38,14 @@ def catalog_rows(listings: DataFrame, demand: DataFrame) -> DataFrame:
     return attach_newest_demand(newest, demand.where(DEMAND_VALID))
 
 
-def changed_rows(listings: DataFrame, demand: DataFrame, today: date) -> DataFrame:
-    """Scorer input for components that were listed in the last week and have changed since yesterday.
+def changed_rows(listings: DataFrame, demand: DataFrame, since: date) -> DataFrame:
+    """Scorer input for the listed components that have a listing or demand row dated ``since`` a day.
 
-    A component has changed exactly if its newest listing or newest demand row is that recent, so the
-    changed keys need no scan or join of their own.
+    That is so exactly if the newest listing or the newest demand row is that recent, so the changed
+    keys need no scan or join of their own.
     """
-    recent = listings.where(f"{KEY_PRESENT} AND {within_days('ts', today, LISTING_LOOKBACK_DAYS)}")
-    rows = attach_newest_demand(with_leadtime_weeks(newest_listing(recent)), demand)
-    return rows.where(" OR ".join(within_days(time, today, CHANGE_LOOKBACK_DAYS) for time in ("ts", "created_at")))
+    rows = attach_newest_demand(with_leadtime_weeks(newest_listing(listings.where(KEY_PRESENT))), demand)
+    return rows.where(f"{from_day('ts', since)} OR {from_day('created_at', since)}")
 
 
 def change_events(listings: DataFrame, demand: DataFrame) -> DataFrame:
@@ -74,10 +74,10 @@ def daily_catalog_rows(listings: DataFrame, demand: DataFrame, first: date, last
     start, end = literal(first), literal(last)
     until_next = f"coalesce(lead(_day) OVER (PARTITION BY pn ORDER BY _day) - 1, {end})"
 
-    dated = listings.where(f"{LISTING_VALID} AND {on_days('ts', first - timedelta(BATCH_LOOKBACK_DAYS), last)}")
+    dated = listings.where(f"{LISTING_VALID} AND {on_days('ts', first - BATCH_LOOKBACK, last)}")
     daily = with_leadtime_weeks(newest_listing(with_columns(dated, {"_day": utc_day("ts")}), ["pn", "_day"]))
     offers = (
-        daily.selectExpr("*", f"least(_day + {BATCH_LOOKBACK_DAYS}, {until_next}) AS _last")
+        daily.selectExpr("*", f"least(_day + {BATCH_LOOKBACK.days}, {until_next}) AS _last")
         .where(f"_last >= {start}")
         .selectExpr("* EXCEPT (_day, _last)", f"explode(sequence(greatest(_day, {start}), _last)) AS score_date")
     )

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions.sql import known, literal
-from shelfrank.functions.times import SECONDS_PER_DAY, in_utc, period_start, utc_day, within_hours
+from shelfrank.functions.times import SECONDS_PER_DAY, in_utc, on_days, period_start, utc_day, within_hours
 from shelfrank.operators.columns import aggregate, concat, pick, with_columns
 from shelfrank.operators.ranking import first_per_key
 from shelfrank.operators.scoring import with_rank
@@ -36,6 +36,15 @@ def processed_within(stored: DataFrame, now: datetime, hours: int) -> DataFrame:
     return recent.where(f"{SCORES.partition} >= {literal((in_utc(now) - timedelta(hours=hours)).date())}")
 
 
+def processed_on(stored: DataFrame, day: date | None) -> DataFrame:
+    """The stored scores of one UTC day; none for None. On a table stored by day, no other day is read."""
+    if day is None:
+        return stored.where("false")
+    if SCORES.partition in stored.columns:
+        return stored.where(f"{SCORES.partition} = {literal(day)}")
+    return stored.where(on_days("processed_at", day, day))
+
+
 def latest_scores_view(table: str, columns: Iterable[str]) -> str:
     """The query for all rows of a score table's most recent processing day.
 

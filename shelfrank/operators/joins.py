@@ -93,7 +93,9 @@ def _salted(
 
 def restrict_to_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str] = ("pn",)) -> DataFrame:
     """The rows whose key occurs in ``wanted``. Repeats there multiply nothing; null never matches."""
-    return pick(join_lookup(rows, pick(wanted, *keys).distinct(), keys, "left_semi"), *rows.columns)
+    bare = pick(wanted, *keys)
+    lookup = bare if fits_broadcast(bare) else bare.distinct()
+    return pick(join_lookup(rows, lookup, keys, "left_semi"), *rows.columns)
 
 
 def without_keys_of(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -45,8 +45,8 @@ def top_per_key(rows: DataFrame, keys: Sequence[str], order: Order, count: int,
 def top_rows(rows: DataFrame, order: Order, count: int | None, position: str | None = None) -> DataFrame:
     """The first ``count`` rows in the given order, numbered from 1 if a ``position`` column is named.
 
-    Tasks keep their own leaders and one task merges those, so the number of tasks is limited to that
-    of the shuffle partitions. A count too large for one task is cut from a distributed sort instead.
+    Tasks keep their own leaders and one task merges those, so a scan gets no more tasks than it takes
+    to fill the cluster. A count too large for one task is cut from a distributed sort instead.
     With ``count=None`` the rows are returned as they are.
     """
     if count is None:
@@ -54,7 +54,8 @@ def top_rows(rows: DataFrame, order: Order, count: int | None, position: str | N
     place = position or "_place"
     if count > MOST_LEADERS_MERGED:
         return with_position(rows, order, place).where(f"{place} <= {int(count)}").orderBy(place).drop("_place")
-    leaders = rows.coalesce(shuffle_partitions(rows)).orderBy(*order).limit(count)
+    tasks = max(shuffle_partitions(rows), rows.sparkSession.sparkContext.defaultParallelism)
+    leaders = rows.coalesce(tasks).orderBy(*order).limit(count)
     return leaders.withColumn(place, F.row_number().over(Window.orderBy(*order)).cast("long")) if position else leaders
 
 

@@ -9,7 +9,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfrank.functions.sql import is_in, literal, quoted
-from shelfrank.operators.catalog import catalog_rows, daily_catalog_rows
+from shelfrank.operators.catalog import BATCH_LOOKBACK, catalog_rows, daily_catalog_rows
 from shelfrank.operators.columns import aggregate, pick, with_columns
 from shelfrank.operators.joins import join_lookup
 from shelfrank.operators.ranking import best_first
@@ -87,7 +87,6 @@ def daily_backfill(
     target already holds are kept, so a stopped backfill picks up where it left off.
     """
     table = output_table(spark, target, sources, FEEDS, BY_SCORE_DATE)
-    listings, demand = read_feeds(spark, sources)
     in_range = f"score_date BETWEEN {literal(first)} AND {literal(last)}"
     missing = [first + timedelta(days=offset) for offset in range((last - first).days + 1)]
     if not missing:
@@ -99,7 +98,7 @@ def daily_backfill(
     by = ["score_date"]
     for start in range(0, len(missing), days_per_write):
         days = missing[start : start + days_per_write]
-        rows = daily_catalog_rows(listings, demand, days[0], days[-1])
+        rows = daily_catalog_rows(*read_feeds(spark, sources, since=days[0] - BATCH_LOOKBACK), days[0], days[-1])
         wanted = pick(rows.where(is_in("score_date", days)), *by, "pn", "listing_id", *SCORE_DRIVING_COLUMNS)
         with staging_scope():
             scored = pick(score(stage(wanted), by=by, percentile=False), *_BACKFILL_COLUMNS)

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfrank.functions.conditions import ACCEPTED, KEY_PRESENT, LISTING_VALID
-from shelfrank.functions.times import within_days
-from shelfrank.operators.catalog import CHANGE_LOOKBACK_DAYS, change_events, listing_rows, merge_changes
+from shelfrank.functions.times import from_day
+from shelfrank.operators.catalog import CHANGE_LOOKBACK, change_events, listing_rows, merge_changes
 from shelfrank.operators.columns import pick
 from shelfrank.operators.demand import with_demand_index
 from shelfrank.operators.families import families
@@ -65,11 +65,12 @@ def best_listing(spark: SparkSession, sources: Sources) -> DataFrame:
 
 
 def changed_parts(
-    spark: SparkSession, sources: Sources, *, today: date = DEFAULT_TODAY, days: int = CHANGE_LOOKBACK_DAYS
+    spark: SparkSession, sources: Sources, *, today: date = DEFAULT_TODAY, days: int = CHANGE_LOOKBACK.days
 ) -> DataFrame:
     """Components with a listing or demand row dated within the last ``days``, and which of the two."""
-    events = change_events(*read_feeds(spark, sources))
-    return merge_changes(events.where(within_days("changed_at", today, days)), ["pn"])
+    since = today - timedelta(days=days)
+    events = change_events(*read_feeds(spark, sources, since))
+    return merge_changes(events.where(from_day("changed_at", since)), ["pn"])
 
 
 def first_prices(spark: SparkSession, sources: Sources) -> DataFrame:

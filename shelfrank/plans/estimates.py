@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfrank.functions.conditions import KEY_PRESENT
 from shelfrank.functions.sql import literal, quoted
-from shelfrank.functions.times import on_days, utc_day
-from shelfrank.operators import catalog
+from shelfrank.functions.times import through_day, utc_day
+from shelfrank.operators.catalog import BATCH_LOOKBACK, CHANGE_LOOKBACK, LISTING_LOOKBACK, MARKET_LOOKBACK
 from shelfrank.operators.columns import aggregate, pick, unpivot, with_columns
 from shelfrank.operators.features import add_row_features
 from shelfrank.operators.ranking import with_estimated_percentile
@@ -25,12 +25,7 @@ from shelfrank.sources.inputs import Sources
 from shelfrank.storage.scratch import stage
 
 QUARTILE_ERROR = 0.0002
-LOOKBACKS = (
-    catalog.CHANGE_LOOKBACK_DAYS,
-    catalog.BATCH_LOOKBACK_DAYS,
-    catalog.LISTING_LOOKBACK_DAYS,
-    catalog.MARKET_LOOKBACK_DAYS,
-)
+LOOKBACKS = tuple(span.days for span in (CHANGE_LOOKBACK, BATCH_LOOKBACK, LISTING_LOOKBACK, MARKET_LOOKBACK))
 
 
 def approx_scaler_statistics(spark: SparkSession, sources: Sources, *, error: float = QUARTILE_ERROR) -> DataFrame:
@@ -77,8 +72,8 @@ def approx_active_parts(
 
     The listings are reduced to one sketch per day, and each look-back merges the sketches it spans.
     """
-    covered = on_days("ts", first - timedelta(days=max(lookbacks)), last)
-    listings = read_listings(spark, sources, ["pn", "ts"]).where(f"{KEY_PRESENT} AND {covered}")
+    recent = read_listings(spark, sources, ["pn", "ts"], since=first - timedelta(days=max(lookbacks)))
+    listings = recent.where(f"{KEY_PRESENT} AND {through_day('ts', last)}")
     sketches = {"listed": "count(*)", "keys": distinct_sketch("pn")}
     daily = aggregate(pick(listings, "pn", day=utc_day("ts")), ["day"], sketches)
 

@@ -2,20 +2,36 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfrank.functions.sql import literal
+from shelfrank.functions.times import from_day
+from shelfrank.operators.catalog import CHANGE_LOOKBACK, LISTING_LOOKBACK, changed_rows
+from shelfrank.operators.columns import pick
 from shelfrank.operators.listings import normalize_types
-from shelfrank.schemas import DEMAND, OFFER_COLUMNS
+from shelfrank.schemas import DEMAND, LISTINGS_BY_DAY, OFFER_COLUMNS
 from shelfrank.sources.inputs import Sources, read_source, scan
 
 FEEDS = ("listings", "demand")
 
 
-def read_listings(spark: SparkSession, sources: Sources, columns: Iterable[str] = OFFER_COLUMNS) -> DataFrame:
-    """Sellers' offers, with stock and order quantity in their standard types."""
-    return normalize_types(scan(spark, sources, "listings", columns))
+def read_listings(
+    spark: SparkSession, sources: Sources, columns: Sequence[str] = OFFER_COLUMNS, since: date | None = None
+) -> DataFrame:
+    """Sellers' offers, with stock and order quantity in their standard types.
+
+    ``since`` keeps those seen on or after a UTC day. If the table is stored by day, as the ingest stream
+    writes it, the folders of earlier days are not opened.
+    """
+    listings = read_source(spark, sources, "listings", columns)
+    if since:
+        listings = listings.where(from_day("ts", since))
+        if LISTINGS_BY_DAY.partition in listings.columns:
+            listings = listings.where(f"{LISTINGS_BY_DAY.partition} >= {literal(since)}")
+    return normalize_types(pick(listings, *columns))
 
 
 def read_demand(spark: SparkSession, sources: Sources, feed: str = "demand") -> DataFrame:
@@ -23,9 +39,15 @@ def read_demand(spark: SparkSession, sources: Sources, feed: str = "demand") ->
     return scan(spark, sources, feed, DEMAND)
 
 
-def read_feeds(spark: SparkSession, sources: Sources) -> tuple[DataFrame, DataFrame]:
-    """Listings and demand."""
-    return read_listings(spark, sources), read_demand(spark, sources)
+def read_feeds(spark: SparkSession, sources: Sources, since: date | None = None) -> tuple[DataFrame, DataFrame]:
+    """Listings, on request only those seen ``since`` a day, and all demand."""
+    return read_listings(spark, sources, since=since), read_demand(spark, sources)
+
+
+def read_changes(spark: SparkSession, sources: Sources, today: date) -> DataFrame:
+    """Scorer input for the components that were listed in the last week and have changed since yesterday."""
+    listings, demand = read_feeds(spark, sources, since=today - LISTING_LOOKBACK)
+    return changed_rows(listings, demand, since=today - CHANGE_LOOKBACK)
 
 
 def read_components(spark: SparkSession, sources: Sources) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.functions.scores import PRIORITY_BANDS, band
 from shelfrank.functions.sql import known, literal
-from shelfrank.functions.times import on_days, utc_day
+from shelfrank.functions.times import utc_day
 from shelfrank.operators.columns import aggregate, concat, pick
 from shelfrank.operators.history import (
     TOP_PARTS,
@@ -20,6 +20,7 @@ from shelfrank.operators.history import (
     days_to_keep,
     latest_days,
     latest_scores_view,
+    processed_on,
     top_parts_view,
 )
 from shelfrank.operators.joins import align
@@ -48,10 +49,9 @@ def top_parts(spark: SparkSession, sources: Sources, *, count: int = TOP_PARTS)
 
 def align_score_tables(spark: SparkSession, sources: Sources) -> DataFrame:
     """The last two processing days side by side: which components are new, gone or changed."""
-    scored = scan(spark, sources, "stored_scores", _SCORED).where(f"{known('priority_score')} IS NOT NULL")
-    days = [on_days("processed_at", day, day) for day in latest_days(scored, utc_day("processed_at"), 2)]
-    current, previous, *_ = *days, "false", "false"
-    tables = {"previous_score": scored.where(previous), "current_score": scored.where(current)}
+    scored = read_source(spark, sources, "stored_scores", _SCORED).where(f"{known('priority_score')} IS NOT NULL")
+    current, previous, *_ = *latest_days(scored, utc_day("processed_at"), 2), None, None
+    tables = {"previous_score": processed_on(scored, previous), "current_score": processed_on(scored, current)}
     return align(tables, "priority_score").selectExpr(
         "*",
         "current_score - previous_score AS score_change",

@@ -12,13 +12,12 @@ from shelfrank.functions.sql import literal
 from shelfrank.learning.leadtimes import LeadtimeModel
 from shelfrank.learning.segments import Segmentation
 from shelfrank.learning.weights import fit_weights
-from shelfrank.operators.catalog import changed_rows
 from shelfrank.operators.columns import pick, small_table, with_columns
 from shelfrank.operators.features import add_row_features
 from shelfrank.operators.scaling import apply_quartiles, fit_quartiles
 from shelfrank.operators.scoring_model import ScoringModel
 from shelfrank.plans.catalog import staged_catalog
-from shelfrank.plans.feeds import FEEDS, read_components, read_feeds
+from shelfrank.plans.feeds import FEEDS, read_changes, read_components
 from shelfrank.schemas import SCORE_DRIVING_COLUMNS, SCORER_INPUT
 from shelfrank.settings import DEFAULT_SCORING, DEFAULT_SEED, DEFAULT_TODAY, ScoringSettings
 from shelfrank.sources.inputs import Sources, output_folder, scan
@@ -51,7 +50,7 @@ def frozen_model_scores(
         model = ScoringModel.fit(staged_catalog(spark, sources, columns), settings)
         if model.has_scale:
             model.save(spark, folder)
-    changed = changed_rows(*read_feeds(spark, sources), today).where(literal(model.has_scale))
+    changed = read_changes(spark, sources, today).where(literal(model.has_scale))
     scored = model.score(pick(changed, "listing_id", *SCORER_INPUT))
     return pick(scored, "pn", "listing_id", "base_score", "boosted_score", "priority_score")
 

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfrank.functions.conditions import AUTHORIZED, DEMANDED, IMMEDIATE, IN_STOCK, KEY_FILLED, KEY_PRESENT
 from shelfrank.functions.sql import known
-from shelfrank.functions.times import utc_day, within_days
-from shelfrank.operators.catalog import CHANGE_LOOKBACK_DAYS, MARKET_LOOKBACK_DAYS
+from shelfrank.functions.times import from_day, utc_day
+from shelfrank.operators.catalog import CHANGE_LOOKBACK, MARKET_LOOKBACK
 from shelfrank.operators.columns import aggregate, concat, pick
 from shelfrank.operators.demand import newest_demand
 from shelfrank.operators.history import processed_within
@@ -151,7 +151,7 @@ def quality_trends(spark: SparkSession, sources: Sources) -> DataFrame:
     return aggregate(entries.where("field_name IS NOT NULL"), ["report_date", "field_name"], figures)
 
 
-def missed_late_listings(spark: SparkSession, sources: Sources, *, days: int = CHANGE_LOOKBACK_DAYS) -> DataFrame:
+def missed_late_listings(spark: SparkSession, sources: Sources, *, days: int = CHANGE_LOOKBACK.days) -> DataFrame:
     """Per arrival day: the listings and components that a look-back of ``days`` misses as too old."""
     listings = read_listings(spark, sources, ["listing_id", "pn", "ts", "loaded_at"]).where(KEY_PRESENT)
     arrivals = pick(
@@ -186,14 +186,14 @@ def stale_scores(spark: SparkSession, sources: Sources) -> DataFrame:
 
 
 def unmet_demand(
-    spark: SparkSession, sources: Sources, *, today: date = DEFAULT_TODAY, days: int = MARKET_LOOKBACK_DAYS
+    spark: SparkSession, sources: Sources, *, today: date = DEFAULT_TODAY, days: int = MARKET_LOOKBACK.days
 ) -> DataFrame:
     """Demanded components that nobody has offered in stock for ``days``, including those never listed."""
     wanted = newest_demand(read_demand(spark, sources).where(KEY_FILLED)).where(DEMANDED)
     supply = {
         "listing_count": "count(DISTINCT listing_id)",
         "last_seen": "max(ts)",
-        "offered": f"bool_or({IN_STOCK} AND {within_days('ts', today, days)})",
+        "offered": f"bool_or({IN_STOCK} AND {from_day('ts', today - timedelta(days=days))})",
     }
     listings = read_listings(spark, sources, ["listing_id", "pn", "ts", "inventory"]).where(KEY_FILLED)
     unmet = wanted.join(aggregate(listings, ["pn"], supply), "pn", "left").where("offered IS NOT TRUE")

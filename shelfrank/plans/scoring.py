@@ -18,6 +18,7 @@ from shelfrank.operators.rules import read_boosts
 from shelfrank.operators.scoring import FeatureSet, normalize, score, with_percentile, with_rank
 from shelfrank.plans.feeds import read_components
 from shelfrank.schemas import SCORE_COLUMNS
+from shelfrank.session import concurrently
 from shelfrank.settings import DEFAULT_SCORING, ScoringSettings
 from shelfrank.sources.inputs import Sources, read_source
 
@@ -95,10 +96,11 @@ def partial_schema_scores(
 ) -> DataFrame:
     """The scores each row would get if the table had only some of the optional input columns."""
     components = read_components(spark, sources)
-    scored = concat(
-        score(pick(components, "row_id", *columns, column_set=literal(name)), percentile=False)
-        for name, columns in column_sets.items()
-    )
+
+    def score_with(name: str) -> DataFrame:
+        return score(pick(components, "row_id", *column_sets[name], column_set=literal(name)), percentile=False)
+
+    scored = concat(concurrently(spark, score_with, column_sets))
     return pick(with_percentile(scored, ["column_set"]), "column_set", "row_id", *SCORE_COLUMNS)
 
 

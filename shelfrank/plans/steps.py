@@ -7,17 +7,16 @@ traced or a step is to be reused in a job of one's own.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.functions import conditions, features, scores
 from shelfrank.functions.sql import known, literal
-from shelfrank.functions.times import within_days
 from shelfrank.operators import listings as cleaning
 from shelfrank.operators import scaling
-from shelfrank.operators.catalog import LISTING_LOOKBACK_DAYS
+from shelfrank.operators.catalog import LISTING_LOOKBACK
 from shelfrank.operators.columns import concat, pick
 from shelfrank.operators.features import IMPUTED_VALUES, add_row_features, fill_missing
 from shelfrank.operators.history import processed_within, stamp
@@ -55,10 +54,10 @@ def valid_demand(spark: SparkSession, sources: Sources) -> DataFrame:
 
 
 def recent_days(
-    spark: SparkSession, sources: Sources, *, today: date = DEFAULT_TODAY, days: int = LISTING_LOOKBACK_DAYS
+    spark: SparkSession, sources: Sources, *, today: date = DEFAULT_TODAY, days: int = LISTING_LOOKBACK.days
 ) -> DataFrame:
     """Listings seen on or after the UTC day that is ``days`` before today."""
-    return read_listings(spark, sources, _LISTING).where(within_days("ts", today, days))
+    return read_listings(spark, sources, _LISTING, since=today - timedelta(days=days))
 
 
 def recent_interval(

@@ -92,6 +92,7 @@ class Layout:
 
 
 PLAIN = Layout()
+LISTINGS_BY_DAY = Layout(partition="listing_date")
 BY_DELIVERY = Layout(partition="delivery", shuffle=False)
 
 SCORES = Layout(

@@ -130,9 +130,9 @@ class Table(ABC):
         looked for ``among`` the stored rows that meet a condition; by default, in their partitions.
         New columns join the table's schema; a changed type is refused.
         """
-        rows, stored = self._fitted(rows), self.read()
+        rows = self._fitted(rows)
+        stored = self.read().where(among or self.partitions_of(rows))
         if not stored.isEmpty():
-            stored = stored.where(among or self.partitions_of(rows))
             rows = without_keys_of(rows, stored, keys) if keys else subtract(rows, stored)
         self._insert(rows, "append")
 

@@ -23,6 +23,7 @@ from shelfrank.schemas import (
     DEMAND,
     DEMAND_NATIVE,
     LISTINGS,
+    LISTINGS_BY_DAY,
     OFFER_COLUMNS,
     SCORE_COLUMNS,
     SCORE_DRIVING_COLUMNS,
@@ -48,10 +49,9 @@ def stream_listing_ingest(
     folder = output_folder(spark, target, sources, ["listings"])
     listings = read_feed(spark, sources, "listings", LISTINGS, pace)
     screened = with_columns(with_verdict(with_leadtime_weeks(listings)), {"listing_date": utc_day("ts")})
-    by_day = Layout(partition="listing_date")
     admits = {
-        FolderTable(spark, f"{folder}/accepted", by_day): f"verdict = '{ACCEPTED}'",
-        FolderTable(spark, f"{folder}/quarantine", by_day): f"verdict != '{ACCEPTED}'",
+        FolderTable(spark, f"{folder}/accepted", LISTINGS_BY_DAY): f"verdict = '{ACCEPTED}'",
+        FolderTable(spark, f"{folder}/quarantine", LISTINGS_BY_DAY): f"verdict != '{ACCEPTED}'",
     }
     for table in admits:
         table.create(screened.schema)

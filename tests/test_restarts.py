@@ -133,7 +133,8 @@ def test_loaded_tables_hold_the_records_unchanged_and_clustered(spark, awkward,
         assert run_sql(awkward, in_file) == run_sql(awkward, f"{in_file} ORDER BY ALL NULLS FIRST")
     for view in (history.latest_scores, history.top_parts):
         assert_same_rows(spark.table(view.__name__), run_sql(awkward, sql_of(view)))
-    for report in (monitoring.score_analysis, monitoring.metric_alerts, monitoring.run_health, history.rank_movers):
+    reports = (monitoring.score_analysis, monitoring.metric_alerts, monitoring.run_health)
+    for report in (*reports, history.rank_movers, history.align_score_tables):
         assert_same_rows(report(spark, str(tmp_path)), run_sql(awkward, sql_of(report)))
 
 

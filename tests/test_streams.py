@@ -21,7 +21,7 @@ from shelfrank.streaming.listings import (
 )
 from shelfrank.streaming.monitoring import stream_feed_quality
 from shelfrank.streaming.upserts import NewestRows
-from tests.helpers import assert_same_rows, column, run_sql, sql_of, stopping, table, utc
+from tests.helpers import assert_same_rows, column, executed_plan, run_sql, sql_of, stopping, table, utc
 
 STREAMED = {
     "stream_listing_ingest": ["listings"],
@@ -151,6 +151,13 @@ def test_accepted_and_rejected_listings_are_stored_apart_and_by_day(spark, awkwa
     assert (tmp_path / "accepted" / "listing_date=2024-02-09").is_dir()
 
 
+def test_extracts_skip_the_old_days_of_the_ingested_table(spark, awkward, tmp_path):
+    stream_listing_ingest(spark, awkward, target=str(tmp_path))
+    extract = JOBS["listing_sample"](spark, {"listings": f"{tmp_path}/accepted"})
+    assert "PartitionFilters: [isnotnull(listing_date" in executed_plan(extract)
+    assert_same_rows(extract, run_sql(awkward, sql_of(JOBS["listing_sample"])))
+
+
 def test_a_missing_feed_is_named(spark, tmp_path):
     with pytest.raises(SourceError, match="source 'listings' is missing"):
         stream_listing_ingest(spark, str(tmp_path))
