@@ -10,14 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfrank.functions.sql import is_in, literal, quoted
 from shelfrank.operators.catalog import BATCH_LOOKBACK, catalog_rows, daily_catalog_rows
-from shelfrank.operators.columns import aggregate, pick, with_columns
-from shelfrank.operators.joins import join_lookup
+from shelfrank.operators.columns import aggregate, concat, pick, with_columns
+from shelfrank.operators.joins import join_lookup, join_on
 from shelfrank.operators.ranking import best_first
 from shelfrank.operators.scoring import score, with_rank
 from shelfrank.plans.feeds import FEEDS, read_components, read_feeds
 from shelfrank.schemas import SCORE_COLUMNS, SCORE_DRIVING_COLUMNS, SCORER_INPUT, Layout
 from shelfrank.settings import DEFAULT_SCORING, DEFAULT_TODAY, ScoringSettings
 from shelfrank.sources.inputs import Sources, output_table
+from shelfrank.sources.tables import Table
 from shelfrank.storage.scratch import stage, staging_scope
 
 BY_SCORE_DATE = Layout(partition="score_date")
@@ -52,12 +53,13 @@ def batch_scores(
     """Each batch scored against its own statistics, all collected in one table; resumes after a stop.
 
     Batches are dealt into waves of about ``rows_per_wave`` rows. A wave scores all its batches at once
-    and is stored as one partition, whole or not at all. Batches that are already stored are skipped.
+    and is stored as one partition. Batches that are already stored with all their rows are skipped.
     """
     table = output_table(spark, target, sources, ["components"], BY_WAVE)
     pending, next_wave, resumed = read_components(spark, sources), 0, table.exists()
     if resumed:
-        finished = stage(aggregate(table.read(), [batch], {"wave": "max(wave)"}))
+        finished = stage(aggregate(table.read(), [batch], {"wave": "max(wave)", "stored_rows": "count(*)"}))
+        _complete_partial_batches(table, finished, pending, batch, settings)
         next_wave = finished.selectExpr("coalesce(max(wave) + 1, 0)").collect()[0][0]
         pending = join_lookup(pending, pick(finished, batch), [batch], "left_anti", match_nulls=True)
 
@@ -72,6 +74,20 @@ def batch_scores(
     return pick(table.read(), "row_id", batch, "pn", *SCORE_COLUMNS)
 
 
+def _complete_partial_batches(
+    table: Table, stored: DataFrame, components: DataFrame, batch: str, settings: ScoringSettings
+) -> None:
+    """Rescore stored batches that lack rows, as after a cut-off write or a delivery that was still arriving."""
+    sizes = aggregate(components, [batch], {"given_rows": "count(*)"})
+    partial = stage(join_on(stored, sizes, [batch]).where("stored_rows < given_rows"))
+    for [wave] in pick(partial, "wave").distinct().collect():
+        keys = pick(partial.where(f"wave = {wave}"), batch, "wave")
+        intact = join_lookup(table.read().where(f"wave = {wave}"), keys, [batch], "left_anti", match_nulls=True)
+        whole = join_lookup(components, keys, [batch], "inner", match_nulls=True)
+        with staging_scope():
+            table.replace_partitions(stage(concat([intact, score(whole, settings, by=[batch])])))
+
+
 def daily_backfill(
     spark: SparkSession,
     sources: Sources,

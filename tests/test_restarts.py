@@ -51,6 +51,13 @@ def test_finished_batches_are_kept_when_new_ones_arrive(spark, awkward, tmp_path
     assert finished < all_files == set(stored.read().inputFiles())
 
 
+def test_a_batch_that_was_stored_in_part_is_completed(spark, awkward, tmp_path):
+    components = spark.read.parquet(f"{awkward}/components.parquet")
+    for delivered in ("batch_id IS NOT NULL OR row_id < 100", "batch_id IS NULL"):
+        stored = catalog.batch_scores(spark, {"components": components.where(delivered)}, target=str(tmp_path))
+    assert_same_rows(stored, run_sql(awkward, sql_of(catalog.batch_scores)))
+
+
 def test_merging_the_same_changes_again_alters_no_score(spark, awkward, tmp_path):
     once, twice = (publishing.incremental_upsert(spark, awkward, target=str(tmp_path)) for _ in range(2))
     assert_same_rows(twice.drop("change_kind"), once.drop("change_kind"))
