@@ -38,12 +38,12 @@ def read_feed(spark: SparkSession, sources: Sources, name: str, columns: Mapping
     """An input as a stream with the declared columns. It may also be given as a streaming DataFrame."""
     source = locate(spark, sources, name)
     if isinstance(source, str):
-        reader = spark.readStream.option("maxFilesPerTrigger", pace.files_per_delivery)
+        # By default Spark ignores files that are a week older than the newest one it has seen.
+        reader = spark.readStream.options(maxFilesPerTrigger=pace.files_per_delivery, maxFileAge="36500d")
         if is_table_name(source):
             source = reader.table(source)
         else:
-            # By default Spark ignores files that are a week older than the newest one it has seen.
-            source = reader.schema(ddl(columns)).option("maxFileAge", "36500d").parquet(_watched(spark, source, name))
+            source = reader.schema(ddl(columns)).parquet(_watched(spark, source, name))
     return source.selectExpr(*columns)
 
 

@@ -60,6 +60,17 @@ def test_mistakes_end_with_a_message(spark, capsys, arguments, message):
     assert message in capsys.readouterr().err
 
 
+def test_a_bare_output_name_is_explained(spark, capsys):
+    assert main(["nightly", "--listings", "./a", "--demand", "./b", "--output", "results"]) == 1
+    assert "write ./results if you mean a folder" in capsys.readouterr().err
+
+
+def test_scoring_settings_replace_those_of_a_job_only_if_they_are_stated():
+    now, stated = utc("2025-06-30"), RunSettings.from_toml("scoring.impute = true")
+    assert job_keywords(JOBS["price_aware_scores"], {}, now, stated)["settings"] == stated.scoring
+    assert "inv_first_price" in job_keywords(JOBS["price_aware_scores"], {}, now, RunSettings())["settings"].weights
+
+
 def test_default_dates_follow_the_run_time():
     keywords = job_keywords(JOBS["daily_backfill"], {}, utc("2025-06-30 04:00"), RunSettings())
     assert (keywords["first"], keywords["last"]) == (date(2025, 6, 1), date(2025, 6, 30))

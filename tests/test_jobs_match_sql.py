@@ -5,6 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from shelfrank.jobs import JOBS
+from shelfrank.plans.common_sql import CHANGED_ROWS
 from tests.helpers import assert_same_rows, column, executed_plan, run_sql, sql_of
 
 EXACT = [name for name, job in JOBS.items() if sql_of(job)]
@@ -65,6 +66,12 @@ def test_ordered_results_descend(spark, tiny, configured, name, ordered_by):
     assert values == sorted(values, reverse=True)
 
 
+def test_the_limit_of_an_increment_can_be_switched_off(spark, large):
+    whole = JOBS["incremental_batch"](spark, large, limit=None).toArrow()
+    assert whole.num_rows > 1000
+    assert_same_rows(whole, run_sql(large, CHANGED_ROWS))
+
+
 def test_a_lookup_that_passed_the_size_check_stays_broadcast(spark, small, configured):
     with configured({"spark.sql.adaptive.autoBroadcastJoinThreshold": "1"}):
         result = JOBS["demanded_sample"](spark, small)

@@ -51,6 +51,12 @@ def test_a_model_scores_a_stream_like_a_table(spark, tiny, tmp_path):
     assert_same_rows(spark.read.parquet(f"{tmp_path}/out"), model.score(components))
 
 
+def test_a_model_refuses_features_that_it_was_not_fitted_on(spark, tiny):
+    components = spark.read.parquet(f"{tiny}/components.parquet")
+    with pytest.raises(ValueError, match="without the features .*demand_score"):
+        ScoringModel.fit(components.drop("demand_all_time")).score(components)
+
+
 def test_a_later_run_uses_the_saved_model_and_not_its_own_catalog(spark, tiny, tmp_path):
     first = frozen_model_scores(spark, tiny, target=str(tmp_path))
     last_week = spark.read.parquet(f"{tiny}/listings.parquet").where("ts >= '2024-02-02'")

@@ -183,6 +183,12 @@ def test_the_queue_threshold_is_inclusive(spark, shelf):
     assert column(queue, "pn") == ["ready", "quick"]
 
 
+def test_a_data_sized_table_of_weights_is_refused_and_not_cut_short(spark, components):
+    huge = spark.range(50_000).selectExpr("string(id) AS strategy", "'in_stock' AS feature", "1D AS weight")
+    with pytest.raises(ValueError, match="weight sets has more than"):
+        weight_sweep(spark, {"components": components, "weight_sets": huge})
+
+
 def test_doubtful_weights_and_rules_are_reported(spark, awkward, caplog):
     with caplog.at_level(logging.WARNING, "shelfrank"):
         for job in (custom_weights, weight_sweep, rule_boosts):

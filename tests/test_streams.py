@@ -1,6 +1,7 @@
 """Streams end at the batch result, however their input is split, ordered and interrupted."""
 
 import time
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow.parquet as pq
@@ -158,6 +159,14 @@ def test_extracts_skip_the_old_days_of_the_ingested_table(spark, awkward, tmp_pa
     assert_same_rows(extract, run_sql(awkward, sql_of(JOBS["listing_sample"])))
 
 
+def test_a_catalog_table_and_the_array_feed_can_be_streamed(spark, awkward):
+    name = f"t{uuid.uuid4().hex}"
+    spark.read.parquet(f"{awkward}/listings.parquet").write.saveAsTable(name)
+    sources = {"listings": name, "demand": f"{awkward}/demand_native.parquet"}
+    streamed = stream_catalog_scores(spark, sources, demand_as_array=True)
+    assert_same_rows(streamed, catalog_scores(spark, sources).select(streamed.columns))
+
+
 def test_a_missing_feed_is_named(spark, tmp_path):
     with pytest.raises(SourceError, match="source 'listings' is missing"):
         stream_listing_ingest(spark, str(tmp_path))

@@ -3,6 +3,7 @@
 import uuid
 from datetime import date
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 
@@ -13,7 +14,7 @@ from shelfrank.plans.publishing import full_score_save
 from shelfrank.schemas import Layout
 from shelfrank.sources.inputs import SourceError
 from shelfrank.sources.tables import OWN_VERSIONS_KEPT, SchemaError
-from shelfrank.storage.scratch import staging_scope
+from shelfrank.storage.scratch import shared_folder, staging_scope
 from tests.helpers import assert_same_rows, column, executed_plan, table, utc
 
 BY_DAY = Layout(partition="day", day_of="at", cluster_by=("pn",), required=("pn",))
@@ -145,6 +146,13 @@ def test_staged_rows_live_in_the_checkpoint_folder_and_end_with_their_scope(spar
     assert lasting.count() == 3
 
 
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_its_shared_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="set spark.checkpoint.dir"):
+        shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
 def test_sources_may_be_table_names_paths_or_dataframes(spark, tiny):
     spark.read.parquet(f"{tiny}/listings.parquet").createOrReplaceTempView("offers")
     expected = join_demand(spark, tiny)
