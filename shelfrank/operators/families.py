@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from shelfrank.functions.conditions import KEY_FILLED
 from shelfrank.operators.columns import aggregate, concat, pick
+from shelfrank.operators.graphs import connect
 from shelfrank.operators.joins import join_lookup
 from shelfrank.storage.scratch import stage
 
@@ -26,32 +27,3 @@ def families(listings: DataFrame) -> DataFrame:
     summaries = aggregate(members, ["root"], {"family_pn": "min(pn)", "family_size": "count(*)"})
     alone = pick(homes.where("low IS NULL"), "pn", family_pn="pn", family_size="1L")
     return concat([alone, join_lookup(members, summaries, ["root"], "inner").drop("root")])
-
-
-def connect(links: DataFrame) -> DataFrame:
-    """Connected components of links with ``high`` > ``low``, as links to each component's smallest node.
-
-    This alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
-    MapReduce and Beyond" (2014). They never add links and roughly halve a chain each time. A node's
-    neighbours are only ever aggregated, so a hub is no burden on one task.
-    """
-    links = stage(links.distinct())
-    while not _all_stars(links):
-        # Large star: a link moves on from its lower end to that node's smallest neighbour.
-        onward = pick(_smallest_neighbours(links), "smallest", low="high")
-        moved = pick(join_lookup(links, onward, ["low"]), "high", low="nvl(smallest, low)")
-        # Small star: a node and all its lower neighbours link to the smallest among them.
-        moved = stage(moved)
-        gathered = join_lookup(moved, _smallest_neighbours(moved), ["high"], "inner")
-        links = stage(pick(gathered, high="if(low = smallest, high, low)", low="smallest").distinct())
-    return links
-
-
-def _smallest_neighbours(links: DataFrame) -> DataFrame:
-    return aggregate(links, ["high"], {"smallest": "min(low)"})
-
-
-def _all_stars(links: DataFrame) -> bool:
-    """Whether every node that links downwards has no other link."""
-    ends = links.selectExpr("inline(array(struct(high AS node, true AS upper), struct(low AS node, false AS upper)))")
-    return aggregate(ends, ["node"], {"crowded": "bool_or(upper) AND count(*) > 1"}).where("crowded").isEmpty()

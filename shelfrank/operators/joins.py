@@ -17,7 +17,6 @@ from shelfrank.operators.columns import aggregate, concat, estimated_bytes, pick
 from shelfrank.storage.scratch import stage
 
 PROBE_FRACTION = 0.01
-MOST_HOT_KEYS = 100
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -69,10 +68,14 @@ def join_all_matches(left: DataFrame, right: DataFrame, key: str, left_is_unique
 
 
 def _hot_values(rows: DataFrame, value: str) -> dict:
-    """The non-null values that would fill half a shuffle partition or more, with their counts in a probe."""
+    """The non-null values that would fill half a shuffle partition or more, with their counts in a probe.
+
+    There can be no more than two such values per partition.
+    """
+    partitions = shuffle_partitions(rows)
     probe = rows.sample(PROBE_FRACTION, seed=0).selectExpr(f"{value} AS value").where("value IS NOT NULL")
-    counts = dict(probe.rollup("value").count().orderBy(F.desc("count")).take(MOST_HOT_KEYS + 1))
-    total, partitions = counts.pop(None, 0), shuffle_partitions(rows)
+    counts = dict(probe.rollup("value").count().orderBy(F.desc("count")).take(2 * partitions + 1))
+    total = counts.pop(None, 0)
     return {found: count for found, count in counts.items() if 2 * count * partitions >= total}
 
 
@@ -93,9 +96,7 @@ def _salted(
 
 def restrict_to_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str] = ("pn",)) -> DataFrame:
     """The rows whose key occurs in ``wanted``. Repeats there multiply nothing; null never matches."""
-    bare = pick(wanted, *keys)
-    lookup = bare if fits_broadcast(bare) else bare.distinct()
-    return pick(join_lookup(rows, lookup, keys, "left_semi"), *rows.columns)
+    return pick(join_lookup(rows, pick(wanted, *keys).distinct(), keys, "left_semi"), *rows.columns)
 
 
 def without_keys_of(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:

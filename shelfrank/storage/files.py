@@ -36,14 +36,18 @@ class StoragePath:
             if not (empty_only and status.getLen()):
                 yield status.getPath().toString().removeprefix(f"{self.uri}/")
 
-    def read_text(self) -> str:
-        """The contents of a small text file."""
+    def read_bytes(self) -> bytes:
+        """The contents of a small file."""
         stream = self.filesystem.open(self.handle)
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
+    def read_text(self) -> str:
+        """The contents of a small text file."""
+        return self.read_bytes().decode()
+
     def create_text(self, text: str) -> None:
         """Create a small text file that appears complete or not at all. It must not exist yet."""
         if self.exists():

@@ -14,12 +14,16 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from dataclasses import dataclass, field
+from functools import cache
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfrank.storage.files import StoragePath
 
-_staged_in_scope: ContextVar[list[StoragePath] | None] = ContextVar("staged_in_scope", default=None)
+_current_scope: ContextVar[StagingScope | None] = ContextVar("current_scope", default=None)
+_folder_of: WeakKeyDictionary[DataFrame, StoragePath] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -30,8 +34,13 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="shelfrank-"))
-    return context.getCheckpointDir()
+    return _single_machine_folder()
+
+
+@cache
+def _single_machine_folder() -> str:
+    """Scratch space of a local session, whose tasks all share this machine. The session is not changed."""
+    return tempfile.mkdtemp(prefix="shelfrank-")
 
 
 def _new_folder(spark: SparkSession) -> StoragePath:
@@ -50,22 +59,48 @@ def stage(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute ``rows`` now and return them as a table without lineage."""
     spark = rows.sparkSession
     folder = _new_folder(spark)
-    scope = _staged_in_scope.get()
-    if scope is not None:
-        scope.append(folder)
+    if scope := _current_scope.get():
+        scope.folders.append(folder)
     rows.write.parquet(f"{folder.uri}/staged", partitionBy=partition_by)
-    return spark.read.schema(rows.schema).parquet(f"{folder.uri}/staged")
+    staged = spark.read.schema(rows.schema).parquet(f"{folder.uri}/staged")
+    _folder_of[staged] = folder
+    return staged
+
+
+def unstage(*staged: DataFrame) -> None:
+    """Free tables that :func:`stage` returned, once nothing will read them again."""
+    for table in staged:
+        _remove(_folder_of.pop(table))
+
+
+def _remove(folder: StoragePath) -> None:
+    folder.filesystem.cancelDeleteOnExit(folder.handle)
+    folder.filesystem.delete(folder.handle, True)
+
+
+@dataclass
+class StagingScope:
+    """The folders that were staged inside a :func:`staging_scope`."""
+
+    outer: StagingScope | None
+    folders: list[StoragePath] = field(default_factory=list)
+
+    def keep(self, staged: DataFrame) -> DataFrame:
+        """Let a table that was staged in this scope outlive it."""
+        self.folders.remove(_folder_of[staged])
+        if self.outer:
+            self.outer.folders.append(_folder_of[staged])
+        return staged
 
 
 @contextmanager
-def staging_scope() -> Iterator[None]:
+def staging_scope() -> Iterator[StagingScope]:
     """Free what is staged inside the block when it ends, so that a long-running job stays small."""
-    folders: list[StoragePath] = []
-    token = _staged_in_scope.set(folders)
+    scope = StagingScope(_current_scope.get())
+    token = _current_scope.set(scope)
     try:
-        yield
+        yield scope
     finally:
-        _staged_in_scope.reset(token)
-        for folder in folders:
-            folder.filesystem.cancelDeleteOnExit(folder.handle)
-            folder.filesystem.delete(folder.handle, True)
+        _current_scope.reset(token)
+        for folder in scope.folders:
+            _remove(folder)
