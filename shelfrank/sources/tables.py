@@ -2,21 +2,23 @@
 
 Plain Parquet has no transactions, so each kind of write gets its safety in its own way:
 
-* ``replace`` writes a new ``version-N`` folder, which counts only once it is complete;
+* ``replace`` writes a new folder, and switches to it only once it is complete;
 * ``replace_partitions`` uses Spark's dynamic partition overwrite;
 * ``append_missing`` subtracts what an earlier attempt has already stored.
 
-Superseded versions of earlier runs and dropped partitions stay on storage for its lifecycle rules.
+Superseded contents of earlier runs and dropped partitions stay on storage for its lifecycle rules.
 """
 
 from __future__ import annotations
 
 import json
 import re
+import time
 import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Mapping, Sequence
-from datetime import date
+from collections.abc import Iterable, Mapping, Sequence
+from datetime import date, timedelta
+from fnmatch import fnmatch
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructField, StructType
@@ -29,10 +31,16 @@ from shelfrank.operators.joins import without_keys_of
 from shelfrank.schemas import PLAIN, Layout
 from shelfrank.session import SETTINGS_LOCK, session_settings
 from shelfrank.storage.files import StoragePath
+from shelfrank.storage.replacing import VISIBLE, finish_replacing, interrupted, replace_contents, set_aside
+from shelfrank.storage.scratch import stage, staging_scope
 
 SMALL_TABLE_BYTES = 64 << 20
 SMALL_TABLE_WRITERS = 8
-OWN_VERSIONS_KEPT = 3
+
+# The rows of a replaced folder lie in this one partition, so that two renames swap them all.
+CURRENT = "contents=current"
+_TABLE_ENTRIES = ("*.parquet", "part-*", "*=*", "version-*")
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 _TABLE_NAME = re.compile(r"\w+(\.\w+){0,2}")
 
@@ -88,6 +96,18 @@ class Table(ABC):
     def places(self) -> set[str]:
         """The qualified names and paths that the table occupies."""
 
+    @abstractmethod
+    def data_folder(self) -> str:
+        """The folder with the current rows."""
+
+    @abstractmethod
+    def days(self) -> list[date | None]:
+        """The days of a table that is stored by day. No data is read."""
+
+    @abstractmethod
+    def drop_days(self, days: Sequence[date | None]) -> None:
+        """Take days out of the table, for every reader. Their files are set aside, not rewritten or deleted."""
+
     @abstractmethod
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table. A failed attempt leaves the earlier contents readable."""
@@ -123,6 +143,13 @@ class Table(ABC):
             raise ValueError(f"{self.location} has no partitions")
         self._insert(self._fitted(rows), "overwrite")
 
+    def replace_rows(self, rows: DataFrame, keys: Sequence[str]) -> None:
+        """Store ``rows`` in place of those with their keys in their partitions, which are rewritten."""
+        rows = self._fitted(rows)
+        others = self.read().where(self.partitions_of(rows)).join(rows.select(*keys), list(keys), "left_anti")
+        with staging_scope():
+            self.replace_partitions(stage(others.unionByName(rows)))
+
     def append_missing(self, rows: DataFrame, keys: Sequence[str] = (), among: str | None = None) -> None:
         """Add those rows that are not stored yet, so that a retry adds nothing twice.
 
@@ -143,6 +170,15 @@ class Table(ABC):
         column = quoted(self.layout.partition)
         return is_in(column, (row[0] for row in rows.selectExpr(column).distinct().collect()))
 
+    def _day_folders(self, days: Sequence[date | None]) -> list[str]:
+        return [f"{self.layout.partition}={day or _NULL_PARTITION}" for day in days]
+
+    def _days_of(self, folders: Iterable[str]) -> list[date | None]:
+        if not self._is_stored_by(self.layout.partition):
+            raise SchemaError(f"{self.location} is not stored by {self.layout.partition}")
+        values = [name.partition("=")[2] for name in folders]
+        return [None if value == _NULL_PARTITION else date.fromisoformat(value) for value in values]
+
     def _checked(self, rows: DataFrame) -> DataFrame:
         """Add the partition column, and make the write fail on a null in a required column."""
         layout = self.layout
@@ -186,49 +222,51 @@ class Table(ABC):
 
 
 class FolderTable(Table):
-    """A Parquet folder. Once it has been replaced, its rows are in the newest complete ``version-N``.
+    """A Parquet folder that any Spark job can read by its path.
 
     A ``_schema-N.json`` file beside the data lists the columns. It lets a table be empty, saves
-    reading every footer after columns were added, and marks a version as complete.
+    reading every footer after columns were added, and marks a :class:`VersionedTable`'s version as complete.
     """
 
     def __init__(self, spark: SparkSession, location: str, layout: Layout = PLAIN):
         super().__init__(spark, location, layout)
         self._root = StoragePath(spark, location)
-        self._own_versions: list[StoragePath] = []
 
     def exists(self) -> bool:
         return bool(self._schema_file()) or any(
-            not name.startswith("version-") for name in self._root.matching("[!_.]*")
+            not name.startswith("version-") for name in self._root.matching(VISIBLE)
         )
 
     def read(self) -> DataFrame:
         schema_file = self._schema_file()
-        folder = self._folder_of(schema_file)
         reader = self.spark.read.schema(self._read_schema(schema_file)) if schema_file else self.spark.read
-        if folder == self._root.uri and any(self._root.matching("version-*")) and any(self._root.matching("*=*")):
-            # An unfinished first version lies among the partitions, where Spark must not come across it.
-            return reader.option("basePath", folder).parquet(f"{folder}/*=*")
-        return reader.parquet(folder)
+        return reader.parquet(self._folder_of(schema_file))
 
     def places(self) -> set[str]:
         return {self._root.uri}
 
     def data_folder(self) -> str:
-        """The folder with the current rows, for readers outside this library."""
         return self._folder_of(self._schema_file())
 
+    def days(self) -> list[date | None]:
+        return self._days_of(StoragePath(self.spark, self.data_folder()).matching(VISIBLE))
+
+    def drop_days(self, days: Sequence[date | None]) -> None:
+        if not self._schema_file():
+            self._create(self._schema())
+        set_aside(StoragePath(self.spark, self.data_folder()), self._day_folders(days))
+
     def replace(self, rows: DataFrame) -> None:
-        rows = self._checked(rows)
-        numbers = [int(name.removeprefix("version-")) for name in self._root.matching("version-*")]
-        version = self._root.child(f"version-{max(numbers, default=0) + 1:08d}")
-        self._writer(rows).mode("errorifexists").parquet(version.uri)
-        self._write_schema(version, rows.schema)
-        # A stream publishes after every delivery; it keeps a few versions for readers still at work.
-        self._own_versions.append(version)
-        if len(self._own_versions) > OWN_VERSIONS_KEPT:
-            superseded = self._own_versions.pop(0)
-            superseded.filesystem.delete(superseded.handle, True)
+        for name in self._root.matching(VISIBLE):
+            if not any(fnmatch(name, pattern) for pattern in _TABLE_ENTRIES):
+                raise SchemaError(f"{self.location} is not just a table: it also holds {name}")
+
+        def write(incoming: StoragePath) -> None:
+            self._write_whole(rows, incoming.child(CURRENT))
+            # Not sooner: the new rows may have been derived from those that an interrupted swap left waiting.
+            finish_replacing(self._root, CURRENT)
+
+        replace_contents(self._root, write)
 
     def register(self, name: str) -> CatalogTable:
         """Enter the current contents into the catalog as an external table."""
@@ -248,8 +286,8 @@ class FolderTable(Table):
         return self._read_schema(schema_file) if schema_file else self.read().schema
 
     def _is_stored_by(self, column: str) -> bool:
-        entry = next(StoragePath(self.spark, self.data_folder()).matching("[!_.]*"), None)
-        return entry is None or entry.startswith((f"{column}=", "version-"))
+        entry = next(StoragePath(self.spark, self.data_folder()).matching(VISIBLE), None)
+        return entry is None or entry.startswith(f"{column}=")
 
     def _add_columns(self, added: list[StructField]) -> None:
         self._write_schema(StoragePath(self.spark, self.data_folder()), StructType([*self._schema(), *added]))
@@ -257,13 +295,27 @@ class FolderTable(Table):
     def _insert(self, rows: DataFrame, mode: str) -> None:
         self._writer(rows).mode(mode).option("partitionOverwriteMode", "dynamic").parquet(self.data_folder())
 
+    def _fitted(self, rows: DataFrame) -> DataFrame:
+        finish_replacing(self._root, CURRENT)
+        return super()._fitted(rows)
+
+    def _write_whole(self, rows: DataFrame, folder: StoragePath) -> None:
+        rows = self._checked(rows)
+        self._writer(rows).mode("errorifexists").parquet(folder.uri)
+        self._write_schema(folder, rows.schema)
+
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         writer = self._arranged(rows).write
         return writer.partitionBy(self.layout.partition) if self.layout.partition else writer
 
     def _schema_file(self) -> str:
         """The newest schema file, relative to the root; empty if there is none."""
-        return max(self._root.matching("{_schema-*.json,version-*/_schema-*.json}"), default="")
+        if current := max(self._root.matching(f"{CURRENT}/_schema-*.json"), default=""):
+            return current
+        waiting = interrupted(self._root, CURRENT)
+        folders = waiting.uri.removeprefix(f"{self._root.uri}/") if waiting else "version-*"
+        found = list(self._root.matching(f"{folders}/_schema-*.json")) or self._root.matching("_schema-*.json")
+        return max(found, default="")
 
     def _folder_of(self, schema_file: str) -> str:
         return f"{self._root.uri}/{schema_file}".rpartition("/")[0]
@@ -277,13 +329,39 @@ class FolderTable(Table):
         folder.child(f"_schema-{number:04d}.json").create_text(schema.json())
 
 
+class VersionedTable(FolderTable):
+    """A folder that is replaced often while it is being read. Its rows are in the newest complete ``version-N``.
+
+    No version ever moves, so a reader is never disturbed; other tools find theirs with :meth:`data_folder`.
+    Versions that this very object wrote are deleted once they have been superseded for ``keep_for``, if set.
+    """
+
+    def __init__(self, spark: SparkSession, location: str, layout: Layout = PLAIN, keep_for: timedelta | None = None):
+        super().__init__(spark, location, layout)
+        self._keep_for = keep_for
+        self._published: list[tuple[StoragePath, float]] = []
+
+    def replace(self, rows: DataFrame) -> None:
+        numbers = [int(name.removeprefix("version-")) for name in self._root.matching("version-*")]
+        version = self._root.child(f"version-{max(numbers, default=0) + 1:08d}")
+        self._write_whole(rows, version)
+        if self._keep_for is None:
+            return
+        self._published.append((version, time.monotonic()))
+        # A version is superseded when the next one is published.
+        while self._published[1:] and self._published[1][1] + self._keep_for.total_seconds() <= time.monotonic():
+            expired, _ = self._published.pop(0)
+            expired.filesystem.delete(expired.handle, True)
+
+
 class CatalogTable(Table):
     """A table in the session's catalog. Tables created here are external Parquet tables."""
 
     def exists(self) -> bool:
-        return self.spark.catalog.tableExists(self.location)
+        return self.spark.catalog.tableExists(self.location) or self._finish_renaming()
 
     def read(self) -> DataFrame:
+        self.exists()
         return self.spark.table(self.location)
 
     def places(self) -> set[str]:
@@ -292,7 +370,15 @@ class CatalogTable(Table):
             places.add(StoragePath(self.spark, folder).uri)
         return places
 
+    def data_folder(self) -> str:
+        return self._details()["Location"]
+
     def replace(self, rows: DataFrame) -> None:
+        """Switch by one change of location where that will do, else by two renames.
+
+        An error between the renames undoes the first. If the process dies there, whoever next opens
+        the table through this class carries out the second.
+        """
         files = self._files()
         files.replace(rows)
         if self.exists() and self._can_point_to(files):
@@ -300,25 +386,46 @@ class CatalogTable(Table):
             self.spark.catalog.refreshTable(self.location)
             return
         suffix = uuid.uuid4().hex[:8]
-        incoming = files.register(f"{self.location}_incoming_{suffix}")
-        if self.exists():
-            self.spark.sql(f"ALTER TABLE {self.location} RENAME TO {self.location}_replaced_{suffix}")
-        self.spark.sql(f"ALTER TABLE {incoming.location} RENAME TO {self.location}")
+        incoming, replaced = f"{self.location}_incoming_{suffix}", f"{self.location}_replaced_{suffix}"
+        files.register(incoming)
+        try:
+            if self.exists():
+                self._rename(self.location, replaced)
+            self._rename(incoming, self.location)
+        except BaseException:
+            if self.spark.catalog.tableExists(replaced) and not self.spark.catalog.tableExists(self.location):
+                self._rename(replaced, self.location)
+            raise
 
     def days(self) -> list[date | None]:
-        """The days of a table that is stored by day, from the catalog alone."""
-        values = [row[0].partition("=")[2] for row in self.spark.sql(f"SHOW PARTITIONS {self.location}").collect()]
-        return [date.fromisoformat(value) if value[0].isdigit() else None for value in values]
+        return self._days_of(row[0] for row in self.spark.sql(f"SHOW PARTITIONS {self.location}").collect())
 
     def drop_days(self, days: Sequence[date | None]) -> None:
-        """Take days out of an external table. No file is read, written or deleted."""
         if self._details().get("Type") != "EXTERNAL":
             raise ValueError(f"{self.location} is not external, so dropping days would delete their files")
         if days:
+            # The folders go first: a stop in between then leaves the days listed, and so to the next attempt.
+            folder = StoragePath(self.spark, self.data_folder())
+            set_aside(folder, [name for name in self._day_folders(days) if folder.child(name).exists()])
             column = quoted(self.layout.partition)
             partitions = ", ".join(f"PARTITION ({column} = {literal(day)})" for day in days)
             self.spark.sql(f"ALTER TABLE {self.location} DROP IF EXISTS {partitions}")
 
+    def _rename(self, old: str, new: str) -> None:
+        self.spark.sql(f"ALTER TABLE {old} RENAME TO {new}")
+
+    def _finish_renaming(self) -> bool:
+        """Give the table's name to a replacement that was left between the two renames, if there is one."""
+        database, name = self._database_and_name()
+        if not self.spark.catalog.databaseExists(database):
+            return False
+        found = {row.tableName for row in self.spark.sql(f"SHOW TABLES IN {database} LIKE '{name}_*'").collect()}
+        suffixes = [other.rpartition("_")[2] for other in found if re.fullmatch(f"{name}_incoming_[0-9a-f]+", other)]
+        suffix = next((suffix for suffix in suffixes if f"{name}_replaced_{suffix}" in found), None)
+        if suffix:
+            self._rename(f"{self.location}_incoming_{suffix}", self.location)
+        return suffix is not None
+
     def _create(self, schema: StructType) -> None:
         files = self._files(f"_{uuid.uuid4().hex[:8]}")
         files._create(schema)
@@ -351,7 +458,7 @@ class CatalogTable(Table):
     def _files(self, suffix: str = "") -> FolderTable:
         database, name = self._database_and_name()
         home = self.spark.catalog.getDatabase(database).locationUri
-        return FolderTable(self.spark, f"{home}/{name}_files{suffix}", self.layout)
+        return VersionedTable(self.spark, f"{home}/{name}_files{suffix}", self.layout)
 
     def _details(self) -> dict[str, str]:
         return {row[0]: row[1] for row in self.spark.sql(f"DESCRIBE EXTENDED {self.location}").collect()}

@@ -30,11 +30,16 @@ class StoragePath:
         """Whether there is a folder at this path."""
         return self.filesystem.isDirectory(self.handle)
 
-    def matching(self, pattern: str, empty_only: bool = False) -> Iterator[str]:
-        """The paths, relative to this folder, that match a glob pattern; on request only those of no bytes."""
+    def matching(self, pattern: str) -> Iterator[str]:
+        """The paths, relative to this folder, that match a glob pattern."""
         for status in self.filesystem.globStatus(self.handle.suffix(f"/{pattern}")) or []:
-            if not (empty_only and status.getLen()):
-                yield status.getPath().toString().removeprefix(f"{self.uri}/")
+            yield status.getPath().toString().removeprefix(f"{self.uri}/")
+
+    def move_to(self, target: StoragePath) -> None:
+        """Give this file or folder a path that is not in use."""
+        self.filesystem.mkdirs(target.handle.getParent())
+        if target.exists() or not self.filesystem.rename(self.handle, target.handle):
+            raise OSError(f"could not move {self.uri} to {target.uri}")
 
     def read_bytes(self) -> bytes:
         """The contents of a small file."""

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfrank.schemas import ddl
+from shelfrank.schemas import PLAIN, Layout, ddl
 from shelfrank.session import SETTINGS_LOCK, session_settings
 from shelfrank.sources.inputs import SourceError, Sources, locate
-from shelfrank.sources.tables import FolderTable, is_table_name
+from shelfrank.sources.tables import FolderTable, VersionedTable, is_table_name
 from shelfrank.storage.files import StoragePath
 from shelfrank.storage.scratch import staging_scope
 
@@ -25,10 +26,16 @@ class Pace:
         files_per_delivery: The most files that are handled at once.
         every: Keep running and look for files at this interval, such as '5 minutes'. If None, stop
             when the files that were there at the start are done.
+        keep_versions_hours: How long a table version that the stream has superseded stays for its readers.
     """
 
     files_per_delivery: int = 10_000
     every: str | None = None
+    keep_versions_hours: float = 24
+
+    def table(self, spark: SparkSession, folder: str, layout: Layout = PLAIN) -> VersionedTable:
+        """A table that the stream republishes."""
+        return VersionedTable(spark, folder, layout, timedelta(hours=self.keep_versions_hours))
 
 
 CATCH_UP = Pace()

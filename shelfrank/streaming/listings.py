@@ -76,7 +76,7 @@ def stream_latest_listing(
     folder = output_folder(spark, target, sources, ["listings"])
     keyed = read_feed(spark, sources, "listings", LISTINGS, pace).where(KEY_PRESENT)
     listings = pick(keyed, "pn", "listing_id", "ts", "inventory", "moq", "leadtime", "source_type")
-    table = NewestRows(spark, folder, newest_listing, fold_at)
+    table = NewestRows(spark, folder, newest_listing, fold_at, pace)
     table.create(listings.schema)
     deliver(listings, table.upsert, folder, pace)
     return table.read()
@@ -96,7 +96,7 @@ def stream_changed_parts(
     )
     events = changes.selectExpr(f"{utc_day('changed_at')} AS change_date", "pn", "listing_changed", "demand_changed")
     queue = FolderTable(spark, f"{folder}/queue", Layout(partition="change_date"))
-    pending = FolderTable(spark, f"{folder}/pending")
+    pending = pace.table(spark, f"{folder}/pending")
     for table in (queue, pending):
         table.create(events.schema)
 
@@ -115,32 +115,35 @@ def stream_catalog_scores(
     *,
     settings: ScoringSettings = DEFAULT_SCORING,
     demand_as_array: bool = False,
+    fold_at: float = 0.2,
     target: str | None = None,
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """Republish the table ``scores`` of the whole catalog after each delivery of listings or demand.
 
     Between deliveries, each component's newest valid listing and newest valid demand are kept in
-    tables of their own, so the two may arrive in either order.
+    tables of their own, so the two may arrive in either order. A small delivery only adds to those; see
+    :class:`~shelfrank.streaming.upserts.NewestRows` for ``fold_at``.
     """
     folder = output_folder(spark, target, sources, FEEDS)
     listings = pick(read_feed(spark, sources, "listings", LISTINGS, pace).where(LISTING_VALID), *OFFER_COLUMNS)
     feed = read_feed(spark, sources, "demand", DEMAND_NATIVE if demand_as_array else DEMAND, pace)
     demand = demand_figures(feed.where(DEMAND_VALID))
-    offers, requests, scores = (FolderTable(spark, f"{folder}/{name}") for name in ("offers", "requests", "scores"))
+    offers = NewestRows(spark, f"{folder}/offers", newest_listing, fold_at, pace)
+    requests = NewestRows(spark, f"{folder}/requests", newest_demand, fold_at, pace)
+    scores = pace.table(spark, f"{folder}/scores")
     offers.create(listings.schema)
     requests.create(demand.schema)
-    kept_by = {"listing_id": (offers, newest_listing), "demand_id": (requests, newest_demand)}
+    kept_by = {"listing_id": (offers, listings.columns), "demand_id": (requests, demand.columns)}
 
     def publish() -> None:
         paired = fill_demand(with_leadtime_weeks(offers.read()).join(requests.read(), "pn", "left"))
         scores.replace(score(stage(pick(paired, *SCORER_INPUT, "listing_id")), settings))
 
-    def take_in(delivery: DataFrame, _: int) -> None:
+    def take_in(delivery: DataFrame, number: int) -> None:
         def update(identity: str) -> None:
-            table, newest = kept_by[identity]
-            stored = table.read()
-            table.replace(newest(concat([stored, pick(delivery.where(f"{identity} IS NOT NULL"), *stored.columns)])))
+            table, columns = kept_by[identity]
+            table.upsert(pick(delivery.where(f"{identity} IS NOT NULL"), *columns), number)
 
         concurrently(spark, update, kept_by)
         publish()
@@ -152,7 +155,12 @@ def stream_catalog_scores(
 
 
 def stream_listing_scores(
-    spark: SparkSession, sources: Sources, *, target: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    sources: Sources,
+    *,
+    settings: ScoringSettings = DEFAULT_SCORING,
+    target: str | None = None,
+    pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """Score each arriving listing at once and append it to the table ``scores``.
 
@@ -162,8 +170,9 @@ def stream_listing_scores(
     folder = output_folder(spark, target, sources, [*FEEDS, "components"])
     model = ScoringModel.load(spark, f"{folder}/model")
     if model is None:
-        model = ScoringModel.fit(read_components(spark, sources))
+        model = ScoringModel.fit(read_components(spark, sources), settings)
         model.save(spark, f"{folder}/model")
+    model.require(settings)
     valid_demand = read_demand(spark, sources).where(f"{KEY_PRESENT} AND {DEMAND_VALID}")
     demand = stage(pick(newest_demand(valid_demand), "pn", "demand_all_time"))
 

@@ -11,6 +11,7 @@ from shelfrank.functions.sql import literal
 from shelfrank.operators.columns import concat, pick, with_columns
 from shelfrank.schemas import BY_DELIVERY
 from shelfrank.sources.tables import FolderTable
+from shelfrank.streaming.deliveries import CATCH_UP, Pace
 
 
 class NewestRows:
@@ -21,9 +22,16 @@ class NewestRows:
     rows, and only then folded in. With ``fold_at=0``, ``base`` is always the whole table.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, newest: Callable[[DataFrame], DataFrame], fold_at: float):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        newest: Callable[[DataFrame], DataFrame],
+        fold_at: float,
+        pace: Pace = CATCH_UP,
+    ):
         self.newest, self.fold_at = newest, fold_at
-        self.base = FolderTable(spark, f"{folder}/base", BY_DELIVERY)
+        self.base = pace.table(spark, f"{folder}/base", BY_DELIVERY)
         self.changes = FolderTable(spark, f"{folder}/changes", BY_DELIVERY)
 
     def create(self, schema: StructType) -> None:
@@ -41,11 +49,14 @@ class NewestRows:
         return concat([base.join(changed, "pn", "left_anti"), self.newest(contested)])
 
     def upsert(self, delivery: DataFrame, number: int) -> None:
-        """Take in a numbered delivery. Taking it in again changes nothing."""
+        """Take in a numbered delivery. Taking it in again changes nothing, and an empty one writes nothing."""
+        delivered = delivery.count()
+        if not delivered:
+            return
         base, changes = self._parts()
         numbered = {"delivery": literal(number)}
         size = base.count()
-        if size and changes.count() + delivery.count() < self.fold_at * size:
+        if size and changes.count() + delivered < self.fold_at * size:
             self.changes.replace_partitions(with_columns(self.newest(delivery), numbered))
         else:
             self.base.replace(with_columns(self.newest(concat([base, changes, delivery])), numbered))
