@@ -14,8 +14,8 @@ PACKING_CODES = ("/TR", "-CT", "#LF")
 
 
 def loose_key(key: str = "pn") -> str:
-    """A catalog number without packing code, punctuation and spaces, in upper case."""
-    noise = rf"(?i:{'|'.join(PACKING_CODES)}) *\z|[^A-Za-z0-9]"
+    """A catalog number in upper case, reduced to its letters, digits and decimal points, without packing code."""
+    noise = rf"(?i:{'|'.join(PACKING_CODES)}) *\z|[^\p{{L}}\p{{N}}.]|\.(?![0-9])"
     return f"upper(regexp_replace({key}, {literal(noise)}, ''))"
 
 
@@ -43,28 +43,45 @@ def whole_number(text: str) -> str:
 
 
 def json_document(text: str) -> str:
-    """JSON text parsed for the functions below; null unless it is valid as a whole and repeats no member.
-
-    Spark stops reading after the first complete value. Nesting the text inside brackets of our own
-    makes anything that trails it a syntax error.
-    """
-    return f"""try_parse_json(concat('[[[{{"text":', {text}, '}}]]]'))"""
+    """JSON text parsed once for the functions below; null if it is invalid, but also if it repeats a member."""
+    return f"try_parse_json({_sealed(text)})"
 
 
-def first_price(document: str) -> str:
+def first_price(text: str, document: str) -> str:
     """The unit price on the first step of a price ladder."""
-    return decimal_number(_member(document, "pricing[0].price", "string"))
+    return _number_at("pricing[0].price", text, document)
 
 
-def demand_index(document: str) -> str:
+def demand_index(text: str, document: str) -> str:
     """The index of the newest period in a demand history."""
-    return decimal_number(_member(document, "demand_totals[0].demand_index", "string"))
+    return _number_at("demand_totals[0].demand_index", text, document)
 
 
-def demand_periods(document: str) -> str:
+def demand_periods(text: str, document: str) -> str:
     """The number of periods in a demand history."""
-    return f"bigint(array_size({_member(document, 'demand_totals', 'array<variant>')}))"
+    parsed = f"try_variant_get({document}, '$[0].demand_totals', 'array<variant>')"
+    reread = f"from_json({text}, 'demand_totals array<string>').demand_totals"
+    return f"bigint({_if_valid(text, document, f'array_size({parsed})', f'array_size({reread})')})"
+
+
+def _number_at(path: str, text: str, document: str) -> str:
+    parsed, reread = f"try_variant_get({document}, '$[0].{path}', 'string')", f"get_json_object({text}, '$.{path}')"
+    return decimal_number(_if_valid(text, document, parsed, reread))
+
 
+def _sealed(text: str) -> str:
+    """An array of the text and its own hash.
 
-def _member(document: str, path: str, as_type: str) -> str:
-    return f"try_variant_get({document}, '$[0][0][0].text.{path}', '{as_type}')"
+    Spark stops reading after the first complete value, and a text could close any brackets put around it.
+    But it cannot contain its own hash, so that comes second only if the text is exactly one JSON value.
+    """
+    return f"""concat('[', {text}, ',"', xxhash64({text}), '"]')"""
+
+
+def _if_valid(text: str, document: str, parsed: str, reread: str) -> str:
+    """A value from the parsed document, or, for the rare text that repeats a member, from a tolerant reader."""
+    strict = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+    return f"""CASE string(xxhash64({text}))
+        WHEN try_variant_get({document}, '$[1]', 'string') THEN {parsed}
+        WHEN get(from_json({_sealed(text)}, 'array<string>', {strict}), 1) THEN {reread}
+    END"""

@@ -6,7 +6,7 @@ from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass
 
 from shelfrank.functions.conditions import AUTHORIZED, IMMEDIATE, UNAVAILABLE
-from shelfrank.functions.sql import known, literal, or_zero, quoted
+from shelfrank.functions.sql import fold, known, literal, or_zero, quoted
 
 # Lower bounds of the bands in daily reports and in run metrics. Below the last bound come
 # 'very_low', for positive scores, and a band for the rest.
@@ -66,7 +66,7 @@ def zero_unavailable(score: str, columns: Collection[str]) -> str:
 def boosted(score: str, boosts: Iterable[Boost]) -> str:
     """The score times the multiplier of each matching boost. A negative score gets more negative."""
     factors = [f"if({boost.condition}, {literal(float(boost.multiplier))}, 1D)" for boost in boosts]
-    return " * ".join([f"({score})", *factors])
+    return fold(score, "*", factors)
 
 
 def normalized(score: str, lowest: str, highest: str) -> str:

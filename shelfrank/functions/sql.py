@@ -6,6 +6,8 @@ import math
 from collections.abc import Iterable
 from datetime import date, datetime, timezone
 
+_LONGEST_CHAIN = 32
+
 
 def quoted(name: str) -> str:
     """A column name as an identifier, whatever characters it holds."""
@@ -46,6 +48,17 @@ def is_in(value: str, options: Iterable) -> str:
     return f"({' OR '.join(tests)})"
 
 
+def fold(start: str, operator: str, terms: Iterable[str]) -> str:
+    """``start operator term operator term ...`` from left to right, for any number of terms of one type.
+
+    A short chain is written out, as that runs fastest. A long one would nest too deeply for Spark to plan.
+    """
+    terms = list(terms)
+    if len(terms) <= _LONGEST_CHAIN:
+        return f" {operator} ".join([f"({start})", *terms])
+    return f"aggregate(array({', '.join(terms)}), {start}, (so_far, term) -> so_far {operator} term)"
+
+
 def over(by: Iterable[str], order: str = "") -> str:
     """A window clause; with an ``order`` its frame runs from the first row to the current one."""
     partition = listed(by)

@@ -15,6 +15,11 @@ def in_utc(moment: datetime) -> datetime:
     return moment.astimezone(timezone.utc) if moment.tzinfo else moment.replace(tzinfo=timezone.utc)
 
 
+def start_of(day: date) -> datetime:
+    """The first instant of a UTC day."""
+    return datetime.combine(day, time.min, timezone.utc)
+
+
 def utc_day(timestamp: str) -> str:
     """The UTC calendar day of a timestamp."""
     return f"date_from_unix_date(int(floor(unix_seconds({timestamp}) / {SECONDS_PER_DAY})))"
@@ -30,7 +35,7 @@ def from_day(timestamp: str, first: date) -> str:
 
     The bare column is compared with a constant, so the test reaches the file scan.
     """
-    return f"{timestamp} >= {literal(datetime.combine(first, time.min, timezone.utc))}"
+    return f"{timestamp} >= {literal(start_of(first))}"
 
 
 def within_hours(timestamp: str, now: datetime, hours: int) -> str:

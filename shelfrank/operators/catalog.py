@@ -12,8 +12,17 @@ from shelfrank.functions.conditions import DEMAND_VALID, KEY_PRESENT, LISTING_VA
 from shelfrank.functions.sql import literal
 from shelfrank.functions.times import from_day, on_days, through_day, utc_day
 from shelfrank.operators.columns import aggregate, concat, pick, with_columns
-from shelfrank.operators.demand import attach_every_demand, attach_newest_demand, fill_demand, newest_demand
+from shelfrank.operators.demand import (
+    DEMAND_FIGURES,
+    attach_every_demand,
+    attach_newest_demand,
+    demand_figures,
+    fill_demand,
+    newest_demand,
+)
+from shelfrank.operators.joins import join_lookup
 from shelfrank.operators.listings import newest_listing, with_leadtime_weeks
+from shelfrank.storage.scratch import stage
 
 # How far before today a change, a listing for a batch, a current listing and the market reach back.
 CHANGE_LOOKBACK = timedelta(days=1)
@@ -41,11 +50,12 @@ def catalog_rows(listings: DataFrame, demand: DataFrame) -> DataFrame:
 def changed_rows(listings: DataFrame, demand: DataFrame, since: date) -> DataFrame:
     """Scorer input for the listed components that have a listing or demand row dated ``since`` a day.
 
-    That is so exactly if the newest listing or the newest demand row is that recent, so the changed
-    keys need no scan or join of their own.
+    The changed keys come from two narrow scans of just those days. Both feeds are cut down to them before
+    anything is parsed or sorted, so the costly work follows the size of the change.
     """
-    rows = attach_newest_demand(with_leadtime_weeks(newest_listing(listings.where(KEY_PRESENT))), demand)
-    return rows.where(f"{from_day('ts', since)} OR {from_day('created_at', since)}")
+    changed = stage(pick(change_events(listings, demand).where(from_day("changed_at", since)), "pn").distinct())
+    listings, demand = (join_lookup(feed, changed, ["pn"], "left_semi") for feed in (listings, demand))
+    return attach_newest_demand(with_leadtime_weeks(newest_listing(listings)), demand)
 
 
 def change_events(listings: DataFrame, demand: DataFrame) -> DataFrame:
@@ -83,8 +93,8 @@ def daily_catalog_rows(listings: DataFrame, demand: DataFrame, first: date, last
     )
 
     written = demand.where(f"{KEY_PRESENT} AND {DEMAND_VALID} AND {through_day('created_at', last)}")
-    from_start = with_columns(written, {"_day": f"greatest({utc_day('created_at')}, {start})"})
-    spells = pick(newest_demand(from_start, ["pn", "_day"]), "demand_all_time", "_day", _last=until_next, _pn="pn")
+    from_start = with_columns(demand_figures(written), {"_day": f"greatest({utc_day('created_at')}, {start})"})
+    spells = pick(newest_demand(from_start, ["pn", "_day"]), *DEMAND_FIGURES, "_day", _last=until_next, _pn="pn")
 
     paired = offers.join(spells, F.expr("pn = _pn AND score_date BETWEEN _day AND _last"), "left")
     return fill_demand(paired).drop("_pn", "_day", "_last")

@@ -5,14 +5,12 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType
 
 from shelfrank.functions.sql import literal, quoted
 
-MOST_SETTINGS_ROWS = 10_000
-
 
 def named(formulas: Mapping[str, str]) -> list[str]:
     """Formulas as aliased expressions for ``selectExpr``."""
@@ -51,6 +49,16 @@ def numeric_columns(rows: DataFrame) -> list[str]:
     return [column.name for column in rows.schema if isinstance(column.dataType, (NumericType, BooleanType))]
 
 
+def derived(formula: str, name: str) -> Column:
+    """A column that stands in for one that the input lacked, marked so that :func:`is_derived` can tell."""
+    return F.expr(formula).alias(name, metadata={"derived": True})
+
+
+def is_derived(rows: DataFrame, name: str) -> bool:
+    """Whether a column was made up for lack of a given one, so that its order means nothing."""
+    return "derived" in rows.schema[name].metadata
+
+
 def small_table(spark: SparkSession, columns: Mapping[str, str], records: Sequence[Sequence]) -> DataFrame:
     """A few Python records as a table that is part of the query plan, so its size is known."""
     padded = records or [[None] * len(columns)]
@@ -59,14 +67,6 @@ def small_table(spark: SparkSession, columns: Mapping[str, str], records: Sequen
     return spark.sql(f"SELECT {', '.join(named(typed))} FROM VALUES {values} WHERE {literal(bool(records))}")
 
 
-def settings_rows(table: DataFrame, what: str) -> list[Row]:
-    """The rows of a hand-maintained settings table. One that is too long to be that is refused."""
-    rows = table.take(MOST_SETTINGS_ROWS + 1)
-    if len(rows) > MOST_SETTINGS_ROWS:
-        raise ValueError(f"the table of {what} has more than {MOST_SETTINGS_ROWS} rows")
-    return rows
-
-
 def shuffle_partitions(rows: DataFrame) -> int:
     """The number of tasks that the session spreads a shuffle over."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -11,7 +11,7 @@ from pyspark.sql.types import ArrayType
 from shelfrank.functions import parsing
 from shelfrank.functions.conditions import KEY_PRESENT
 from shelfrank.functions.sql import known
-from shelfrank.operators.columns import with_columns
+from shelfrank.operators.columns import is_derived, with_columns
 from shelfrank.operators.joins import join_all_matches
 from shelfrank.operators.ranking import first_per_key
 
@@ -29,7 +29,7 @@ def with_demand_index(demand: DataFrame) -> DataFrame:
         index, periods = known("get(_history, 0).demand_index"), "bigint(array_size(_history))"
     else:
         history = parsing.json_document("demand_totals")
-        index, periods = parsing.demand_index("_history"), parsing.demand_periods("_history")
+        index, periods = (read("demand_totals", "_history") for read in (parsing.demand_index, parsing.demand_periods))
     parsed = demand.selectExpr("*", f"{history} AS _history")
     return with_columns(parsed, {"demand_index": index, "demand_periods": periods}).drop("_history")
 
@@ -40,8 +40,12 @@ def demand_figures(demand: DataFrame) -> DataFrame:
 
 
 def newest_demand(demand: DataFrame, keys: Sequence[str] = ("pn",)) -> DataFrame:
-    """The most recent demand row of each key: latest ``created_at``, then highest ``demand_id``."""
-    return first_per_key(demand, keys, [F.desc("created_at"), F.desc("demand_id")])
+    """The most recent demand row of each key: latest ``created_at``, then highest ``demand_id``.
+
+    In a feed that came without ids, the greater demand wins a tie in time.
+    """
+    ties = ["demand_all_time"] if is_derived(demand, "demand_id") else []
+    return first_per_key(demand, keys, [F.desc(name) for name in ("created_at", *ties, "demand_id")])
 
 
 def fill_demand(rows: DataFrame, figures: Sequence[str] = DEMAND_FIGURES) -> DataFrame:

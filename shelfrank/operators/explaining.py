@@ -31,7 +31,7 @@ def explain(rows: DataFrame, settings: ScoringSettings = DEFAULT_SCORING) -> Dat
     }
     based = features.evaluate({**terms, "base_score": features.base_score(settings.weights)})
     matches = [f"if({boost.condition}, array({literal(boost.name)}), array())" for boost in features.boosts]
-    return with_columns(
+    explained = with_columns(
         based,
         {
             "zeroed": scores.is_unavailable(rows.columns),
@@ -39,7 +39,8 @@ def explain(rows: DataFrame, settings: ScoringSettings = DEFAULT_SCORING) -> Dat
             "boost_factor": scores.boosted("1D", features.boosts),
             "boosted_score": scores.boosted("base_score", features.boosts),
         },
-    ).drop(*features.generated)
+    )
+    return features.without_hidden(explained)
 
 
 def count_boosts(rows: DataFrame, settings: ScoringSettings = DEFAULT_SCORING) -> DataFrame:

@@ -10,13 +10,17 @@ from pyspark.sql import functions as F
 from shelfrank.functions import parsing
 from shelfrank.functions.conditions import AUTHORIZED, IN_STOCK, KEY_FILLED, LISTING_VERDICT, UNAVAILABLE
 from shelfrank.functions.sql import flag, known
-from shelfrank.operators.columns import pick, with_columns
+from shelfrank.operators.columns import is_derived, pick, with_columns
 from shelfrank.operators.ranking import first_per_key
 
+# In a feed that came without ids, the greatest of these values, in this order, wins a tie in time.
+TIE_BREAKERS = ("inventory", "moq", "leadtime", "source_type", "descr")
 
-def newest_first() -> list[Column]:
+
+def newest_first(listings: DataFrame) -> list[Column]:
     """The order of recency: latest ``ts``, nulls last, then highest ``listing_id``."""
-    return [F.desc("ts"), F.desc("listing_id")]
+    ties = [name for name in TIE_BREAKERS if name in listings.columns] if is_derived(listings, "listing_id") else []
+    return [F.desc(name) for name in ("ts", *ties, "listing_id")]
 
 
 def normalize_types(listings: DataFrame) -> DataFrame:
@@ -50,24 +54,20 @@ def drop_unavailable(rows: DataFrame) -> DataFrame:
 
 def newest_listing(listings: DataFrame, keys: Sequence[str] = ("pn",)) -> DataFrame:
     """The most recent listing of each key."""
-    return first_per_key(listings, keys, newest_first())
+    return first_per_key(listings, keys, newest_first(listings))
 
 
 def preferred_listing(listings: DataFrame, keys: Sequence[str] = ("pn_clean",)) -> DataFrame:
     """One listing per key: in stock if possible, then from an authorized source, then newest."""
     preferences = [F.expr(flag(condition)).desc() for condition in (IN_STOCK, AUTHORIZED)]
-    return first_per_key(listings, keys, [*preferences, *newest_first()])
+    return first_per_key(listings, keys, [*preferences, *newest_first(listings)])
 
 
 def current_prices(listings: DataFrame) -> DataFrame:
     """Each component's unit price, from the newest of its listings that states a readable one."""
-    priced = pick(
-        listings.where(f"{KEY_FILLED} AND pricing IS NOT NULL"),
-        "pn",
-        "listing_id",
-        "ts",
-        first_price=parsing.first_price(parsing.json_document("pricing")),
-    )
+    stated = listings.where(f"{KEY_FILLED} AND pricing IS NOT NULL")
+    parsed = with_columns(stated, {"_ladder": parsing.json_document("pricing")})
+    priced = pick(parsed, "pn", "listing_id", "ts", first_price=parsing.first_price("pricing", "_ladder"))
     # Unpriced rows are ranked last and dropped afterwards; a filter here would parse each ladder twice.
-    chosen = first_per_key(priced, ["pn"], [F.expr("first_price IS NULL"), *newest_first()])
+    chosen = first_per_key(priced, ["pn"], [F.expr("first_price IS NULL"), *newest_first(priced)])
     return chosen.where("first_price IS NOT NULL")

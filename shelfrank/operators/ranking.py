@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfrank.functions.sql import literal, over
-from shelfrank.operators.columns import aggregate, pick, shuffle_partitions, with_columns
+from shelfrank.operators.columns import aggregate, pick, with_columns
 from shelfrank.operators.joins import join_lookup, join_on
 from shelfrank.storage.scratch import stage
 
@@ -21,6 +21,8 @@ RANK_FROM_TOP = "_total - _through + 1"
 
 PERCENTILE_PARTS = 1024
 MOST_LEADERS_MERGED = 50_000
+CELLS_PER_STEP = 1024
+SPARE_CONTENDERS = 10_000
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
@@ -45,20 +47,49 @@ def top_per_key(rows: DataFrame, keys: Sequence[str], order: Order, count: int,
 def top_rows(rows: DataFrame, order: Order, count: int | None, position: str | None = None) -> DataFrame:
     """The first ``count`` rows in the given order, numbered from 1 if a ``position`` column is named.
 
-    Tasks keep their own leaders and one task merges those, so a scan gets no more tasks than it takes
-    to fill the cluster. A count too large for one task is cut from a distributed sort instead.
-    With ``count=None`` the rows are returned as they are.
+    Tasks keep their own leaders and one task merges those, so narrow a large scan with :func:`contenders`
+    first. A count too large for one task is cut from a distributed sort instead, and ``count=None``
+    gives all rows in order.
     """
-    if count is None:
-        return rows
+    if count is None and not position:
+        return rows.orderBy(*order)
     place = position or "_place"
-    if count > MOST_LEADERS_MERGED:
-        return with_position(rows, order, place).where(f"{place} <= {int(count)}").orderBy(place).drop("_place")
-    tasks = max(shuffle_partitions(rows), rows.sparkSession.sparkContext.defaultParallelism)
-    leaders = rows.coalesce(tasks).orderBy(*order).limit(count)
+    if count is None or count > MOST_LEADERS_MERGED:
+        wanted = "true" if count is None else f"{place} <= {int(count)}"
+        return with_position(rows, order, place).where(wanted).orderBy(place).drop("_place")
+    leaders = rows.orderBy(*order).limit(count)
     return leaders.withColumn(place, F.row_number().over(Window.orderBy(*order)).cast("long")) if position else leaders
 
 
+def contenders(rows: DataFrame, keys: Sequence[str], count: int | None) -> str:
+    """A condition that the ``count`` rows with the highest numeric ``keys``, nulls last, meet, and few others.
+
+    A narrow scan counts the rows in cells of the first key, which shows the cell where the count is reached.
+    Only if that cell is crowded is it cut up again, or, if its rows tie, by the next key.
+    """
+    ahead, undecided, keys, cell = "false", "true", list(keys), None
+    while keys and count:
+        key = f"({keys[0]})"
+        placed = pick(rows.where(undecided), cell=cell or f"rint(asinh({key}) * {CELLS_PER_STEP // 16})", key=key)
+        cells = aggregate(placed, ["cell"], {"size": "count(*)", "low": "min(key)", "high": "max(key)"}).collect()
+        for _, size, low, high in sorted(cells, key=lambda found: (found.low is not None, found.low), reverse=True):
+            if size >= count:
+                break
+            count -= size
+        else:
+            break
+        above = f"{key} IS NOT NULL" if low is None else f"{key} > {literal(high)}"
+        within = f"{key} IS NULL" if low is None else f"{key} BETWEEN {literal(low)} AND {literal(high)}"
+        ahead, undecided = f"{ahead} OR {undecided} AND {above}", f"{undecided} AND {within}"
+        if size <= count + SPARE_CONTENDERS:
+            break
+        if low == high:
+            keys, cell = keys[1:], None
+        else:
+            cell = f"rint(({key} - {literal(low)}) / {literal(float(high - low))} * {CELLS_PER_STEP})"
+    return f"({ahead} OR {undecided})"
+
+
 def best_first(rows: DataFrame, score: str = "priority_score") -> DataFrame:
     """Order by a score, highest first. Tied rows are spread over many tasks, in no stated order."""
     spread = rows.selectExpr("*", "spark_partition_id() AS _origin")

@@ -15,7 +15,7 @@ from pyspark.sql.types import IntegralType, NumericType, StringType, StructType
 
 from shelfrank.functions.scores import Boost
 from shelfrank.functions.sql import known, literal, quoted
-from shelfrank.operators.columns import pick, settings_rows
+from shelfrank.operators.columns import pick
 
 log = logging.getLogger(__name__)
 
@@ -29,7 +29,7 @@ _RULE = re.compile(
 def read_boosts(rules: DataFrame, schema: StructType) -> tuple[Boost, ...]:
     """The usable rules for a table with this schema, by name. Each other rule is reported and skipped."""
     boosts = []
-    entries = settings_rows(pick(rules, "rule_name", "rule_text", "multiplier"), "boost rules")
+    entries = pick(rules, "rule_name", "rule_text", "multiplier").collect()
     for name, text, multiplier in sorted(entries, key=lambda entry: entry[0]):
         try:
             if multiplier is None or math.isnan(multiplier):

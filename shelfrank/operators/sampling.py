@@ -1,4 +1,4 @@
-"""Samples of an exact size that depend only on the seed and the data, never on how it is partitioned.
+"""Samples of an exact size that depend only on the seed and the input, never on how many tasks read it.
 
 Each row gets a lottery ticket, the hash of its key and the seed, and the lowest tickets win. A first
 scan counts tickets by order of magnitude, which yields a cutoff that just over the wanted number of
@@ -11,12 +11,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
-from shelfrank.functions.sql import listed, literal, over
+from shelfrank.functions.sql import known, listed, literal, over, quoted
 from shelfrank.operators.columns import aggregate, pick
 from shelfrank.operators.copies import numbered_copies
 from shelfrank.operators.joins import attach_statistics, join_lookup, restrict_to_keys
-from shelfrank.operators.ranking import top_per_key, top_rows
+from shelfrank.operators.ranking import contenders, top_per_key, top_rows
 from shelfrank.settings import Sampling
 from shelfrank.storage.scratch import stage
 
@@ -48,9 +49,12 @@ def draw(rows: DataFrame, size: int, key: Sequence[str], seed: int, by: Sequence
 def draw_with_copies(rows: DataFrame, size: int, identity: str, seed: int) -> DataFrame:
     """Like :func:`draw`, where rows with the same ``identity`` are exact copies that each count.
 
-    Copies would all hash alike, so the lottery runs on numbered copies of the bare identities, and
-    the winners' rows are fetched afterwards.
+    Copies would all hash alike. Rows that come straight from Parquet files are told apart by their place
+    there, so the lottery is a filter on the scan. For other sources it runs on numbered copies of the bare
+    identities, and the winners' rows are fetched afterwards.
     """
+    if placed := _with_file_places(rows):
+        return pick(draw(placed, size, [identity, "_file", "_row"], seed), *rows.columns)
     if rows.count() <= size:
         return rows
     counts = stage(aggregate(rows, [identity], {"_copies": "count(*)"}))
@@ -59,6 +63,15 @@ def draw_with_copies(rows: DataFrame, size: int, identity: str, seed: int) -> Da
     return pick(join_lookup(winners, originals, [identity], "inner"), *rows.columns)
 
 
+def _with_file_places(rows: DataFrame) -> DataFrame | None:
+    """The rows with their ``_file`` and their ``_row`` in it; None unless they come straight from Parquet files."""
+    hidden = rows._jdf.queryExecution().analyzed().metadataOutput()
+    if not any("row_index" in hidden.apply(place).dataType().sql() for place in range(hidden.size())):
+        return None
+    place = rows.metadataColumn("_metadata")
+    return rows.select("*", place.file_name.alias("_file"), place.row_index.alias("_row"))
+
+
 def draw_balanced(rows: DataFrame, size: int, key: Sequence[str], seed: int, by: str = "category") -> DataFrame:
     """An equal quota of ``size``, at least one row, from each group. Unused quota is not passed on."""
     groups = pick(rows, by).distinct().count()
@@ -67,7 +80,10 @@ def draw_balanced(rows: DataFrame, size: int, key: Sequence[str], seed: int, by:
 
 def most_demanded(rows: DataFrame, size: int, key: Sequence[str], position: str | None = None) -> DataFrame:
     """The ``size`` rows with the highest demand, nulls last, ties by lowest ``key``."""
-    return top_rows(rows, [F.desc("demand_all_time"), *key], size, position)
+    # The complement of an integer reverses its order, and cannot overflow.
+    tie = [f"~{quoted(key[0])}"] if isinstance(rows.schema[key[0]].dataType, IntegralType) else []
+    leading = rows.where(contenders(rows, [known("demand_all_time"), *tie], size))
+    return top_rows(leading, [F.expr(known("demand_all_time")).desc(), *key], size, position)
 
 
 def sample(rows: DataFrame, sampling: Sampling, key: Sequence[str]) -> DataFrame:

@@ -25,6 +25,8 @@ from shelfrank.settings import DEFAULT_SCORING, ScoringSettings
 
 log = logging.getLogger(__name__)
 
+_GIVEN = "_given_"
+
 
 @dataclass(frozen=True)
 class FeatureSet:
@@ -35,7 +37,8 @@ class FeatureSet:
         settings: What the features were built by.
         boosts: The boosts in force. Their conditions see scaled features and unscaled inputs.
         generated: The standard features that were added.
-        hidden: Those of them that the caller has not asked to see.
+        hidden: Those of them that the caller has not asked to see. A column of the caller's that is named
+            like one is put aside meanwhile.
         continuous: The columns that need scaling. Those that are the caller's own have a copy,
             so that they can be handed back unscaled.
         inputs: The caller's columns that the score and the scaled features depend on.
@@ -53,7 +56,9 @@ class FeatureSet:
     def build(cls, rows: DataFrame, settings: ScoringSettings, shown: Collection[str] = ()) -> FeatureSet:
         """Add the row features. Quartiles cost a pass, so only used or ``shown`` features will be scaled."""
         formulas = feature_formulas(rows.columns, settings)
-        featured = with_columns(fill_missing(rows) if settings.impute else rows, formulas)
+        hidden = [name for name in formulas if name not in shown]
+        namesakes = {f"{_GIVEN}{name}": quoted(name) for name in rows.columns if name.lower() in hidden}
+        featured = with_columns(fill_missing(rows) if settings.impute else rows, formulas | namesakes)
         boosts = settings.boosts
         if boosts is None:
             boosts = scores.standard_boosts(rows.columns, settings.raw_demand_boost)
@@ -70,7 +75,6 @@ class FeatureSet:
         inputs = _mentioned(rows.columns, [*conditions, *used])
 
         copies = {f"_raw_{name}": quoted(name) for name in continuous if name not in formulas}
-        hidden = [name for name in formulas if name not in shown]
         return cls(with_columns(featured, copies), settings, boosts, list(formulas), hidden, continuous, inputs)
 
     @property
@@ -87,7 +91,7 @@ class FeatureSet:
 
     def usable(self, features: Iterable[str]) -> list[str]:
         """Those of the names that are numeric columns here, with a warning about the others."""
-        numeric = set(numeric_columns(self.rows))
+        numeric = {name for name in numeric_columns(self.rows) if not name.startswith("_")}
         if unknown := [name for name in features if name not in numeric]:
             log.warning("weights that name no feature add nothing: %s", ", ".join(unknown))
         return [name for name in features if name in numeric]
@@ -107,6 +111,12 @@ class FeatureSet:
         based = self.evaluate({"base_score": self.base_score(self.settings.weights)})
         return with_columns(based, {"boosted_score": scores.boosted("base_score", self.boosts)})
 
+    def without_hidden(self, rows: DataFrame) -> DataFrame:
+        """Rows without the hidden features, and with the caller's own columns of those names back in place."""
+        given = {name.removeprefix(_GIVEN): name for name in rows.columns if name.startswith(_GIVEN)}
+        restored = with_columns(rows, {name: quoted(copy) for name, copy in given.items()})
+        return restored.drop(*given.values(), *(set(self.hidden) - {name.lower() for name in given}))
+
 
 def _mentioned(names: Iterable[str], formulas: Iterable[str]) -> list[str]:
     """The names that occur as a word in any of the formulas."""
@@ -151,13 +161,14 @@ def score(
     in the ``by`` columns. The caller's columns pass through, and the result is in no order.
 
     Args:
-        keep_features: Also return the standard features, scaled: all of them, or those named.
+        keep_features: Also return the standard features, scaled: all of them, or those named. Only
+            these take the place of a caller's columns with their names.
         percentile: Switch off to save a pass where ``score_percentile`` is not needed.
     """
     if isinstance(keep_features, bool):
         keep_features = feature_formulas(rows.columns, settings) if keep_features else ()
     features = FeatureSet.build(rows, settings, keep_features).scaled(by)
-    boosted = features.boosted().drop(*features.hidden)
+    boosted = features.without_hidden(features.boosted())
     final = {"priority_score": "boosted_score"}
     scored = normalize(boosted, final, by) if settings.normalize else with_columns(boosted, final)
     return with_percentile(scored, by, settings.normalize) if percentile else scored

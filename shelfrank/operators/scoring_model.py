@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Collection
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,6 +26,7 @@ class ScoringModel:
     quartiles: Quartiles
     lowest: float | None
     highest: float | None
+    ignored_weights: list[str] = field(default_factory=list)
 
     @classmethod
     def fit(
@@ -39,7 +40,7 @@ class ScoringModel:
         in_force = replace(settings, weights={name: settings.weights[name] for name in scaled.usable(settings.weights)})
         boosted = replace(scaled, settings=in_force).boosted()
         [(lowest, highest)] = boosted.selectExpr("min(boosted_score)", "max(boosted_score)").collect()
-        return cls(in_force, quartiles, lowest, highest)
+        return cls(in_force, quartiles, lowest, highest, sorted(settings.weights.keys() - in_force.weights.keys()))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> ScoringModel | None:
@@ -54,6 +55,13 @@ class ScoringModel:
         """Whether the model was fitted on at least one row."""
         return self.lowest is not None
 
+    def require(self, settings: ScoringSettings) -> None:
+        """Stop if a caller asks for settings, other than the defaults, that the model was not fitted with."""
+        weights = {name: settings.weights.get(name) for name in self.settings.weights}
+        added = settings.weights.keys() - weights.keys() - set(self.ignored_weights)
+        if settings != DEFAULT_SCORING and (added or replace(settings, weights=weights) != self.settings):
+            raise ValueError("the saved model was fitted with other scoring settings; fit a new one")
+
     def save(self, spark: SparkSession, folder: str) -> None:
         """Store the statistics together with the weights they belong to."""
         save_document(spark, folder, asdict(self))
@@ -66,7 +74,7 @@ class ScoringModel:
         features = FeatureSet.build(rows, self.settings, shown)
         if unfitted := [name for name in features.continuous if name not in self.quartiles]:
             raise ValueError(f"the model was fitted on a table without the features {unfitted}")
-        boosted = features.scaled(fitted=self.quartiles).boosted().drop(*features.hidden)
+        boosted = features.without_hidden(features.scaled(fitted=self.quartiles).boosted())
         mapped = normalized("boosted_score", f"double({literal(self.lowest)})", f"double({literal(self.highest)})")
         return with_columns(boosted, {"priority_score": mapped if self.settings.normalize else "boosted_score"})
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.functions import scores
 from shelfrank.functions.sql import known, listed, literal, quoted
-from shelfrank.operators.columns import aggregate, pick, settings_rows, unpivot, with_columns
+from shelfrank.operators.columns import aggregate, pick, unpivot, with_columns
 from shelfrank.operators.ranking import PERCENTILE, score_standings, top_rows
 from shelfrank.operators.scoring import FeatureSet, normalize
 from shelfrank.settings import DEFAULT_SCORING, STRATEGIES, ScoringSettings
@@ -29,7 +29,7 @@ Strategies = Mapping[str, Mapping[str, float]]
 def read_strategies(weight_sets: DataFrame) -> Strategies:
     """Weight sets from a table of ``strategy``, ``feature`` and ``weight``; a missing weight is 0."""
     strategies: dict[str, dict[str, float]] = {}
-    entries = settings_rows(pick(weight_sets, "strategy", "feature", "weight"), "weight sets")
+    entries = pick(weight_sets, "strategy", "feature", "weight").collect()
     for strategy, feature, weight in sorted(entries, key=lambda entry: entry[:2]):
         strategies.setdefault(strategy, {})[feature] = 0.0 if weight is None or math.isnan(weight) else weight
     return strategies
@@ -48,7 +48,7 @@ def side_by_side(
     based = features.evaluate({score_column(name): features.base_score(w) for name, w in strategies.items()})
     columns = [score_column(name) for name in strategies]
     boosted = with_columns(based, {name: scores.boosted(quoted(name), features.boosts) for name in columns})
-    return normalize(boosted.drop(*features.generated), {name: name for name in columns})
+    return normalize(features.without_hidden(boosted), {name: name for name in columns})
 
 
 def sweep(rows: DataFrame, strategies: Strategies, settings: ScoringSettings = DEFAULT_SCORING) -> DataFrame:
@@ -73,7 +73,7 @@ def sweep(rows: DataFrame, strategies: Strategies, settings: ScoringSettings = D
     base = scores.zero_unavailable(" + ".join(["0D", *terms]), rows.columns)
     based = replace(features, rows=unrolled).evaluate({"base_score": base})
     boosted = with_columns(based, {"boosted_score": scores.boosted("base_score", features.boosts)})
-    narrow = boosted.drop(*holders.values(), *features.generated)
+    narrow = features.without_hidden(boosted.drop(*holders.values()))
     return normalize(narrow, {"priority_score": "boosted_score"}, ["strategy"])
 
 
