@@ -1,4 +1,4 @@
-"""The command line: list the jobs, run one of them, or start the scheduled run."""
+"""The command line: list the jobs, run one of them, export scores, or start the scheduled run."""
 
 from __future__ import annotations
 
@@ -9,18 +9,20 @@ import logging
 import sys
 from collections.abc import Mapping, Sequence
 from dataclasses import is_dataclass
-from datetime import date, datetime, timezone
+from datetime import date, datetime
 from pathlib import Path
 from typing import Any
 
 from pyspark.sql import SparkSession
 
-from shelfrank.functions.times import in_utc
+from shelfrank import clock
+from shelfrank.functions.times import in_utc, start_of
 from shelfrank.jobs import JOBS, MODULES, Job, jobs_of
+from shelfrank.plans.exports import export_scores
 from shelfrank.plans.nightly import nightly_run
 from shelfrank.schemas import OUTPUT_TABLES
 from shelfrank.session import start_session
-from shelfrank.settings import DEFAULT_RUN, DEFAULT_TODAY, RunSettings
+from shelfrank.settings import DEFAULT_RUN, RunSettings
 from shelfrank.sources.inputs import Sources, output_table
 
 
@@ -34,7 +36,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("shelfrank").setLevel(logging.INFO)
     try:
         settings = RunSettings.from_toml(options.settings.read_text()) if options.settings else DEFAULT_RUN
-        command = _nightly if options.command == "nightly" else _run
+        command = {"nightly": _nightly, "export": _export, "run": _run}[options.command]
         command(start_session(options.master), options, settings)
     except (ValueError, OSError) as error:
         print(f"shelfrank: {error}", file=sys.stderr)
@@ -49,7 +51,7 @@ def _parser() -> argparse.ArgumentParser:
     shared.add_argument(
         "--run-time",
         type=lambda text: in_utc(datetime.fromisoformat(text)),
-        default=datetime.now(timezone.utc).replace(microsecond=0),
+        default=clock.now(),
         help="ISO time of the run, UTC unless stated; repeat it to restart a run (default: now)",
     )
 
@@ -62,6 +64,10 @@ def _parser() -> argparse.ArgumentParser:
     nightly.add_argument("--demand", required=True, help="path or table name")
     nightly.add_argument("--output", required=True, help="folder or catalog database of the output tables")
 
+    export = commands.add_parser("export", parents=[shared], help="score a table of your own into CSV files")
+    export.add_argument("--components", required=True, help="path or table name")
+    export.add_argument("--output", required=True, help="folder whose earlier export is replaced")
+
     run = commands.add_parser("run", parents=[shared], help="run any job")
     run.add_argument("job", choices=JOBS, metavar="JOB")
     inputs = run.add_mutually_exclusive_group(required=True)
@@ -85,6 +91,11 @@ def _nightly(spark: SparkSession, options: argparse.Namespace, settings: RunSett
     summary.orderBy("score_rank", "pn").show(10, truncate=False)
 
 
+def _export(spark: SparkSession, options: argparse.Namespace, settings: RunSettings) -> None:
+    target = None if settings.dry_run else options.output
+    export_scores(spark, {"components": options.components}, settings=settings.scoring, target=target)
+
+
 def _run(spark: SparkSession, options: argparse.Namespace, settings: RunSettings) -> None:
     job = JOBS[options.job]
     sources: Sources = options.data or _pairs(options.source)
@@ -100,22 +111,24 @@ def _run(spark: SparkSession, options: argparse.Namespace, settings: RunSettings
 def job_keywords(job: Job, given: Mapping[str, str], run_time: datetime, settings: RunSettings) -> dict[str, Any]:
     """A job's keywords: those ``given`` as text, and for the others the run's time and settings.
 
-    A default date moves with the run time, so a range that ends today by default still does. In a dry
-    run, jobs that know no such thing lose their ``target`` and rehearse in the scratch folder.
+    A job that cannot follow stated scoring settings is refused. In a dry run, jobs that know no such thing
+    lose their ``target`` and rehearse in the scratch folder.
     """
     defaults = inspect.getfullargspec(job).kwonlydefaults or {}
     if unknown := sorted(set(given) - set(defaults)):
         raise ValueError(f"{job.__name__} has no keyword {unknown[0]}; it takes {sorted(defaults)}")
-    from_run = {type(value): value for value in (run_time, settings, settings.alerts)}
+    from_run = {type(value): value for value in (settings, settings.alerts)}
     if settings.scoring != DEFAULT_RUN.scoring:
+        if "settings" not in defaults:
+            raise ValueError(f"{job.__name__} cannot use the scoring settings; leave them out")
         from_run[type(settings.scoring)] = settings.scoring
+    today = run_time.date()
+    times = {"run_time": run_time, "now": run_time, "cutoff": start_of(today), "today": today, "last": today}
 
     def value(name: str, default: Any) -> Any:
         if name in given:
-            return _parsed(given[name], default)
-        if type(default) is date:
-            return run_time.date() + (default - DEFAULT_TODAY)
-        return from_run.get(type(default), getattr(settings, name, default))
+            return _parsed(given[name], (times | {"first": today}).get(name, default))
+        return times.get(name) or from_run.get(type(default), getattr(settings, name, default))
 
     keywords = {name: value(name, default) for name, default in defaults.items()}
     if settings.dry_run and "dry_run" not in keywords:

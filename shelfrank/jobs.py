@@ -15,10 +15,12 @@ from shelfrank.plans import (
     exports,
     extracts,
     features,
+    followups,
     history,
     models,
     monitoring,
     nightly,
+    presets,
     publishing,
     scoring,
     steps,
@@ -43,11 +45,13 @@ MODULES = (
     history,
     monitoring,
     supply,
+    followups,
     models,
     estimates,
     listing_streams,
     monitoring_streams,
     steps,
+    presets,
 )
 
 

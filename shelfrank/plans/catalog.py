@@ -8,23 +8,27 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfrank import clock
 from shelfrank.functions.sql import is_in, literal, quoted
 from shelfrank.operators.catalog import BATCH_LOOKBACK, catalog_rows, daily_catalog_rows
 from shelfrank.operators.columns import aggregate, concat, pick, with_columns
 from shelfrank.operators.joins import join_lookup, join_on
 from shelfrank.operators.ranking import best_first
-from shelfrank.operators.scoring import score, with_rank
+from shelfrank.operators.scoring import FeatureSet, score, with_rank
 from shelfrank.plans.feeds import FEEDS, read_components, read_feeds
-from shelfrank.schemas import SCORE_COLUMNS, SCORE_DRIVING_COLUMNS, SCORER_INPUT, Layout
-from shelfrank.settings import DEFAULT_SCORING, DEFAULT_TODAY, ScoringSettings
+from shelfrank.schemas import SCORE_COLUMNS, SCORER_INPUT, Layout
+from shelfrank.settings import DEFAULT_SCORING, ScoringSettings
 from shelfrank.sources.inputs import Sources, output_table
 from shelfrank.sources.tables import Table
+from shelfrank.storage.documents import load_document, save_document
 from shelfrank.storage.scratch import stage, staging_scope
 
+BACKFILL_DAYS = 30
 BY_SCORE_DATE = Layout(partition="score_date")
 BY_WAVE = Layout(partition="wave", shuffle=False)
 
 _BACKFILL_COLUMNS = ("score_date", "pn", "listing_id", "demand_all_time", "base_score", "priority_score")
+_FINISHED_DAYS = "_finished_days"
 
 
 def staged_catalog(
@@ -34,9 +38,7 @@ def staged_catalog(
     return stage(pick(catalog_rows(*read_feeds(spark, sources)), *columns))
 
 
-def catalog_scores(
-    spark: SparkSession, sources: Sources, *, settings: ScoringSettings = DEFAULT_SCORING
-) -> DataFrame:
+def catalog_scores(spark: SparkSession, sources: Sources, *, settings: ScoringSettings = DEFAULT_SCORING) -> DataFrame:
     """The main job: one scored row per component, from its newest valid listing and demand, best first."""
     return best_first(score(staged_catalog(spark, sources), settings))
 
@@ -92,31 +94,43 @@ def daily_backfill(
     spark: SparkSession,
     sources: Sources,
     *,
-    first: date = DEFAULT_TODAY - timedelta(days=29),
-    last: date = DEFAULT_TODAY,
+    first: date | None = None,
+    last: date | None = None,
+    settings: ScoringSettings = DEFAULT_SCORING,
     days_per_write: int = 31,
     target: str | None = None,
 ) -> DataFrame:
     """Daily scores and ranks for a range of past days, each from the data dated up to that day.
 
-    Up to ``days_per_write`` days are computed together from one scan of the feeds. Days that the
-    target already holds are kept, so a stopped backfill picks up where it left off.
+    The range defaults to the 30 days that end today. Up to ``days_per_write`` days are computed together
+    from one scan of the feeds, and then recorded with their row counts. A rerun keeps the days that hold
+    just the recorded number of rows and redoes all others, so a day that was cut off is never taken as final.
     """
+    last = last or clock.today()
+    first = first or last - timedelta(days=BACKFILL_DAYS - 1)
     table = output_table(spark, target, sources, FEEDS, BY_SCORE_DATE)
     in_range = f"score_date BETWEEN {literal(first)} AND {literal(last)}"
-    missing = [first + timedelta(days=offset) for offset in range((last - first).days + 1)]
+    missing, finished = [first + timedelta(days=offset) for offset in range((last - first).days + 1)], {}
     if not missing:
         raise ValueError(f"the range from {first} to {last} holds no day")
     if table.exists():
-        stored = {row.score_date for row in pick(table.read().where(in_range), "score_date").distinct().collect()}
-        missing = [day for day in missing if day not in stored]
+        finished = load_document(spark, f"{table.data_folder()}/{_FINISHED_DAYS}") or {}
+        intact = dict(_rows_per_day(table.read().where(in_range)).items() & finished.items())
+        missing = [day for day in missing if str(day) not in intact]
 
     by = ["score_date"]
     for start in range(0, len(missing), days_per_write):
         days = missing[start : start + days_per_write]
         rows = daily_catalog_rows(*read_feeds(spark, sources, since=days[0] - BATCH_LOOKBACK), days[0], days[-1])
-        wanted = pick(rows.where(is_in("score_date", days)), *by, "pn", "listing_id", *SCORE_DRIVING_COLUMNS)
+        needed = dict.fromkeys([*_BACKFILL_COLUMNS[:4], *FeatureSet.build(rows, settings).inputs])
         with staging_scope():
-            scored = pick(score(stage(wanted), by=by, percentile=False), *_BACKFILL_COLUMNS)
-            table.replace_partitions(with_rank(scored, by))
+            wanted = stage(pick(rows.where(is_in("score_date", days)), *needed))
+            scored = pick(score(wanted, settings, by=by, percentile=False), *_BACKFILL_COLUMNS)
+            table.replace_partitions(with_rank(scored, by, settings.normalize))
+            finished |= _rows_per_day(wanted)
+        save_document(spark, f"{table.data_folder()}/{_FINISHED_DAYS}", finished)
     return pick(table.read().where(in_range), *_BACKFILL_COLUMNS, "score_rank")
+
+
+def _rows_per_day(rows: DataFrame) -> dict[str, int]:
+    return {str(day): count for day, count in rows.groupBy("score_date").count().collect()}

@@ -6,6 +6,7 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfrank import clock
 from shelfrank.functions.conditions import ACCEPTED, KEY_PRESENT, LISTING_VALID
 from shelfrank.functions.times import from_day
 from shelfrank.operators.catalog import CHANGE_LOOKBACK, change_events, listing_rows, merge_changes
@@ -21,7 +22,6 @@ from shelfrank.operators.listings import (
 )
 from shelfrank.plans.feeds import read_demand, read_feeds, read_listings
 from shelfrank.schemas import LISTINGS, SCORER_INPUT
-from shelfrank.settings import DEFAULT_TODAY
 from shelfrank.sources.inputs import Sources, output_table
 
 _DEMAND_FIGURES = ("demand_id", "pn", "demand_all_time", "demand_index", "demand_periods")
@@ -65,9 +65,10 @@ def best_listing(spark: SparkSession, sources: Sources) -> DataFrame:
 
 
 def changed_parts(
-    spark: SparkSession, sources: Sources, *, today: date = DEFAULT_TODAY, days: int = CHANGE_LOOKBACK.days
+    spark: SparkSession, sources: Sources, *, today: date | None = None, days: int = CHANGE_LOOKBACK.days
 ) -> DataFrame:
     """Components with a listing or demand row dated within the last ``days``, and which of the two."""
+    today = today or clock.today()
     since = today - timedelta(days=days)
     events = change_events(*read_feeds(spark, sources, since))
     return merge_changes(events.where(from_day("changed_at", since)), ["pn"])

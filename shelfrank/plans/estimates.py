@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfrank import clock
 from shelfrank.functions.conditions import KEY_PRESENT
 from shelfrank.functions.sql import literal, quoted
 from shelfrank.functions.times import through_day, utc_day
@@ -20,7 +22,7 @@ from shelfrank.operators.validation import distinct_sketch, estimate_profile
 from shelfrank.plans.cleaning import join_demand
 from shelfrank.plans.feeds import read_components, read_listings
 from shelfrank.schemas import OFFER_COLUMNS, SCORE_DRIVING_COLUMNS
-from shelfrank.settings import DEFAULT_TODAY, ScoringSettings
+from shelfrank.settings import DEFAULT_SCORING, ScoringSettings
 from shelfrank.sources.inputs import Sources
 from shelfrank.storage.scratch import stage
 
@@ -38,18 +40,22 @@ def approx_scaler_statistics(spark: SparkSession, sources: Sources, *, error: fl
     return pick(stacked, "feature", "row_count", q1="q[0]", q2="q[1]", q3="q[2]", divisor=divisor("q[0]", "q[2]"))
 
 
-def approx_priority_scores(spark: SparkSession, sources: Sources, *, error: float = QUARTILE_ERROR) -> DataFrame:
+def approx_priority_scores(
+    spark: SparkSession, sources: Sources, *, error: float = QUARTILE_ERROR, settings: ScoringSettings = DEFAULT_SCORING
+) -> DataFrame:
     """Every valid listing scored with estimated quartiles; everything after the scaling is exact."""
     ids = ("listing_id", "demand_id", "pn")
     features = ("demand_score", "availability_score", "inv_leadtime_weeks", "inv_moq")
     rows = stage(pick(join_demand(spark, sources), *ids, *SCORE_DRIVING_COLUMNS))
-    scored = score(rows, ScoringSettings(quartile_error=error), keep_features=features, percentile=False)
+    scored = score(rows, replace(settings, quartile_error=error), keep_features=features, percentile=False)
     return pick(scored, *ids, *features, "base_score", "boosted_score", "priority_score")
 
 
-def approx_score_percentile(spark: SparkSession, sources: Sources) -> DataFrame:
+def approx_score_percentile(
+    spark: SparkSession, sources: Sources, *, settings: ScoringSettings = DEFAULT_SCORING
+) -> DataFrame:
     """Each row's unrounded score with a percentile that is within a quarter of a point, without a shuffle."""
-    scored = score(read_components(spark, sources), ScoringSettings(normalize=False), percentile=False)
+    scored = score(read_components(spark, sources), replace(settings, normalize=False), percentile=False)
     return with_estimated_percentile(pick(scored, "row_id", "boosted_score"), "boosted_score", "score_percentile")
 
 
@@ -64,14 +70,17 @@ def approx_active_parts(
     spark: SparkSession,
     sources: Sources,
     *,
-    first: date = DEFAULT_TODAY - timedelta(days=39),
-    last: date = DEFAULT_TODAY,
+    first: date | None = None,
+    last: date | None = None,
     lookbacks: Sequence[int] = LOOKBACKS,
 ) -> DataFrame:
     """Per day and look-back: the listings covered and an estimate of their different components.
 
     The listings are reduced to one sketch per day, and each look-back merges the sketches it spans.
+    The range defaults to the 40 days that end today.
     """
+    last = last or clock.today()
+    first = first or last - timedelta(days=39)
     recent = read_listings(spark, sources, ["pn", "ts"], since=first - timedelta(days=max(lookbacks)))
     listings = recent.where(f"{KEY_PRESENT} AND {through_day('ts', last)}")
     sketches = {"listed": "count(*)", "keys": distinct_sketch("pn")}

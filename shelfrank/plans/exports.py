@@ -3,48 +3,41 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfrank.operators.columns import aggregate, pick
+from shelfrank.functions.sql import literal
+from shelfrank.operators.columns import aggregate, pick, with_columns
+from shelfrank.operators.explaining import count_boosts
 from shelfrank.operators.ranking import best_first
-from shelfrank.operators.scoring_model import score_wide
+from shelfrank.operators.scoring import score
 from shelfrank.operators.strategies import Strategies, score_column, side_by_side, summarize
 from shelfrank.plans.cleaning import join_demand
 from shelfrank.plans.feeds import FEEDS
 from shelfrank.schemas import SCORE_COLUMNS, SCORE_DRIVING_COLUMNS
-from shelfrank.settings import STRATEGIES, ScoringSettings
-from shelfrank.sources.csv_files import EXPORT_COLUMNS, Exports, read_csv, write_csv
-from shelfrank.sources.inputs import Sources, output_folder
+from shelfrank.settings import DEFAULT_SCORING, STRATEGIES, ScoringSettings
+from shelfrank.sources.csv_files import ALL_FILES, EXPORT_COLUMNS, Exports, export_folder, read_csv, write_csv
+from shelfrank.sources.inputs import Sources, read_source
 from shelfrank.storage.scratch import stage
 
 log = logging.getLogger(__name__)
 
-# An example of a caller's weight set. Two of its names are no features, which the scorer warns of.
-EXPORT_WEIGHTS = {
-    "demand_score": 0.30,
-    "availability_score": 0.25,
-    "inv_price": 0.20,
-    "inv_leadtime": 0.15,
-    "is_authorized": 0.10,
-}
 
-
-def csv_source(spark: SparkSession, sources: Sources) -> DataFrame:
+def csv_source(spark: SparkSession, sources: Sources, *, pattern: str = ALL_FILES) -> DataFrame:
     """Exported CSV files with differing headers as one typed table; unreadable numbers become null.
 
-    The input ``export_lines`` is a folder of CSV files or a table of their raw lines.
+    The input ``export_lines`` is a folder of CSV files or a table of their raw lines. Every file that is not
+    hidden is read, whatever its name, unless a glob ``pattern`` excludes it; what is not read is logged.
     """
-    return pick(Exports.open(spark, sources).typed(), "file_name", *EXPORT_COLUMNS)
+    return pick(Exports.open(spark, sources, pattern).typed(), "file_name", *EXPORT_COLUMNS)
 
 
-def validate_batch(spark: SparkSession, sources: Sources) -> DataFrame:
+def validate_batch(spark: SparkSession, sources: Sources, *, pattern: str = ALL_FILES) -> DataFrame:
     """The verdict on each delivered file, which must have records and the key column.
 
     Each kind of issue is logged with its severity and message. ``Exports.verdicts`` has them per file.
     """
-    verdicts = stage(Exports.open(spark, sources).verdicts())
+    verdicts = stage(Exports.open(spark, sources, pattern).verdicts())
     issues = verdicts.selectExpr("file_name", "inline(issues)")
     extent = {"files": "count(*)", "example": "min(file_name)"}
     for kind in aggregate(issues, ["severity", "issue_type", "message"], extent).collect():
@@ -55,28 +48,54 @@ def validate_batch(spark: SparkSession, sources: Sources) -> DataFrame:
 
 
 def scores_csv_export(
-    spark: SparkSession, sources: Sources, *, weights: Mapping[str, float] = EXPORT_WEIGHTS, target: str | None = None
+    spark: SparkSession, sources: Sources, *, settings: ScoringSettings = DEFAULT_SCORING, target: str | None = None
 ) -> DataFrame:
-    """Score all valid listings with ``weights`` in place of the defaults and export them, best first.
+    """Score all valid listings and export them, best first, in place of any earlier export.
 
     The files hold inputs, features and scores; the result is read back from them.
     """
-    folder = output_folder(spark, target, sources, FEEDS)
-    scored = score_wide(join_demand(spark, sources), ScoringSettings(weights=weights))
+    folder = export_folder(spark, target, sources, FEEDS)
+    # The sort reads its input twice and the scorer more often, so the join is stored once for all of them.
+    scored = score(stage(join_demand(spark, sources)), settings, keep_features=True)
     write_csv(best_first(scored), folder)
     return pick(read_csv(spark, folder, scored.schema), "listing_id", "demand_id", "pn", "descr", *SCORE_COLUMNS)
 
 
+def export_scores(
+    spark: SparkSession, sources: Sources, *, settings: ScoringSettings = DEFAULT_SCORING, target: str | None = None
+) -> DataFrame:
+    """Score a caller's table, which needs no row ids, and export it, best first, in place of any earlier export.
+
+    The files hold the caller's columns beside the scores. The run's summary is logged, and added to every row
+    that is read back: ``total_rows``, ``avg_score`` and, for each boost, the ``<name>_rows`` that it applied to.
+    """
+    folder = export_folder(spark, target, sources, ["components"])
+    components = read_source(spark, sources, "components", needs=["pn"])
+    scored = score(components, settings)
+    write_csv(best_first(scored), folder)
+    total, mean = scored.selectExpr("count(*)", "avg(priority_score)").first()
+    matches = {f"{row.boost}_rows": row.matched_rows for row in count_boosts(components, settings).collect()}
+    summary = {"total_rows": total, "avg_score": mean, **matches}
+    log.info("exported to %s: %s", folder, ", ".join(f"{name} {value}" for name, value in summary.items()))
+    constants = {name: literal(value) for name, value in summary.items()} | {"avg_score": f"double({literal(mean)})"}
+    return with_columns(read_csv(spark, folder, scored.schema), constants)
+
+
 def csv_strategy_comparison(
-    spark: SparkSession, sources: Sources, *, strategies: Strategies = STRATEGIES, target: str | None = None
+    spark: SparkSession,
+    sources: Sources,
+    *,
+    strategies: Strategies = STRATEGIES,
+    pattern: str = ALL_FILES,
+    target: str | None = None,
 ) -> DataFrame:
     """Score the records of exported files under each strategy and write the comparison as CSV.
 
     Missing values are filled with defaults and files without the key column are skipped. The output
     is ordered by the first strategy, and each strategy's summary is logged.
     """
-    folder = output_folder(spark, target, sources, ["export_lines"])
-    records = Exports.open(spark, sources).typed(keyed_only=True)
+    folder = export_folder(spark, target, sources, ["export_lines"])
+    records = Exports.open(spark, sources, pattern).typed(keyed_only=True)
     inputs = stage(pick(records, "pn", *SCORE_DRIVING_COLUMNS, "demand_index", "datasheet"))
     columns = [score_column(name) for name in strategies]
     compared = pick(side_by_side(inputs, strategies, ScoringSettings(impute=True)), "pn", *columns)

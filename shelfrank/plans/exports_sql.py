@@ -51,7 +51,7 @@ VALIDATE_BATCH = f"""
 
 SCORES_CSV_EXPORT = f"""
     SELECT listing_id, demand_id, nullif(pn, '') AS pn, nullif(descr, '') AS descr, {sql.SCORES}
-    FROM {sql.scored(sql.LISTING_ROWS, sql.weighted((0.30, 0.25, 0, 0, 0.10)))}"""
+    FROM {sql.scored(sql.LISTING_ROWS)}"""
 
 _KEYED = f"SELECT file_name, line_no, {_TYPED} FROM {EXPORT_RECORDS} WHERE list_contains(names, 'pn')"
 

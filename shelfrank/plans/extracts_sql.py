@@ -19,7 +19,7 @@ SCORING_BATCH = f"""
             {sql.RUN_TIME} AS processed_at
         FROM (
             FROM {sql.LISTINGS}
-            WHERE pn IS NOT NULL AND {sql.since("ts", "2024-02-06")} AND category IS NOT NULL
+            WHERE pn IS NOT NULL AND {sql.since("ts", "2024-02-06")}
             {sql.first_per("pn", sql.NEWEST_LISTING)})
         LEFT JOIN {sql.DEMAND} USING (pn))
     WHERE inventory <> 0 OR leadtime_weeks <= 12

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +13,8 @@ from shelfrank.operators.catalog import CHANGE_LOOKBACK, LISTING_LOOKBACK, chang
 from shelfrank.operators.columns import pick
 from shelfrank.operators.listings import normalize_types
 from shelfrank.schemas import DEMAND, LISTINGS_BY_DAY, OFFER_COLUMNS
-from shelfrank.sources.inputs import Sources, read_source, scan
+from shelfrank.sources.inputs import Sources, adapt_feed, read_source, require_columns
+from shelfrank.storage.scratch import stage
 
 FEEDS = ("listings", "demand")
 
@@ -26,7 +27,7 @@ def read_listings(
     ``since`` keeps those seen on or after a UTC day. If the table is stored by day, as the ingest stream
     writes it, the folders of earlier days are not opened.
     """
-    listings = read_source(spark, sources, "listings", columns)
+    listings = _read_feed(spark, sources, "listings", "listing_id", columns)
     if since:
         listings = listings.where(from_day("ts", since))
         if LISTINGS_BY_DAY.partition in listings.columns:
@@ -36,7 +37,12 @@ def read_listings(
 
 def read_demand(spark: SparkSession, sources: Sources, feed: str = "demand") -> DataFrame:
     """Demand per component. Either form of the feed, JSON or array, will do."""
-    return scan(spark, sources, feed, DEMAND)
+    return pick(_read_feed(spark, sources, feed, "demand_id", DEMAND), *DEMAND)
+
+
+def _read_feed(spark: SparkSession, sources: Sources, name: str, identity: str, needs: Iterable[str]) -> DataFrame:
+    """A feed with the library's column names and with ids, or in its upstream shape without them."""
+    return require_columns(adapt_feed(read_source(spark, sources, name), identity), name, needs)
 
 
 def read_feeds(spark: SparkSession, sources: Sources, since: date | None = None) -> tuple[DataFrame, DataFrame]:
@@ -51,5 +57,8 @@ def read_changes(spark: SparkSession, sources: Sources, today: date) -> DataFram
 
 
 def read_components(spark: SparkSession, sources: Sources) -> DataFrame:
-    """A caller's own table of components, whose rows are numbered by ``row_id``."""
-    return read_source(spark, sources, "components", needs=["row_id", "pn"])
+    """A caller's own table of components. If it has no ``row_id``, a stored copy numbers the rows once and for all."""
+    components = read_source(spark, sources, "components", needs=["pn"])
+    if "row_id" in components.columns:
+        return components
+    return stage(components.selectExpr("monotonically_increasing_id() AS row_id", "*"))

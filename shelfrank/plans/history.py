@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-import logging
-import uuid
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfrank import clock
 from shelfrank.functions.scores import PRIORITY_BANDS, band
 from shelfrank.functions.sql import known, literal
 from shelfrank.functions.times import utc_day
@@ -26,11 +25,8 @@ from shelfrank.operators.history import (
 from shelfrank.operators.joins import align
 from shelfrank.operators.ranking import top_rows
 from shelfrank.schemas import SNAPSHOTS
-from shelfrank.settings import DEFAULT_RUN_TIME, DEFAULT_TODAY
 from shelfrank.sources.inputs import Sources, output_table, read_source, scan
-from shelfrank.sources.tables import FolderTable, Table, is_table_name
-
-log = logging.getLogger(__name__)
+from shelfrank.sources.tables import Table
 
 _SCORED = ("pn", "priority_score", "processed_at")
 
@@ -61,9 +57,10 @@ def align_score_tables(spark: SparkSession, sources: Sources) -> DataFrame:
 
 
 def score_history(
-    spark: SparkSession, sources: Sources, *, run_time: datetime = DEFAULT_RUN_TIME, target: str | None = None
+    spark: SparkSession, sources: Sources, *, run_time: datetime | None = None, target: str | None = None
 ) -> DataFrame:
     """Turn the stored runs into daily ranked snapshots, each of which replaces its day in the history."""
+    run_time = run_time or clock.now()
     table = _history_table(spark, sources, target)
     stored = scan(spark, sources, "stored_scores", [*_SCORED, "category"])
     table.replace_partitions(daily_snapshots(stored, run_time))
@@ -74,22 +71,18 @@ def snapshot_retention(
     spark: SparkSession,
     sources: Sources,
     *,
-    today: date = DEFAULT_TODAY,
+    today: date | None = None,
     daily: int = 30,
     monthly: int = 12,
     target: str | None = None,
 ) -> DataFrame:
     """Prune the history to the last ``daily`` days and the first snapshot of the last ``monthly`` months.
 
-    Expired days are dropped from the catalog, so no row is read or rewritten. ``target`` is therefore
-    the name of an external table; the scratch copy of a rehearsal gets a name too, which is logged.
+    Expired days are set aside whole, so no row is read or rewritten. ``target`` is a folder, such as the
+    one that the scheduled run fills, or an external catalog table.
     """
-    if target and not is_table_name(target):
-        raise ValueError(f"{target} is a folder; register it in the catalog and pass the table's name")
+    today = today or clock.today()
     table = _history_table(spark, sources, target)
-    if isinstance(table, FolderTable):
-        table = table.register(f"score_history_{uuid.uuid4().hex[:12]}")
-        log.info("the history is registered as %s", table.location)
     days = table.days()
     kept = days_to_keep(days, today, daily, monthly)
     table.drop_days([day for day in days if day not in kept])

@@ -8,6 +8,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfrank import clock
 from shelfrank.functions.sql import literal
 from shelfrank.learning.leadtimes import LeadtimeModel
 from shelfrank.learning.segments import Segmentation
@@ -19,7 +20,7 @@ from shelfrank.operators.scoring_model import ScoringModel
 from shelfrank.plans.catalog import staged_catalog
 from shelfrank.plans.feeds import FEEDS, read_changes, read_components
 from shelfrank.schemas import SCORE_DRIVING_COLUMNS, SCORER_INPUT
-from shelfrank.settings import DEFAULT_SCORING, DEFAULT_SEED, DEFAULT_TODAY, ScoringSettings
+from shelfrank.settings import DEFAULT_SCORING, DEFAULT_SEED, ScoringSettings
 from shelfrank.sources.inputs import Sources, output_folder, scan
 from shelfrank.storage.scratch import stage
 
@@ -33,7 +34,7 @@ def frozen_model_scores(
     spark: SparkSession,
     sources: Sources,
     *,
-    today: date = DEFAULT_TODAY,
+    today: date | None = None,
     settings: ScoringSettings = DEFAULT_SCORING,
     refit: bool = False,
     target: str | None = None,
@@ -43,9 +44,12 @@ def frozen_model_scores(
     The catalog is read only if ``target`` holds no model yet, or to ``refit``. An empty catalog gives
     no scale, and so no model and no rows.
     """
+    today = today or clock.today()
     folder = output_folder(spark, target, sources, FEEDS)
     model = None if refit else ScoringModel.load(spark, folder)
-    if model is None:
+    if model:
+        model.require(settings)
+    else:
         columns = SCORE_DRIVING_COLUMNS if settings == DEFAULT_SCORING else SCORER_INPUT
         model = ScoringModel.fit(staged_catalog(spark, sources, columns), settings)
         if model.has_scale:

@@ -6,6 +6,7 @@ from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfrank import clock
 from shelfrank.functions.conditions import AUTHORIZED, DEMANDED, IMMEDIATE, IN_STOCK, KEY_FILLED, KEY_PRESENT
 from shelfrank.functions.sql import known
 from shelfrank.functions.times import from_day, utc_day
@@ -13,6 +14,7 @@ from shelfrank.operators.catalog import CHANGE_LOOKBACK, MARKET_LOOKBACK
 from shelfrank.operators.columns import aggregate, concat, pick
 from shelfrank.operators.demand import newest_demand
 from shelfrank.operators.history import processed_within
+from shelfrank.operators.joins import restrict_to_keys
 from shelfrank.operators.metrics import (
     ALERT_COLUMNS,
     DAILY_FIGURES,
@@ -26,23 +28,17 @@ from shelfrank.operators.metrics import (
 from shelfrank.operators.validation import quality_reports
 from shelfrank.plans.feeds import read_components, read_demand, read_listings
 from shelfrank.schemas import QUALITY, RUNS
-from shelfrank.settings import (
-    DEFAULT_ALERTS,
-    DEFAULT_RUN,
-    DEFAULT_RUN_TIME,
-    DEFAULT_TODAY,
-    JOB_VERSION,
-    AlertThresholds,
-)
+from shelfrank.settings import DEFAULT_ALERTS, DEFAULT_RUN, JOB_VERSION, AlertThresholds
 from shelfrank.sources.inputs import Sources, output_table, read_source, scan
 from shelfrank.sources.tables import conform
 from shelfrank.storage.scratch import stage
 
 
 def score_analysis(
-    spark: SparkSession, sources: Sources, *, now: datetime = DEFAULT_RUN_TIME, hours: int = 168
+    spark: SparkSession, sources: Sources, *, now: datetime | None = None, hours: int = 168
 ) -> DataFrame:
     """Per day of the last week, newest first: score level, spread, bands and shares of good supply."""
+    now = now or clock.now()
 
     def rounded(figure: str) -> str:
         # The inner rounding removes summation noise, which could otherwise tip a half either way.
@@ -78,21 +74,22 @@ def run_metrics(
     config_version: str = DEFAULT_RUN.config_version,
     target: str | None = None,
 ) -> DataFrame:
-    """Write a metrics record for each stored run: counts, success rate, mean and score distribution."""
+    """Write a metrics record for each stored run: counts, success rate, mean and score distribution.
+
+    Earlier records of these runs are replaced, since a run may have grown; those of other runs stay.
+    """
     table = output_table(spark, target, sources, ["stored_scores"], RUNS)
     stored = scan(spark, sources, "stored_scores", ["processed_at", "priority_score"])
     runs = pick(stored.where("processed_at IS NOT NULL"), "priority_score", run_timestamp="processed_at")
     figures = stage(aggregate(runs, ["run_timestamp"], RUN_FIGURES))
     records = run_records(figures, duration_seconds, environment, config_version, job_version)
-    table.append_missing(conform(records, RUNS.columns), ["run_id"])
-    return table.read().selectExpr(
+    table.replace_rows(conform(records, RUNS.columns), ["run_id"])
+    return restrict_to_keys(table.read(), records, ["run_id"]).selectExpr(
         "run_timestamp", "total_processed", "total_scored", "success_rate", "avg_score", "score_distribution.*"
     )
 
 
-def metric_alerts(
-    spark: SparkSession, sources: Sources, *, thresholds: AlertThresholds = DEFAULT_ALERTS
-) -> DataFrame:
+def metric_alerts(spark: SparkSession, sources: Sources, *, thresholds: AlertThresholds = DEFAULT_ALERTS) -> DataFrame:
     """One alert for each run and metric below its threshold: speed, success rate or mean score."""
     return pick(breaches(read_source(spark, sources, "run_log").distinct(), thresholds), *ALERT_COLUMNS)
 
@@ -116,9 +113,10 @@ def run_health(spark: SparkSession, sources: Sources) -> DataFrame:
 
 
 def quality_report(
-    spark: SparkSession, sources: Sources, *, run_time: datetime = DEFAULT_RUN_TIME, target: str | None = None
+    spark: SparkSession, sources: Sources, *, run_time: datetime | None = None, target: str | None = None
 ) -> DataFrame:
     """Write a quality report for each batch, and return its coverage figures field by field."""
+    run_time = run_time or clock.now()
     table = output_table(spark, target, sources, ["components"], QUALITY)
     components = read_components(spark, sources)
     fields = [name for name in components.columns if name not in ("row_id", "batch_id")]
@@ -186,9 +184,10 @@ def stale_scores(spark: SparkSession, sources: Sources) -> DataFrame:
 
 
 def unmet_demand(
-    spark: SparkSession, sources: Sources, *, today: date = DEFAULT_TODAY, days: int = MARKET_LOOKBACK.days
+    spark: SparkSession, sources: Sources, *, today: date | None = None, days: int = MARKET_LOOKBACK.days
 ) -> DataFrame:
     """Demanded components that nobody has offered in stock for ``days``, including those never listed."""
+    today = today or clock.today()
     wanted = newest_demand(read_demand(spark, sources).where(KEY_FILLED)).where(DEMANDED)
     supply = {
         "listing_count": "count(DISTINCT listing_id)",

@@ -9,6 +9,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfrank import clock
 from shelfrank.functions.sql import literal
 from shelfrank.functions.times import in_utc
 from shelfrank.operators.columns import aggregate, concat, pick, with_columns
@@ -23,7 +24,7 @@ from shelfrank.plans.feeds import FEEDS
 from shelfrank.plans.publishing import score_records
 from shelfrank.schemas import OUTPUT_TABLES, QUALITY, RUNS, SCORER_INPUT
 from shelfrank.session import concurrently
-from shelfrank.settings import DEFAULT_RUN, DEFAULT_RUN_TIME, RunSettings
+from shelfrank.settings import DEFAULT_RUN, RunSettings
 from shelfrank.sources.inputs import Sources, output_table, read_source
 from shelfrank.sources.tables import CatalogTable, Table, conform, is_table_name
 from shelfrank.storage.scratch import scratch_path, stage
@@ -57,13 +58,14 @@ def define_views(scores: Table) -> None:
 
 
 def create_output_tables(
-    spark: SparkSession, sources: Sources, *, run_time: datetime = DEFAULT_RUN_TIME, target: str | None = None
+    spark: SparkSession, sources: Sources, *, run_time: datetime | None = None, target: str | None = None
 ) -> DataFrame:
     """Create the four output tables, stored by day, and load the existing records into them.
 
     A table that exists keeps its rows and receives only the records it lacks. Returns the number of
     rows per table and day.
     """
+    run_time = run_time or clock.now()
     tables = open_outputs(spark, target, sources, OUTPUT_TABLES)
 
     def load(name: str) -> DataFrame:
@@ -84,7 +86,7 @@ def nightly_run(
     spark: SparkSession,
     sources: Sources,
     *,
-    run_time: datetime = DEFAULT_RUN_TIME,
+    run_time: datetime | None = None,
     settings: RunSettings = DEFAULT_RUN,
     target: str | None = None,
 ) -> DataFrame:
@@ -95,6 +97,7 @@ def nightly_run(
     record, which is written last, tells that a run is complete. Returns each component's score and
     rank beside the run's figures, as read back from the four tables.
     """
+    run_time = run_time or clock.now()
     started, today = time.monotonic(), in_utc(run_time).date()
     tables = open_outputs(spark, target, sources, FEEDS)
 

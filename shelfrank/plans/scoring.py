@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.functions.scores import boosted, standard_boosts
-from shelfrank.functions.sql import flag, literal
+from shelfrank.functions.sql import flag, fold, literal
 from shelfrank.operators.columns import aggregate, concat, pick, with_columns
-from shelfrank.operators.explaining import TERM_NAMES, count_boosts, explain
+from shelfrank.operators.explaining import count_boosts, explain
 from shelfrank.operators.features import IMPUTED_VALUES
 from shelfrank.operators.joins import join_on
 from shelfrank.operators.ranking import best_first, top_per_key, with_position
@@ -45,9 +46,7 @@ COLUMN_SETS = {
 }
 
 
-def priority_scores(
-    spark: SparkSession, sources: Sources, *, settings: ScoringSettings = DEFAULT_SCORING
-) -> DataFrame:
+def priority_scores(spark: SparkSession, sources: Sources, *, settings: ScoringSettings = DEFAULT_SCORING) -> DataFrame:
     """Every row scored from 0 to 100 by demand, stock, lead time, order quantity and source, best first."""
     return best_first(pick(score(read_components(spark, sources), settings), "row_id", "pn", *SCORE_COLUMNS))
 
@@ -60,24 +59,24 @@ def custom_weights(
     return pick(scored, "row_id", "pn", *SCORE_COLUMNS)
 
 
-def price_aware_scores(
-    spark: SparkSession, sources: Sources, *, settings: ScoringSettings = PRICE_AWARE
-) -> DataFrame:
+def price_aware_scores(spark: SparkSession, sources: Sources, *, settings: ScoringSettings = PRICE_AWARE) -> DataFrame:
     """Scores that also reward a low price and a datasheet. An unknown price counts as the cheapest."""
     prices = ["inv_first_price"] if "first_price" in settings.inverse_columns else []
     scored = score(read_components(spark, sources), settings, keep_features=prices)
     return pick(scored, "row_id", "pn", *prices, *SCORE_COLUMNS)
 
 
-def unnormalized_scores(spark: SparkSession, sources: Sources) -> DataFrame:
+def unnormalized_scores(
+    spark: SparkSession, sources: Sources, *, settings: ScoringSettings = DEFAULT_SCORING
+) -> DataFrame:
     """Raw boosted scores, not mapped onto 0..100, with their exact percentiles."""
-    scored = score(read_components(spark, sources), ScoringSettings(normalize=False))
+    scored = score(read_components(spark, sources), replace(settings, normalize=False))
     return pick(scored, "row_id", "pn", *SCORE_COLUMNS)
 
 
-def imputed_scores(spark: SparkSession, sources: Sources) -> DataFrame:
+def imputed_scores(spark: SparkSession, sources: Sources, *, settings: ScoringSettings = DEFAULT_SCORING) -> DataFrame:
     """Scores after filling missing stock, lead time, order quantity and demand with defaults."""
-    scored = score(read_components(spark, sources), ScoringSettings(impute=True))
+    scored = score(read_components(spark, sources), replace(settings, impute=True))
     return pick(scored, "row_id", "pn", *IMPUTED_VALUES, *SCORE_COLUMNS)
 
 
@@ -104,20 +103,24 @@ def partial_schema_scores(
     return pick(with_percentile(scored, ["column_set"]), "column_set", "row_id", *SCORE_COLUMNS)
 
 
-def rule_boosts(spark: SparkSession, sources: Sources) -> DataFrame:
+def rule_boosts(spark: SparkSession, sources: Sources, *, settings: ScoringSettings = DEFAULT_SCORING) -> DataFrame:
     """Scores under a user's table of business rules, in place of the built-in boosts."""
     components = read_components(spark, sources)
     boosts = read_boosts(read_source(spark, sources, "boost_rules"), components.schema)
-    matched = " + ".join(["0L", *(flag(boost.condition) for boost in boosts)])
-    return score(components, ScoringSettings(boosts=boosts), percentile=False).selectExpr(
+    matched = fold("0L", "+", (flag(boost.condition) for boost in boosts))
+    return score(components, replace(settings, boosts=boosts), percentile=False).selectExpr(
         "row_id", "base_score", f"{matched} AS rules_matched", "boosted_score", "priority_score"
     )
 
 
-def score_explanations(spark: SparkSession, sources: Sources) -> DataFrame:
+def score_explanations(
+    spark: SparkSession, sources: Sources, *, settings: ScoringSettings = DEFAULT_SCORING
+) -> DataFrame:
     """What each feature contributed to each score, whether it was zeroed, and which boosts applied."""
-    explained = explain(read_components(spark, sources))
-    return pick(explained, "row_id", *TERM_NAMES.values(), "zeroed", "boosts", "boost_factor", "boosted_score")
+    components = read_components(spark, sources)
+    explained = explain(components, settings)
+    terms = [name for name in explained.columns if name.endswith("_term") and name not in components.columns]
+    return pick(explained, "row_id", *terms, "zeroed", "boosts", "boost_factor", "boosted_score")
 
 
 def boost_counts(spark: SparkSession, sources: Sources, *, settings: ScoringSettings = DEFAULT_SCORING) -> DataFrame:

@@ -12,24 +12,25 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfrank import clock
 from shelfrank.functions import conditions, features, scores
 from shelfrank.functions.sql import known, literal
 from shelfrank.operators import listings as cleaning
 from shelfrank.operators import scaling
 from shelfrank.operators.catalog import LISTING_LOOKBACK
-from shelfrank.operators.columns import concat, pick
+from shelfrank.operators.columns import concat, pick, with_columns
 from shelfrank.operators.features import IMPUTED_VALUES, add_row_features, fill_missing
 from shelfrank.operators.history import processed_within, stamp
 from shelfrank.operators.joins import restrict_to_keys
-from shelfrank.operators.ranking import top_rows
+from shelfrank.operators.ranking import contenders, top_rows
 from shelfrank.operators.sampling import SAMPLING_METHODS, draw, sample
 from shelfrank.operators.scoring import FeatureSet, normalize, score, with_percentile
 from shelfrank.plans.cleaning import changed_parts
 from shelfrank.plans.feeds import read_components, read_demand, read_feeds, read_listings
 from shelfrank.schemas import OFFER_COLUMNS, SCORE_COLUMNS, SCORES
-from shelfrank.settings import DEFAULT_RUN_TIME, DEFAULT_SCORING, DEFAULT_SEED, DEFAULT_TODAY, Sampling
-from shelfrank.sources.csv_files import Exports, read_csv, write_csv
-from shelfrank.sources.inputs import Sources, output_folder, output_table, read_source, scan
+from shelfrank.settings import DEFAULT_SCORING, DEFAULT_SEED, Sampling, ScoringSettings
+from shelfrank.sources.csv_files import Exports, export_folder, read_csv, write_csv
+from shelfrank.sources.inputs import Sources, output_table, read_source, scan
 
 _LISTING = ("listing_id", "pn", "ts", "inventory", "moq")
 _STORED = ("pn", "priority_score", "processed_at")
@@ -54,16 +55,18 @@ def valid_demand(spark: SparkSession, sources: Sources) -> DataFrame:
 
 
 def recent_days(
-    spark: SparkSession, sources: Sources, *, today: date = DEFAULT_TODAY, days: int = LISTING_LOOKBACK.days
+    spark: SparkSession, sources: Sources, *, today: date | None = None, days: int = LISTING_LOOKBACK.days
 ) -> DataFrame:
     """Listings seen on or after the UTC day that is ``days`` before today."""
+    today = today or clock.today()
     return read_listings(spark, sources, _LISTING, since=today - timedelta(days=days))
 
 
 def recent_interval(
-    spark: SparkSession, sources: Sources, *, now: datetime = DEFAULT_RUN_TIME, hours: int = 168
+    spark: SparkSession, sources: Sources, *, now: datetime | None = None, hours: int = 168
 ) -> DataFrame:
     """Stored scores of exactly the last ``hours``, so the oldest day is partial."""
+    now = now or clock.now()
     return pick(processed_within(read_source(spark, sources, "stored_scores"), now, hours), *_STORED)
 
 
@@ -78,9 +81,7 @@ def drop_unavailable(spark: SparkSession, sources: Sources) -> DataFrame:
     return pick(available, "row_id", "pn", "inventory", "leadtime_weeks")
 
 
-def batch_filter(
-    spark: SparkSession, sources: Sources, *, condition: str | Column = conditions.AUTHORIZED
-) -> DataFrame:
+def batch_filter(spark: SparkSession, sources: Sources, *, condition: str | Column = "true") -> DataFrame:
     """Each component's newest listing among those that meet a caller's condition."""
     matching = read_listings(spark, sources).where(conditions.KEY_PRESENT).where(condition)
     return pick(cleaning.newest_listing(matching), *_LISTING)
@@ -158,32 +159,37 @@ def robust_scale(
     return pick(scaling.robust_scale(read_components(spark, sources), columns, by), "row_id", *columns)
 
 
-def base_score(spark: SparkSession, sources: Sources) -> DataFrame:
+def base_score(spark: SparkSession, sources: Sources, *, settings: ScoringSettings = DEFAULT_SCORING) -> DataFrame:
     """Each component's score before any boost."""
-    return pick(_scaled_features(spark, sources).boosted(), "row_id", "base_score")
+    return pick(_scaled_features(spark, sources, settings).boosted(), "row_id", "base_score")
 
 
-def zero_unavailable(spark: SparkSession, sources: Sources) -> DataFrame:
+def zero_unavailable(
+    spark: SparkSession, sources: Sources, *, settings: ScoringSettings = DEFAULT_SCORING
+) -> DataFrame:
     """Each component's weighted sum beside its base score, which is 0 if it is unavailable."""
-    total = scores.weighted_sum(DEFAULT_SCORING.weights)
-    return pick(_scaled_features(spark, sources).boosted(), "row_id", "base_score", weighted_sum=total)
+    scaled = _scaled_features(spark, sources, settings)
+    total = scores.weighted_sum({name: settings.weights[name] for name in scaled.usable(settings.weights)})
+    return pick(scaled.boosted(), "row_id", "base_score", weighted_sum=total)
 
 
-def boosted_score(spark: SparkSession, sources: Sources) -> DataFrame:
+def boosted_score(spark: SparkSession, sources: Sources, *, settings: ScoringSettings = DEFAULT_SCORING) -> DataFrame:
     """Each component's score before and after the business boosts."""
-    return pick(_scaled_features(spark, sources).boosted(), "row_id", "base_score", "boosted_score")
+    return pick(_scaled_features(spark, sources, settings).boosted(), "row_id", "base_score", "boosted_score")
 
 
 def normalize_scores(spark: SparkSession, sources: Sources) -> DataFrame:
-    """The base scores of all stored runs on one common scale from 0 to 100."""
+    """The base scores of all stored runs on one common scale from 0 to 100; a missing score stays missing."""
     stored = scan(spark, sources, "stored_scores", ["pn", "processed_at", "base_score"])
-    return normalize(stored.where(f"{known('base_score')} IS NOT NULL"), {"normalized_score": "base_score"})
+    scaled = normalize(with_columns(stored, {"base_score": known("base_score")}), {"normalized_score": "base_score"})
+    return with_columns(scaled, {"normalized_score": "nvl2(base_score, normalized_score, NULL)"})
 
 
 def score_percentile(spark: SparkSession, sources: Sources) -> DataFrame:
-    """Each stored score's exact percentile within its run."""
-    scored = scan(spark, sources, "stored_scores", _STORED).where(f"{known('priority_score')} IS NOT NULL")
-    return with_percentile(scored, ["processed_at"], normalized=False)
+    """Each stored score's exact percentile within its run; a missing score has none."""
+    stored, missing = scan(spark, sources, "stored_scores", _STORED), f"{known('priority_score')} IS NULL"
+    ranked = with_percentile(stored.where(f"NOT {missing}"), ["processed_at"], normalized=False)
+    return concat([ranked, stored.where(missing)])
 
 
 def listed_demand(spark: SparkSession, sources: Sources) -> DataFrame:
@@ -198,8 +204,9 @@ def parts_with_demand(spark: SparkSession, sources: Sources) -> DataFrame:
     return restrict_to_keys(read_listings(spark, sources, _LISTING), demanded)
 
 
-def changed_listings(spark: SparkSession, sources: Sources, *, today: date = DEFAULT_TODAY) -> DataFrame:
+def changed_listings(spark: SparkSession, sources: Sources, *, today: date | None = None) -> DataFrame:
     """All listings, of any date, of the components that changed since yesterday."""
+    today = today or clock.today()
     changed = changed_parts(spark, sources, today=today)
     return restrict_to_keys(read_listings(spark, sources, _LISTING), changed)
 
@@ -212,19 +219,16 @@ def distinct_parts(spark: SparkSession, sources: Sources) -> DataFrame:
 def top_k(spark: SparkSession, sources: Sources, *, by: str = "inventory", count: int = 1000) -> DataFrame:
     """The ``count`` components with the highest value in one column, ties by lowest row number."""
     rows = pick(read_components(spark, sources), "row_id", "pn", by)
-    return top_rows(rows, [F.expr(known(by)).desc(), "row_id"], count)
+    leading = rows.where(contenders(rows, [known(by), "~row_id"], count))
+    return top_rows(leading, [F.expr(known(by)).desc(), "row_id"], count)
 
 
-def random_sample(
-    spark: SparkSession, sources: Sources, *, size: int = 1000, seed: int = DEFAULT_SEED
-) -> DataFrame:
+def random_sample(spark: SparkSession, sources: Sources, *, size: int = 1000, seed: int = DEFAULT_SEED) -> DataFrame:
     """Exactly ``size`` random components, or all if fewer."""
     return draw(read_components(spark, sources), size, ["row_id"], seed)
 
 
-def sampling_methods(
-    spark: SparkSession, sources: Sources, *, size: int = 1000, seed: int = DEFAULT_SEED
-) -> DataFrame:
+def sampling_methods(spark: SparkSession, sources: Sources, *, size: int = 1000, seed: int = DEFAULT_SEED) -> DataFrame:
     """The sample that each ``method`` would give a development run."""
     rows = pick(read_components(spark, sources), "row_id", "pn", "category", "demand_all_time")
     return concat(
@@ -233,26 +237,39 @@ def sampling_methods(
     )
 
 
-def concat_batches(spark: SparkSession, sources: Sources, *, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:
+def concat_batches(
+    spark: SparkSession,
+    sources: Sources,
+    *,
+    run_time: datetime | None = None,
+    settings: ScoringSettings = DEFAULT_SCORING,
+) -> DataFrame:
     """The stored batches followed by the newly scored ones; no repeat is removed."""
-    fresh = score(read_components(spark, sources), by=["batch_id"], percentile=False)
+    run_time = run_time or clock.now()
+    fresh = score(read_components(spark, sources), settings, by=["batch_id"], percentile=False)
     both = concat([read_source(spark, sources, "stored_scores"), stamp(fresh, run_time)])
     return pick(both, "pn", "batch_id", "priority_score", "processed_at")
 
 
 def save_scores(
-    spark: SparkSession, sources: Sources, *, run_time: datetime = DEFAULT_RUN_TIME, target: str | None = None
+    spark: SparkSession,
+    sources: Sources,
+    *,
+    run_time: datetime | None = None,
+    settings: ScoringSettings = DEFAULT_SCORING,
+    target: str | None = None,
 ) -> DataFrame:
     """Score a caller's components and make them, stamped with time and version, a table's contents."""
+    run_time = run_time or clock.now()
     table = output_table(spark, target, sources, ["components"])
-    table.replace(stamp(score(read_components(spark, sources), keep_features=True), run_time))
+    table.replace(stamp(score(read_components(spark, sources), settings, keep_features=True), run_time))
     return pick(table.read(), "row_id", "pn", *SCORE_COLUMNS, "processed_at", "job_version")
 
 
 def csv_sink(spark: SparkSession, sources: Sources, *, target: str | None = None) -> DataFrame:
-    """Export the stored scores as CSV files with headers."""
+    """Export the stored scores as CSV files with headers, in place of any earlier export."""
     stored = read_source(spark, sources, "stored_scores")
-    folder = output_folder(spark, target, sources, ["stored_scores"])
+    folder = export_folder(spark, target, sources, ["stored_scores"])
     write_csv(stored, folder)
     return pick(read_csv(spark, folder, stored.schema), "pn", "descr", "priority_score", "processed_at")
 
@@ -264,5 +281,5 @@ def partitioned_tables(spark: SparkSession, sources: Sources, *, target: str | N
     return table.read()
 
 
-def _scaled_features(spark: SparkSession, sources: Sources) -> FeatureSet:
-    return FeatureSet.build(read_components(spark, sources), DEFAULT_SCORING).scaled()
+def _scaled_features(spark: SparkSession, sources: Sources, settings: ScoringSettings) -> FeatureSet:
+    return FeatureSet.build(read_components(spark, sources), settings).scaled()

@@ -22,9 +22,7 @@ DROP_UNAVAILABLE = """
     SELECT row_id, pn, inventory, leadtime_weeks FROM components
     WHERE inventory <> 0 OR leadtime_weeks <= 12"""
 
-BATCH_FILTER = f"""
-    {_LISTING} WHERE pn IS NOT NULL AND source_type = 'Authorized'
-    {sql.first_per("pn", sql.NEWEST_LISTING)}"""
+BATCH_FILTER = f"{_LISTING} WHERE pn IS NOT NULL {sql.first_per('pn', sql.NEWEST_LISTING)}"
 
 NORMALIZE_TYPES = f"""
     SELECT file_name, {exports.whole_field("inventory")} AS inventory, {exports.decimal_field("moq")} AS moq,
@@ -54,11 +52,13 @@ BOOSTED_SCORE = f"SELECT row_id, base_score, boosted_score FROM {_SCORED}"
 
 NORMALIZE_SCORES = f"""
     SELECT pn, processed_at, base_score, {sql.to_percent("base_score")} AS normalized_score
-    FROM stored_scores WHERE NOT isnan(base_score)"""
+    FROM stored_scores WHERE NOT isnan(base_score)
+    UNION ALL SELECT pn, processed_at, NULL, NULL FROM stored_scores WHERE isnan(base_score) IS NOT FALSE"""
 
 SCORE_PERCENTILE = f"""
     SELECT *, {sql.percentile("round(priority_score, 9)", "processed_at")} AS score_percentile
-    FROM ({_STORED} WHERE NOT isnan(priority_score))"""
+    FROM ({_STORED} WHERE NOT isnan(priority_score))
+    UNION ALL BY NAME {_STORED} WHERE isnan(priority_score) IS NOT FALSE"""
 
 LISTED_DEMAND = f"{_DEMAND} WHERE pn IN (SELECT pn FROM listings)"
 PARTS_WITH_DEMAND = f"{_LISTING} WHERE pn IN (SELECT pn FROM demand WHERE demand_all_time > 0)"

@@ -49,6 +49,6 @@ def strategy_agreement(
 def weight_sweep(spark: SparkSession, sources: Sources) -> DataFrame:
     """Every row's score under each weight set in the table of trial strategies."""
     strategies = read_strategies(read_source(spark, sources, "weight_sets"))
-    # The row number is no feature, so it goes by a name that a weight set has no reason to use.
+    # The row number is no feature, so it goes by a reserved name, which no weight can reach.
     components = read_components(spark, sources).withColumnRenamed("row_id", "_row")
     return sweep(components, strategies).selectExpr("strategy", "_row AS row_id", "base_score", "priority_score")

@@ -5,20 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfrank.functions.conditions import DEMANDED, IN_STOCK, KEY_FILLED, LISTING_VALID
+from shelfrank.functions.conditions import DEMAND_VALID, DEMANDED, IN_STOCK, KEY_FILLED, LISTING_VALID
 from shelfrank.functions.parsing import loose_key
 from shelfrank.functions.sql import over
 from shelfrank.functions.times import utc_day
-from shelfrank.operators.catalog import catalog_rows
+from shelfrank.operators.catalog import MARKET_LOOKBACK, catalog_rows
 from shelfrank.operators.columns import aggregate, pick
 from shelfrank.operators.demand import newest_demand
 from shelfrank.operators.families import families
 from shelfrank.operators.joins import join_lookup
 from shelfrank.operators.listings import preferred_listing
 from shelfrank.operators.ranking import first_per_key
-from shelfrank.operators.scoring import score
+from shelfrank.operators.scoring import FeatureSet, score
 from shelfrank.plans.feeds import read_feeds, read_listings
 from shelfrank.schemas import SCORE_COLUMNS, SCORE_DRIVING_COLUMNS
+from shelfrank.settings import DEFAULT_SCORING, ScoringSettings
 from shelfrank.sources.inputs import Sources
 from shelfrank.storage.scratch import stage
 
@@ -40,15 +41,20 @@ def near_miss_demand(spark: SparkSession, sources: Sources) -> DataFrame:
     return join_lookup(wanted, spellings, ["loose_pn"], "inner").drop("loose_pn")
 
 
-def stockout_spells(spark: SparkSession, sources: Sources) -> DataFrame:
+def stockout_spells(
+    spark: SparkSession, sources: Sources, *, longest_gap_days: int = MARKET_LOOKBACK.days
+) -> DataFrame:
     """Each stretch of days on which a component was listed but nobody had stock, and when it ended.
 
-    Days without a valid listing neither start nor end a spell.
+    Days without a valid listing neither start nor end a spell, but nothing is known across a gap of more
+    than ``longest_gap_days``: a spell stops there, without a ``restocked_date``.
     """
     dated = read_listings(spark, sources).where(f"{LISTING_VALID} AND ts IS NOT NULL")
     days = aggregate(pick(dated, "pn", "inventory", day=utc_day("ts")), ["pn", "day"], {"stocked": f"any({IN_STOCK})"})
-    # The days of a spell and the day that ends it have the same number of stocked days before them.
-    numbered = days.selectExpr("*", f"count_if(stocked) {over(['pn'], 'day')} - int(stocked) AS spell")
+    # A spell is a run of dry days with the stocked day that ends it. The next begins after that, or after a gap.
+    before = "OVER (PARTITION BY pn ORDER BY day)"
+    begins = f"lag(stocked) {before} OR datediff(day, lag(day) {before}) > {int(longest_gap_days)} AS begins"
+    numbered = days.selectExpr("*", begins).selectExpr("*", f"count_if(begins) {over(['pn'], 'day')} AS spell")
     figures = {
         "first_date": "min(day)",
         "last_date": "max(day) FILTER (WHERE NOT stocked)",
@@ -58,27 +64,37 @@ def stockout_spells(spark: SparkSession, sources: Sources) -> DataFrame:
     return aggregate(numbered, ["pn", "spell"], figures).where("days_seen > 0").drop("spell")
 
 
-def family_scores(spark: SparkSession, sources: Sources) -> DataFrame:
+def family_scores(spark: SparkSession, sources: Sources, *, settings: ScoringSettings = DEFAULT_SCORING) -> DataFrame:
     """One score per family of catalog numbers, from its pooled demand and its best current offer.
 
-    Demand that is split over packing variants then counts as the demand for one product.
+    Demand that is split over packing variants then counts as the demand for one product, also that of
+    variants without a valid listing.
     """
-    members, by = _catalog_by_family(spark, sources), ["family_pn"]
-    pooled = aggregate(members, by, {"members_scored": "count(*)", "demand_all_time": "sum(demand_all_time)"})
-    rows = stage(preferred_listing(members, by).drop("demand_all_time").join(pooled, by))
-    return pick(score(rows), "family_pn", "members_scored", "pn", "demand_all_time", *SCORE_COLUMNS)
-
-
-def substitute_parts(spark: SparkSession, sources: Sources) -> DataFrame:
+    listings, demand = read_feeds(spark, sources)
+    members, by = stage(pick(families(listings), "pn", "family_pn")), ["family_pn"]
+    requests = members.join(newest_demand(demand.where(f"{KEY_FILLED} AND {DEMAND_VALID}")), "pn", "left")
+    pooled = aggregate(requests, by, {"demand_all_time": "coalesce(sum(demand_all_time), 0L)"})
+    offers = _catalog_by_family(listings, demand, members, settings).drop("demand_all_time")
+    counted = aggregate(offers, by, {"members_scored": "count(*)"})
+    rows = stage(preferred_listing(offers, by).join(counted, by).join(pooled, by))
+    return pick(score(rows, settings), "family_pn", "members_scored", "pn", "demand_all_time", *SCORE_COLUMNS)
+
+
+def substitute_parts(
+    spark: SparkSession, sources: Sources, *, settings: ScoringSettings = DEFAULT_SCORING
+) -> DataFrame:
     """For each demanded component without stock, the best-scoring member of its family that has some."""
-    scored = score(_catalog_by_family(spark, sources), percentile=False)
+    listings, demand = read_feeds(spark, sources)
+    scored = score(_catalog_by_family(listings, demand, families(listings), settings), settings, percentile=False)
     best = first_per_key(scored.where(IN_STOCK), ["family_pn"], [F.desc("priority_score"), "pn"])
     shown = {"substitute_pn": "pn", "substitute_inventory": "inventory", "substitute_score": "priority_score"}
     wanted = pick(scored.where(f"{DEMANDED} AND NOT {IN_STOCK}"), "family_pn", "pn", "demand_all_time")
     return join_lookup(wanted, pick(best, "family_pn", **shown), ["family_pn"], "inner")
 
 
-def _catalog_by_family(spark: SparkSession, sources: Sources) -> DataFrame:
-    listings, demand = read_feeds(spark, sources)
-    rows = pick(catalog_rows(listings, demand), "pn", "ts", "listing_id", *SCORE_DRIVING_COLUMNS)
-    return stage(rows.join(pick(families(listings), "pn", "family_pn"), "pn"))
+def _catalog_by_family(
+    listings: DataFrame, demand: DataFrame, members: DataFrame, settings: ScoringSettings
+) -> DataFrame:
+    rows = catalog_rows(listings, demand)
+    needed = dict.fromkeys(["pn", "ts", "listing_id", *SCORE_DRIVING_COLUMNS, *FeatureSet.build(rows, settings).inputs])
+    return stage(pick(rows, *needed).join(pick(members, "pn", "family_pn"), "pn"))

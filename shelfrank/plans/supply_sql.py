@@ -3,7 +3,8 @@
 from shelfrank.plans import cleaning_sql
 from shelfrank.plans import common_sql as sql
 
-_LOOSE_KEY = "upper(regexp_replace(regexp_replace(pn, '(/TR|-CT|#LF) *$', '', 'i'), '[^A-Za-z0-9]', '', 'g'))"
+_UNPACKED = "regexp_replace(pn, '(/TR|-CT|#LF) *$', '', 'i')"
+_LOOSE_KEY = rf"upper(array_to_string(regexp_extract_all({_UNPACKED}, '\.[0-9]|[\p{{L}}\p{{N}}]'), ''))"
 
 NEAR_MISS_DEMAND = f"""
     SELECT pn, demand_all_time, listed_pn, listed_spellings
@@ -17,21 +18,28 @@ NEAR_MISS_DEMAND = f"""
 STOCKOUT_SPELLS = f"""
     WITH days AS (
         SELECT pn, {sql.day("ts")} AS seen, max(inventory) AS stock FROM listings
-        WHERE pn <> '' AND inventory >= 0 AND ts IS NOT NULL GROUP BY ALL)
+        WHERE pn <> '' AND inventory >= 0 AND ts IS NOT NULL GROUP BY ALL),
+    ends AS (
+        FROM days QUALIFY stock > 0 OR (lead(seen) OVER (PARTITION BY pn ORDER BY seen) - seen <= 30) IS NOT TRUE)
     SELECT dry.pn, min(dry.seen) AS first_date, max(dry.seen) AS last_date, count(*) AS days_seen,
-        restock.seen AS restocked_date
+        CASE WHEN ends.stock > 0 THEN ends.seen END AS restocked_date
     FROM (FROM days WHERE stock = 0) dry
-    ASOF LEFT JOIN (FROM days WHERE stock > 0) restock ON dry.pn = restock.pn AND dry.seen < restock.seen
-    GROUP BY ALL"""
+    ASOF JOIN ends ON dry.pn = ends.pn AND dry.seen <= ends.seen
+    GROUP BY dry.pn, ends.seen, ends.stock"""
 
 _MEMBERS = f"""(
     FROM ({sql.CATALOG_ROWS}) JOIN ({cleaning_sql.PART_FAMILIES}) USING (pn)
     JOIN (SELECT DISTINCT listing_id, ts FROM listings) USING (listing_id))"""
 
 _POOLED = f"""
-    SELECT * REPLACE ((sum(demand_all_time) OVER (PARTITION BY family_pn))::BIGINT AS demand_all_time),
+    SELECT * REPLACE (coalesce(family_demand, 0)::BIGINT AS demand_all_time),
         count(*) OVER (PARTITION BY family_pn) AS members_scored
-    FROM {_MEMBERS} {sql.first_per("family_pn", sql.PREFERRED_LISTING)}"""
+    FROM {_MEMBERS}
+    LEFT JOIN (
+        SELECT family_pn, sum(demand_all_time) AS family_demand
+        FROM ({cleaning_sql.PART_FAMILIES}) JOIN {sql.VALID_NEWEST_DEMAND} USING (pn) GROUP BY family_pn)
+    USING (family_pn)
+    {sql.first_per("family_pn", sql.PREFERRED_LISTING)}"""
 
 FAMILY_SCORES = f"SELECT family_pn, members_scored, pn, demand_all_time, {sql.SCORES} FROM {sql.scored(_POOLED)}"
 

@@ -5,17 +5,12 @@ from __future__ import annotations
 import tomllib
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
-from datetime import datetime, timezone
 from typing import Any
 
 from shelfrank.functions.scores import Boost
 
 JOB_VERSION = "1.0.0"
 
-# Jobs never read the clock, so that a rerun gives the same result. This instant stands in when a
-# caller passes none; the command line passes the real time.
-DEFAULT_RUN_TIME = datetime(2024, 2, 9, 23, 59, 59, tzinfo=timezone.utc)
-DEFAULT_TODAY = DEFAULT_RUN_TIME.date()
 DEFAULT_SEED = 42
 
 # The standard weight strategies: one weight for each of the five features, in this order.

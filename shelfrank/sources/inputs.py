@@ -8,12 +8,15 @@ from collections.abc import Iterable, Mapping
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfrank.functions.sql import quoted
+from shelfrank.functions.sql import known, quoted
+from shelfrank.operators.columns import derived, with_columns
 from shelfrank.schemas import DELIVERED_TABLES, PLAIN, Layout
 from shelfrank.sources.tables import Table, is_table_name, open_table
 from shelfrank.storage.files import StoragePath
 from shelfrank.storage.scratch import scratch_path
 
+UPSTREAM_NAMES = {"desc": "descr", "timestamp": "ts"}
+
 Sources = str | Mapping[str, str | DataFrame]
 """Where a job finds its inputs.
 
@@ -48,8 +51,12 @@ def read_source(spark: SparkSession, sources: Sources, name: str, needs: Iterabl
             if not re.search("NOT_FOUND|UNABLE_TO_INFER_SCHEMA", error.getCondition() or ""):
                 raise
             raise SourceError(f"source '{name}' is missing: nothing to read at {rows}") from error
-    missing = [column for column in needs if column not in rows.columns]
-    if missing:
+    return require_columns(rows, name, needs)
+
+
+def require_columns(rows: DataFrame, name: str, needs: Iterable[str]) -> DataFrame:
+    """The rows of the input called ``name``, once they are known to have these columns."""
+    if missing := [column for column in needs if column not in rows.columns]:
         raise SourceError(f"source '{name}' lacks the columns {missing}")
     return rows
 
@@ -64,12 +71,16 @@ def adapt_feed(rows: DataFrame, identity: str) -> DataFrame:
     """Fit a feed from elsewhere to the jobs: ``desc`` becomes ``descr`` and ``timestamp`` becomes ``ts``.
 
     If the ``identity`` column, which breaks ties and marks copies, is absent, a hash of the row fills it.
+    Ties in time are then settled by the rows' values. The batch jobs do all this by themselves.
     """
-    renamed = rows.withColumnsRenamed({"desc": "descr", "timestamp": "ts"})
+    names = {old: new for old, new in UPSTREAM_NAMES.items() if old in rows.columns and new not in rows.columns}
+    renamed = rows.withColumnsRenamed(names) if names else rows
     if identity in rows.columns:
         return renamed
+    if dict(rows.dtypes).get("moq") in ("double", "float"):
+        renamed = with_columns(renamed, {"moq": known("moq")})
     as_text = "to_json(struct(*), map('timeZone', 'UTC', 'timestampFormat', 'yyyy-MM-dd HH:mm:ss.SSSSSS'))"
-    return renamed.selectExpr(f"xxhash64({as_text}) AS {quoted(identity)}", "*")
+    return renamed.select(derived(f"xxhash64({as_text})", identity), "*")
 
 
 def refuse_sources(spark: SparkSession, target: str, sources: Sources, names: Iterable[str]) -> None:
