@@ -5,9 +5,10 @@ from functools import partial
 
 import pytest
 
-from shelfrank import start_session
+from shelfrank import clock, start_session
 from shelfrank.session import session_settings
 from tests import awkward_tables
+from tests.helpers import NOW
 
 
 @pytest.fixture(scope="session")
@@ -18,10 +19,13 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.driver.memory": "3g",
+        # Tiny jobs end before the optimising compiler could pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.buffer.pageSize": "1m",
         "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.ui.showConsoleProgress": "false",
     }
+    clock.pin(NOW)
     session = start_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session

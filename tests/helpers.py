@@ -3,6 +3,7 @@
 import importlib
 import itertools
 import math
+from collections import defaultdict
 from contextlib import contextmanager
 from datetime import datetime, timezone
 from pathlib import Path
@@ -10,11 +11,11 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from shelfrank.sources.tables import FolderTable
+from shelfrank.sources.tables import FolderTable, VersionedTable
 
 # Settings under which small tables get the shuffles that large ones would.
 LIKE_A_CLUSTER = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
@@ -24,6 +25,10 @@ def utc(text):
     return datetime.fromisoformat(text).replace(tzinfo=timezone.utc)
 
 
+# The instant that counts as now in the sample tables.
+NOW = utc("2024-02-09 23:59:59")
+
+
 def table(spark, schema, rows):
     """A DataFrame from tuples, or from dicts that may leave columns out."""
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
@@ -86,6 +91,20 @@ def executed_plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def written_plans():
+    """The plans of all that is staged or stored as Parquet in the block, in a list for each session."""
+    plans, write = defaultdict(list), DataFrameWriter.parquet
+
+    def recorded(writer, *arguments, **keywords):
+        plans[writer._spark].append(executed_plan(writer._df))
+        write(writer, *arguments, **keywords)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", recorded)
+        yield plans
+
+
 @contextmanager
 def stopping(after_writes):
     """Expect the job in the block to be cut off as soon as it has finished that many table writes."""
@@ -104,4 +123,5 @@ def stopping(after_writes):
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped for the test"):
         for name in ("replace", "replace_partitions", "append_missing"):
             patch.setattr(FolderTable, name, limited(getattr(FolderTable, name)))
+        patch.setattr(VersionedTable, "replace", limited(VersionedTable.replace))
         yield

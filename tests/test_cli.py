@@ -73,7 +73,9 @@ def test_scoring_settings_replace_those_of_a_job_only_if_they_are_stated():
 
 def test_default_dates_follow_the_run_time():
     keywords = job_keywords(JOBS["daily_backfill"], {}, utc("2025-06-30 04:00"), RunSettings())
-    assert (keywords["first"], keywords["last"]) == (date(2025, 6, 1), date(2025, 6, 30))
+    assert (keywords["first"], keywords["last"]) == (None, date(2025, 6, 30))
+    keywords = job_keywords(JOBS["daily_backfill"], {"first": "2025-06-20"}, utc("2025-06-30 04:00"), RunSettings())
+    assert keywords["first"] == date(2025, 6, 20)
 
 
 def test_a_dry_run_reaches_every_job_that_writes():

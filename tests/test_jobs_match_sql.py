@@ -5,8 +5,9 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from shelfrank.jobs import JOBS
+from shelfrank.plans import exports
 from shelfrank.plans.common_sql import CHANGED_ROWS
-from tests.helpers import assert_same_rows, column, executed_plan, run_sql, sql_of
+from tests.helpers import assert_same_rows, column, executed_plan, run_sql, sql_of, written_plans
 
 EXACT = [name for name, job in JOBS.items() if sql_of(job)]
 UNSCALABLE = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "GlobalLimit")
@@ -17,17 +18,17 @@ SETTINGS = {"awkward": {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql
 
 @pytest.fixture(scope="module")
 def outcomes(request, spark):
-    """The rows and plan of each selected case. Small jobs mostly wait, so several run at once."""
+    """The rows and all plans of each selected case. Small jobs mostly wait, so several run at once."""
 
     def run(name, folder, settings):
         session = spark.newSession()
         for setting, value in settings.items():
             session.conf.set(setting, value)
         result = JOBS[name](session, folder)
-        return result.toArrow(), executed_plan(result)
+        return result.toArrow(), "".join([executed_plan(result), *plans.pop(session, [])])
 
     selected = [item.callspec.params for item in request.session.items if "outcomes" in item.fixturenames]
-    with ThreadPoolExecutor(5) as pool:
+    with written_plans() as plans, ThreadPoolExecutor(5) as pool:
         yield {
             (name, tables): pool.submit(run, name, request.getfixturevalue(tables), SETTINGS.get(tables, {}))
             for name, tables in ((case["name"], case["tables"]) for case in selected)
@@ -79,6 +80,32 @@ def test_a_lookup_that_passed_the_size_check_stays_broadcast(spark, small, confi
     assert "SortMergeJoin" not in executed_plan(result)
 
 
+def test_an_increment_narrows_both_feeds_before_it_parses_or_sorts_them(spark, tiny):
+    lines = executed_plan(JOBS["incremental_batch"](spark, tiny)).splitlines()
+    scans = [number for number, line in enumerate(lines) if "FileScan" in line and "_id#" in line]
+    assert len(scans) == 2 and all("LeftSemi" in lines[number - 2] for number in scans)
+
+
+def test_a_listing_sample_stages_only_itself_and_never_groups_by_listing(spark, small):
+    session = spark.newSession()
+    with written_plans() as plans:
+        JOBS["load_sample"](session, small, size=100)
+    [staged] = plans[session]
+    assert "Exchange" not in staged
+
+
+def test_the_most_demanded_rows_are_found_by_a_filter_at_full_parallelism(spark, large):
+    plan = executed_plan(JOBS["top_demand_sample"](spark, large, size=100))
+    assert "Filter" in plan and "Coalesce" not in plan
+
+
+def test_an_export_joins_once(spark, tiny, monkeypatch):
+    plans, write = [], exports.write_csv
+    monkeypatch.setattr(exports, "write_csv", lambda rows, to: (plans.append(executed_plan(rows)), write(rows, to)))
+    exports.scores_csv_export(spark, tiny)
+    assert plans and "listings.parquet" not in plans[-1]
+
+
 def test_date_filters_and_column_lists_reach_the_scan(spark, tiny, configured):
     with configured({"spark.sql.maxMetadataStringLength": "1000"}):
         plan = executed_plan(JOBS["incremental_batch"](spark, tiny))

@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from shelfrank.operators import ranking
+from shelfrank.operators import joins, ranking
 from shelfrank.operators.columns import concat
 from shelfrank.operators.families import families
 from shelfrank.operators.joins import join_all_matches, join_lookup, join_on, without_keys_of
@@ -93,6 +93,19 @@ def test_a_very_long_top_list_comes_from_a_distributed_sort(spark, monkeypatch):
     assert "TakeOrdered" not in executed_plan(leaders)
 
 
+@pytest.mark.parametrize("value", ["id * id", "if(id % 3 = 0, 7, 1)", "1000000000000 + id", "if(id < 5, id, NULL)"])
+def test_contenders_hold_the_top_rows_and_few_others(spark, monkeypatch, value):
+    monkeypatch.setattr(ranking, "SPARE_CONTENDERS", 20)
+    rows = spark.range(30_000).selectExpr("id", f"{value} AS value")
+    found = set(column(rows.where(ranking.contenders(rows, ["value", "~id"], 50)), "id"))
+    assert set(column(rows.orderBy(F.desc("value"), "id").limit(50), "id")) <= found and len(found) <= 70
+
+
+def test_every_hot_key_is_found_however_many_there_are(spark, configured):
+    with configured({"spark.sql.shuffle.partitions": "400"}):
+        assert len(joins._hot_values(spark.range(3_000_000), "id % 150")) == 150
+
+
 def test_tied_scores_are_sorted_by_many_tasks(spark, configured):
     with configured(LIKE_A_CLUSTER):
         ordered = best_first(spark.range(0, 40_000, 1, 16).selectExpr("if(id % 4 = 0, id, 7) AS priority_score"))

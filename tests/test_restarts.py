@@ -12,9 +12,8 @@ from shelfrank.operators.validation import ValidationError
 from shelfrank.plans import catalog, history, monitoring, nightly, publishing
 from shelfrank.plans.cleaning import clean_listings
 from shelfrank.schemas import OUTPUT_TABLES, SCORE_COLUMNS, SCORER_INPUT
-from shelfrank.settings import DEFAULT_RUN_TIME
 from shelfrank.sources.tables import SchemaError
-from tests.helpers import assert_same_rows, column, executed_plan, run_sql, sql_of, stopping, utc
+from tests.helpers import NOW, assert_same_rows, column, executed_plan, run_sql, sql_of, stopping, utc
 
 # Each job, its keywords, and the number of writes after which it is stopped.
 STOPS = [
@@ -59,10 +58,24 @@ def test_a_batch_that_was_stored_in_part_is_completed(spark, awkward, tmp_path):
 
 
 def test_merging_the_same_changes_again_alters_no_score(spark, awkward, tmp_path):
-    once, twice = (publishing.incremental_upsert(spark, awkward, target=str(tmp_path)) for _ in range(2))
+    once, twice = (publishing.incremental_upsert(spark, awkward, target=str(tmp_path)).toArrow() for _ in range(2))
     assert_same_rows(twice.drop("change_kind"), once.drop("change_kind"))
 
 
+def test_small_merges_can_wait_beside_the_table(spark, tiny, tmp_path):
+    def merged(target, day, fold_at):
+        run_time, folder = utc(f"2024-02-{day} 23:00"), str(tmp_path / target)
+        return publishing.incremental_upsert(spark, tiny, run_time=run_time, fold_at=fold_at, target=folder)
+
+    for target in ("eager", "lazy"):
+        merged(target, "05", 0)
+    files = spark.read.parquet(str(tmp_path / "lazy")).inputFiles()
+    expected = merged("eager", "09", 0).drop("change_kind")
+    assert_same_rows(merged("lazy", "09", 1).drop("change_kind"), expected)
+    assert spark.read.parquet(str(tmp_path / "lazy")).inputFiles() == files
+    assert_same_rows(merged("lazy", "09", 0).drop("change_kind"), expected)
+
+
 def test_a_named_score_table_holds_inputs_features_scores_and_stamps(spark, tiny):
     name = f"t{uuid.uuid4().hex}"
     saved = publishing.full_score_save(spark, tiny, target=name)
@@ -100,11 +113,6 @@ def test_pruning_twice_equals_pruning_once_and_rewrites_nothing(spark, awkward):
     assert column(shorter, "kept_as", "snapshot_date") == {date(2024, 2, 9): "daily", date(2024, 2, 1): "monthly"}
 
 
-def test_pruning_needs_a_catalog_table(spark, awkward, tmp_path):
-    with pytest.raises(ValueError, match="register it"):
-        history.snapshot_retention(spark, awkward, target=str(tmp_path))
-
-
 def test_nightly_runs_build_up_four_catalog_tables_and_their_views(spark, tiny, caplog):
     database = f"d{uuid.uuid4().hex}"
     spark.sql(f"CREATE DATABASE {database}")
@@ -119,7 +127,7 @@ def test_nightly_runs_build_up_four_catalog_tables_and_their_views(spark, tiny,
     for name, layout in OUTPUT_TABLES.items():
         assert dict(spark.table(f"{database}.{name}").dtypes) == {**layout.columns, layout.partition: "date"}
     runs = spark.table(f"{database}.run_log")
-    assert column(runs, "environment", "run_timestamp") == {DEFAULT_RUN_TIME: "staging", next_night: "staging"}
+    assert column(runs, "environment", "run_timestamp") == {NOW: "staging", next_night: "staging"}
     assert all(sum(run.score_distribution) == run.total_processed for run in runs.collect())
     assert [len(entries) for entries in column(spark.table(f"{database}.quality_log"), "field_coverage")] == [12, 12]
     latest = spark.table(f"{database}.latest_scores")
@@ -149,7 +157,7 @@ def test_loading_defaults_the_creation_time_and_refuses_wrong_types(spark, tiny,
     sources = {name: f"{empty}/{name}.parquet" for name in OUTPUT_TABLES}
     snapshots = spark.read.parquet(f"{tiny}/score_snapshots.parquet").drop("created_at").limit(3)
     nightly.create_output_tables(spark, {**sources, "score_snapshots": snapshots}, target=str(tmp_path))
-    assert column(open_table(spark, f"{tmp_path}/score_snapshots").read(), "created_at") == [DEFAULT_RUN_TIME] * 3
+    assert column(open_table(spark, f"{tmp_path}/score_snapshots").read(), "created_at") == [NOW] * 3
     mistyped = snapshots.selectExpr("pn", "string(priority_score) AS priority_score")
     with pytest.raises(SchemaError, match="priority_score is string"):
         nightly.create_output_tables(spark, {**sources, "stored_scores": mistyped}, target=str(tmp_path))

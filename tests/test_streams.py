@@ -87,6 +87,16 @@ def test_the_published_catalog_is_current_after_each_delivery(spark, awkward, tm
         assert_same_rows(scores, expected)
 
 
+def test_a_delivery_of_listings_alone_rewrites_no_demand(spark, awkward, tmp_path):
+    inbox, target = Inbox(awkward, tmp_path, ["listings"]), tmp_path / "out"
+    files = []
+    for third in range(2):
+        inbox.receive(third)
+        stream_catalog_scores(spark, inbox.sources, target=str(target))
+        files.append(set((target / "requests").rglob("*.parquet")))
+    assert files[0] and files[0] == files[1]
+
+
 def test_small_deliveries_are_stored_beside_the_base_until_they_add_up(spark, tmp_path):
     schema = "pn string, listing_id long, ts timestamp"
     stored = NewestRows(spark, str(tmp_path), newest_listing, fold_at=0.25)

@@ -1,7 +1,7 @@
 """Stored tables keep their contents through failed, repeated and resumed writes."""
 
 import uuid
-from datetime import date
+from datetime import date, timedelta
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -13,7 +13,7 @@ from shelfrank.plans.cleaning import join_demand
 from shelfrank.plans.publishing import full_score_save
 from shelfrank.schemas import Layout
 from shelfrank.sources.inputs import SourceError
-from shelfrank.sources.tables import OWN_VERSIONS_KEPT, SchemaError
+from shelfrank.sources.tables import SchemaError, VersionedTable
 from shelfrank.storage.scratch import shared_folder, staging_scope
 from tests.helpers import assert_same_rows, column, executed_plan, table, utc
 
@@ -100,8 +100,8 @@ def test_a_table_made_by_plain_spark_can_be_extended_and_replaced(spark, tmp_pat
     stored = open_table(spark, path, BY_DAY)
     stored.replace_partitions(records(spark, ("c", 2)).selectExpr("*", "1 AS added"))
     assert column(stored.read(), "added", "pn") == {"a": None, "c": 1}
-    stored.read().write.partitionBy("day").parquet(f"{path}/version-00000001")
-    assert held(stored) == ["a", "c"], "a version that was never marked complete must not count"
+    stored.read().write.partitionBy("day").parquet(f"{path}/_incoming-1/contents=current")
+    assert held(stored) == ["a", "c"], "a replacement that was never swapped in must not count"
     stored.replace(records(spark, ("d", 3)))
     assert held(stored) == ["d"]
 
@@ -112,7 +112,8 @@ def test_dropping_days_deletes_no_file(spark, tmp_path):
     registered = folder.register(f"t{uuid.uuid4().hex}")
     assert set(registered.days()) == {date(2024, 1, 1), date(2024, 1, 2), None}
     registered.drop_days([date(2024, 1, 1), None])
-    assert (held(registered), held(folder)) == (["b"], ["a", "b", "undated"])
+    assert (held(registered), held(folder)) == (["b"], ["b"])
+    assert len(list(tmp_path.glob("*/_superseded-*/day=*/*.parquet"))) == 2
 
 
 def test_a_managed_table_is_set_aside_and_never_emptied(spark):
@@ -127,13 +128,14 @@ def test_a_managed_table_is_set_aside_and_never_emptied(spark):
     assert (held(stored), column(spark.read.parquet(files), "pn")) == (["ours"], ["theirs"])
 
 
-def test_a_writer_clears_only_its_own_superseded_versions(spark, tmp_path):
-    open_table(spark, str(tmp_path)).replace(records(spark, ("earlier run", 1)))
-    stored = open_table(spark, str(tmp_path))
-    for number in range(OWN_VERSIONS_KEPT + 2):
+@pytest.mark.parametrize(("keep_for", "kept"), [(None, 6), (timedelta(hours=1), 6), (timedelta(0), 2)])
+def test_a_writer_clears_only_its_own_versions_and_only_by_age(spark, tmp_path, keep_for, kept):
+    VersionedTable(spark, str(tmp_path)).replace(records(spark, ("earlier run", 1)))
+    stored = VersionedTable(spark, str(tmp_path), keep_for=keep_for)
+    for number in range(5):
         stored.replace(records(spark, (str(number), 1)))
     versions = sorted(tmp_path.glob("version-*"))
-    assert len(versions) == OWN_VERSIONS_KEPT + 1
+    assert len(versions) == kept and held(open_table(spark, str(tmp_path))) == ["4"]
     assert column(spark.read.parquet(str(versions[0])), "pn") == ["earlier run"]
 
 
