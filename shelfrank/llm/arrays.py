@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -74,15 +74,38 @@ def unite(roots: np.ndarray, first: np.ndarray, second: np.ndarray) -> None:
             roots[:] = roots[roots]
 
 
-def whole_groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+def as_binary(values: np.ndarray, bounds: np.ndarray) -> pa.BinaryArray:
+    """Each segment as its raw bytes, which Spark moves far faster than it moves an array."""
+    buffers = [None, pa.py_buffer((bounds * values.itemsize).astype(np.int32)), pa.py_buffer(values.view(np.uint8))]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
+
+
+def from_binary(items: pa.Array, dtype=np.uint8) -> tuple[np.ndarray, np.ndarray]:
+    """The contents of binary or text values in one array, and their bounds. A null is empty."""
+    items, width = items.cast(pa.large_binary()).fill_null(b""), np.dtype(dtype).itemsize
+    _, offsets, data = items.buffers()
+    bounds = np.frombuffer(offsets, np.int64, len(items) + 1, 8 * items.offset)
+    return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]].view(dtype), (bounds - bounds[0]) // width
+
+
+def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
     """Recut sorted batches so that none splits a group of equal keys; each comes with its groups' bounds."""
     held = None
     for batch in batches:
         held = batch if held is None else pa.concat_batches([held, batch])
-        changed = np.any([np.diff(held[key].to_numpy()) != 0 for key in keys], axis=0)
-        starts = np.flatnonzero(changed) + 1
+        starts = np.flatnonzero(np.diff(held[key].to_numpy())) + 1
         if len(starts):
             yield held[: starts[-1]], np.concatenate([[0], starts])
             held = held[starts[-1] :]
     if held is not None and len(held):
         yield held, np.array([0, len(held)])
+
+
+def groups_by_size(
+    batches: Iterable[pa.RecordBatch], key: str, column: str, limit: int
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Like :func:`whole_groups`, in batches with about ``limit`` bytes in a binary or text ``column``."""
+    for batch, bounds in whole_groups(batches, key):
+        for portion in portions(np.diff(from_binary(batch[column])[1][bounds]), limit):
+            own = bounds[portion.start : portion.stop + 1]
+            yield batch[own[0] : own[-1]], own - own[0]

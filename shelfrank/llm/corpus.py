@@ -29,12 +29,6 @@ def whole_texts(docs: DataFrame) -> DataFrame:
     return pick(docs, **DOCUMENT_NAME, text="string(text)")
 
 
-def line_texts(docs: DataFrame) -> DataFrame:
-    """The ``doc_id``, ``part`` and ``text`` of every line."""
-    lines = whole_texts(docs).selectExpr("doc_id", "part", "posexplode(split(text, '\n')) AS (line, text)")
-    return pick(lines, "doc_id", part=f"part + shiftleft(bigint(line), {LINE_BITS})", text="text")
-
-
 def free_name(docs: DataFrame, name: str) -> str:
     """A column name like ``name`` that the table does not use."""
     taken = {column.lower() for column in docs.columns}

@@ -111,7 +111,7 @@ def _starts(points: DataFrame, floors: dict[str, float], support: float) -> Data
         return min((concentrate(sample, *start) for start in starts), key=lambda fit: fit[0])
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, bounds in whole_groups(batches, ["group"]):
+        for batch, bounds in whole_groups(batches, "group"):
             matrix, heads = np.column_stack([batch[name].to_numpy() for name in floors]), batch.take(bounds[:-1])
             _, centers, scatters = zip(*(best_start(matrix[start:stop]) for start, stop in pairwise(bounds)))
             yield _estimates(heads["group"], np.array(centers), np.array(scatters)).append_column("size", heads["size"])

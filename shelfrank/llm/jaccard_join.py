@@ -9,7 +9,7 @@ boundary between the two is the size at which the estimated total cost is lowest
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -17,23 +17,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.llm.arrays import bounds_of, per_segment
-from shelfrank.llm.corpus import LAST_ID, extend, look_up, whole_texts
-from shelfrank.llm.similarity.candidates import SET_COLUMNS, prefix_postings
-from shelfrank.llm.similarity.join import (
-    NAME,
-    collapse_copies,
-    component_classes,
-    components,
-    similar_links,
-    with_copies,
-)
-from shelfrank.llm.similarity.sets import LEVELS_PER_DOUBLING, Similarity, level_of, rarity_levels, signatures
+from shelfrank.llm.arrays import as_binary, bounds_of, from_binary, mix, owners, per_segment, portions, runs
+from shelfrank.llm.corpus import LAST_ID, extend, look_up
+from shelfrank.llm.similarity.candidates import postings, prefix_postings
+from shelfrank.llm.similarity.join import NAME, component_classes, components, similar_links, with_copies
+from shelfrank.llm.similarity.sets import LEVELS_PER_DOUBLING, Similarity, distinct_sets, level_of, rarity_levels
 from shelfrank.operators.columns import aggregate, concat, pick
 
 # Shuffling and sorting one posting takes about as long as looking at this many entries of a list.
-POSTING_COST = 200
+POSTING_COST = 50
 LARGEST_BOUNDARY = 4096
+_SUBSETS_AT_ONCE = 1 << 16
 
 
 def group_similar_documents(
@@ -57,19 +51,20 @@ def group_similar_documents(
     background = 2 ** (np.quantile(levels, 0.05) / LEVELS_PER_DOUBLING)
 
     def describe(elements: np.ndarray, bounds: np.ndarray) -> dict[str, pa.Array]:
-        prefixes = similarity.prefixes(elements, bounds, least_shared=2)
-        lengths = np.maximum(2 ** (level_of(prefixes.values.to_numpy()) / LEVELS_PER_DOUBLING) - background, 0)
-        return {"prefix": prefixes, "entries": pa.array(per_segment(np.add, lengths, prefixes.offsets.to_numpy()))}
+        prefixes, edges = similarity.prefixes(elements, bounds, least_shared=2)
+        list_lengths = np.maximum(2 ** (level_of(prefixes) / LEVELS_PER_DOUBLING) - background, 0)
+        entries = per_segment(np.add, list_lengths, edges)
+        return {"keys": as_binary(prefixes, edges), "prefix": np.diff(edges), "entries": entries}
 
-    signed = signatures(docs, similarity, describe, "prefix array<long>, entries double", levels)
-    firsts, copies = collapse_copies(signed)
+    sets = distinct_sets(docs, similarity, describe, "keys binary, prefix long, entries double", levels)
     if boundary is None:
-        boundary = cheapest_boundary(_costs_by_size(firsts), threshold)
+        boundary = cheapest_boundary(_costs_by_size(sets), threshold)
     postings_of = partial(_postings, boundary=boundary, threshold=threshold)
-    links = similar_links(firsts, postings_of, whole_texts(docs), similarity, component_classes)
+    links = similar_links(docs, sets, similarity, postings_of, component_classes)
 
-    sizes = concat([pick(firsts, *NAME, "size"), pick(copies, *NAME, "size")])
-    rows, found = look_up(docs, sizes.join(with_copies(components(links), copies), NAME, "left"))
+    facts = concat([pick(sets, *NAME, "size"), with_copies(components(links), sets)])
+    merged = aggregate(facts, NAME, {name: f"max({name})" for name in ("size", "root_id", "root_part")})
+    rows, found = look_up(docs, merged)
     results = {
         "n_shingles": F.coalesce(found["size"], F.lit(0)).cast("long"),
         "component_id": F.coalesce(F.nullif(found.root_id, F.lit(LAST_ID)), F.col("doc_id")),
@@ -81,10 +76,10 @@ def group_similar_documents(
 def _costs_by_size(sets: DataFrame) -> list[tuple[int, int, int]]:
     """For each size up to :data:`LARGEST_BOUNDARY`, what its sets cost as small ones and as large ones."""
     costs = {
-        "as_small": f"bigint(sum(size(prefix) * (size(prefix) - 1D) / 2 * {POSTING_COST}))",
-        "as_large": f"bigint(sum(size(prefix) * {POSTING_COST}D + entries))",
+        "as_small": f"bigint(sum(prefix * (prefix - 1D) / 2 * {POSTING_COST}))",
+        "as_large": f"bigint(sum(prefix * {POSTING_COST}D + entries))",
     }
-    return sorted(aggregate(sets.where(f"size < {LARGEST_BOUNDARY}"), ["size"], costs).collect())
+    return sorted(aggregate(sets.where(f"root_id IS NULL AND size < {LARGEST_BOUNDARY}"), ["size"], costs).collect())
 
 
 def cheapest_boundary(costs: Sequence[tuple[int, int, int]], threshold: float) -> int:
@@ -98,8 +93,14 @@ def cheapest_boundary(costs: Sequence[tuple[int, int, int]], threshold: float) -
     return int(boundaries[np.argmin(bounds_of(as_small) - bounds_of(as_large)[unlisted])])
 
 
-def _postings(sets: DataFrame, boundary: int, threshold: float) -> DataFrame:
-    seconds = sets.where(f"size < {boundary}").selectExpr("*", "posexplode(prefix) AS (position, second)")
-    subsets = seconds.selectExpr("*", "explode(slice(prefix, 1, position)) AS first")
-    small = pick(subsets, *SET_COLUMNS, key="xxhash64(first, second)", votes="1", reach="size - position + 1")
-    return concat([small, prefix_postings(sets.where(f"size >= {int(boundary * threshold)}"))])
+def _postings(sets: pa.RecordBatch, boundary: int, threshold: float) -> Iterator[np.ndarray]:
+    """Large sets under each element of their prefix, and small ones under each two."""
+    sizes = sets["size"].to_numpy()
+    yield from prefix_postings(sets.filter(sizes >= int(boundary * threshold)))
+    small = sets.filter(sizes < boundary)
+    elements, bounds = from_binary(small["keys"], np.uint64)
+    rows, position = owners(bounds), runs(0, np.diff(bounds))
+    for portion in portions(position, _SUBSETS_AT_ONCE):
+        first = runs(bounds[rows[portion]], position[portion])
+        second = np.repeat(np.arange(portion.start, portion.stop), position[portion])
+        yield postings(small, rows[second], mix(mix(elements[first]) + elements[second]), position[second] - 1)

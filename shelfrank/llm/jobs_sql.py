@@ -1,6 +1,6 @@
 """DuckDB statements of the results that SQL can express; the tests compare the jobs with them."""
 
-EXACT_COPIES = r"""
+EXACT_DEDUP = r"""
 WITH normalised AS (
     SELECT doc_id, regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]+', ' ', 'g') AS normal FROM documents
 )

@@ -8,15 +8,17 @@ index of the rest is computed.
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.llm.corpus import LINE_NUMBER, WHOLE_PART, extend, line_texts, look_up
+from shelfrank.llm.arrays import as_binary
+from shelfrank.llm.corpus import LINE_NUMBER, WHOLE_PART, extend, look_up
 from shelfrank.llm.similarity.candidates import prefix_postings
-from shelfrank.llm.similarity.join import NAME, collapse_copies, similar_links
-from shelfrank.llm.similarity.sets import Similarity, rarity_levels, signatures
+from shelfrank.llm.similarity.join import NAME, similar_links
+from shelfrank.llm.similarity.sets import Similarity, distinct_sets, rarity_levels
 from shelfrank.operators.columns import aggregate, concat, pick
-from shelfrank.storage.scratch import unstage
 
 
 def remove_similar_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
@@ -32,18 +34,13 @@ def remove_similar_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     same result. Other columns pass through, and an empty table stays empty.
     """
     similarity = Similarity(1, threshold, by_line=True)
-    signed = signatures(
-        docs,
-        similarity,
-        lambda elements, bounds: {"prefix": similarity.prefixes(elements, bounds)},
-        "prefix array<long>",
-        rarity_levels(docs, similarity),
-    )
-    firsts, copies = collapse_copies(signed)
-    links = similar_links(firsts, prefix_postings, line_texts(docs), similarity, _already_removed)
-    unstage(firsts)
-
-    removed = concat([pick(copies, *NAME), pick(links.where("later"), *NAME)])
+
+    def describe(elements: np.ndarray, bounds: np.ndarray) -> dict[str, pa.Array]:
+        return {"keys": as_binary(*similarity.prefixes(elements, bounds))}
+
+    sets = distinct_sets(docs, similarity, describe, "keys binary", rarity_levels(docs, similarity))
+    links = similar_links(docs, sets, similarity, prefix_postings, _already_removed)
+    removed = concat([pick(sets.where("root_id IS NOT NULL"), *NAME), pick(links.where("later"), *NAME)])
     lines = pick(removed, "doc_id", part=WHOLE_PART, line=LINE_NUMBER)
     rows, found = look_up(docs, aggregate(lines, NAME, {"lines": "sort_array(collect_set(line))"}))
     numbered = F.transform(F.split("text", "\n"), lambda line, number: F.struct(number.alias("n"), line.alias("line")))

@@ -13,11 +13,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from shelfrank.llm.arrays import bounds_of, mix, per_segment
+from shelfrank.llm.arrays import as_binary, bounds_of, from_binary, mix, per_segment
 from shelfrank.llm.corpus import checkpoint
 from shelfrank.llm.splitters import KEY_BITS, equal_ranges
 from shelfrank.llm.vocabularies import MEMO_CHUNK_BYTES, ByteLevelVocabulary, Memo, share_file
-from shelfrank.llm.words import chunks, flat_bytes
+from shelfrank.llm.words import chunks
 from shelfrank.operators.columns import aggregate, pick, shuffle_partitions
 
 # The rest of a sort key is a hash of the id, which lets a mass of copies spread over several ranges.
@@ -61,7 +61,7 @@ def pack_sequences(
                     "doc_id": chunk["doc_id"],
                     "key": _curve_keys(points) << id_bits | chunk["tie"].to_numpy(),
                     "weight": np.diff(ended),
-                    "ids": _as_binary(np.insert(ids.astype(stored), bounds[1:], end_id), ended),
+                    "ids": as_binary(np.insert(ids.astype(stored), bounds[1:], end_id), ended),
                 }
             )
 
@@ -88,7 +88,7 @@ def pack_sequences(
                     "length": np.diff(pieces),
                     "sequence_id": (first + pieces[:-1]) // length,
                     "offset": (first + pieces[:-1]) % length,
-                    "ids": _as_binary(flat_bytes(chunk["ids"])[0].view(stored).astype("<u4"), pieces),
+                    "ids": as_binary(from_binary(chunk["ids"], stored)[0].astype("<u4"), pieces),
                 }
             )
 
@@ -130,8 +130,3 @@ def _curve_keys(points: np.ndarray) -> np.ndarray:
     bits = CURVE_BITS // len(points)
     directions = points / np.maximum(np.linalg.norm(points, axis=0), 1)
     return hilbert_index(np.minimum((directions + 1) * 2 ** (bits - 1), 2**bits - 1), bits)
-
-
-def _as_binary(values: np.ndarray, bounds: np.ndarray) -> pa.BinaryArray:
-    buffers = [None, pa.py_buffer((bounds * values.itemsize).astype(np.int32)), pa.py_buffer(values)]
-    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)

@@ -20,10 +20,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.llm.arrays import bounds_of, owners, per_segment, runs
+from shelfrank.llm.arrays import bounds_of, from_binary, owners, per_segment, runs
 from shelfrank.llm.corpus import extend, free_name
 from shelfrank.llm.vocabularies import Memo, PieceVocabulary, share_file
-from shelfrank.llm.words import chunks, flat_bytes
+from shelfrank.llm.words import chunks
 
 # Scores are integers in this unit while paths are compared, so that sums are exact in any order.
 SCORE_UNIT = 2.0**-20
@@ -170,7 +170,7 @@ class Lattice:
 
     def __init__(self, stretches: pa.Array, pieces: ScoredPieces):
         self.pieces = pieces
-        data, bounds = flat_bytes(stretches)
+        data, bounds = from_binary(stretches)
         lengths = per_segment(np.add, data >> 6 != 2, bounds, np.int64)
         codes = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), np.uint32)
         self.codes = np.insert(codes, np.cumsum(lengths), _NO_CHARACTER)

@@ -1,6 +1,6 @@
 """The steps that the set-similarity operators share.
 
 ``sets`` turns texts into signatures with a few keys each, ``candidates`` scans the list of each key for
-sets that may be similar, ``verification`` compares their texts, and ``join`` runs these in order. The
-operators differ in the keys they choose and in what they make of the links.
+sets that may be similar, ``verification`` compares their texts, ``crowds`` spots hot keys, and ``join``
+runs these in order. The operators differ in the keys they choose and in what they make of the links.
 """

@@ -3,47 +3,87 @@
 A posting files a set's name, ``size`` and sketch under a ``key``. Its ``reach`` is the largest overlap that
 the set can have with another if this key is among the first they share, and ``votes`` is the number of
 keys that they must share. A task sees a list, or a ``tile`` of a crowded one, and reports a few rows per
-posting at most, never all pairs.
+posting at most, never all pairs. Postings are many and small, so they are shuffled packed: one row holds
+all that a task has for a bucket of lists.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from shelfrank.llm.arrays import owners, portions, runs, unite, whole_groups
-from shelfrank.llm.similarity.sets import VOTES, Similarity
-from shelfrank.operators.columns import aggregate, pick
+from shelfrank.llm.arrays import as_binary, bounds_of, from_binary, groups_by_size, mix, owners, portions, runs, unite
+from shelfrank.llm.similarity.sets import Similarity, votes
+from shelfrank.operators.columns import aggregate
 
-SET_COLUMNS = ("doc_id", "part", "size", "low", "high")
+POSTING = np.dtype(
+    [(name, np.int64) for name in ("key", "low", "high", "part", "doc_id", "tile")]
+    + [(name, np.int32) for name in ("role", "votes", "size", "reach")]
+)
 
 # Two postings of a tile are compared if, between them, they play both roles.
 PROBE, TARGET, BOTH_ROLES = 1, 2, 3
 
 _PAIRS_AT_ONCE = 1 << 17
 _MOST_LISTED_PARTNERS = 3
+_PACKED_AT_ONCE = 1 << 18
+_SCANNED_BYTES = 1 << 21
 
 
-def prefix_postings(sets: DataFrame) -> DataFrame:
-    """A posting for each element of each set's ``prefix``."""
-    elements = sets.selectExpr(*SET_COLUMNS, f"{VOTES} AS votes", "posexplode(prefix) AS (position, key)")
-    return pick(elements, *SET_COLUMNS, "key", "votes", reach="least(size, size - position + votes - 1)")
+def postings(sets: pa.RecordBatch, rows: np.ndarray, keys: np.ndarray, skipped=0, needed=1) -> np.ndarray:
+    """Postings of these ``rows`` of sets, which cannot share their ``skipped`` elements with a set met here first."""
+    own = np.zeros(len(sets), POSTING)
+    for name in ("doc_id", "part", "size", "low", "high"):
+        own[name] = sets[name].to_numpy()
+    own["role"], own["votes"] = BOTH_ROLES, needed
+    filed = own.take(rows)
+    filed["key"], filed["reach"] = keys.view(np.int64), filed["size"] - np.maximum(skipped, 0)
+    return filed
 
 
-def candidate_pools(postings: DataFrame, similarity: Similarity) -> DataFrame:
-    """The members of pools, such that any two similar sets that share enough lists meet in a pool.
+def prefix_postings(sets: pa.RecordBatch) -> Iterator[np.ndarray]:
+    """A posting for each element of each set's prefix, which is in ``keys``."""
+    keys, bounds = from_binary(sets["keys"], np.uint64)
+    rows, needed = owners(bounds), votes(sets["size"].to_numpy())
+    yield postings(sets, rows, keys, runs(1, np.diff(bounds)) - needed[rows], needed)
+
+
+def packed(batches: Iterable[np.ndarray], buckets: int) -> Iterator[pa.RecordBatch]:
+    """Postings as rows of a ``bucket`` and some of its ``postings``. From here on, a key also tells the tile."""
+
+    def rows(waiting: list[np.ndarray]) -> pa.RecordBatch:
+        filed = np.concatenate([batch.view(np.uint8) for batch in waiting]).view(POSTING)
+        filed["key"] = keys = mix(mix(filed["tile"]) + filed["key"].view(np.uint64))
+        bucket = (keys % buckets).astype(np.min_scalar_type(buckets))
+        order = np.argsort(bucket, kind="stable")
+        numbers, starts = np.unique(bucket[order], return_index=True)
+        contents = as_binary(filed.take(order), np.append(starts, len(filed)))
+        return pa.record_batch({"bucket": numbers.astype(np.int64), "postings": contents})
+
+    waiting = []
+    for batch in batches:
+        waiting.append(batch)
+        if sum(map(len, waiting)) >= _PACKED_AT_ONCE:
+            yield rows(waiting)
+            waiting = []
+    if waiting:
+        yield rows(waiting)
+
+
+def candidate_pools(buckets: DataFrame, similarity: Similarity) -> DataFrame:
+    """From :func:`packed` postings, pools such that any two similar sets that share enough lists meet in one.
 
     A pool is named by its ``tile`` and by its first set, ``leader_id`` and ``leader_part``.
     """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for lists, bounds in whole_groups(batches, ["key", "tile"]):
-            yield _scan({name: lists[name].to_numpy() for name in lists.schema.names}, bounds, similarity)
+        for batch, _ in groups_by_size(batches, "bucket", "postings", _SCANNED_BYTES):
+            yield from _scan(*_lists(from_binary(batch["postings"], POSTING)[0]), similarity)
 
-    lists = postings.repartition("key", "tile").sortWithinPartitions("key", "tile", "size")
+    lists = buckets.repartition("bucket").sortWithinPartitions("bucket")
     schema = "tile long, leader_id long, leader_part long, doc_id long, part long, size int, votes int"
     member = ["tile", "leader_id", "leader_part", "doc_id", "part"]
     found = lists.mapInArrow(scan, schema).where("doc_id != leader_id OR part != leader_part")
@@ -51,14 +91,25 @@ def candidate_pools(postings: DataFrame, similarity: Similarity) -> DataFrame:
     return tally.where("elected").drop("elected")
 
 
-def _scan(postings: dict[str, np.ndarray], bounds: np.ndarray, similarity: Similarity) -> pa.RecordBatch:
+def _lists(filed: np.ndarray) -> tuple[dict[str, np.ndarray], np.ndarray]:
+    """The fields of the postings that share their key, ordered by list and size, and the lists' bounds."""
+    order = np.argsort(filed["key"].copy())
+    lengths = np.diff(np.flatnonzero(np.diff(filed["key"][order])), prepend=-1, append=len(order) - 1)
+    order, bounds = order[np.repeat(lengths > 1, lengths)], bounds_of(lengths[lengths > 1])
+    filed = filed.take(order[np.argsort(owners(bounds) << 32 | filed["size"][order])])
+    return {name: filed[name].copy() for name in POSTING.names}, bounds
+
+
+def _scan(fields: dict[str, np.ndarray], bounds: np.ndarray, similarity: Similarity) -> Iterator[pa.RecordBatch]:
     """A set with few partners is reported with each; one with many is pooled with them, and they with theirs."""
-    doc_id, part, votes = postings["doc_id"], postings["part"], postings["votes"]
+    doc_id, part, needed = fields["doc_id"], fields["part"], fields["votes"]
     roots, listed = np.arange(bounds[-1]), []
-    for first, second in _plausible_pairs(postings, bounds, similarity):
+    for first, second in _plausible_pairs(fields, bounds, similarity):
         few = np.bincount(first)[first] <= _MOST_LISTED_PARTNERS
         listed.append(np.stack([first[few], second[few]]))
         unite(roots, first[~few], second[~few])
+    if not listed:
+        return
 
     first, second = np.concatenate(listed, axis=1)
     in_order = (doc_id[first] < doc_id[second]) | (doc_id[first] == doc_id[second]) & (part[first] < part[second])
@@ -67,25 +118,25 @@ def _scan(postings: dict[str, np.ndarray], bounds: np.ndarray, similarity: Simil
     heads = pooled[np.searchsorted(roots[pooled], roots[pooled])]
     leaders = np.concatenate([np.where(in_order, first, second), heads])
     members = np.concatenate([np.where(in_order, second, first), pooled])
-    return pa.record_batch(
+    yield pa.record_batch(
         {
-            "tile": postings["tile"][members],
+            "tile": fields["tile"][members],
             "leader_id": doc_id[leaders],
             "leader_part": part[leaders],
             "doc_id": doc_id[members],
             "part": part[members],
-            "size": postings["size"][members],
-            "votes": np.concatenate([np.minimum(votes[first], votes[second]), np.ones(len(pooled), np.int32)]),
+            "size": fields["size"][members],
+            "votes": np.concatenate([np.minimum(needed[first], needed[second]), np.ones(len(pooled), np.int32)]),
         }
     )
 
 
 def _plausible_pairs(
-    postings: dict[str, np.ndarray], bounds: np.ndarray, similarity: Similarity
+    fields: dict[str, np.ndarray], bounds: np.ndarray, similarity: Similarity
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The pairs within each list that pass the length, positional and sketch filters, a portion at a time."""
-    size, reach = postings["size"].astype(np.int64), postings["reach"].astype(np.int64)
-    low, high, role = postings["low"].view(np.uint64), postings["high"].view(np.uint64), postings["role"]
+    size, reach = fields["size"].astype(np.int64), fields["reach"].astype(np.int64)
+    low, high, role = fields["low"].view(np.uint64), fields["high"].view(np.uint64), fields["role"]
     # A list is sorted by size, so a set's length and position leave it a stretch of the sets after it.
     this, list_base = np.arange(len(size)), owners(bounds) << 33
     largest = np.maximum(similarity.largest_partner(size, reach), 0)

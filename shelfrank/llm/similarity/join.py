@@ -1,6 +1,6 @@
 """The similarity self-join, arranged so that no group of copies or near copies falls to one task.
 
-Equal sets are reduced to their first before the join. An inverted list that is too long for one task
+Most copies are set aside before the join. An inverted list that is too long for one task
 is scanned twice. The first time, each set meets only a few blocks of the list, which is enough to
 connect a mass of near copies. The second time, all sets outside the list's largest class are
 compared with the whole list, tile by tile. Only pairs whose outcome is already known are left out.
@@ -8,102 +8,112 @@ compared with the whole list, tile by tile. Only pairs whose outcome is already
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from shelfrank.llm.arrays import as_binary, from_binary
 from shelfrank.llm.corpus import checkpoint
-from shelfrank.llm.similarity.candidates import BOTH_ROLES, PROBE, TARGET, candidate_pools
+from shelfrank.llm.similarity import crowds
+from shelfrank.llm.similarity.candidates import POSTING, PROBE, TARGET, candidate_pools, packed
+from shelfrank.llm.similarity.crowds import block_of
 from shelfrank.llm.similarity.sets import Similarity
 from shelfrank.llm.similarity.verification import verified_links
-from shelfrank.operators.columns import aggregate, concat, pick
+from shelfrank.llm.words import chunks
+from shelfrank.operators.columns import aggregate, concat, pick, shuffle_partitions
 from shelfrank.operators.graphs import connect
 from shelfrank.operators.joins import join_lookup
-from shelfrank.operators.ranking import first_per_key
 from shelfrank.storage.scratch import unstage
 
 NAME = ["doc_id", "part"]
-LIST_BLOCK = 4096
-_SAMPLED_PER_BLOCK = 32
+POSTINGS_PER_BUCKET = 100_000
+_LEAST_BUCKETS_PER_TASK = 16
+_PACKED = "bucket long, postings binary"
 
-
-def collapse_copies(signatures: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The signature of the first unit with each set, and a link with its ``size`` from every other to that one."""
-    same_set = ["digest", "low", "high", "size"]
-    signatures = checkpoint(signatures)
-    firsts = checkpoint(first_per_key(signatures, same_set, NAME))
-    roots = pick(firsts, *same_set, root_id="doc_id", root_part="part")
-    paired = join_lookup(pick(signatures, *NAME, *same_set), roots, same_set, "inner")
-    others = paired.where("doc_id != root_id OR part != root_part")
-    copies = checkpoint(pick(others, *NAME, "size", "root_id", "root_part").distinct())
-    unstage(signatures)
-    return firsts, copies
+Batches = Iterator[pa.RecordBatch]
 
 
 def similar_links(
+    docs: DataFrame,
     sets: DataFrame,
-    postings_of: Callable[[DataFrame], DataFrame],
-    texts: DataFrame,
     similarity: Similarity,
+    postings_of: Callable[[pa.RecordBatch], Iterator[np.ndarray]],
     classes_of: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
-    """The :func:`verified_links` among distinct sets, each of which is filed under the keys of its postings.
+    """The :func:`verified_links` among those of the :func:`distinct_sets` that are no copies.
 
-    ``classes_of`` takes links and gives units a ``class`` within which further links would add nothing.
+    ``postings_of`` files sets under their ``keys``. ``classes_of`` takes links and gives units a ``class``
+    within which further links would add nothing.
     """
 
-    def links_in(tiled: DataFrame) -> DataFrame:
-        pools = checkpoint(candidate_pools(tiled, similarity))
-        links = checkpoint(verified_links(pools, texts, similarity))
+    def filed(batches: Batches) -> Iterator[np.ndarray]:
+        for chunk in chunks(batches, column="keys"):
+            yield from postings_of(chunk)
+
+    def keys(batches: Batches) -> Batches:
+        return (pa.record_batch({"key": postings["key"].copy()}) for postings in filed(batches))
+
+    originals = pick(sets.where("root_id IS NULL"), *NAME, "size", "low", "high", "keys")
+    crowded = crowds.find_crowds(crowds.sampled(originals).mapInArrow(keys, "key long"))
+    buckets = max(crowded.total // POSTINGS_PER_BUCKET, _LEAST_BUCKETS_PER_TASK * shuffle_partitions(sets))
+
+    def in_own_blocks(batches: Batches) -> Iterator[np.ndarray]:
+        """In a crowded list each set joins two blocks, so that links can spread from block to block."""
+        for postings in filed(batches):
+            blocks = crowded.blocks_of(postings["key"])
+            cut = np.flatnonzero(blocks > 1)
+            postings["votes"][cut] = 1
+            again = postings.take(cut)
+            one, other = (1 + block_of(again["doc_id"], again["part"], blocks[cut], draw) for draw in (1, 2))
+            postings["tile"][cut], again["tile"] = one, other
+            yield from (postings, again[one != other])
+
+    def crowded_postings(batches: Batches) -> Batches:
+        for postings in filed(batches):
+            own = postings[crowded.blocks_of(postings["key"]) > 1]
+            columns = {name: own[name].copy() for name in ("key", *NAME)}
+            yield pa.record_batch(columns | {"posting": as_binary(own, np.arange(len(own) + 1))})
+
+    def in_tiles(batches: Batches) -> Iterator[np.ndarray]:
+        for batch in batches:
+            postings = from_binary(batch["posting"], POSTING)[0].copy()
+            postings["tile"], postings["role"], postings["votes"] = batch["tile"], batch["role"], 1
+            yield postings
+
+    def links_in(rows: DataFrame, placed: Callable[[Batches], Iterator[np.ndarray]]) -> DataFrame:
+        shipped = rows.mapInArrow(lambda batches: packed(placed(batches), buckets), _PACKED)
+        pools = checkpoint(candidate_pools(shipped, similarity))
+        links = checkpoint(verified_links(pools, docs, similarity))
         unstage(pools)
         return links
 
-    postings = postings_of(sets)
-    crowded = checkpoint(_crowded_lists(sets, postings_of))
-    if crowded.isEmpty():
-        return links_in(pick(postings, *postings.columns, tile="0L", role=f"{BOTH_ROLES}Y"))
-
-    # Each set joins two blocks, so that links can spread from block to block.
-    own = ", ".join(f"1 + pmod(xxhash64({seed}, doc_id, part), blocks)" for seed in (1, 2))
-    tiles = f"explode(if(blocks IS NULL, array(0L), array_distinct(array({own}))))"
-    marked = join_lookup(postings, crowded, ["key"])
-    others = [name for name in postings.columns if name != "votes"]
-    links = links_in(pick(marked, *others, votes="if(blocks IS NULL, votes, 1)", tile=tiles, role=f"{BOTH_ROLES}Y"))
-
-    members = marked.where("blocks IS NOT NULL").join(classes_of(links), NAME, "left")
-    members = checkpoint(pick(members, *others, "blocks", **{"class": "nvl(class, xxhash64(doc_id, part))"}))
-    rest = links_in(pick(_outsiders_against_all(members), *others, "tile", "role", votes="1"))
-    unstage(members)
-    return concat([links, rest])
-
-
-def _crowded_lists(sets: DataFrame, postings_of: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """The keys whose lists a sample shows to need several ``blocks``. This affects balance, not the result."""
-    stride = max(LIST_BLOCK // _SAMPLED_PER_BLOCK, 1)
-    sampled = postings_of(sets.where(f"pmod(xxhash64(doc_id, part), {stride}) = 0"))
-    lengths = aggregate(sampled, ["key"], {"length": f"count(*) * {stride}"}).where(f"length > {LIST_BLOCK}")
-    # With powers of two, the lists of one mass of near copies are cut alike and lead to the same pools.
-    return pick(lengths, "key", blocks=f"shiftleft(2L, int(ceil(log2(length / {LIST_BLOCK}))))")
+    links = links_in(originals, in_own_blocks)
+    if not len(crowded.classes):
+        return links
+    members = originals.mapInArrow(crowded_postings, "key long, doc_id long, part long, posting binary")
+    tiled = _outsiders_against_all(checkpoint(members.join(classes_of(links), NAME, "left")))
+    return links if tiled is None else concat([links, links_in(tiled, in_tiles)])
 
 
-def _outsiders_against_all(members: DataFrame) -> DataFrame:
+def _outsiders_against_all(members: DataFrame) -> DataFrame | None:
     """Postings on a grid of tiles: its rows are blocks of a list's outsiders, its columns blocks of the list."""
-    classes = aggregate(members, ["key", "class"], {"sets": "count(*)"})
+    members = pick(members, "key", "posting", lot="xxhash64(doc_id, part)", kind="nvl(class, xxhash64(doc_id, part))")
     formulas = {
-        "largest": "max(struct(sets, class)).class",
-        "probe_blocks": f"ceil(2 * (sum(sets) - max(sets)) / {LIST_BLOCK})",
+        "largest": "max(struct(sets, kind)).kind",
+        "height": f"ceil(2 * (sum(sets) - max(sets)) / {crowds.BLOCK})",
+        "width": f"ceil(2 * sum(sets) / {crowds.BLOCK})",
     }
-    unsettled = checkpoint(aggregate(classes, ["key"], formulas).where("probe_blocks > 0"))
-    listed = join_lookup(members, unsettled, ["key"], "inner").selectExpr("*", "xxhash64(3, doc_id, part) AS lot")
-    row = "pmod(lot, probe_blocks) * blocks"
-    column = "sequence(1 + pmod(lot, blocks), probe_blocks * blocks, blocks)"
-    probes = listed.where("class != largest")
-    return concat(
-        [
-            probes.selectExpr("*", f"explode(sequence({row} + 1, {row} + blocks)) AS tile", f"{PROBE}Y AS role"),
-            listed.selectExpr("*", f"explode({column}) AS tile", f"{TARGET}Y AS role"),
-        ]
-    )
+    kinds = aggregate(members, ["key", "kind"], {"sets": "count(*)"})
+    grids = checkpoint(aggregate(kinds, ["key"], formulas).where("height > 0"))
+    if grids.isEmpty():
+        return None
+    listed = join_lookup(members, grids, ["key"], "inner")
+    row = "sequence(pmod(lot, height) * width + 1, pmod(lot, height) * width + width)"
+    column = "sequence(1 + pmod(lot, width), height * width, width)"
+    probes = pick(listed.where("kind != largest"), "posting", tile=f"explode({row})", role=str(PROBE))
+    return concat([probes, pick(listed, "posting", tile=f"explode({column})", role=str(TARGET))])
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -118,8 +128,9 @@ def component_classes(links: DataFrame) -> DataFrame:
     return pick(components(links), *NAME, **{"class": "xxhash64(root_id, root_part)"})
 
 
-def with_copies(members: DataFrame, copies: DataFrame) -> DataFrame:
+def with_copies(members: DataFrame, sets: DataFrame) -> DataFrame:
     """Extend the :func:`components` of distinct sets to the units that repeat one of those sets."""
     onward = pick(members, root_id="doc_id", root_part="part", top_id="root_id", top_part="root_part")
+    copies = pick(sets.where("root_id IS NOT NULL"), *NAME, "root_id", "root_part")
     followed = join_lookup(copies, onward, ["root_id", "root_part"])
     return concat([members, pick(followed, *NAME, root_id="nvl(top_id, root_id)", root_part="nvl(top_part, root_part)")])

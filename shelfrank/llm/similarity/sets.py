@@ -11,10 +11,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from shelfrank.functions.sql import over
 from shelfrank.llm.arrays import bounds_of, distinct_per_segment, mix, owners, per_segment, runs
-from shelfrank.llm.corpus import LINE_BITS, whole_texts
+from shelfrank.llm.corpus import LINE_BITS, checkpoint, whole_texts
+from shelfrank.llm.similarity.crowds import block_of, find_crowds, sampled
 from shelfrank.llm.words import Words, chunks, shingles
-from shelfrank.operators.columns import estimated_bytes
+from shelfrank.operators.columns import estimated_bytes, pick
 
 LEVELS_PER_DOUBLING = 8
 _LEVEL_BITS = 8
@@ -24,7 +26,6 @@ _BYTES_PER_COUNTER = 128
 
 # The sketch of a large set is too full to rule much out, so two large sets must share several keys instead.
 _ELEMENTS_PER_VOTE = 64
-VOTES = f"int(greatest(size DIV {_ELEMENTS_PER_VOTE}, 1))"
 
 Describe = Callable[[np.ndarray, np.ndarray], dict[str, pa.Array]]
 """Makes an operator's own signature columns from the ordered elements of some sets and their bounds."""
@@ -61,13 +62,18 @@ class Similarity:
         above, below = self.ratio
         return overlap * (above + below) // above - size
 
-    def prefixes(self, elements: np.ndarray, bounds: np.ndarray, least_shared: int = 1) -> pa.ListArray:
-        """The first elements of each set: enough for any similar set to share :data:`VOTES` or ``least_shared``."""
+    def prefixes(self, elements: np.ndarray, bounds: np.ndarray, least_shared: int = 1) -> tuple[np.ndarray, np.ndarray]:
+        """The first elements of each set: enough for any similar set to share its :func:`votes` or ``least_shared``."""
         above, below = self.ratio
         sizes = np.diff(bounds)
         unshared = sizes * (below - above) // below
-        lengths = np.minimum(sizes, unshared + np.maximum(sizes // _ELEMENTS_PER_VOTE, least_shared))
-        return pa.ListArray.from_arrays(bounds_of(lengths), elements[runs(bounds[:-1], lengths)].view(np.int64))
+        lengths = np.minimum(sizes, unshared + np.maximum(votes(sizes), least_shared))
+        return elements[runs(bounds[:-1], lengths)], bounds_of(lengths)
+
+
+def votes(sizes: np.ndarray) -> np.ndarray:
+    """How many prefix elements a set must share with one at least as large to be worth verifying."""
+    return np.maximum(sizes // _ELEMENTS_PER_VOTE, 1)
 
 
 def rarity_levels(docs: DataFrame, similarity: Similarity) -> np.ndarray:
@@ -120,7 +126,7 @@ def level_of(elements: np.ndarray) -> np.ndarray:
     return elements.view(np.uint64) >> (64 - _LEVEL_BITS)
 
 
-def signatures(
+def distinct_sets(
     docs: DataFrame,
     similarity: Similarity,
     describe: Describe,
@@ -130,9 +136,12 @@ def signatures(
 ) -> DataFrame:
     """One row for each unit of at least ``min_words`` words, with the columns that ``describe`` adds.
 
-    A row has the unit's name, the ``size`` of its set and a ``digest`` of it. ``low`` and ``high`` are
-    a 128-bit sketch in which each element flips one bit, so two sketches differ in no more bits than
-    their sets differ in elements. ``describe`` sees the elements in the order of the rarity ``levels``.
+    A row has the unit's name and the ``size`` of its set. ``low`` and ``high`` are a 128-bit sketch in which
+    each element flips one bit, so two sketches differ in no more bits than their sets differ in elements.
+    ``describe`` sees the elements in the order of the rarity ``levels``.
+
+    A unit that is found to repeat an earlier one's set has that one's name as ``root_id`` and ``root_part``,
+    and no sketch or description. A mass of copies is handled in blocks, each of which leaves one unit standing.
     """
     shared = docs.sparkSession.sparkContext.broadcast(np.zeros(1, np.uint8) if levels is None else levels)
 
@@ -162,4 +171,18 @@ def signatures(
             )
 
     columns = f"doc_id long, part long, size int, digest long, low long, high long, {schema}"
-    return whole_texts(docs).mapInArrow(sign, columns)
+    crowds = find_crowds(pick(sampled(whole_texts(docs)).mapInArrow(sign, columns), key="digest"))
+
+    def sign_and_spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for signed in sign(batches):
+            doc_id, part, digest = (signed[name].to_numpy() for name in ("doc_id", "part", "digest"))
+            spread = digest + block_of(doc_id, part, crowds.blocks_of(digest))
+            yield signed.set_column(signed.schema.get_field_index("digest"), "digest", pa.array(spread))
+
+    signed = whole_texts(docs).mapInArrow(sign_and_spread, columns)
+    earliest = "first(struct(doc_id, part, size, low, high)) " + over(["digest"], "doc_id, part")
+    repeats = "(first.size, first.low, first.high) = (size, low, high) AND (first.doc_id, first.part) != (doc_id, part)"
+    marked = signed.selectExpr("*", f"{earliest} AS first").selectExpr("*", f"{repeats} AS repeats")
+    own = {name: f"if(repeats, NULL, {name})" for name in signed.columns[signed.columns.index("low") :]}
+    root = {"root_id": "if(repeats, first.doc_id, NULL)", "root_part": "if(repeats, first.part, NULL)"}
+    return checkpoint(pick(marked, "doc_id", "part", "size", **root, **own))

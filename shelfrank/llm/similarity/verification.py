@@ -9,17 +9,18 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from shelfrank.llm.arrays import distinct_per_segment, owners, portions, unite, whole_groups
+from shelfrank.llm.arrays import distinct_per_segment, groups_by_size, owners, unite
+from shelfrank.llm.corpus import LINE_NUMBER, WHOLE_PART, whole_texts
 from shelfrank.llm.similarity.sets import Similarity
-from shelfrank.llm.words import CHUNK_BYTES, Words, flat_bytes, shingles
-from shelfrank.operators.columns import pick
+from shelfrank.llm.words import CHUNK_BYTES, Words, shingles
+from shelfrank.operators.columns import aggregate, pick
 
 # A block of a pool holds about this many elements; a set counts as no less than a 512th of that.
 BLOCK_ELEMENTS = 1 << 18
 _MATRIX_CELLS = 1 << 21
 
 
-def verified_links(pools: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+def verified_links(pools: DataFrame, docs: DataFrame, similarity: Similarity) -> DataFrame:
     """Compare the members of each pool, and return as few links as it takes to tell the outcome.
 
     A link leads from a unit (``doc_id``, ``part``) to the first unit that similar pairs connect it
@@ -27,12 +28,14 @@ def verified_links(pools: DataFrame, texts: DataFrame, similarity: Similarity) -
     """
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, bounds in whole_groups(batches, ["meeting"]):
-            for portion in portions(np.diff(flat_bytes(batch["text"])[1][bounds]), CHUNK_BYTES):
-                own = bounds[portion.start : portion.stop + 1]
-                yield _links(batch[own[0] : own[-1]], own - own[0], similarity)
-
-    present = _meetings(pools).join(texts, ["doc_id", "part"]).distinct()
+        for units, meetings in groups_by_size(batches, "meeting", "text", CHUNK_BYTES):
+            yield _links(units, meetings, similarity)
+
+    name = ["doc_id", "part"]
+    invited = pick(_meetings(pools), "doc_id", part=WHOLE_PART, seat="struct(part, meeting)")
+    wanted = whole_texts(docs).join(aggregate(invited, name, {"seats": "collect_set(seat)"}), name).dropDuplicates(name)
+    units = pick(wanted, "doc_id", "seats", units="split(text, '\n')" if similarity.by_line else "array(text)")
+    present = pick(units.selectExpr("doc_id", "units", "inline(seats)"), *name, "meeting", text=f"units[{LINE_NUMBER}]")
     ordered = present.repartition("meeting").sortWithinPartitions("meeting", "doc_id", "part")
     return ordered.mapInArrow(verify, "doc_id long, part long, root_id long, root_part long, later boolean")
 

@@ -19,28 +19,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.llm.arrays import mix, owners, per_segment, runs
-from shelfrank.llm.corpus import (
-    LINE_BITS,
-    LINE_NUMBER,
-    WHOLE_PART,
-    checkpoint,
-    extend,
-    free_name,
-    line_texts,
-    look_up,
-    whole_texts,
-)
-from shelfrank.llm.similarity.candidates import SET_COLUMNS
-from shelfrank.llm.similarity.join import (
-    NAME,
-    collapse_copies,
-    component_classes,
-    components,
-    similar_links,
-    with_copies,
-)
-from shelfrank.llm.similarity.sets import Similarity, signatures
+from shelfrank.llm.arrays import as_binary, from_binary, mix, owners, per_segment, runs
+from shelfrank.llm.corpus import LINE_BITS, LINE_NUMBER, WHOLE_PART, checkpoint, extend, free_name, look_up, whole_texts
+from shelfrank.llm.similarity.candidates import postings
+from shelfrank.llm.similarity.join import NAME, component_classes, components, similar_links, with_copies
+from shelfrank.llm.similarity.sets import Similarity, distinct_sets
 from shelfrank.llm.words import Words, chunks, window_hashes, window_starts
 from shelfrank.operators.columns import aggregate, concat, pick
 from shelfrank.operators.joins import join_lookup
@@ -114,18 +97,18 @@ def _repeated_paragraphs(docs: DataFrame, similarity: Similarity, min_words: int
         keys = np.tile(mix(np.arange(bands)), (len(bounds) - 1, 1))
         for (band, _), multiplier in np.ndenumerate(multipliers):
             keys[:, band] = mix(keys[:, band] + per_segment(np.minimum, values * multiplier, bounds))
-        return {"bands": pa.ListArray.from_arrays(np.arange(len(bounds)) * bands, keys.ravel().view(np.int64))}
+        return {"keys": as_binary(keys.ravel(), np.arange(len(bounds)) * bands)}
 
-    def postings_of(sets: DataFrame) -> DataFrame:
-        return pick(sets, *SET_COLUMNS, key="explode(bands)", votes="1", reach="size")
+    def band_postings(sets: pa.RecordBatch) -> Iterator[np.ndarray]:
+        keys, bounds = from_binary(sets["keys"], np.uint64)
+        yield postings(sets, owners(bounds), keys)
 
-    firsts, copies = collapse_copies(signatures(docs, similarity, describe, "bands array<long>", min_words=min_words))
-    links = similar_links(firsts, postings_of, line_texts(docs), similarity, component_classes)
-    unstage(firsts)
+    sets = distinct_sets(docs, similarity, describe, "keys binary", min_words=min_words)
+    links = similar_links(docs, sets, similarity, band_postings, component_classes)
     origin = f"root_id AS first_doc_id, int(shiftright(root_part, {LINE_BITS})) AS first_line"
-    members = with_copies(components(links), copies)
+    members = with_copies(components(links), sets)
     repeats = pick(members, "doc_id", part=WHOLE_PART, paragraph=f"struct({LINE_NUMBER} AS line, {origin})")
-    return aggregate(repeats, NAME, {"paragraphs": "sort_array(collect_list(paragraph))"})
+    return aggregate(repeats, NAME, {"paragraphs": "sort_array(collect_set(paragraph))"})
 
 
 def _repeated_windows(docs: DataFrame, length: int) -> DataFrame:

@@ -17,7 +17,7 @@ import tiktoken
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
-from shelfrank.llm.words import flat_bytes
+from shelfrank.llm.arrays import from_binary
 from shelfrank.storage.files import StoragePath
 
 MEMO_CHUNK_BYTES = 3 << 20
@@ -89,7 +89,7 @@ class PieceVocabulary:
         """The texts as the model normalises them, cut where no piece can lie, and the bounds by text."""
         raw = texts.cast(pa.large_binary()).fill_null(b"").to_pylist()
         normal = [self.processor.normalize(text).replace(SPACE_MARK.encode(), b" ") for text in raw]
-        data, bounds = flat_bytes(pa.array(normal, pa.large_binary()))
+        data, bounds = from_binary(pa.array(normal, pa.large_binary()))
         begins = np.zeros(len(data) + 1, bool)
         begins[1:-1] = self._parted.ravel()[data[:-1].astype(np.uint16) << 8 | data[1:]]
         return _cut(data, bounds, begins)
@@ -130,12 +130,12 @@ class ByteLevelVocabulary:
 
     def stretches(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """The texts, which must be valid UTF-8, cut before each space that opens a word, and the bounds by text."""
-        data, bounds = flat_bytes(texts)
+        data, bounds = from_binary(texts)
         return _cut(data, bounds, _word_openings(data, bounds))
 
     def encode(self, stretches: pa.Array) -> pa.ListArray:
         """The ids of each stretch."""
-        data, bounds = flat_bytes(stretches)
+        data, bounds = from_binary(stretches)
         # A stretch that opens a word cannot affect the one before, so the two are encoded in one call.
         apart = np.append(bounds[~_word_openings(data, bounds)[bounds]], 0)
         edges, content = np.unique(apart).tolist(), data.tobytes()

@@ -9,9 +9,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from shelfrank.llm.arrays import bounds_of, mix, per_segment, portions, runs
+from shelfrank.llm.arrays import bounds_of, from_binary, mix, per_segment, portions, runs
 
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 19
 _ODD = np.uint64(0xD6E8FEB86659FD93)
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
@@ -24,14 +24,6 @@ def chunks[Batch](batches: Iterable[Batch], limit: int = CHUNK_BYTES, column: st
         yield from (batch[part] for part in portions(sizes, limit))
 
 
-def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of all texts in one array, and their bounds."""
-    texts = texts.cast(pa.large_binary()).fill_null(b"")
-    _, offsets, data = texts.buffers()
-    bounds = np.frombuffer(offsets, np.int64, len(texts) + 1, 8 * texts.offset)
-    return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
-
-
 class Words:
     """The words of some texts.
 
@@ -40,9 +32,8 @@ class Words:
     """
 
     def __init__(self, texts: pa.Array, lower: bool = False):
-        data, bounds = flat_bytes(pc.ascii_lower(texts) if lower else texts)
-        self.data = np.insert(data, bounds[1:], ord("\n"))
-        self.text_bounds = bounds + np.arange(len(bounds))
+        texts = (pc.ascii_lower(texts) if lower else texts).cast(pa.binary())
+        self.data, self.text_bounds = from_binary(pc.binary_join_element_wise(texts.fill_null(b""), b"", b"\n"))
         in_word = (self.data != ord(" ")) & ((self.data < ord("\t")) | (self.data > ord("\r")))
         edges = np.flatnonzero(np.diff(in_word, prepend=False))
         self.starts, self.ends = edges[0::2].copy(), edges[1::2]
@@ -56,7 +47,7 @@ class Words:
         lengths = self.ends - self.starts
 
         def block_hashes(starts: np.ndarray, left: np.ndarray) -> np.ndarray:
-            return mix((blocks[starts] & _LOW_BYTES[np.minimum(left, 8)]) + left.view(np.uint64) * _ODD)
+            return mix((blocks[starts] & _LOW_BYTES.take(left, mode="clip")) + left.view(np.uint64) * _ODD)
 
         hashes = block_hashes(self.starts, lengths)
         long = np.flatnonzero(lengths > 8)

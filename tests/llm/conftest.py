@@ -2,7 +2,7 @@
 
 import pytest
 
-from shelfrank.llm.similarity import join, verification
+from shelfrank.llm.similarity import crowds, verification
 
 
 @pytest.fixture(autouse=True)
@@ -16,7 +16,7 @@ def task_limits(request, monkeypatch, configured):
     """The usual limits, and ones so tight that a small corpus needs tiles, blocks and salted joins."""
     cramped = request.param == "cramped"
     if cramped:
-        monkeypatch.setattr(join, "LIST_BLOCK", 8)
+        monkeypatch.setattr(crowds, "BLOCK", 8)
         monkeypatch.setattr(verification, "BLOCK_ELEMENTS", 256)
     with configured({"spark.sql.autoBroadcastJoinThreshold": "-1"} if cramped else {}):
         yield request.param

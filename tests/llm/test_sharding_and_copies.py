@@ -69,5 +69,5 @@ def test_the_smallest_id_of_equal_texts_stays_even_if_digests_collide(spark, fan
 def test_exact_copies_match_sql(spark, small):
     connection = duckdb.connect()
     connection.execute(f"CREATE VIEW documents AS SELECT * FROM '{small}/documents.parquet'")
-    expected = connection.execute(jobs_sql.EXACT_COPIES).fetchall()
+    expected = connection.execute(jobs_sql.EXACT_DEDUP).fetchall()
     assert sorted(map(tuple, jobs.exact_dedup(spark, small).collect())) == sorted(expected)

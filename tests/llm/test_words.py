@@ -62,5 +62,5 @@ def test_chunks_and_groups_are_cut_only_between_whole_items():
         texts[:1], texts[1:3], texts[3:],
     ]
     batches = [pa.record_batch({"key": keys}) for keys in ([1, 1], [1, 2], [2], [2, 3, 4])]
-    groups = [rows["key"][a:b].to_pylist() for rows, bounds in whole_groups(batches, ["key"]) for a, b in pairwise(bounds)]
+    groups = [rows["key"][a:b].to_pylist() for rows, bounds in whole_groups(batches, "key") for a, b in pairwise(bounds)]
     assert groups == [[1, 1, 1], [2, 2, 2], [3], [4]]
