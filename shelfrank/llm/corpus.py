@@ -39,9 +39,9 @@ def free_name(docs: DataFrame, name: str) -> str:
 
 def extend(docs: DataFrame, results: Mapping[str, Column], rows: DataFrame | None = None) -> DataFrame:
     """The columns of ``docs`` and the results, which replace namesakes. ``rows`` is ``docs`` with more columns."""
-    columns = {name.lower(): F.col(quoted(name)) for name in docs.columns}
-    columns |= {name: value.alias(name) for name, value in results.items()}
-    return (docs if rows is None else rows).select(*columns.values())
+    added = {name: value.alias(name) for name, value in results.items()}
+    given = [added.pop(name.lower(), F.col(quoted(name))) for name in docs.columns]
+    return (docs if rows is None else rows).select(*given, *added.values())
 
 
 def look_up(docs: DataFrame, results: DataFrame) -> tuple[DataFrame, Column]:

@@ -117,7 +117,8 @@ def _starts(points: DataFrame, floors: dict[str, float], support: float) -> Data
             yield _estimates(heads["group"], np.array(centers), np.array(scatters)).append_column("size", heads["size"])
 
     sampled = points.where(f"pmod(xxhash64({', '.join(floors)}), size) < {STARTING_SAMPLE}")
-    fitted = sampled.repartition("group").sortWithinPartitions("group", *floors).mapInArrow(fit, f"{_ESTIMATE}, size long")
+    grouped = sampled.repartition("group").sortWithinPartitions("group", *floors)
+    fitted = grouped.mapInArrow(fit, f"{_ESTIMATE}, size long")
     log_det = f"if(size <= {STARTING_SAMPLE}, log_det, {literal(math.inf)})"
     return pick(fitted, "group", "center", "whitening", log_det=log_det)
 

@@ -73,21 +73,33 @@ def group_similar_documents(
     return extend(docs, results, rows)
 
 
-def _costs_by_size(sets: DataFrame) -> list[tuple[int, int, int]]:
-    """For each size up to :data:`LARGEST_BOUNDARY`, what its sets cost as small ones and as large ones."""
-    costs = {
-        "as_small": f"bigint(sum(prefix * (prefix - 1D) / 2 * {POSTING_COST}))",
-        "as_large": f"bigint(sum(prefix * {POSTING_COST}D + entries))",
+def _costs_by_size(sets: DataFrame) -> list[tuple[int, float, float]]:
+    """For each size below :data:`LARGEST_BOUNDARY`, what its sets cost as small ones and as large ones.
+
+    Either way a set pays for its postings and for the entries of their lists. If each of two elements is in m
+    of n sets, their subset is in m sets when they always go together and in m * m / n when they are unrelated;
+    the estimate is the geometric mean of the two.
+    """
+    subsets = "prefix * (prefix - 1D) / 2"
+    sums = {
+        "sets": "count(*)",
+        "subsets": f"sum({subsets})",
+        "subset_entries": f"sum({subsets} * pow(entries / prefix, 1.5))",
+        "as_large": f"sum(prefix * {POSTING_COST} + entries)",
     }
-    return sorted(aggregate(sets.where(f"root_id IS NULL AND size < {LARGEST_BOUNDARY}"), ["size"], costs).collect())
+    originals = pick(sets.where("root_id IS NULL"), "prefix", "entries", size=f"least(size, {LARGEST_BOUNDARY})")
+    rows = sorted(aggregate(originals, ["size"], sums).collect())
+    scale = sum(row.sets for row in rows) ** 0.5
+    costs = [(row.size, row.subsets * POSTING_COST + row.subset_entries / scale, row.as_large) for row in rows]
+    return [cost for cost in costs if cost[0] < LARGEST_BOUNDARY]
 
 
-def cheapest_boundary(costs: Sequence[tuple[int, int, int]], threshold: float) -> int:
+def cheapest_boundary(costs: Sequence[tuple[int, float, float]], threshold: float) -> int:
     """The boundary of least total cost, given ``(size, cost as small, cost as large)`` in order of size.
 
     A small set that could be similar to a large one is filed both ways, and so pays both costs.
     """
-    sizes, as_small, as_large = np.array(costs, np.int64).reshape(-1, 3).T
+    sizes, as_small, as_large = np.array(costs, float).reshape(-1, 3).T
     boundaries = np.concatenate([[0], sizes + 1])
     unlisted = np.searchsorted(sizes, np.floor(boundaries * threshold))
     return int(boundaries[np.argmin(bounds_of(as_small) - bounds_of(as_large)[unlisted])])

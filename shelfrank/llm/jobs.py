@@ -70,7 +70,8 @@ def quality_scores(spark: SparkSession, sources: Sources, cutoff: float = 0.3) -
     docs = _documents(spark, sources, "n_chars")
     labels = scan(spark, sources, "labels", ["doc_id", "quality"]).where(f"NOT {held_out}")
     scored = score_quality(docs, fit_quality_model(docs, pick(labels, "doc_id", label="quality"), ["n_chars"]))
-    return scored.selectExpr("doc_id", f"{held_out} AS held_out", "score", f"int(score >= {literal(cutoff)}) AS predicted")
+    predicted = f"int(score >= {literal(cutoff)}) AS predicted"
+    return scored.selectExpr("doc_id", f"{held_out} AS held_out", "score", predicted)
 
 
 def exact_dedup(spark: SparkSession, sources: Sources) -> DataFrame:

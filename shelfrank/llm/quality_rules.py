@@ -34,7 +34,8 @@ class QualityRules:
     It fails the base rules with fewer than ``min_words`` words, or with more than ``max_repeat_percent`` of
     them in repeated three-word windows. Otherwise it is measured against the documents that pass them and
     agree with it in the ``by`` columns. While those are fewer than ``min_group``, the last of the columns is
-    given up. It is an outlier beyond the distance that a normal distribution exceeds with chance ``tail``.
+    given up. It is an outlier beyond the distance that a normal distribution exceeds with chance ``tail``,
+    which is tiny because real texts stray much further than normal ones would.
     """
 
     by: Sequence[str] = ("lang", "source")
@@ -42,10 +43,12 @@ class QualityRules:
     max_repeat_percent: int = 50
     min_group: int = 60
     support: float = 0.75
-    tail: float = 1e-4
+    tail: float = 1e-8
 
 
-def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules(), keep: Sequence[str] | None = None) -> DataFrame:
+def assess_quality(
+    docs: DataFrame, rules: QualityRules = QualityRules(), keep: Sequence[str] | None = None
+) -> DataFrame:
     """Judge each document by the base rules and by its robust Mahalanobis distance within its group.
 
     Every row gets its text's counts, ``base_failed``, ``distance`` (null if the base rules fail) and ``kept``.

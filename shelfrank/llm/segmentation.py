@@ -81,7 +81,7 @@ def encode_nbest(docs: DataFrame, model_path: str, n: int = 4) -> DataFrame:
 
 
 def spell_out(encoded: DataFrame) -> DataFrame:
-    """One row per segmentation in the result of :func:`encode_nbest`: ``doc_id``, ``rank`` from 1, ``score``, ``ids``."""
+    """One row per segmentation that :func:`encode_nbest` found: ``doc_id``, ``rank`` from 1, ``score``, ``ids``."""
     edit = "concat(slice(done, 1, edit.start), edit.ids, slice(done, edit.start + edit.length + 1, size(done)))"
     edited = f"aggregate(reverse(other.edits), ids, (done, edit) -> {edit})"
     others = f"transform(runners_up, other -> struct(other.score AS score, {edited} AS ids))"

@@ -18,7 +18,7 @@ _CLASSES = 1 << 22
 
 
 class Crowds(NamedTuple):
-    """The hash classes with a crowded key, the ``blocks`` to cut their keys into, and the estimated ``total`` of rows."""
+    """The hash classes with a crowded key, the ``blocks`` to cut each into, and the estimated ``total`` of rows."""
 
     classes: np.ndarray
     blocks: np.ndarray

@@ -133,4 +133,5 @@ def with_copies(members: DataFrame, sets: DataFrame) -> DataFrame:
     onward = pick(members, root_id="doc_id", root_part="part", top_id="root_id", top_part="root_part")
     copies = pick(sets.where("root_id IS NOT NULL"), *NAME, "root_id", "root_part")
     followed = join_lookup(copies, onward, ["root_id", "root_part"])
-    return concat([members, pick(followed, *NAME, root_id="nvl(top_id, root_id)", root_part="nvl(top_part, root_part)")])
+    resolved = pick(followed, *NAME, root_id="nvl(top_id, root_id)", root_part="nvl(top_part, root_part)")
+    return concat([members, resolved])

@@ -62,7 +62,9 @@ class Similarity:
         above, below = self.ratio
         return overlap * (above + below) // above - size
 
-    def prefixes(self, elements: np.ndarray, bounds: np.ndarray, least_shared: int = 1) -> tuple[np.ndarray, np.ndarray]:
+    def prefixes(
+        self, elements: np.ndarray, bounds: np.ndarray, least_shared: int = 1
+    ) -> tuple[np.ndarray, np.ndarray]:
         """The first elements of each set: enough for any similar set to share its :func:`votes` or ``least_shared``."""
         above, below = self.ratio
         sizes = np.diff(bounds)

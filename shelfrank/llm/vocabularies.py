@@ -78,7 +78,7 @@ class PieceVocabulary:
             raise ValueError("the SentencePiece model has no byte fallback")
         kinds = [processor.is_byte, processor.is_control, processor.is_unknown, processor.is_unused]
         ordinary = np.flatnonzero(~np.any([kind(ids) for kind in kinds], axis=0)).tolist()
-        self.ids = {piece.replace(SPACE_MARK, " "): id_ for piece, id_ in zip(processor.id_to_piece(ordinary), ordinary)}
+        self.ids = dict(zip((piece.replace(SPACE_MARK, " ") for piece in processor.id_to_piece(ordinary)), ordinary))
         self.scores = np.array(processor.get_score(ids))
         # No piece reaches across two bytes that are never neighbours in one; 0xFF is in no UTF-8 text.
         pieces = np.frombuffer(b"\xff".join(piece.encode() for piece in self.ids), np.uint8)

@@ -36,7 +36,8 @@ class Writer:
 
     def __init__(self, seed, vocabulary=2000):
         self.random = random.Random(seed)
-        self.words = ["".join(self.random.choices("etaoinshrdlué", k=self.random.randint(2, 11))) for _ in range(vocabulary)]
+        lengths = (self.random.randint(2, 11) for _ in range(vocabulary))
+        self.words = ["".join(self.random.choices("etaoinshrdlué", k=length)) for length in lengths]
         self.weights = [1 / rank for rank in range(3, vocabulary + 3)]
 
     def line(self, length):
@@ -52,8 +53,8 @@ class Writer:
 
     def families(self, lengths, members, most_edits):
         """For each length some variants of one text, in random order."""
-        bases = [self.line(length) for length in lengths]
-        texts = [self.edited(base, self.random.randint(0, most_edits(base.count(" ")))) for base in bases for _ in range(members)]
+        bases = [base for length in lengths for base in [self.line(length)] * members]
+        texts = [self.edited(base, self.random.randint(0, most_edits(base.count(" ")))) for base in bases]
         return self.random.sample(texts, len(texts))
 
 
@@ -85,5 +86,5 @@ def first_of_component(count, pairs):
 
 
 def with_odd_ids(texts):
-    """Texts and ids for a table whose last rows repeat the first row, and its text without an id."""
+    """Texts and ids for a table that ends with the first text without an id, and the first row again."""
     return [*texts, texts[0], texts[0]], [*range(-3, len(texts) - 4), LAST_ID - 1, None, -3]

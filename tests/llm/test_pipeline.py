@@ -49,7 +49,8 @@ def test_each_stage_removes_its_kind_of_fault_and_the_rest_is_packed(spark, tmp_
     pieces = corpus_pipeline.run(spark, str(tmp_path)).toArrow().sort_by("start").to_pylist()
     assert len(set(scratch.matching("shelfrank-*")) - earlier) == 1
 
-    assert [set(rows) ^ set(range(80)) for rows in inputs[1:]] == [{81, 82, 83, 84, None}, {82, 83, 84}, {82, 84}, {82, 84}]
+    faulty = [set(rows) ^ set(range(80)) for rows in inputs[1:]]
+    assert faulty == [{81, 82, 83, 84, None}, {82, 83, 84}, {82, 84}, {82, 84}]
     expected = dict(enumerate(clean)) | {82: fresh, 84: f"{before} {after}"}
     for doc_id, row in inputs[-1].items():
         assert (row["text"], row["n_chars"], row["kept"]) == (expected[doc_id], len(expected[doc_id]), "mine")
@@ -57,7 +58,7 @@ def test_each_stage_removes_its_kind_of_fault_and_the_rest_is_packed(spark, tmp_
     packed = defaultdict(list)
     for piece in pieces:
         packed[piece["doc_id"]] += np.frombuffer(piece["ids"], "<u4").tolist()
-    library = tokenizers.Tokenizer.from_buffer(StoragePath(spark, tokenizer_file(jobs.BYTE_LEVEL_TOKENIZER)).read_bytes())
+    library = tokenizers.Tokenizer.from_file(tokenizer_file(jobs.BYTE_LEVEL_TOKENIZER).removeprefix("file://"))
     assert {doc_id: library.decode(own[:-1]) for doc_id, own in packed.items()} == expected
 
 

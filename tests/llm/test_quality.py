@@ -19,6 +19,7 @@ from shelfrank.llm.quality_classifier import (
     train,
 )
 from shelfrank.llm.quality_rules import assess_quality
+from tests.helpers import table
 from tests.llm.corpora import ODD_TEXTS, Writer, frame, in_given_order, with_odd_ids
 
 
@@ -34,7 +35,8 @@ def test_estimates_ignore_a_fifth_of_outliers_and_match_exhaustive_search(spark)
     few = np.vstack([random.multivariate_normal([0, 0], covariance, 9), [[3, -8], [40, 40], [-5, 9]]])
     samples = [large, few, np.array([[7.0, 7.0]])]
     sizes, (x, y) = list(map(len, samples)), np.vstack(samples).T
-    points = spark.createDataFrame(pa.table({"group": np.repeat(range(3), sizes), "size": np.repeat(sizes, sizes), "x": x, "y": y}))
+    groups = {"group": np.repeat(range(3), sizes), "size": np.repeat(sizes, sizes)}
+    points = spark.createDataFrame(pa.table({**groups, "x": x, "y": y}))
     rows = sorted(robust_estimates(points, {"x": 1e-4, "y": 1e-4}).collect())
     factors = [np.linalg.inv(np.reshape(row.whitening, (2, 2))) for row in rows]
 
@@ -69,7 +71,7 @@ def test_a_document_is_measured_against_its_own_language_and_source(spark):
     failing = [*ODD_TEXTS, writer.line(49), "again and " * 26 + writer.line(50)]
     cases += [(text, "en", "blog", False) for text in failing]
     texts, langs, sources, kept = zip(*cases)
-    docs = frame(spark, texts, [None, 1] * (len(texts) // 2) + [2] * (len(texts) % 2), lang=langs, source=sources, KEPT=langs)
+    docs = frame(spark, texts, [n % 3 or None for n in range(len(texts))], lang=langs, source=sources, KEPT=langs)
     rows = in_given_order(assess_quality(docs))
     assert [row["kept"] for row in rows] == list(kept)
     assert [row["base_failed"] for row in rows] == [text in failing for text in texts]
@@ -105,8 +107,8 @@ def test_a_saved_classifier_scores_odd_rows_and_uses_metadata(spark, tmp_path):
     texts, ids = with_odd_ids([*(writer.line(40) for _ in range(200)), writer.line(100_000), *ODD_TEXTS])
     licences = [None if doc_id is None or doc_id % 2 else "open" for doc_id in ids]
     docs = frame(spark, texts, ids, licence=licences)
-    given = {"doc_id": [*range(-3, 150), 0, 170, None, 5000], "label": [*((n + 1) % 2 for n in range(-3, 150)), 1, None, 1, 1]}
-    labels = spark.createDataFrame(pa.table(given))
+    given = [*((n, (n + 1) % 2) for n in range(-3, 150)), (0, 1), (170, None), (None, 1), (5000, 1)]
+    labels = table(spark, "doc_id long, label int", given)
     save_model(spark, fit_quality_model(docs, labels, ["licence"], Training(max_documents=120, rank=2)), str(tmp_path))
     scores = np.array([row["score"] for row in in_given_order(score_quality(docs, load_model(spark, str(tmp_path))))])
     assert ((0 <= scores) & (scores <= 1)).all() and scores[-1] == scores[0]

@@ -61,7 +61,7 @@ def test_the_smallest_id_of_equal_texts_stays_even_if_digests_collide(spark, fan
     groups = defaultdict(list)
     for text, doc_id in zip(texts, ids):
         groups[hashlib.sha256(re.sub(r"[\x20\x09-\x0D]+", " ", text or "").encode()).hexdigest()].append(doc_id)
-    expected = [(own, group[0], len(group), not n, digest) for digest, group in groups.items() for n, own in enumerate(group)]
+    expected = [(own, same[0], len(same), not n, sha) for sha, same in groups.items() for n, own in enumerate(same)]
     found = find_exact_copies(frame(spark, texts, ids, partitions=7), fan_in, digest_bits).collect()
     assert Counter(map(tuple, found)) == Counter(expected)
 

@@ -28,7 +28,8 @@ def test_a_line_goes_exactly_if_an_earlier_one_is_similar(spark, task_limits):
     texts += ["p q r s\nS r q p t\np q r u v", long_line, writer.edited(long_line, 50), *ODD_TEXTS, *ODD_TEXTS]
     texts, ids = with_odd_ids(texts)
 
-    units = [(row, number, line) for row, text in enumerate(texts[:-1]) for number, line in enumerate((text or "").split("\n"))]
+    split = [(text or "").split("\n") for text in texts[:-1]]
+    units = [(row, number, line) for row, own in enumerate(split) for number, line in enumerate(own)]
     later = {units[j][:2] for _, j in similar_pairs([shingle_set(line, 1) for *_, line in units], 0.8)}
     *rows, repeat = in_given_order(remove_similar_lines(frame(spark, texts, ids)))
     assert {(row, number) for row, found in enumerate(rows) for number in found["removed_lines"]} == later
@@ -48,7 +49,8 @@ def documents_with_near_copies():
         chain.append(writer.edited(chain[-1], 2))
     long_text = writer.line(30_000)
     on_threshold = ["a b c d e f g h i j k", "A b c\td e f g h i j k l"]
-    return with_odd_ids([*texts, *chain[::2], *chain[1::2], *on_threshold, long_text, long_text + " end", *ODD_TEXTS * 2])
+    texts += [*chain[::2], *chain[1::2], *on_threshold]
+    return with_odd_ids([*texts, long_text, long_text + " end", *ODD_TEXTS * 2])
 
 
 def assert_components(spark, width, threshold, boundary):
@@ -85,7 +87,8 @@ def test_repeated_paragraphs_and_passages_go_and_nothing_else(spark, task_limits
             pasted = " ".join(passage[start:stop]).replace(" ", "\n", start)
             texts.append(f"{writer.line(70)} {pasted} {writer.line(90)}")
     long_text = writer.line(20_000)
-    texts, ids = with_odd_ids([*texts, "ha " * 51, "tick tock " * 60, long_text, long_text[5000:].upper(), *ODD_TEXTS * 2])
+    texts += ["ha " * 51, "tick tock " * 60]
+    texts, ids = with_odd_ids([*texts, long_text, long_text[5000:].upper(), *ODD_TEXTS * 2])
 
     units, seen, removed = [], set(), [set() for _ in texts]
     for row, text in enumerate(texts[:-1]):
@@ -102,7 +105,8 @@ def test_repeated_paragraphs_and_passages_go_and_nothing_else(spark, task_limits
     for unit, first in zip(units, first_of_component(len(units), similar_pairs([unit[3] for unit in units], 0.8))):
         if unit is not units[first]:
             removed[unit[0]].update(unit[2])
-            origins[unit[0]].append({"line": unit[1], "first_doc_id": ids[units[first][0]], "first_line": units[first][1]})
+            first_row, first_line, *_ = units[first]
+            origins[unit[0]].append({"line": unit[1], "first_doc_id": ids[first_row], "first_line": first_line})
 
     *rows, repeat = in_given_order(remove_repeated_passages(frame(spark, texts, ids)))
     for text, gone, origin, row in zip(texts, removed, origins, rows):

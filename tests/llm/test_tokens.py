@@ -12,11 +12,11 @@ import tokenizers
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from shelfrank.llm import vocabularies
 from shelfrank.llm.jobs import BYTE_LEVEL_TOKENIZER, PIECE_MODEL
 from shelfrank.llm.packing import assemble_sequences, hilbert_index, pack_sequences
 from shelfrank.llm.segmentation import SCORE_UNIT, ScoredPieces, decode, encode_nbest, spell_out
 from shelfrank.llm.token_counts import count_tokens, merged_length
-from shelfrank.llm import vocabularies
 from shelfrank.llm.vocabularies import ByteLevelVocabulary, Memo, PieceVocabulary, tokenizer_file
 from tests.llm.corpora import ODD_TEXTS, Writer, frame, in_given_order, with_odd_ids
 
@@ -75,8 +75,9 @@ def best_scores(text, vocabulary, scores, n):
     text = vocabulary.processor.normalize(text or "").replace("▁", " ")
     leaders = [[0]]
     for end in range(1, len(text) + 1):
-        starts = [start for start in range(max(end - 16, 0), end) if start == end - 1 or text[start:end] in vocabulary.ids]
-        found = [score + scores[vocabulary.ids.get(text[start:end], -1)] for start in starts for score in leaders[start]]
+        ids = {start: vocabulary.ids.get(text[start:end], -1) for start in range(max(end - 16, 0), end)}
+        edges = [(start, id_) for start, id_ in ids.items() if id_ >= 0 or start == end - 1]
+        found = [score + scores[id_] for start, id_ in edges for score in leaders[start]]
         leaders.append(sorted(found, reverse=True)[:n])
     return [score * SCORE_UNIT for score in leaders[-1]]
 

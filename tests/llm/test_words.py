@@ -58,9 +58,9 @@ def test_uniting_pairs_gives_connected_components(pairs):
 
 def test_chunks_and_groups_are_cut_only_between_whole_items():
     texts = ["x" * 30, None, "ab", "cd", "", "efg"]
-    assert [part.to_pylist() for part in chunks([pa.array(texts), pa.array([], pa.string())], 4)] == [
-        texts[:1], texts[1:3], texts[3:],
-    ]
+    parts = chunks([pa.array(texts), pa.array([], pa.string())], 4)
+    assert [part.to_pylist() for part in parts] == [texts[:1], texts[1:3], texts[3:]]
     batches = [pa.record_batch({"key": keys}) for keys in ([1, 1], [1, 2], [2], [2, 3, 4])]
-    groups = [rows["key"][a:b].to_pylist() for rows, bounds in whole_groups(batches, "key") for a, b in pairwise(bounds)]
+    recut = whole_groups(batches, "key")
+    groups = [rows["key"][a:b].to_pylist() for rows, bounds in recut for a, b in pairwise(bounds)]
     assert groups == [[1, 1, 1], [2, 2, 2], [3], [4]]
