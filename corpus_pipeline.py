@@ -78,7 +78,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 def _wrapped(docs: DataFrame, *needed: str) -> DataFrame:
     """The columns that an operator reads, and all but the text in a struct, where no result can replace one."""
     carried = ", ".join(quoted(name) for name in docs.columns if name != "text")
-    return docs.selectExpr("doc_id", "text", *(name for name in needed if name in docs.columns), f"struct({carried}) AS carried")
+    present = [name for name in needed if name in docs.columns]
+    return docs.selectExpr("doc_id", "text", *present, f"struct({carried}) AS carried")
 
 
 def _restored(docs: DataFrame, result: DataFrame, edited: str = "false") -> DataFrame:
