@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.functions.sql import quoted
@@ -13,6 +13,7 @@ from shelfrank.session import SETTINGS_LOCK, session_settings
 from shelfrank.storage.scratch import stage
 
 LAST_ID = 2**63 - 1
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # A document or one of its lines is named by ``doc_id`` and ``part``, which also give their order. The upper
 # half of ``part`` is the line number; the lower is a checksum that tells texts with the same id apart.
@@ -26,6 +27,7 @@ HAS_WORDS = r"nvl(text RLIKE '[^\\x20\\x09-\\x0D]', false)"
 
 def whole_texts(docs: DataFrame) -> DataFrame:
     """The ``doc_id``, ``part`` and ``text`` of every document."""
+    prefer_small_batches(docs.sparkSession)
     return pick(docs, **DOCUMENT_NAME, text="string(text)")
 
 
@@ -53,6 +55,16 @@ def look_up(docs: DataFrame, results: DataFrame) -> tuple[DataFrame, Column]:
     return left.join(right, F.col(own) == F.col(other), "left"), F.col(found)
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have Spark hand texts to Python 2 MB at a time and not 64, unless the session states a size of its own.
+
+    The operators work on small chunks anyway, and a batch is held twice outside the executor's heap. This
+    setting must outlast the call, because a result is computed only when its caller writes it.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "2m")
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Write rows to the shared checkpoint folder, and free the shuffle files that only they needed."""
     cleanup = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from shelfrank.llm.arrays import as_binary, bounds_of, from_binary, mix, per_segment
-from shelfrank.llm.corpus import checkpoint
+from shelfrank.llm.corpus import checkpoint, prefer_small_batches
 from shelfrank.llm.splitters import KEY_BITS, equal_ranges
 from shelfrank.llm.vocabularies import MEMO_CHUNK_BYTES, ByteLevelVocabulary, Memo, share_file
 from shelfrank.llm.words import chunks
@@ -40,6 +40,7 @@ def pack_sequences(
     """
     if length < 1 or not 1 <= dimensions <= 8:
         raise ValueError("a sequence needs room for a token, and the curve has 1 to 8 dimensions")
+    prefer_small_batches(docs.sparkSession)
     tokenizer = share_file(docs.sparkSession, tokenizer_path)
     stored = np.dtype("<u2" if max(ByteLevelVocabulary(tokenizer.value).size - 1, end_id) < 2**16 else "<u4")
     id_bits = KEY_BITS - CURVE_BITS

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.functions.sql import literal, over, quoted
 from shelfrank.llm.arrays import bounds_of, distinct_per_segment, owners, per_segment, runs
-from shelfrank.llm.corpus import checkpoint, extend
+from shelfrank.llm.corpus import checkpoint, extend, prefer_small_batches
 from shelfrank.llm.statistics import count
 from shelfrank.llm.words import Words, chunks
 from shelfrank.operators.columns import aggregate, numeric_columns, pick
@@ -91,6 +91,7 @@ def fit_quality_model(
     Null ids, null labels and labels without a document are ignored; several labels for one id are averaged,
     and of several documents with one id, one is used. Without any example, every score will be 0.5.
     """
+    prefer_small_batches(docs.sparkSession)
     given = aggregate(labels.where("label IS NOT NULL"), ["doc_id"], {"label": "avg(double(label))"})
     with staging_scope():
         known = checkpoint(given.join(docs.select("doc_id"), "doc_id", "left_semi"))
@@ -116,6 +117,7 @@ def score_quality(docs: DataFrame, model: FactorisationMachine) -> DataFrame:
     a metadata column is a value like any other. Rows are independent, so null ids, ties and repeats need no
     rule. Other columns pass through, except a namesake of the result, and an empty table stays empty.
     """
+    prefer_small_batches(docs.sparkSession)
     parameters = docs.sparkSession.sparkContext.broadcast((model.bias, model.weights, model.factors))
 
     @F.arrow_udf("double")

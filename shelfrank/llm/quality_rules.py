@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions.sql import literal, quoted
-from shelfrank.llm.corpus import checkpoint
+from shelfrank.llm.corpus import checkpoint, prefer_small_batches
 from shelfrank.llm.covariance import chi_square_quantile, robust_estimates, squared_distance
 from shelfrank.llm.statistics import COUNTS, text_counts
 from shelfrank.operators.columns import aggregate, pick
@@ -59,6 +59,7 @@ def assess_quality(
     tied and repeated rows count once in the estimates, and get the same result. Other columns pass through, except
     namesakes of the results, and an empty table stays empty.
     """
+    prefer_small_batches(docs.sparkSession)
     by = [quoted(name) for name in rules.by if name in docs.columns]
     levels = [f"xxhash64(to_json(struct({', '.join([str(depth), *by[:depth]])})))" for depth in range(len(by), -1, -1)]
     carried = docs.columns if keep is None else keep

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.llm.arrays import bounds_of, from_binary, owners, per_segment, runs
-from shelfrank.llm.corpus import extend, free_name
+from shelfrank.llm.corpus import extend, free_name, prefer_small_batches
 from shelfrank.llm.vocabularies import Memo, PieceVocabulary, share_file
 from shelfrank.llm.words import chunks
 
@@ -58,6 +58,7 @@ def encode_nbest(docs: DataFrame, model_path: str, n: int = 4) -> DataFrame:
     """
     if n < 1:
         raise ValueError("at least one segmentation must be asked for")
+    prefer_small_batches(docs.sparkSession)
     model = share_file(docs.sparkSession, model_path)
 
     @F.arrow_udf(", ".join(f"{name} {kind}" for name, kind in _RESULTS.items()))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.llm.arrays import per_segment
-from shelfrank.llm.corpus import extend
+from shelfrank.llm.corpus import extend, prefer_small_batches
 from shelfrank.llm.vocabularies import MEMO_CHUNK_BYTES, Memo, PieceVocabulary, share_file
 from shelfrank.llm.words import chunks
 
@@ -23,6 +23,7 @@ def count_tokens(docs: DataFrame, model_path: str) -> DataFrame:
     ordinary text. Rows are independent, so null ids, ties and repeats need no rule. Other columns pass
     through, except a namesake of the result, and an empty table stays empty.
     """
+    prefer_small_batches(docs.sparkSession)
     model = share_file(docs.sparkSession, model_path)
 
     @F.arrow_udf("long")

@@ -20,8 +20,8 @@ from pyspark.sql import SparkSession
 from shelfrank.llm.arrays import from_binary
 from shelfrank.storage.files import StoragePath
 
-MEMO_CHUNK_BYTES = 3 << 20
-MEMO_BYTES = 32 << 20
+MEMO_CHUNK_BYTES = 2 << 20
+MEMO_BYTES = 16 << 20
 
 # SentencePiece writes a space as this character.
 SPACE_MARK = "▁"
@@ -55,6 +55,7 @@ class Memo:
             known //= 2
         encoded = pa.concat_arrays([self.stretches[:known], stretches]).dictionary_encode()
         self.stretches = encoded.dictionary
+        pa.default_memory_pool().release_unused()
         self.results = pa.concat_arrays([self.results[:known], self.compute(self.stretches[known:])])
         return encoded.indices.to_numpy()[known:]
 

@@ -18,6 +18,8 @@ _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 def chunks[Batch](batches: Iterable[Batch], limit: int = CHUNK_BYTES, column: str = "text") -> Iterator[Batch]:
     """Cut arrays of texts, or batches with a ``column`` of them, into parts of about ``limit`` bytes of whole texts."""
+    # Python workers are reused, and Arrow would hold on to all the memory that an earlier task has freed.
+    pa.default_memory_pool().release_unused()
     for batch in batches:
         texts = batch[column] if isinstance(batch, pa.RecordBatch) else batch
         sizes = pc.binary_length(texts).fill_null(0).to_numpy()
