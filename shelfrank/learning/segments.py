@@ -7,7 +7,6 @@ starting centres, and Lloyd's iterations over all rows, one aggregate each, then
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
@@ -20,8 +19,6 @@ from shelfrank.operators.columns import aggregate, pick, with_columns
 from shelfrank.operators.scaling import Quartiles
 from shelfrank.storage.documents import load_document, save_document
 
-log = logging.getLogger(__name__)
-
 GRID_CELLS = 100_000
 SWAPS_PER_CENTRE = 6
 MOST_ITERATIONS = 200
@@ -65,8 +62,7 @@ class Segmentation:
                 earlier, centres = None, means
             else:
                 earlier, centres = centres, means
-        log.warning("segments have not settled after %d iterations", MOST_ITERATIONS)
-        return cls(features, earlier or centres, centres)
+        raise ValueError(f"the segments have not settled after {MOST_ITERATIONS} iterations; try another seed")
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Segmentation:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 
 from shelfrank.functions import scores
 from shelfrank.functions.sql import quoted
-from shelfrank.operators.columns import aggregate, numeric_columns, with_columns
+from shelfrank.operators.columns import aggregate, numeric_columns, pick, with_columns
 from shelfrank.operators.features import add_extra_features, feature_formulas, fill_missing
 from shelfrank.operators.joins import attach_statistics
 from shelfrank.operators.ranking import PERCENTILE, RANK_FROM_TOP, best_first, with_standings
@@ -118,6 +118,11 @@ class FeatureSet:
         return restored.drop(*given.values(), *(set(self.hidden) - {name.lower() for name in given}))
 
 
+def narrowed(rows: DataFrame, settings: ScoringSettings, *kept: str) -> DataFrame:
+    """The ``kept`` columns, and those that a score under these settings depends on."""
+    return pick(rows, *dict.fromkeys([*kept, *FeatureSet.build(rows, settings).inputs]))
+
+
 def _mentioned(names: Iterable[str], formulas: Iterable[str]) -> list[str]:
     """The names that occur as a word in any of the formulas."""
     text = " ".join(formulas)

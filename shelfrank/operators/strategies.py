@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import logging
 import math
 from collections.abc import Mapping
@@ -60,15 +61,13 @@ def sweep(rows: DataFrame, strategies: Strategies, settings: ScoringSettings = D
     features = _shared_features(rows, strategies, settings)
     holders = {name: f"_weight_{place}" for place, name in enumerate(features.usable(features.settings.weights))}
 
-    def entry(strategy: str, weights: Mapping[str, float]) -> str:
-        amounts = (f"double({literal(weights.get(name) or None)})" for name in holders)
-        return f"struct({', '.join([literal(strategy), *amounts])})"
-
-    # An empty array would have no type, so without strategies a placeholder meets no rows.
-    entries = ", ".join(entry(*pair) for pair in (strategies or {"": {}}).items())
-    unrolled = features.rows.where(literal(bool(strategies))).selectExpr(
-        "*", f"inline(array({entries})) AS ({', '.join(['strategy', *holders.values()])})"
-    )
+    entries = [
+        {"strategy": strategy} | {holders[name]: weight for name, weight in own.items() if name in holders and weight}
+        for strategy, own in strategies.items()
+    ]
+    fields = ", ".join(["strategy: string", *(f"{holder}: double" for holder in holders.values())])
+    table = F.from_json(F.lit(json.dumps(entries, default=float)), f"array<struct<{fields}>>")
+    unrolled = features.rows.select("*", F.inline(table))
     terms = [f"coalesce({known(quoted(name))} * {weight}, 0D)" for name, weight in holders.items()]
     base = scores.zero_unavailable(" + ".join(["0D", *terms]), rows.columns)
     based = replace(features, rows=unrolled).evaluate({"base_score": base})

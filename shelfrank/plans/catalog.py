@@ -14,7 +14,7 @@ from shelfrank.operators.catalog import BATCH_LOOKBACK, catalog_rows, daily_cata
 from shelfrank.operators.columns import aggregate, concat, pick, with_columns
 from shelfrank.operators.joins import join_lookup, join_on
 from shelfrank.operators.ranking import best_first
-from shelfrank.operators.scoring import FeatureSet, score, with_rank
+from shelfrank.operators.scoring import narrowed, score, with_rank
 from shelfrank.plans.feeds import FEEDS, read_components, read_feeds
 from shelfrank.schemas import SCORE_COLUMNS, SCORER_INPUT, Layout
 from shelfrank.settings import DEFAULT_SCORING, ScoringSettings
@@ -27,7 +27,8 @@ BACKFILL_DAYS = 30
 BY_SCORE_DATE = Layout(partition="score_date")
 BY_WAVE = Layout(partition="wave", shuffle=False)
 
-_BACKFILL_COLUMNS = ("score_date", "pn", "listing_id", "demand_all_time", "base_score", "priority_score")
+_BACKFILL_INPUTS = ("score_date", "pn", "listing_id", "demand_all_time")
+_BACKFILL_COLUMNS = (*_BACKFILL_INPUTS, "base_score", "priority_score")
 _FINISHED_DAYS = "_finished_days"
 
 
@@ -122,9 +123,8 @@ def daily_backfill(
     for start in range(0, len(missing), days_per_write):
         days = missing[start : start + days_per_write]
         rows = daily_catalog_rows(*read_feeds(spark, sources, since=days[0] - BATCH_LOOKBACK), days[0], days[-1])
-        needed = dict.fromkeys([*_BACKFILL_COLUMNS[:4], *FeatureSet.build(rows, settings).inputs])
         with staging_scope():
-            wanted = stage(pick(rows.where(is_in("score_date", days)), *needed))
+            wanted = stage(narrowed(rows.where(is_in("score_date", days)), settings, *_BACKFILL_INPUTS))
             scored = pick(score(wanted, settings, by=by, percentile=False), *_BACKFILL_COLUMNS)
             table.replace_partitions(with_rank(scored, by, settings.normalize))
             finished |= _rows_per_day(wanted)

@@ -17,7 +17,7 @@ from shelfrank.operators.columns import aggregate, pick, unpivot, with_columns
 from shelfrank.operators.features import add_row_features
 from shelfrank.operators.ranking import with_estimated_percentile
 from shelfrank.operators.scaling import divisor, estimated_quartiles, scalable_columns
-from shelfrank.operators.scoring import score
+from shelfrank.operators.scoring import narrowed, score
 from shelfrank.operators.validation import distinct_sketch, estimate_profile
 from shelfrank.plans.cleaning import join_demand
 from shelfrank.plans.feeds import read_components, read_listings
@@ -46,7 +46,7 @@ def approx_priority_scores(
     """Every valid listing scored with estimated quartiles; everything after the scaling is exact."""
     ids = ("listing_id", "demand_id", "pn")
     features = ("demand_score", "availability_score", "inv_leadtime_weeks", "inv_moq")
-    rows = stage(pick(join_demand(spark, sources), *ids, *SCORE_DRIVING_COLUMNS))
+    rows = stage(narrowed(join_demand(spark, sources), settings, *ids, *SCORE_DRIVING_COLUMNS))
     scored = score(rows, replace(settings, quartile_error=error), keep_features=features, percentile=False)
     return pick(scored, *ids, *features, "base_score", "boosted_score", "priority_score")
 

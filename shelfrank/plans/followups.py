@@ -12,7 +12,7 @@ from shelfrank.functions.times import start_of
 from shelfrank.operators.catalog import catalog_rows
 from shelfrank.operators.columns import aggregate, pick, unpivot
 from shelfrank.operators.joins import join_lookup
-from shelfrank.operators.scoring import FeatureSet, score
+from shelfrank.operators.scoring import narrowed, score
 from shelfrank.operators.scoring_model import ScoringModel
 from shelfrank.plans.catalog import staged_catalog
 from shelfrank.plans.feeds import read_demand, read_listings
@@ -68,8 +68,7 @@ def score_change_causes(
     known_then = listings.where(f"loaded_at < {cutoff}"), demand.where(f"created_at IS NULL OR created_at < {cutoff}")
 
     def fitted(feeds: tuple[DataFrame, DataFrame]) -> tuple[DataFrame, ScoringModel]:
-        rows = catalog_rows(*feeds)
-        rows = stage(pick(rows, *dict.fromkeys(["pn", *FeatureSet.build(rows, settings).inputs])))
+        rows = stage(narrowed(catalog_rows(*feeds), settings, "pn"))
         return rows, ScoringModel.fit(rows, settings)
 
     def with_score(rows: DataFrame, model: ScoringModel, name: str) -> DataFrame:

@@ -16,7 +16,7 @@ from shelfrank.operators.families import families
 from shelfrank.operators.joins import join_lookup
 from shelfrank.operators.listings import preferred_listing
 from shelfrank.operators.ranking import first_per_key
-from shelfrank.operators.scoring import FeatureSet, score
+from shelfrank.operators.scoring import narrowed, score
 from shelfrank.plans.feeds import read_feeds, read_listings
 from shelfrank.schemas import SCORE_COLUMNS, SCORE_DRIVING_COLUMNS
 from shelfrank.settings import DEFAULT_SCORING, ScoringSettings
@@ -95,6 +95,5 @@ def substitute_parts(
 def _catalog_by_family(
     listings: DataFrame, demand: DataFrame, members: DataFrame, settings: ScoringSettings
 ) -> DataFrame:
-    rows = catalog_rows(listings, demand)
-    needed = dict.fromkeys(["pn", "ts", "listing_id", *SCORE_DRIVING_COLUMNS, *FeatureSet.build(rows, settings).inputs])
-    return stage(pick(rows, *needed).join(pick(members, "pn", "family_pn"), "pn"))
+    rows = narrowed(catalog_rows(listings, demand), settings, "pn", "ts", "listing_id", *SCORE_DRIVING_COLUMNS)
+    return stage(rows.join(pick(members, "pn", "family_pn"), "pn"))

@@ -15,7 +15,7 @@ from shelfrank.operators.demand import demand_figures, fill_demand, newest_deman
 from shelfrank.operators.joins import join_lookup
 from shelfrank.operators.listings import newest_listing, with_leadtime_weeks, with_verdict
 from shelfrank.operators.ranking import first_per_key
-from shelfrank.operators.scoring import score
+from shelfrank.operators.scoring import narrowed, score
 from shelfrank.operators.scoring_model import ScoringModel
 from shelfrank.plans.feeds import FEEDS, read_components, read_demand
 from shelfrank.schemas import (
@@ -26,7 +26,6 @@ from shelfrank.schemas import (
     LISTINGS_BY_DAY,
     OFFER_COLUMNS,
     SCORE_COLUMNS,
-    SCORE_DRIVING_COLUMNS,
     SCORER_INPUT,
     Layout,
 )
@@ -173,11 +172,11 @@ def stream_listing_scores(
         model = ScoringModel.fit(read_components(spark, sources), settings)
         model.save(spark, f"{folder}/model")
     model.require(settings)
-    valid_demand = read_demand(spark, sources).where(f"{KEY_PRESENT} AND {DEMAND_VALID}")
-    demand = stage(pick(newest_demand(valid_demand), "pn", "demand_all_time"))
+    valid_demand = read_demand(spark, sources).where(DEMAND_VALID)
+    demand = stage(narrowed(newest_demand(demand_figures(valid_demand)), model.settings, "pn", "demand_all_time"))
 
     valid = with_leadtime_weeks(read_feed(spark, sources, "listings", LISTINGS, pace).where(LISTING_VALID))
-    listings = pick(valid, "listing_id", "pn", *(name for name in SCORE_DRIVING_COLUMNS if name in valid.columns))
+    listings = narrowed(valid, model.settings, "listing_id", "pn", "leadtime_weeks")
     table = FolderTable(spark, f"{folder}/scores", BY_DELIVERY)
 
     def scored(delivery: DataFrame, number: int) -> DataFrame:

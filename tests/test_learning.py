@@ -165,3 +165,9 @@ def test_there_are_fewer_segments_only_with_fewer_different_points(spark, values
     points = table(spark, "x double, y double", [(value, 1.0) for value in values])
     assigned = Segmentation.fit(points, ["x", "y"], count=4, seed=1).assign(points)
     assert set(column(assigned, "segment")) == set(range(segments))
+
+
+def test_segments_that_do_not_settle_are_an_error(spark, monkeypatch):
+    monkeypatch.setattr("shelfrank.learning.segments.MOST_ITERATIONS", 1)
+    with pytest.raises(ValueError, match="not settled"):
+        Segmentation.fit(spark.range(50).selectExpr("double(id) AS x"), ["x"], 3, seed=1)

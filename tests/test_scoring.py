@@ -183,10 +183,11 @@ def test_the_queue_threshold_is_inclusive(spark, shelf):
     assert column(queue, "pn") == ["ready", "quick"]
 
 
-def test_a_data_sized_table_of_weights_is_refused_and_not_cut_short(spark, components):
-    huge = spark.range(50_000).selectExpr("string(id) AS strategy", "'in_stock' AS feature", "1D AS weight")
-    with pytest.raises(ValueError, match="weight sets has more than"):
-        weight_sweep(spark, {"components": components, "weight_sets": huge})
+def test_a_very_long_table_of_weights_is_swept_whole(spark):
+    many = spark.range(20_000).selectExpr("string(id) AS strategy", "'in_stock' AS feature", "id + 1D AS weight")
+    components = table(spark, "row_id long, pn string, inventory long", [(1, "a", 0), (2, "b", 5)])
+    swept = weight_sweep(spark, {"components": components, "weight_sets": many}).where("priority_score = 100")
+    assert column(swept, "base_score", "strategy") == {str(number): number + 1 for number in range(20_000)}
 
 
 def test_doubtful_weights_and_rules_are_reported(spark, awkward, caplog):
