@@ -91,6 +91,20 @@ def executed_plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def assert_survives_lost_shuffles(rows):
+    """Discarding all shuffle output, as a lost executor would, leaves every row in the task it was in."""
+    context = rows.sparkSession._jsc.sc()
+    tracker = context.env().mapOutputTracker()
+    placed = rows.selectExpr("*", "spark_partition_id() AS task")
+    first_shuffle = context.newShuffleId()
+    before = placed.toArrow()
+    lost = [shuffle for shuffle in range(first_shuffle, context.newShuffleId()) if tracker.containsShuffle(shuffle)]
+    for shuffle in lost:
+        tracker.unregisterAllMapAndMergeOutput(shuffle)
+    assert_same_rows(placed.toArrow(), before)
+    assert any(tracker.getNumAvailableOutputs(shuffle) for shuffle in lost)
+
+
 @contextmanager
 def written_plans():
     """The plans of all that is staged or stored as Parquet in the block, in a list for each session."""

@@ -7,23 +7,14 @@ if the recomputation sends every row to the same task as before.
 import pytest
 
 from shelfrank.jobs import JOBS
-from tests.helpers import LIKE_A_CLUSTER, assert_same_rows
+from tests.helpers import LIKE_A_CLUSTER, assert_survives_lost_shuffles
 
 
 @pytest.mark.parametrize("name", ["join_demand", "catalog_scores", "unnormalized_scores", "balanced_sample"])
 def test_recomputed_stages_put_every_row_in_the_same_task(spark, small, configured, name):
-    context = spark._jsc.sc()
-    tracker = context.env().mapOutputTracker()
     tables = {"listings": "listing_id", "demand": "demand_id", "components": "row_id"}
     sources = {
         table: spark.read.parquet(f"{small}/{table}.parquet").repartition(5, key) for table, key in tables.items()
     }
     with configured(LIKE_A_CLUSTER):
-        placed = JOBS[name](spark, sources).selectExpr("*", "spark_partition_id() AS task")
-        first_shuffle = context.newShuffleId()
-        before = placed.toArrow()
-        lost = [shuffle for shuffle in range(first_shuffle, context.newShuffleId()) if tracker.containsShuffle(shuffle)]
-        for shuffle in lost:
-            tracker.unregisterAllMapAndMergeOutput(shuffle)
-        assert_same_rows(placed.toArrow(), before)
-    assert any(tracker.getNumAvailableOutputs(shuffle) for shuffle in lost)
+        assert_survives_lost_shuffles(JOBS[name](spark, sources))
