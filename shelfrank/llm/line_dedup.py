@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.llm.arrays import as_binary
@@ -43,12 +43,19 @@ def remove_similar_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     removed = concat([pick(sets.where("root_id IS NOT NULL"), *NAME), pick(links.where("later"), *NAME)])
     lines = pick(removed, "doc_id", part=WHOLE_PART, line=LINE_NUMBER)
     rows, found = look_up(docs, aggregate(lines, NAME, {"lines": "sort_array(collect_set(line))"}))
-    numbered = F.transform(F.split("text", "\n"), lambda line, number: F.struct(number.alias("n"), line.alias("line")))
-    rest = F.transform(F.array(numbered), lambda own: F.array_except(own, F.transform(found.lines, lambda n: own[n])))
-    text = F.when(found.isNull(), F.col("text")).otherwise(F.array_join(rest[0].line, "\n"))
+    text = F.when(found.isNull(), F.col("text")).otherwise(_without_lines(F.col("text"), found.lines))
     return extend(docs, {"text": text, "removed_lines": F.coalesce(found.lines, F.array())}, rows)
 
 
+def _without_lines(text: Column, numbers: Column) -> Column:
+    def rest(lines: Column) -> Column:
+        kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), numbers)
+        return F.array_join(F.transform(kept, lambda number: lines[number]), "\n")
+
+    # As the argument of a function, the text is split once and not for each of its lines.
+    return F.transform(F.array(F.split(text, "\n")), rest)[0]
+
+
 def _already_removed(links: DataFrame) -> DataFrame:
     """Lines that go anyway are one class: they need not be compared with each other."""
     return pick(links.where("later"), *NAME, **{"class": "0L"}).distinct()

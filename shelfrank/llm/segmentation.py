@@ -11,8 +11,8 @@ the n - 1 stretches whose second-best path loses least, so the search runs on th
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from heapq import heappop, heappush
-from itertools import islice
+from heapq import heappop, heappush, nsmallest
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +29,7 @@ from shelfrank.llm.words import chunks
 SCORE_UNIT = 2.0**-20
 UNKNOWN_PENALTY = 10.0
 _UNREACHED = 1 << 62
+_SPARE_AGENDA = 256
 _CODE_BITS = 21
 _NO_CHARACTER = 2**_CODE_BITS - 1
 
@@ -183,7 +184,8 @@ class Lattice:
         self.best = np.full(len(self.codes), -_UNREACHED)
         self.best[self.first] = 0
         depth = runs(0, lengths + 1).astype(np.min_scalar_type(lengths.max(initial=0)))[self.end]
-        for edges in np.split(np.argsort(depth, kind="stable"), np.cumsum(np.bincount(depth))):
+        by_depth = np.argsort(depth, kind="stable")
+        for edges in (by_depth[start:stop] for start, stop in pairwise(bounds_of(np.bincount(depth)))):
             np.maximum.at(self.best, self.end[edges], self.best[self.start[edges]] + self.score[edges])
         self.loss = self.best[self.end] - self.best[self.start] - self.score
         self.chosen = np.full(len(self.codes), -1)
@@ -226,14 +228,17 @@ class BackwardSearch:
         self.edges = list(zip(order.tolist(), lattice.start[order].tolist(), lattice.score[order].tolist()))
         self.best, self.first, self.last = lattice.best.tolist(), lattice.first.tolist(), lattice.last.tolist()
 
-    def paths(self, chain: Sequence[int]) -> Iterator[tuple[int, list[list[int]]]]:
-        """All paths from best to worst, each as its score and its edges in every stretch."""
+    def paths(self, chain: Sequence[int], count: int) -> Iterator[tuple[int, list[list[int]]]]:
+        """The ``count`` best paths in order, each as its score and its edges in every stretch."""
         best, ahead = self.best, [0]
         for stretch in chain:
             ahead.append(ahead[-1] + best[self.last[stretch]])
         # Of equal estimates the latest is taken, so the first path follows the forward pass's choices.
         agenda, pushed = [(-ahead[-1], 0, len(chain) - 1, self.last[chain[-1]], 0, None)], 0
-        while agenda:
+        while agenda and count:
+            if len(agenda) > count + _SPARE_AGENDA:
+                # Every entry leads to a path that scores just its estimate, so no others can be needed.
+                agenda = nsmallest(count, agenda)
             _, _, link, node, behind, trail = heappop(agenda)
             if node == self.first[chain[link]]:
                 if not link:
@@ -242,6 +247,7 @@ class BackwardSearch:
                         link, edge, trail = trail
                         edges[link].append(edge)
                     yield behind, edges
+                    count -= 1
                     continue
                 link, node = link - 1, self.last[chain[link - 1]]
             for edge, start, score in self.edges[self.into[node] : self.into[node + 1]]:
@@ -274,7 +280,7 @@ def _runners_up(
         results.append([])
         if start == stop:
             continue
-        (top_score, top), *others = islice(search.paths(links[start:stop]), count + 1)
+        (top_score, top), *others = search.paths(links[start:stop], count + 1)
         for score, path in others:
             edits = [
                 (*spot, [id_ for edge in edges for id_ in edge_ids[edge]])

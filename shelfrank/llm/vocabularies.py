@@ -9,11 +9,13 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Callable
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import sentencepiece
 import tiktoken
+import tokenizers
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
@@ -103,11 +105,12 @@ class ByteLevelVocabulary:
     """
 
     def __init__(self, content: bytes):
-        description = json.loads(content)
+        self._content, description = content, json.loads(content)
         model, splitter = description["model"], description["pre_tokenizer"] or {}
         added = description["added_tokens"]
         plain = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True) and model["type"] == "BPE"
-        options = [description["normalizer"], splitter.get("add_prefix_space"), model.get("dropout")]
+        options = [description[name] for name in ("normalizer", "truncation", "padding")]
+        options += [splitter.get("add_prefix_space"), model.get("dropout")]
         options += [token[option] for token in added for option in ("single_word", "lstrip", "rstrip")]
         if not plain or any(options):
             raise ValueError("only plain byte-level BPE tokenizers are supported")
@@ -140,11 +143,18 @@ class ByteLevelVocabulary:
         # A stretch that opens a word cannot affect the one before, so the two are encoded in one call.
         apart = np.append(bounds[~_word_openings(data, bounds)[bounds]], 0)
         edges, content = np.unique(apart).tolist(), data.tobytes()
-        passages = (content[start:stop].decode() for start, stop in zip(edges, edges[1:]))
-        encoded = [self._encoding.encode_to_numpy(passage, allowed_special="all") for passage in passages]
+        encoded = [self._ids_of(content[start:stop].decode()) for start, stop in pairwise(edges)]
         ids = np.concatenate([np.zeros(0, np.uint32), *encoded]).view(np.int32)
         return pa.ListArray.from_arrays(np.searchsorted(np.cumsum(self._token_bytes[ids]), bounds, "right"), ids)
 
+    def _ids_of(self, passage: str) -> np.ndarray:
+        try:
+            return self._encoding.encode_to_numpy(passage, allowed_special="all")
+        except ValueError:
+            # The faster library's pattern matcher gives up on about a million white space characters in a row.
+            library = tokenizers.Tokenizer.from_buffer(self._content)
+            return np.array(library.encode(passage, add_special_tokens=False).ids, np.uint32)
+
 
 def _word_openings(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Marks the spaces that are followed, in their text, by a character that cannot be white space."""

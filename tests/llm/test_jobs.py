@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from shelfrank.llm import jobs
-from tests.helpers import LIKE_A_CLUSTER, assert_same_rows, column
+from tests.helpers import LIKE_A_CLUSTER, assert_survives_lost_shuffles, column
 from tests.llm.corpora import first_of_component, shingle_set, similar_pairs, words_of
 
 
@@ -48,15 +48,6 @@ def test_shard_rows_describe_their_texts(spark, small, texts):
 
 @pytest.mark.parametrize("job", [jobs.balanced_shards, jobs.packed_pieces, jobs.exact_dedup])
 def test_recomputed_stages_put_every_row_in_the_same_task(spark, tiny, configured, job):
-    context = spark._jsc.sc()
-    tracker = context.env().mapOutputTracker()
     sources = {"documents": spark.read.parquet(f"{tiny}/documents.parquet").repartition(4, "doc_id")}
     with configured(LIKE_A_CLUSTER):
-        placed = job(spark, sources).selectExpr("*", "spark_partition_id() AS task")
-        first_shuffle = context.newShuffleId()
-        before = placed.toArrow()
-        lost = [shuffle for shuffle in range(first_shuffle, context.newShuffleId()) if tracker.containsShuffle(shuffle)]
-        for shuffle in lost:
-            tracker.unregisterAllMapAndMergeOutput(shuffle)
-        assert_same_rows(placed.toArrow(), before)
-    assert lost
+        assert_survives_lost_shuffles(job(spark, sources))

@@ -40,6 +40,21 @@ def test_a_line_goes_exactly_if_an_earlier_one_is_similar(spark, task_limits):
     assert repeat["text"] == rows[0]["text"]
 
 
+def test_a_text_of_very_many_repeated_lines_keeps_the_first_of_each(spark):
+    lines = [f"line{number}" for number in range(20_000)]
+    [row] = in_given_order(remove_similar_lines(frame(spark, ["\n".join(lines * 5 + ["end"] * 100_000)])))
+    assert row["text"] == "\n".join([*lines, "end"])
+
+
+def test_different_texts_with_one_id_are_told_apart(spark):
+    writer = Writer(12)
+    shared = writer.line(200)
+    docs = frame(spark, [f"{shared} one", f"{shared} two", writer.line(80), writer.line(80)], [7, 7, None, None])
+    rows = in_given_order(group_similar_documents(docs))
+    assert [row["component_id"] for row in rows] == [7, 7, None, None]
+    assert rows[0]["kept"] != rows[1]["kept"] and rows[2]["kept"] and rows[3]["kept"]
+
+
 def documents_with_near_copies():
     writer = Writer(2)
     texts = writer.families([12, 21, 22, 30, 39, 40, 41, 44, 80, 200, 900], 10, lambda length: 1 + length // 40)

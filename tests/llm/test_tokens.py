@@ -118,6 +118,11 @@ def test_byte_level_ids_are_the_librarys(byte_level, library, texts):
     assert found == [library.encode(text, add_special_tokens=False).ids for text in texts]
 
 
+def test_an_endless_run_of_white_space_is_encoded_too(byte_level):
+    stretches, _ = byte_level.stretches(pa.array(["\n" * 1_200_000 + " a"]))
+    assert len(byte_level.encode(stretches).flatten()) == 600_001
+
+
 def test_other_kinds_of_tokenizer_are_refused():
     with pytest.raises(ValueError, match="plain byte-level"):
         ByteLevelVocabulary(file_bytes("word_bpe_49k.json"))
