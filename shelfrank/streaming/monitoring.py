@@ -68,7 +68,7 @@ def stream_metric_alerts(
 
 def _keep_totals(totals: DataFrame, folder: str, pace: Pace) -> DataFrame:
     """Publish a streaming aggregate, with a row per hour or day, as the table ``figures``."""
-    table = FolderTable(totals.sparkSession, f"{folder}/figures")
+    table = pace.table(totals.sparkSession, f"{folder}/figures")
     table.create(totals.schema)
     deliver(totals, lambda figures, _: table.replace(figures), folder, pace, totals=True)
     return table.read()
