@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences: filter, deduplicate three ways, pack.
 
 Each stage is a function of the session, the documents that the stage before has kept, and the folder of input
-tables. All but the last return the columns they were given, with ``n_chars`` following a changed text.
+tables. All but the last return the columns they were given, whatever their names and nulls, with ``n_chars``
+following a changed text. Every stage takes texts of any length whole, and makes an empty table of an empty one.
 """
 
 from __future__ import annotations
@@ -25,27 +26,46 @@ from shelfrank.storage.scratch import staging_scope, unstage
 
 
 def drop_outliers(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality rules reject; null and empty texts are among them."""
+    """Drop the documents that the quality rules reject.
+
+    Null and empty texts are among them. A null language or source is a group like any other, ids play
+    no part, and repeated rows share their fate.
+    """
     return _restored(docs, assess_quality(_wrapped(docs, "lang", "source")).where("kept"))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that nearly repeat an earlier one, and the documents that lose all their words by that."""
+    """Remove the lines that nearly repeat an earlier one, and the documents that lose all their words by that.
+
+    Null and empty texts stay as they are. Null ids come last, and repeated rows share their fate.
+    """
     return _restored(docs, remove_similar_lines(_wrapped(docs)), edited="size(removed_lines) > 0")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group that shares 80% of five-word shingles; blank texts are in no group."""
-    return _restored(docs, group_similar_documents(_wrapped(docs), width=5, threshold=0.8).where("kept"))
+    """Keep the first document of each group that shares 80% of five-word shingles.
+
+    Null and empty texts are in no group and stay. Null ids come last, and of rows with the same id and text, one stays.
+    """
+    kept = _restored(docs, group_similar_documents(_wrapped(docs), width=5, threshold=0.8).where("kept"))
+    # Looking at the ids first spares the usual table, in which they are unique, another shuffle of its texts.
+    unique = docs.groupBy("doc_id").count().where("count > 1").isEmpty()
+    return kept if unique else kept.dropDuplicates(["doc_id", "text"])
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out the passages that repeat earlier ones, and drop the documents that lose all their words by that."""
+    """Cut out the passages that repeat earlier ones, and drop the documents that lose all their words by that.
+
+    Null and empty texts stay as they are. Null ids come last, and repeated rows share their fate.
+    """
     return _restored(docs, remove_repeated_passages(_wrapped(docs)), edited="n_removed_words > 0")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The pieces, with their ids, of sequences of 2,048 tokens."""
+    """The pieces, with their ids, of sequences of 2,048 tokens.
+
+    Every row is packed, whatever its id, and a null or empty text as just the end id.
+    """
     return with_checksum(pack_sequences(docs, tokenizer_file(BYTE_LEVEL_TOKENIZER)))
 
 
@@ -62,8 +82,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the ``documents`` table in ``sf_dir``, and return the packed pieces.
 
     Each stage's result is written as Parquet to the shared checkpoint folder and read again by the next; its
-    input and working data are then freed. Odd rows are treated as each operator describes, other columns of
-    any name are carried up to the last stage, and an empty table gives no pieces.
+    input and working data are then freed.
     """
     given = docs = read_source(spark, sf_dir, "documents", ["doc_id", "text"])
     for _, apply in STAGES:
