@@ -48,7 +48,7 @@ def substring_dedup(spark: SparkSession, sources: Sources) -> DataFrame:
     return remove_repeated_passages(_documents(spark, sources))
 
 
-def balanced_shards(spark: SparkSession, sources: Sources, shards: int = 40) -> DataFrame:
+def balanced_shards(spark: SparkSession, sources: Sources, *, shards: int = 40) -> DataFrame:
     """Each document's place in one of ``shards`` shards of nearly equal bytes, with a checksum of its text."""
     sharded = shard_by_bytes(_documents(spark, sources), shards)
     checksum = "crc32(binary(nvl(text, ''))) AS text_crc32"
@@ -56,7 +56,7 @@ def balanced_shards(spark: SparkSession, sources: Sources, shards: int = 40) ->
 
 
 def token_counts(
-    spark: SparkSession, sources: Sources, limit: int = 4096, tokenizer_dir: str | None = None
+    spark: SparkSession, sources: Sources, *, limit: int = 4096, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Each document's size in bytes and in tokens, and whether it exceeds a context of ``limit`` tokens."""
     counted = count_tokens(_documents(spark, sources), tokenizer_file(PIECE_MODEL, tokenizer_dir))
@@ -64,7 +64,7 @@ def token_counts(
     return counted.selectExpr("doc_id", size, "n_tokens", f"n_tokens > {literal(limit)} AS over_limit")
 
 
-def quality_scores(spark: SparkSession, sources: Sources, cutoff: float = 0.3) -> DataFrame:
+def quality_scores(spark: SparkSession, sources: Sources, *, cutoff: float = 0.3) -> DataFrame:
     """Each document's learned quality score. A fifth of the ids is held out: their labels are never read."""
     held_out = "nvl(crc32(binary(string(doc_id))) % 5 = 0, false)"
     docs = _documents(spark, sources, "n_chars")
@@ -79,7 +79,7 @@ def exact_dedup(spark: SparkSession, sources: Sources) -> DataFrame:
     return find_exact_copies(_documents(spark, sources))
 
 
-def packed_pieces(spark: SparkSession, sources: Sources, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_pieces(spark: SparkSession, sources: Sources, *, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens, with a checksum of its ids."""
     pieces = pack_sequences(_documents(spark, sources), tokenizer_file(BYTE_LEVEL_TOKENIZER, tokenizer_dir))
     return with_checksum(pieces).drop("ids")
@@ -91,7 +91,7 @@ def with_checksum(pieces: DataFrame) -> DataFrame:
     return pieces.selectExpr("doc_id", "start", "length", "crc32(ids) AS ids_crc32", *place, "ids")
 
 
-def nbest_segmentations(spark: SparkSession, sources: Sources, tokenizer_dir: str | None = None) -> DataFrame:
+def nbest_segmentations(spark: SparkSession, sources: Sources, *, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's four best segmentations into pieces, and whether its ids decode to its text."""
     encoded = encode_nbest(_documents(spark, sources), tokenizer_file(PIECE_MODEL, tokenizer_dir))
     return pick(encoded, "doc_id", "ids", "score", "runners_up", "round_trip", n_tokens="bigint(size(ids))")

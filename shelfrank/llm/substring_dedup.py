@@ -88,16 +88,21 @@ def tune_bands(threshold: float, recall: float, hashes: int) -> tuple[int, int]:
     raise ValueError(f"{hashes} hashes cannot give a recall of {recall} at a similarity of {threshold}")
 
 
+def band_keys(elements: np.ndarray, bounds: np.ndarray, bands: int, rows: int) -> np.ndarray:
+    """For each set, a hash of each band of its MinHash values."""
+    multipliers = mix(np.arange(bands * rows)).astype(np.uint32).reshape(bands, rows) | 1
+    values = mix(elements).astype(np.uint32)
+    keys = np.tile(mix(np.arange(bands)), (len(bounds) - 1, 1))
+    for (band, _), multiplier in np.ndenumerate(multipliers):
+        keys[:, band] = mix(keys[:, band] + per_segment(np.minimum, values * multiplier, bounds))
+    return keys
+
+
 def _repeated_paragraphs(docs: DataFrame, similarity: Similarity, min_words: int, bands: int, rows: int) -> DataFrame:
     """Per document, the ``paragraphs`` that are not the first of their component."""
-    multipliers = mix(np.arange(bands * rows)).astype(np.uint32).reshape(bands, rows) | 1
 
     def describe(elements: np.ndarray, bounds: np.ndarray) -> dict[str, pa.Array]:
-        values = mix(elements).astype(np.uint32)
-        keys = np.tile(mix(np.arange(bands)), (len(bounds) - 1, 1))
-        for (band, _), multiplier in np.ndenumerate(multipliers):
-            keys[:, band] = mix(keys[:, band] + per_segment(np.minimum, values * multiplier, bounds))
-        return {"keys": as_binary(keys.ravel(), np.arange(len(bounds)) * bands)}
+        return {"keys": as_binary(band_keys(elements, bounds, bands, rows).ravel(), np.arange(len(bounds)) * bands)}
 
     def band_postings(sets: pa.RecordBatch) -> Iterator[np.ndarray]:
         keys, bounds = from_binary(sets["keys"], np.uint64)

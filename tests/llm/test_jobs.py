@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from shelfrank.llm import jobs
+from shelfrank.llm.__main__ import main
 from tests.helpers import LIKE_A_CLUSTER, assert_survives_lost_shuffles, column
 from tests.llm.corpora import first_of_component, shingle_set, similar_pairs, words_of
 
@@ -46,6 +47,11 @@ def test_shard_rows_describe_their_texts(spark, small, texts):
     assert sizes == pytest.approx([sum(sizes) / 40] * 40, abs=max(row.size for row in rows))
 
 
+def test_a_job_runs_from_the_command_line(spark, tiny, tmp_path):
+    main(["token_counts", "--data", tiny, "--save", str(tmp_path)])
+    assert spark.read.parquet(str(tmp_path)).count() == spark.read.parquet(f"{tiny}/documents.parquet").count()
+
+
 @pytest.mark.parametrize("job", [jobs.balanced_shards, jobs.packed_pieces, jobs.exact_dedup])
 def test_recomputed_stages_put_every_row_in_the_same_task(spark, tiny, configured, job):
     sources = {"documents": spark.read.parquet(f"{tiny}/documents.parquet").repartition(4, "doc_id")}

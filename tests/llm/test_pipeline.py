@@ -12,6 +12,7 @@ from shelfrank.llm import jobs
 from shelfrank.llm.vocabularies import tokenizer_file
 from shelfrank.storage.files import StoragePath
 from shelfrank.storage.scratch import shared_folder
+from tests.helpers import assert_same_rows
 from tests.llm.corpora import CLASHING, ODD_TEXTS, Writer, frame
 
 
@@ -31,7 +32,7 @@ def test_each_stage_removes_its_kind_of_fault_and_the_rest_is_packed(spark, tmp_
     ids = [*range(len(texts) - 1), None]
     docs = frame(spark, texts, ids, lang=["en"] * len(texts), source=[None] * len(texts), kept=["mine"] * len(texts))
     docs = docs.withColumn("n_chars", F.length("text").cast("long"))
-    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    docs.union(docs.where("doc_id = 6")).write.parquet(str(tmp_path / "documents.parquet"))
 
     inputs = []
 
@@ -62,6 +63,13 @@ def test_each_stage_removes_its_kind_of_fault_and_the_rest_is_packed(spark, tmp_
     assert {doc_id: library.decode(own[:-1]) for doc_id, own in packed.items()} == expected
 
 
+@pytest.mark.parametrize("apply", [apply for _, apply in corpus_pipeline.STAGES[1:4]])
+def test_the_deduplicating_stages_pass_odd_rows_through(spark, apply):
+    docs = frame(spark, ODD_TEXTS, [None, *range(1, len(ODD_TEXTS))], carried=ODD_TEXTS, removed_lines=ODD_TEXTS)
+    docs = docs.withColumn("n_chars", F.lit(None).cast("long"))
+    assert_same_rows(apply(spark, docs, ""), docs)
+
+
 @pytest.mark.parametrize(
     "job",
     [

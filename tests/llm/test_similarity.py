@@ -1,10 +1,11 @@
 """The three similarity operators against comparisons of all pairs."""
 
+import numpy as np
 import pytest
 
 from shelfrank.llm.jaccard_join import cheapest_boundary, group_similar_documents
 from shelfrank.llm.line_dedup import remove_similar_lines
-from shelfrank.llm.substring_dedup import remove_repeated_passages, tune_bands
+from shelfrank.llm.substring_dedup import band_keys, remove_repeated_passages, tune_bands
 from tests.llm.corpora import (
     ODD_TEXTS,
     Writer,
@@ -141,6 +142,15 @@ def test_bands_reach_the_recall_with_the_most_rows_that_fit(threshold, recall):
     assert 1 - (1 - threshold ** (rows + 1)) ** (64 // (rows + 1)) < recall
 
 
+def test_pairs_right_at_the_threshold_collide_as_often_as_promised():
+    unions = np.random.default_rng(0).integers(0, 2**62, (20_000, 50))
+    one, other = (
+        band_keys(sets.ravel(), np.arange(0, sets.size + 1, 45), *tune_bands(0.8, 0.999, 64))
+        for sets in (unions[:, :45], unions[:, 5:])
+    )
+    assert (one == other).any(axis=1).mean() > 0.9985
+
+
 def test_impossible_settings_are_refused(spark):
     with pytest.raises(ValueError, match="cannot give a recall"):
         tune_bands(0.6, 0.999, 4)
