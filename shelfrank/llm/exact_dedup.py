@@ -1,30 +1,35 @@
 """Exact deduplication by merging sorted runs of digests up a binomial tree, in built-in functions only.
 
-Each input partition starts as one run with an entry per distinct text. In round r, the runs whose numbers
+Each partition starts as one run with an entry per distinct text. In round r, the runs whose numbers
 differ only in digit r, to the base ``fan_in``, send their entries to the lowest of them, which merges them.
 Every run is striped over all tasks by digest, so even the last one is never in one place. Copies collapse
 where they first meet, and no task ever sees more than ``fan_in`` entries of one text after the start.
+
+Entries with equal digests merge only if their texts are equal too. So that not the whole corpus travels up the
+tree, an entry carries its text only if some other row has its digest.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from shelfrank.llm.corpus import checkpoint
+from shelfrank.llm.corpus import DOCUMENT_NAME, checkpoint
 from shelfrank.operators.columns import aggregate, pick
 from shelfrank.operators.joins import join_lookup
+from shelfrank.storage.scratch import unstage
 
 NORMALISED_TEXT = r"regexp_replace(nvl(text, ''), '[\\x20\\x09-\\x0D]+', ' ')"
 
-# Runs are sorted by the short digest. Entries that agree in it merge only if length and SHA-256 confirm it.
-_SAME_TEXT = ["digest", "length", "sha256"]
+# Runs are sorted by the short digest; the other two are compared only where that is equal.
+_SAME_TEXT = ["digest", "sha256", "witness"]
 
 
-def find_exact_copies(docs: DataFrame, fan_in: int = 4, digest_bits: int = 64) -> DataFrame:
+def find_exact_copies(docs: DataFrame, fan_in: int = 4, digest_bits: int = 64, compare_texts: bool = True) -> DataFrame:
     """Group the texts that are identical once every run of ASCII white space is a single space.
 
     Each row of ``docs`` gives one of ``doc_id``, ``keep_id`` (the group's smallest id), ``group_size``,
     ``kept`` and ``text_sha256``. ``fan_in`` runs are merged at a time; 2 gives the classic binomial tree.
+    Switch ``compare_texts`` off to take an equal SHA-256 as proof; then no text is shuffled at all.
 
     A null text equals the empty one, and texts of any length are compared whole. Null ids come last.
     Exactly one row of a group is kept, even if rows tie in their id or are repeated. Other columns are not
@@ -32,14 +37,18 @@ def find_exact_copies(docs: DataFrame, fan_in: int = 4, digest_bits: int = 64) -
     """
     if fan_in < 2 or not 1 <= digest_bits <= 64:
         raise ValueError("at least two runs must be merged at a time, and a digest has 1 to 64 bits")
+    digest = f"shiftright(xxhash64({{}}), {64 - digest_bits})".format
+    rows = pick(docs, "doc_id", "text", id=DOCUMENT_NAME["doc_id"])
+    if compare_texts:
+        rows = rows.join(_ids_with_shared_digests(pick(rows, "id", digest=digest(NORMALISED_TEXT))), "id", "left")
     entries = checkpoint(
         pick(
-            pick(docs, "doc_id", normal=NORMALISED_TEXT),
+            pick(rows, "doc_id", normal=NORMALISED_TEXT, shared="shared" if compare_texts else "false"),
             owner="struct(doc_id IS NULL AS unnamed, doc_id, monotonically_increasing_id() AS serial)",
             run="bigint(spark_partition_id())",
-            digest=f"shiftright(xxhash64(normal), {64 - digest_bits})",
-            length="octet_length(normal)",
+            digest=digest("normal"),
             sha256="unhex(sha2(normal, 256))",
+            witness="if(shared, normal, '')",
         )
     )
     merged = _merge(entries, "run", "1L")
@@ -58,6 +67,14 @@ def find_exact_copies(docs: DataFrame, fan_in: int = 4, digest_bits: int = 64) -
     )
 
 
+def _ids_with_shared_digests(digests: DataFrame) -> DataFrame:
+    digests = checkpoint(digests)
+    repeated = aggregate(digests, ["digest"], {"rows": "count(*)"}).where("rows > 1").select("digest")
+    ids = checkpoint(pick(join_lookup(digests, repeated, ["digest"], "left_semi"), "id", shared="true").distinct())
+    unstage(digests)
+    return ids
+
+
 def _merge(entries: DataFrame, receiver: str, rows: str) -> DataFrame:
     """One level of the tree. The minimum of a struct makes Spark sort the entries and merge them in order."""
     sent = pick(entries, *_SAME_TEXT, "owner", run=receiver, group_size=rows)

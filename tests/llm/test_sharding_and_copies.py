@@ -54,15 +54,15 @@ def test_a_few_rows_and_a_giant_leave_shards_empty(spark):
     assert len(rows) == 4 and set(shards_of(rows)) <= set(range(6)) and rows[2]["shard"] == rows[3]["shard"]
 
 
-@pytest.mark.parametrize("fan_in, digest_bits", [(2, 64), (4, 1)])
-def test_the_smallest_id_of_equal_texts_stays_even_if_digests_collide(spark, fan_in, digest_bits):
+@pytest.mark.parametrize("options", [{"fan_in": 2}, {"digest_bits": 1}, {"compare_texts": False}])
+def test_the_smallest_id_of_equal_texts_stays_even_if_digests_collide(spark, options):
     texts = [*(f"text{' ' * (1 + n % 3)}{n % 40}" for n in range(200)), *["hot"] * 100, " hot", "Hot", *ODD_TEXTS * 2]
     texts, ids = with_odd_ids([*texts, "long " * 300_000 + "a", "long\n" * 300_000 + "a", "long " * 300_000 + "b"])
     groups = defaultdict(list)
     for text, doc_id in zip(texts, ids):
         groups[hashlib.sha256(re.sub(r"[\x20\x09-\x0D]+", " ", text or "").encode()).hexdigest()].append(doc_id)
     expected = [(own, same[0], len(same), not n, sha) for sha, same in groups.items() for n, own in enumerate(same)]
-    found = find_exact_copies(frame(spark, texts, ids, partitions=7), fan_in, digest_bits).collect()
+    found = find_exact_copies(frame(spark, texts, ids, partitions=7), **options).collect()
     assert Counter(map(tuple, found)) == Counter(expected)
 
 
