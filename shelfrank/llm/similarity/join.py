@@ -1,9 +1,9 @@
 """The similarity self-join, arranged so that no group of copies or near copies falls to one task.
 
-Most copies are set aside before the join. An inverted list that is too long for one task
-is scanned twice. The first time, each set meets only a few blocks of the list, which is enough to
-connect a mass of near copies. The second time, all sets outside the list's largest class are
-compared with the whole list, tile by tile. Only pairs whose outcome is already known are left out.
+Most copies are set aside before the join. An inverted list that is too long for one task is scanned twice.
+The first time, each set meets only two blocks of the list, which is enough to connect a mass of near copies.
+The second time, all sets outside the list's largest class are compared with the whole list, tile by tile.
+Only pairs whose outcome is already known are left out.
 """
 
 from __future__ import annotations
