@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import zlib
 from collections.abc import Sequence
 from datetime import date, timedelta
 
@@ -104,8 +105,8 @@ def daily_backfill(
     """Daily scores and ranks for a range of past days, each from the data dated up to that day.
 
     The range defaults to the 30 days that end today. Up to ``days_per_write`` days are computed together
-    from one scan of the feeds, and then recorded with their row counts. A rerun keeps the days that hold
-    just the recorded number of rows and redoes all others, so a day that was cut off is never taken as final.
+    from one scan of the feeds, and then recorded with their row counts and settings. A rerun keeps the days that
+    still match their record and redoes all others, so a day that was cut off is never taken as final.
     """
     last = last or clock.today()
     first = first or last - timedelta(days=BACKFILL_DAYS - 1)
@@ -116,7 +117,7 @@ def daily_backfill(
         raise ValueError(f"the range from {first} to {last} holds no day")
     if table.exists():
         finished = load_document(spark, f"{table.data_folder()}/{_FINISHED_DAYS}") or {}
-        intact = dict(_rows_per_day(table.read().where(in_range)).items() & finished.items())
+        intact = dict(_day_records(table.read().where(in_range), settings).items() & finished.items())
         missing = [day for day in missing if str(day) not in intact]
 
     by = ["score_date"]
@@ -127,10 +128,11 @@ def daily_backfill(
             wanted = stage(narrowed(rows.where(is_in("score_date", days)), settings, *_BACKFILL_INPUTS))
             scored = pick(score(wanted, settings, by=by, percentile=False), *_BACKFILL_COLUMNS)
             table.replace_partitions(with_rank(scored, by, settings.normalize))
-            finished |= _rows_per_day(wanted)
+            finished |= _day_records(wanted, settings)
         save_document(spark, f"{table.data_folder()}/{_FINISHED_DAYS}", finished)
     return pick(table.read().where(in_range), *_BACKFILL_COLUMNS, "score_rank")
 
 
-def _rows_per_day(rows: DataFrame) -> dict[str, int]:
-    return {str(day): count for day, count in rows.groupBy("score_date").count().collect()}
+def _day_records(rows: DataFrame, settings: ScoringSettings) -> dict[str, str]:
+    scored_with = f"settings {zlib.crc32(repr(settings).encode()):08x}"
+    return {str(day): f"{count} rows, {scored_with}" for day, count in rows.groupBy("score_date").count().collect()}

@@ -25,8 +25,8 @@ from shelfrank.operators.history import (
 from shelfrank.operators.joins import align
 from shelfrank.operators.ranking import top_rows
 from shelfrank.schemas import SNAPSHOTS
-from shelfrank.sources.inputs import Sources, output_table, read_source, scan
-from shelfrank.sources.tables import Table
+from shelfrank.sources.inputs import Sources, is_source, output_table, read_source, scan
+from shelfrank.sources.tables import Table, open_table
 
 _SCORED = ("pn", "priority_score", "processed_at")
 
@@ -79,10 +79,11 @@ def snapshot_retention(
     """Prune the history to the last ``daily`` days and the first snapshot of the last ``monthly`` months.
 
     Expired days are set aside whole, so no row is read or rewritten. ``target`` is a folder, such as the
-    one that the scheduled run fills, or an external catalog table.
+    one that the scheduled run fills, or an external catalog table; it may be the input history itself.
     """
     today = today or clock.today()
-    table = _history_table(spark, sources, target)
+    in_place = target and is_source(spark, target, sources, "score_snapshots")
+    table = open_table(spark, target, SNAPSHOTS) if in_place else _history_table(spark, sources, target)
     days = table.days()
     kept = days_to_keep(days, today, daily, monthly)
     table.drop_days([day for day in days if day not in kept])

@@ -83,6 +83,13 @@ def adapt_feed(rows: DataFrame, identity: str) -> DataFrame:
     return renamed.select(derived(f"xxhash64({as_text})", identity), "*")
 
 
+def is_source(spark: SparkSession, target: str, sources: Sources, name: str) -> bool:
+    """Whether ``target`` is a stored table, and the very one that is the input called ``name``."""
+    source = locate(spark, sources, name) if isinstance(sources, str) else sources.get(name)
+    table = open_table(spark, target)
+    return isinstance(source, str) and table.exists() and table.places() == open_table(spark, source).places()
+
+
 def refuse_sources(spark: SparkSession, target: str, sources: Sources, names: Iterable[str]) -> None:
     """Stop if writing to ``target`` would touch an input.
 

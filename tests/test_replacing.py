@@ -84,12 +84,19 @@ def test_a_named_table_stays_readable_at_whichever_statement_a_replace_stops(spa
 
 
 def test_a_pruned_folder_stays_pruned_for_every_reader(spark, awkward, tmp_path):
-    pruned = history.snapshot_retention(spark, awkward, target=str(tmp_path)).toArrow()
+    open_table(spark, str(tmp_path), SNAPSHOTS).append_missing(spark.read.parquet(f"{awkward}/score_snapshots.parquet"))
+    pruned = history.snapshot_retention(spark, {"score_snapshots": str(tmp_path)}, target=str(tmp_path)).toArrow()
     assert_same_rows(pruned, run_sql(awkward, sql_of(history.snapshot_retention)))
     registered = open_table(spark, str(tmp_path), SNAPSHOTS).register(f"t{uuid.uuid4().hex}")
     assert spark.read.parquet(str(tmp_path)).count() == registered.read().count() == pruned.num_rows
 
 
+def test_a_history_that_is_not_stored_by_day_cannot_be_pruned(spark, awkward, tmp_path):
+    spark.read.parquet(f"{awkward}/score_snapshots.parquet").write.parquet(str(tmp_path / "score_snapshots"))
+    with pytest.raises(SchemaError, match="not stored by snapshot_date"):
+        history.snapshot_retention(spark, str(tmp_path), target=str(tmp_path / "score_snapshots"))
+
+
 def test_a_backfilled_day_that_lost_rows_is_redone_and_the_others_are_kept(spark, tiny, tmp_path):
     target, week = str(tmp_path / "days"), {"first": date(2024, 2, 3)}
     whole = catalog.daily_backfill(spark, tiny, target=target, **week).toArrow()
