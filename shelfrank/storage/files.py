@@ -7,6 +7,8 @@ from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
+_IN_NO_PATH = "\0"
+
 
 class StoragePath:
     """A file or folder on local, distributed or object storage."""
@@ -32,8 +34,12 @@ class StoragePath:
 
     def matching(self, pattern: str) -> Iterator[str]:
         """The paths, relative to this folder, that match a glob pattern."""
-        for status in self.filesystem.globStatus(self.handle.suffix(f"/{pattern}")) or []:
-            yield status.getPath().toString().removeprefix(f"{self.uri}/")
+        jvm = self.spark._jvm
+        if found := self.filesystem.globStatus(self.handle.suffix(f"/{pattern}")):
+            # The paths leave the JVM as one text, as calls for each of them are slow in a large folder.
+            paths = jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(found)
+            joined = jvm.scala.Predef.genericWrapArray(paths).mkString(_IN_NO_PATH)
+            yield from (path.removeprefix(f"{self.uri}/") for path in joined.split(_IN_NO_PATH))
 
     def move_to(self, target: StoragePath) -> None:
         """Give this file or folder a path that is not in use."""
