@@ -20,7 +20,7 @@ from shelfrank.operators.demand import (
     fill_demand,
     newest_demand,
 )
-from shelfrank.operators.joins import join_lookup
+from shelfrank.operators.joins import fits_broadcast, join_lookup
 from shelfrank.operators.listings import newest_listing, with_leadtime_weeks
 from shelfrank.storage.scratch import stage
 
@@ -51,9 +51,12 @@ def changed_rows(listings: DataFrame, demand: DataFrame, since: date) -> DataFra
     """Scorer input for the listed components that have a listing or demand row dated ``since`` a day.
 
     The changed keys come from two narrow scans of just those days. Both feeds are cut down to them before
-    anything is parsed or sorted, so the costly work follows the size of the change.
+    anything is parsed or sorted, so the costly work follows the size of the change. Unless the feeds are so
+    small that all their keys could be broadcast, the changed ones are written first, which tells their size.
     """
-    changed = stage(pick(change_events(listings, demand).where(from_day("changed_at", since)), "pn").distinct())
+    changed = pick(change_events(listings, demand).where(from_day("changed_at", since)), "pn").distinct()
+    if not fits_broadcast(changed):
+        changed = stage(changed)
     listings, demand = (join_lookup(feed, changed, ["pn"], "left_semi") for feed in (listings, demand))
     return attach_newest_demand(with_leadtime_weeks(newest_listing(listings)), demand)
 

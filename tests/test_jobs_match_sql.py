@@ -86,6 +86,16 @@ def test_an_increment_narrows_both_feeds_before_it_parses_or_sorts_them(spark, t
     assert len(scans) == 2 and all("LeftSemi" in lines[number - 2] for number in scans)
 
 
+@pytest.mark.parametrize(("threshold", "writes"), [("10m", 0), ("-1", 1)])
+def test_an_increment_writes_its_keys_only_if_they_may_be_too_many_to_broadcast(spark, small, threshold, writes):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    with written_plans() as plans:
+        changed = JOBS["incremental_batch"](session, small, limit=None).toArrow()
+    assert len(plans[session]) == writes
+    assert_same_rows(changed, run_sql(small, CHANGED_ROWS))
+
+
 def test_a_listing_sample_stages_only_itself_and_never_groups_by_listing(spark, small):
     session = spark.newSession()
     with written_plans() as plans:
