@@ -52,7 +52,18 @@ def test_a_job_runs_from_the_command_line(spark, tiny, tmp_path):
     assert spark.read.parquet(str(tmp_path)).count() == spark.read.parquet(f"{tiny}/documents.parquet").count()
 
 
-@pytest.mark.parametrize("job", [jobs.balanced_shards, jobs.packed_pieces, jobs.exact_dedup])
+@pytest.mark.parametrize(
+    "job",
+    [
+        jobs.quality_outliers,
+        jobs.line_dedup,
+        jobs.substring_dedup,
+        jobs.balanced_shards,
+        jobs.exact_dedup,
+        jobs.packed_pieces,
+        jobs.near_duplicates,
+    ],
+)
 def test_recomputed_stages_put_every_row_in_the_same_task(spark, tiny, configured, job):
     sources = {"documents": spark.read.parquet(f"{tiny}/documents.parquet").repartition(4, "doc_id")}
     with configured(LIKE_A_CLUSTER):
