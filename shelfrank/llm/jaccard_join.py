@@ -4,7 +4,8 @@ After Deng, Tao and Li, "Overlap Set Similarity Joins with Theoretical Guarantee
 rare to common, two similar sets share at least two elements of their prefixes, which makes this an
 overlap join. Small sets enumerate the two-element subsets of their prefix and meet on equal subsets.
 Large sets would have too many subsets, and scan the inverted list of each prefix element instead. The
-boundary between the two is the size at which the estimated total cost is lowest.
+boundary between the two is the size at which the estimated total cost is lowest. A set of one element has
+no such subset, so it goes to the inverted lists at any boundary.
 """
 
 from __future__ import annotations
@@ -78,7 +79,8 @@ def _costs_by_size(sets: DataFrame) -> list[tuple[int, float, float]]:
 
     Either way a set pays for its postings and for the entries of their lists. If each of two elements is in m
     of n sets, their subset is in m sets when they always go together and in m * m / n when they are unrelated;
-    the estimate is the geometric mean of the two.
+    the estimate is the geometric mean of the two. Sets of one element cost the same at any boundary, and so have
+    no entry.
     """
     subsets = "prefix * (prefix - 1D) / 2"
     sums = {
@@ -91,7 +93,7 @@ def _costs_by_size(sets: DataFrame) -> list[tuple[int, float, float]]:
     rows = sorted(aggregate(originals, ["size"], sums).collect())
     scale = sum(row.sets for row in rows) ** 0.5
     costs = [(row.size, row.subsets * POSTING_COST + row.subset_entries / scale, row.as_large) for row in rows]
-    return [cost for cost in costs if cost[0] < LARGEST_BOUNDARY]
+    return [cost for cost in costs if 1 < cost[0] < LARGEST_BOUNDARY]
 
 
 def cheapest_boundary(costs: Sequence[tuple[int, float, float]], threshold: float) -> int:
@@ -106,9 +108,9 @@ def cheapest_boundary(costs: Sequence[tuple[int, float, float]], threshold: floa
 
 
 def _postings(sets: pa.RecordBatch, boundary: int, threshold: float) -> Iterator[np.ndarray]:
-    """Large sets under each element of their prefix, and small ones under each two."""
+    """Large and one-element sets under each element of their prefix, and small ones under each two."""
     sizes = sets["size"].to_numpy()
-    yield from prefix_postings(sets.filter(sizes >= int(boundary * threshold)))
+    yield from prefix_postings(sets.filter((sizes >= int(boundary * threshold)) | (sizes < 2)))
     small = sets.filter(sizes < boundary)
     elements, bounds = from_binary(small["keys"], np.uint64)
     rows, position = owners(bounds), runs(0, np.diff(bounds))

@@ -88,6 +88,18 @@ def test_the_boundary_chosen_by_cost_gives_the_same_components(spark):
     assert_components(spark, 5, 0.8, boundary=None)
 
 
+@pytest.mark.parametrize("boundary", [None, 40])
+def test_crowds_of_texts_with_one_shingle_are_each_one_component(spark, boundary):
+    writer = Writer(4, vocabulary=12)
+    crowded = ["page not found", "ha ha ha ha ha"]
+    kinds = [*crowded, "Ha ha ha", "gone", *(writer.line(5) for _ in range(600))]
+    firsts = first_of_component(len(kinds), similar_pairs([shingle_set(text, 3) for text in kinds], 0.9))
+    texts, firsts = kinds + crowded * 7000, firsts + firsts[:2] * 7000
+    rows = in_given_order(group_similar_documents(frame(spark, texts), 3, 0.9, boundary))
+    assert {row["doc_id"] for row in rows if row["kept"]} == set(firsts)
+    assert [row["component_id"] for row in rows] == firsts
+
+
 def test_the_boundary_lies_where_subsets_stop_paying():
     assert cheapest_boundary([(5, 1, 50), (10, 4, 50), (20, 30, 40), (40, 500, 10), (80, 900, 10)], 0.9) == 21
     assert cheapest_boundary([(5, 9, 1), (10, 40, 2)], 0.9) == cheapest_boundary([], 0.9) == 0
