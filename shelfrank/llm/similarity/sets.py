@@ -36,12 +36,15 @@ class Similarity:
     """Two units are similar if their sets of ``width``-word shingles have a Jaccard index of ``threshold`` or more.
 
     A unit is a line if ``by_line`` is set, else a whole text. ``lower`` turns A-Z into lower case first.
+    With ``passage_words``, the units are the :meth:`Words.passages`: lines, and runs of lines under that length.
+    A run is never similar to a single line under that length, which could be one of its own.
     """
 
     width: int
     threshold: float
     by_line: bool
     lower: bool = True
+    passage_words: int = 0
 
     def __post_init__(self) -> None:
         if self.width < 1 or not 0.5 < self.threshold <= 1:
@@ -52,6 +55,17 @@ class Similarity:
         """The threshold as a fraction, so that a pair exactly on it is judged without rounding."""
         return Fraction(self.threshold).limit_denominator(10_000).as_integer_ratio()
 
+    def units(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The first word and the number of words of each unit, and the bounds that group them by text."""
+        if self.passage_words:
+            return words.passages(self.passage_words)
+        bounds, by_text = words.lines() if self.by_line else (words.bounds, np.arange(len(words.bounds)))
+        return bounds[:-1], np.diff(bounds), by_text
+
+    def is_run(self, part: np.ndarray) -> np.ndarray:
+        """Which of the units with these names are runs of lines."""
+        return (part >> LINE_BITS & 1 == 0) & (self.passage_words > 0)
+
     def needed_overlap(self, joint_size: np.ndarray) -> np.ndarray:
         """How many elements two sets must share whose sizes add up to ``joint_size``."""
         above, below = self.ratio
@@ -134,9 +148,8 @@ def distinct_sets(
     describe: Describe,
     schema: str,
     levels: np.ndarray | None = None,
-    min_words: int = 1,
 ) -> DataFrame:
-    """One row for each unit of at least ``min_words`` words, with the columns that ``describe`` adds.
+    """One row for each unit that has a word, with the columns that ``describe`` adds.
 
     A row has the unit's name and the ``size`` of its set. ``low`` and ``high`` are a 128-bit sketch in which
     each element flips one bit, so two sketches differ in no more bits than their sets differ in elements.
@@ -150,22 +163,24 @@ def distinct_sets(
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
             words = Words(chunk["text"], similarity.lower)
-            word_bounds, by_text = words.lines() if similarity.by_line else (words.bounds, np.arange(len(chunk) + 1))
-            lengths = np.diff(word_bounds)
-            units = np.flatnonzero(lengths >= min_words)
+            starts, lengths, by_text = similarity.units(words)
+            units = np.flatnonzero(lengths)
             text = owners(by_text)[units]
-            hashes = words.hashes[runs(word_bounds[units], lengths[units])] if min_words > 1 else words.hashes
+            part = chunk["part"].to_numpy()[text] + ((units - by_text[text]) << LINE_BITS)
+            hashes = words.hashes[runs(starts[units], lengths[units])] if similarity.passage_words else words.hashes
             hashes, bounds = shingles(hashes, bounds_of(lengths[units]), similarity.width)
             level = shared.value[_classes(hashes, len(shared.value))].astype(np.uint64)
             elements, bounds = distinct_per_segment(level << (64 - _LEVEL_BITS) | hashes >> _LEVEL_BITS, bounds)
             bit = np.uint64(1) << (elements & 63)
             high = per_segment(np.bitwise_xor, bit * (elements >> 6 & 1), bounds)
+            # A run gets another digest than a line with the same set; the join decides whether they are linked.
+            kind = np.where(similarity.is_run(part), -1, 0)
             yield pa.record_batch(
                 {
                     "doc_id": chunk["doc_id"].take(text),
-                    "part": chunk["part"].to_numpy()[text] + ((units - by_text[text]) << LINE_BITS),
+                    "part": part,
                     "size": np.diff(bounds).astype(np.int32),
-                    "digest": per_segment(np.add, mix(elements), bounds).view(np.int64),
+                    "digest": per_segment(np.add, mix(elements), bounds).view(np.int64) ^ kind,
                     "low": (per_segment(np.bitwise_xor, bit, bounds) ^ high).view(np.int64),
                     "high": high.view(np.int64),
                     **describe(elements, bounds),

@@ -7,12 +7,13 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from shelfrank.llm.arrays import distinct_per_segment, groups_by_size, owners, unite
+from shelfrank.llm.arrays import as_binary, bounds_of, distinct_per_segment, groups_by_size, owners, runs, unite
 from shelfrank.llm.corpus import LINE_NUMBER, WHOLE_PART, whole_texts
 from shelfrank.llm.similarity.sets import Similarity
-from shelfrank.llm.words import CHUNK_BYTES, Words, shingles
+from shelfrank.llm.words import CHUNK_BYTES, Words, chunks, shingles
 from shelfrank.operators.columns import aggregate, pick
 
 # A block of a pool holds about this many elements; a set counts as no less than a 512th of that.
@@ -34,12 +35,30 @@ def verified_links(pools: DataFrame, docs: DataFrame, similarity: Similarity) ->
     name = ["doc_id", "part"]
     invited = pick(_meetings(pools), "doc_id", part=WHOLE_PART, seat="struct(part, meeting)")
     wanted = whole_texts(docs).join(aggregate(invited, name, {"seats": "collect_set(seat)"}), name).dropDuplicates(name)
-    units = pick(wanted, "doc_id", "seats", units="split(text, '\n')" if similarity.by_line else "array(text)")
+    units = wanted.select("doc_id", "seats", _unit_texts(similarity).alias("units"))
     present = pick(units.selectExpr("doc_id", "units", "inline(seats)"), *name, "meeting", text=f"units[{LINE_NUMBER}]")
     ordered = present.repartition("meeting").sortWithinPartitions("meeting", "doc_id", "part")
     return ordered.mapInArrow(verify, "doc_id long, part long, root_id long, root_part long, later boolean")
 
 
+def _unit_texts(similarity: Similarity) -> Column:
+    """The units of ``text``, by their number."""
+    if not similarity.passage_words:
+        return F.expr("split(text, '\n')" if similarity.by_line else "array(text)")
+
+    @F.arrow_udf("array<string>")
+    def passages(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in chunks(batches):
+            words = Words(texts)
+            starts, lengths, by_text = similarity.units(words)
+            edges = np.append(words.starts, len(words.data))
+            sizes = edges[starts + lengths] - edges[starts]
+            contents = as_binary(words.data[runs(edges[starts], sizes)], bounds_of(sizes))
+            yield pa.ListArray.from_arrays(by_text.astype(np.int32), contents.view(pa.string()))
+
+    return passages(F.col("text"))
+
+
 def _meetings(pools: DataFrame) -> DataFrame:
     """Who attends which ``meeting``: all of a small pool, or two blocks of a pool too large for one task."""
     pool = "PARTITION BY tile, leader_id, leader_part"
@@ -65,16 +84,23 @@ def _links(units: pa.RecordBatch, meetings: np.ndarray, similarity: Similarity)
     elements, bounds = distinct_per_segment(*shingles(words.hashes, words.bounds, similarity.width))
     sizes, edges = np.diff(bounds), bounds.tolist()
     roots, later = np.arange(len(units)), np.zeros(len(units), bool)
+    run, short = similarity.is_run(units["part"].to_numpy()), np.diff(words.bounds) < similarity.passage_words
+
+    def comparable(one, other):
+        return ~(run[one] & short[other] | short[one] & run[other])
+
     for start, stop in pairwise(meetings.tolist()):
         own = elements[edges[start] : edges[stop]]
         if stop - start == 2:
             own = np.sort(own)
-            if np.count_nonzero(own[1:] == own[:-1]) >= similarity.needed_overlap(len(own)):
+            overlap = np.count_nonzero(own[1:] == own[:-1])
+            if overlap >= similarity.needed_overlap(len(own)) and comparable(start, start + 1):
                 roots[start + 1], later[start + 1] = start, True
         else:
             needed = similarity.needed_overlap(sizes[start:stop, None] + sizes[start:stop])
             first, second = np.nonzero(_overlaps(own, bounds[start : stop + 1]) >= needed)
-            first, second = first[first < second], second[first < second]
+            counted = (first < second) & comparable(start + first, start + second)
+            first, second = first[counted], second[counted]
             local = np.arange(stop - start)
             unite(local, first, second)
             roots[start:stop], later[start + second] = start + local, True

@@ -1,8 +1,9 @@
 """Cutting repeated passages out of documents, by MinHash banding of their paragraphs.
 
-A paragraph is a line. Its MinHash values are cut into bands that are tuned for a wanted recall; paragraphs
+A paragraph is a line of any length, or a whole run of short lines, since one changed word is enough to make
+a short line dissimilar. Its MinHash values are cut into bands that are tuned for a wanted recall; paragraphs
 that collide in a band have their exact Jaccard index computed, and of each connected component of similar
-paragraphs only the first stays.
+paragraphs all but the first are repeats. Adjacent repeats go if together they are long enough for a passage.
 
 A passage that is pasted into the middle of a long paragraph, or spans short ones, leaves the paragraphs
 themselves dissimilar. So the same idea is also applied to a paragraph-sized window that slides over the
@@ -30,6 +31,7 @@ from shelfrank.operators.joins import join_lookup
 from shelfrank.storage.scratch import unstage
 
 _SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
+_LINES = "array<struct<line: int, first_doc_id: long, first_line: int>>"
 
 
 def remove_repeated_passages(
@@ -42,13 +44,15 @@ def remove_repeated_passages(
 ) -> DataFrame:
     """Cut out passages of ``min_words`` words or more that have occurred before, by ``doc_id`` and position.
 
-    A paragraph goes if its set of ``width``-word shingles is connected to an earlier paragraph's by Jaccard
-    indexes of ``threshold`` or more. A pair right at the threshold is found with probability ``recall``,
+    Every line is a paragraph, and so is each whole run of lines under ``min_words`` words that add up to as many.
+    A paragraph is a repeat if its set of ``width``-word shingles is connected to an earlier paragraph's by Jaccard
+    indexes of ``threshold`` or more; a run is not compared with single short lines. Repeats go where, alone or
+    side by side, they have ``min_words`` words. A pair right at the threshold is found with probability ``recall``,
     using at most ``hashes`` MinHash values. A passage that repeats word for word always goes, wherever it
     lies. Words are compared by hashes, with A-Z in lower case.
 
     The result has all rows, with what is left of ``text``; ``n_removed_words``; ``removed_spans``, in UTF-8
-    bytes of the original; and ``removed_paragraphs``, each with the first paragraph of its component.
+    bytes of the original; and ``removed_paragraphs``, each line with the start of its component's first paragraph.
 
     Null, empty and short texts are returned as they are, texts of any length are searched whole, and one
     that loses all words becomes blank. Null ids come last, different texts with one id are ordered by
@@ -58,21 +62,22 @@ def remove_repeated_passages(
     if min_words < 1:
         raise ValueError("a passage needs at least one word")
     banding = tune_bands(threshold, recall, hashes)
-    paragraphs = _repeated_paragraphs(docs, Similarity(width, threshold, by_line=True), min_words, *banding)
+    similarity = Similarity(width, threshold, by_line=True, passage_words=min_words)
+    paragraphs = _repeated_paragraphs(docs, similarity, *banding)
     rows, found = look_up(docs, paragraphs.join(_repeated_windows(docs, min_words), NAME, "full"))
 
-    @F.arrow_udf("text string, words long, spans array<struct<start: long, end: long>>")
+    @F.arrow_udf(f"text string, words long, spans array<struct<start: long, end: long>>, lines {_LINES}")
     def cut(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for chunk in chunks(pa.record_batch(list(batch), ["text", "lines", "windows"]) for batch in batches):
+        for chunk in chunks(pa.record_batch(list(batch), ["text", "paragraphs", "windows"]) for batch in batches):
             yield _cut(chunk, min_words)
 
     name = free_name(rows, "cut")
-    rows = rows.withColumn(name, cut(F.col("text").cast("string"), found.paragraphs.line, found.windows))
+    rows = rows.withColumn(name, cut(F.col("text").cast("string"), found.paragraphs, found.windows))
     results = {
         "text": F.col(name).text,
         "n_removed_words": F.col(name).words,
         "removed_spans": F.col(name).spans,
-        "removed_paragraphs": F.coalesce(found.paragraphs, F.array()),
+        "removed_paragraphs": F.col(name).lines,
     }
     return extend(docs, results, rows)
 
@@ -98,7 +103,7 @@ def band_keys(elements: np.ndarray, bounds: np.ndarray, bands: int, rows: int) -
     return keys
 
 
-def _repeated_paragraphs(docs: DataFrame, similarity: Similarity, min_words: int, bands: int, rows: int) -> DataFrame:
+def _repeated_paragraphs(docs: DataFrame, similarity: Similarity, bands: int, rows: int) -> DataFrame:
     """Per document, the ``paragraphs`` that are not the first of their component."""
 
     def describe(elements: np.ndarray, bounds: np.ndarray) -> dict[str, pa.Array]:
@@ -108,11 +113,13 @@ def _repeated_paragraphs(docs: DataFrame, similarity: Similarity, min_words: int
         keys, bounds = from_binary(sets["keys"], np.uint64)
         yield postings(sets, owners(bounds), keys)
 
-    sets = distinct_sets(docs, similarity, describe, "keys binary", min_words=min_words)
+    sets = distinct_sets(docs, similarity, describe, "keys binary")
     links = similar_links(docs, sets, similarity, band_postings, component_classes)
-    origin = f"root_id AS first_doc_id, int(shiftright(root_part, {LINE_BITS})) AS first_line"
+    origin = f"root_id AS first_doc_id, int(shiftright(root_part, {LINE_BITS})) AS first_number"
+    same_text = f"root_id = doc_id AND (root_part ^ part) & {2**LINE_BITS - 1}L = 0 AS same_text"
+    paragraph = f"struct({LINE_NUMBER} AS number, {origin}, {same_text})"
     members = with_copies(components(links), sets)
-    repeats = pick(members, "doc_id", part=WHOLE_PART, paragraph=f"struct({LINE_NUMBER} AS line, {origin})")
+    repeats = pick(members, "doc_id", part=WHOLE_PART, paragraph=paragraph)
     return aggregate(repeats, NAME, {"paragraphs": "sort_array(collect_set(paragraph))"})
 
 
@@ -186,17 +193,49 @@ def _with_later(stretches: DataFrame) -> DataFrame:
     return pick(ranked, *NAME, "band", "count", later="struct(doc_id, part) != earliest")
 
 
+def _covered(words: Words, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Which words lie in any of these ranges."""
+    depth = np.zeros(len(words.starts) + 1, np.int64)
+    np.add.at(depth, starts, 1)
+    np.add.at(depth, starts + lengths, -1)
+    return np.cumsum(depth[:-1]) > 0
+
+
+def _long_repeats(words: Words, paragraphs: pa.ListArray, length: int) -> tuple[np.ndarray, pa.ListArray]:
+    """The words, and each text's lines, that lie in adjacent repeats of ``length`` words or more in all."""
+    starts, lengths, by_text = words.passages(length)
+    number, first_id, first, same_text = (field.to_numpy(False) for field in paragraphs.flatten().flatten())
+    base = by_text[paragraphs.value_parent_indices().to_numpy()]
+    unit, root = base + number, base + first * same_text
+    # A later text can connect a run with its own lines. The first of those repeats nothing.
+    inside = np.flatnonzero(same_text & (starts[root] + lengths[root] > starts[unit]))
+    repeats = np.delete(np.arange(len(unit)), inside[np.unique(root[inside], return_index=True)[1]])
+
+    line_bounds, lines_by_text = np.append(starts[1::2], len(words.starts)), by_text // 2
+    spanned = np.searchsorted(line_bounds, (starts + lengths)[unit[repeats]]) - unit[repeats] // 2
+    # A line is listed after its run, so its own origin prevails.
+    cause = np.full(len(line_bounds) - 1, -1)
+    np.maximum.at(cause, runs(unit[repeats] // 2, spanned), np.repeat(repeats, spanned))
+    line = np.flatnonzero((cause >= 0) & (lengths[1::2] > 0))
+    text, size = owners(lines_by_text)[line], lengths[1::2][line]
+    # Repeated lines of a text are adjacent if equally many other words come before them.
+    stretch = np.unique(line_bounds[line + 1] - np.cumsum(size) + text, return_inverse=True)[1]
+    long = np.bincount(stretch, size)[stretch] >= length
+    line, text, size = line[long], text[long], size[long]
+
+    columns = [(line - lines_by_text[text]).astype(np.int32), first_id[cause[line]], first[cause[line]] // 2]
+    listed = pa.StructArray.from_arrays(columns, ["line", "first_doc_id", "first_line"])
+    offsets = np.searchsorted(line, lines_by_text).astype(np.int32)
+    return _covered(words, line_bounds[line], size), pa.ListArray.from_arrays(offsets, listed)
+
+
 def _cut(chunk: pa.RecordBatch, length: int) -> pa.StructArray:
-    """Remove the listed lines and windows. Of the white space around a cut, the side with a line break stays."""
+    """Remove the long repeats and windows. Of the white space around a cut, the side with a line break stays."""
     words = Words(chunk["text"])
-    line_bounds, by_text = words.lines()
-    line = by_text[chunk["lines"].value_parent_indices().to_numpy()] + chunk["lines"].flatten().to_numpy()
+    in_paragraphs, lines = _long_repeats(words, chunk["paragraphs"], length)
     first, count = (field.to_numpy() for field in chunk["windows"].flatten().flatten())
     first = first + words.bounds[chunk["windows"].value_parent_indices().to_numpy()]
-    depth = np.zeros(len(words.starts) + 1, np.int64)
-    np.add.at(depth, np.concatenate([line_bounds[line], first]), 1)
-    np.add.at(depth, np.concatenate([line_bounds[line + 1], first + count + length - 1]), -1)
-    removed = np.cumsum(depth[:-1]) > 0
+    removed = in_paragraphs | _covered(words, first, count + length - 1)
     totals = per_segment(np.add, removed, words.bounds, np.int64)
 
     texts, spans = chunk["text"].cast(pa.large_binary()).to_pylist(), [[] for _ in totals]
@@ -213,5 +252,5 @@ def _cut(chunk: pa.RecordBatch, length: int) -> pa.StructArray:
             spans[row].append((left, right))
             done = right
         texts[row] = b"".join([*pieces, text[done:]])
-    columns = [pa.array(texts, pa.binary()).view(pa.string()), totals, pa.array(spans, _SPANS)]
-    return pa.StructArray.from_arrays(columns, ["text", "words", "spans"])
+    columns = [pa.array(texts, pa.binary()).view(pa.string()), totals, pa.array(spans, _SPANS), lines]
+    return pa.StructArray.from_arrays(columns, ["text", "words", "spans", "lines"])

@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from shelfrank.llm.arrays import bounds_of, from_binary, mix, per_segment, portions, runs
+from shelfrank.llm.arrays import bounds_of, from_binary, mix, owners, per_segment, portions, runs
 
 CHUNK_BYTES = 1 << 19
 _ODD = np.uint64(0xD6E8FEB86659FD93)
@@ -64,6 +64,22 @@ class Words:
         starts = np.concatenate([[0], np.flatnonzero(self.data == ord("\n")) + 1])
         return np.searchsorted(self.starts, starts), np.searchsorted(starts, self.text_bounds)
 
+    def passages(self, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The first word and the number of words of each passage, and the bounds that group them by text.
+
+        Passage ``2 * n + 1`` is line n. Passage ``2 * n`` is the whole run of lines under ``min_words`` words that
+        begins there; it is empty if none does, or if they add up to less. Blank lines do not end a run.
+        """
+        bounds, by_text = self.lines()
+        lengths = np.zeros((len(bounds) - 1, 2), np.int64)
+        lengths[:, 1] = np.diff(bounds)
+        filled = np.flatnonzero(lengths[:, 1])
+        long = lengths[filled, 1] >= min_words
+        heads = np.flatnonzero(long | np.roll(long, 1) | (np.diff(owners(by_text)[filled], prepend=-1) > 0))
+        totals = np.diff(bounds[filled[heads]], append=bounds[-1])
+        lengths[filled[heads], 0] = np.where(long[heads] | (totals < min_words), 0, totals)
+        return np.repeat(bounds[:-1], 2), lengths.ravel(), 2 * by_text
+
 
 def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     """A hash of the ``width`` words from each position on, regardless of where texts end."""

@@ -1,5 +1,7 @@
 """The three similarity operators against comparisons of all pairs."""
 
+from itertools import groupby
+
 import numpy as np
 import pytest
 
@@ -105,6 +107,53 @@ def test_the_boundary_lies_where_subsets_stop_paying():
     assert cheapest_boundary([(5, 9, 1), (10, 40, 2)], 0.9) == cheapest_boundary([], 0.9) == 0
 
 
+def repeated_lines(texts):
+    """For each line that goes as part of similar paragraphs: its row, number and words, and where they first stood."""
+    units, lines = [], []
+    for row, text in enumerate(texts):
+        words, own, position = words_of(text), [], 0
+        for number, line in enumerate((text or "").split("\n")):
+            length = len(words_of(line))
+            own += [(row, number, range(position, position + length))] * (length > 0)
+            position += length
+        lines += own
+        for short, (*run,) in groupby(own, key=lambda line: len(line[2]) < 50):
+            for unit in [run] * (short and sum(len(line[2]) for line in run) >= 50) + [[line] for line in run]:
+                kind = "run" if len(unit) > 1 else "short" if short else "long"
+                units.append((unit, kind, shingle_set(" ".join(words[unit[0][2].start : unit[-1][2].stop]), 5)))
+    members, kinds, sets = zip(*units)
+    pairs = [(i, j) for i, j in similar_pairs(sets, 0.8) if {kinds[i], kinds[j]} != {"run", "short"}]
+    origins, earlier = {}, {}
+    for unit, first in zip(members, first_of_component(len(units), pairs)):
+        if any(unit[0] not in other for other in earlier.setdefault(first, [])):
+            origins |= dict.fromkeys(unit, members[first][0][:2])
+        earlier[first].append(unit)
+    for (_, repeated), (*stretch,) in groupby(lines, key=lambda line: (line[0], line in origins)):
+        if repeated and sum(len(line[2]) for line in stretch) >= 50:
+            yield from ((*line, *origins[line]) for line in stretch)
+
+
+def test_near_copies_in_short_lines_go_from_fifty_words_on(spark):
+    def laid_out(name, lengths, changed=()):
+        words = (f"{name}{place}{'x' * (place in changed)}" for place in range(sum(lengths)))
+        return "\n".join(" ".join(next(words) for _ in range(length)) for length in lengths)
+
+    before, after = laid_out("before", [30]), laid_out("after", [30])
+    staying = [laid_out("a", [25, 48, 2, 21]), laid_out("b", [25, 25]), laid_out("c", [90]), laid_out("d", [25, 24])]
+    staying += [f"{laid_out('e', [30])}\n{staying[3]}", staying[3], laid_out("f", [49]), laid_out("f", [49, 3])]
+    cases = [(text, text) for text in staying] + [
+        (laid_out("a", [25, 48, 2, 21], changed=[25, 46]), ""),
+        (f"{before}\n{laid_out('b', [25, 0, 25], changed=[24, 49])}\n{after}", f"{before}\n{after}"),
+        (laid_out("c", [9] * 10, changed=[45]), ""),
+        (f"{staying[2]}\n{laid_out('g', [48, 4])}", laid_out("g", [48, 4])),
+        (laid_out("g", [52], changed=[49]), ""),
+    ]
+    texts, left = zip(*cases)
+    rows = in_given_order(remove_repeated_passages(frame(spark, texts)))
+    assert [row["text"] for row in rows] == list(left)
+    assert [tuple(line.values()) for line in rows[9]["removed_paragraphs"]] == [(1, 1, 0), (3, 1, 1)]
+
+
 def test_repeated_paragraphs_and_passages_go_and_nothing_else(spark, task_limits):
     writer = Writer(3)
     paragraphs = writer.families([49, 50, 60, 110, 300], 8, lambda length: length // 50)
@@ -118,23 +167,17 @@ def test_repeated_paragraphs_and_passages_go_and_nothing_else(spark, task_limits
     texts += ["ha " * 51, "tick tock " * 60]
     texts, ids = with_odd_ids([*texts, long_text, long_text[5000:].upper(), *ODD_TEXTS * 2])
 
-    units, seen, removed = [], set(), [set() for _ in texts]
+    seen, removed = set(), [set() for _ in texts]
     for row, text in enumerate(texts[:-1]):
-        words, position = words_of(text, lower=True), 0
+        words = words_of(text, lower=True)
         for start in range(len(words) - 49):
             window = " ".join(words[start : start + 50])
             removed[row].update(range(start, start + 50) if window in seen else ())
             seen.add(window)
-        for number, line in enumerate((text or "").split("\n")):
-            length = len(words_of(line))
-            units += [(row, number, range(position, position + length), shingle_set(line, 5))] * (length >= 50)
-            position += length
     origins = [[] for _ in texts]
-    for unit, first in zip(units, first_of_component(len(units), similar_pairs([unit[3] for unit in units], 0.8))):
-        if unit is not units[first]:
-            removed[unit[0]].update(unit[2])
-            first_row, first_line, *_ = units[first]
-            origins[unit[0]].append({"line": unit[1], "first_doc_id": ids[first_row], "first_line": first_line})
+    for row, number, places, first_row, first_line in repeated_lines(texts[:-1]):
+        removed[row].update(places)
+        origins[row].append({"line": number, "first_doc_id": ids[first_row], "first_line": first_line})
 
     *rows, repeat = in_given_order(remove_repeated_passages(frame(spark, texts, ids)))
     for text, gone, origin, row in zip(texts, removed, origins, rows):
