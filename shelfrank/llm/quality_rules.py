@@ -22,7 +22,8 @@ STATISTICS = {
     "word_length": ("ln((word_chars + 1) / (n_words + 1))", 0.06),
     "symbols": ("sqrt(n_symbols / (word_chars + 1))", 0.025),
     "capitals": ("sqrt(n_capitals / (word_chars + 1))", 0.06),
-    "repeated_lines": ("sqrt(n_dup_lines / (n_lines + 1))", 0.15),
+    # No root here: it would put one repeat in three lines almost as far out as a text made mostly of repeats.
+    "repeated_lines": ("n_dup_lines / (n_lines + 1)", 0.06),
     "repeated_words": ("sqrt(n_repeat_words / (n_words + 1))", 0.15),
 }
 

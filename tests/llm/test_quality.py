@@ -78,6 +78,20 @@ def test_a_document_is_measured_against_its_own_language_and_source(spark):
     assert all((row["distance"] is None) == row["base_failed"] and "KEPT" not in row for row in rows)
 
 
+def test_a_text_made_mostly_of_repeated_lines_is_rejected_for_that_alone(spark):
+    writer = Writer(10)
+
+    # The menu padding is made up for the test.
+    def prose(lines, menus=0):
+        return "\n".join([*(writer.line(writer.random.randint(40, 80)) for _ in range(lines)), *["menu"] * menus])
+
+    ordinary = [prose(writer.random.randint(2, 9)) for _ in range(200)] + [prose(1, 2), prose(3, 3), prose(8, 2)]
+    padded = [prose(5, 8), prose(5, 19), prose(8, 80)]
+    rows = in_given_order(assess_quality(frame(spark, ordinary + padded)))
+    assert not any(row["base_failed"] for row in rows)
+    assert [row["kept"] for row in rows] == [True] * len(ordinary) + [False] * len(padded)
+
+
 def test_rules_and_classifier_agree_with_labels_they_have_not_seen(spark, small):
     labels = spark.read.parquet(f"{small}/labels.parquet")
     judged = jobs.quality_outliers(spark, small).where("NOT base_failed").join(labels, "doc_id").toPandas()
